@@ -1,13 +1,13 @@
 """Reason codes: the features that raise a customer's score under the boosted model.
 
 On the way from a tree's root to a leaf, every split moves the expected output, and that move is
-credited to the feature that was split on. Summed over the trees, the credits lead exactly from
-the model's baseline to the customer's log-odds. They depend on the leaves alone, so they are worked
-out once per leaf, and explaining a customer is a lookup.
+credited to the feature that was split on. Summed over the trees, the credits lead exactly from the
+model's baseline to the customer's log-odds. They depend on the leaves alone, so they are worked out
+once per leaf, and explaining a customer is a lookup.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -32,67 +32,81 @@ class LeafCredits:
 
     @classmethod
     def of(cls, model: ChurnModel, saved_nodes: DataFrame) -> "LeafCredits":
-        """Walk the node table that MLlib saves; its size is set by the number and depth of trees."""
+        """Walk the node table that MLlib saves, whose size the model's settings fix."""
         trees = defaultdict(dict)
         for row in saved_nodes.select("treeID", "nodeData.*").collect():
             trees[row.treeID][row.id] = row
         weights = [_LOG_ODDS_PER_MARGIN * w for w in model.classifiers[BOOSTED].treeWeights]
         features = model.preprocessor.features
-
-        def leaves(nodes: Mapping[int, Row], node: Row, weight: float) -> Iterator[Counter]:
-            if node.leftChild < 0:
-                yield Counter()
-                return
-            for child in nodes[node.leftChild], nodes[node.rightChild]:
-                for credits in leaves(nodes, child, weight):
-                    move = weight * (child.prediction - node.prediction)
-                    credits[features[node.split.featureIndex]] += move
-                    yield credits
-
         return cls(
             sum(weight * trees[i][0].prediction for i, weight in enumerate(weights)),
-            [list(leaves(trees[i], trees[i][0], weight)) for i, weight in enumerate(weights)],
+            [list(_leaves(trees[i], 0, weight, features)) for i, weight in enumerate(weights)],
         )
 
+    @property
+    def features(self) -> list[str]:
+        """The features that any tree splits on."""
+        return sorted({name for leaves in self.by_tree for leaf in leaves for name in leaf})
+
     def sql(self, feature: str) -> str:
         """A feature's total credit, given the array ``leaves`` of a customer's leaf per tree."""
         lookups = [
-            f"array({', '.join(double_sql(leaf[feature]) for leaf in leaves)})[int(leaves[{tree}])]"
+            f"array({', '.join(double_sql(leaf[feature]) for leaf in leaves)})[leaves[{tree}]]"
             for tree, leaves in enumerate(self.by_tree)
             if any(feature in leaf for leaf in leaves)
         ]
         return " + ".join(lookups) or "0D"
 
 
-def feature_contributions(
-    customers: DataFrame, model: ChurnModel, credits: LeafCredits, budget: float = CONTACT_BUDGET
+def with_leaves(customers: DataFrame, model: ChurnModel) -> DataFrame:
+    """Append ``churn_probability`` and the ``leaves`` that it comes from to engineered rows."""
+    trees = model.classifiers[BOOSTED].copy().setLeafCol("leaves")
+    scored = with_probability(model.preprocessor.with_vector(customers), trees).drop("features")
+    return scored.withColumn("leaves", vector_to_array(scored["leaves"]).cast("array<int>"))
+
+
+def reason_codes(
+    customers: DataFrame,
+    model: ChurnModel,
+    credits: LeafCredits,
+    budget: float = CONTACT_BUDGET,
+    n_reasons: int = N_REASONS,
 ) -> DataFrame:
-    """Score engineered rows, and split the log-odds of the riskiest share over the features."""
-    features = model.preprocessor.features
-    with_leaves = model.classifiers[BOOSTED].copy().setLeafCol("leaves")
-    scored = with_probability(model.preprocessor.with_vector(customers), with_leaves)
-    leaves = vector_to_array(scored["leaves"]).alias("leaves")
-    ranking = rank_by_risk(scored.select("customer_id", "churn_probability", leaves, *features))
-    contributions = ", ".join(
-        f"""struct({credits.sql(name)} AS log_odds_added, '{name}' AS feature,
-                   string(`{name}`) AS feature_value)"""
+    """List the strongest reasons of the riskiest share; without any, a customer gets nulls."""
+    features = credits.features or model.preprocessor.features
+    scored = with_leaves(customers, model)
+    campaign = rank_by_risk(scored.select("customer_id", "churn_probability", "leaves", *features))
+    candidates = ", ".join(
+        f"struct({credits.sql(name)} AS added, '{name}' AS feature, string(`{name}`) AS value)"
         for name in features
     )
-    return ranking.riskiest(budget).selectExpr(
-        "customer_id", "risk_rank", "churn_probability", f"array({contributions}) AS contributions"
+    raising = f"filter(array({candidates}), candidate -> candidate.added > 0)"
+    return (
+        campaign.riskiest(budget)
+        .selectExpr("*", f"slice(sort_array({raising}, false), 1, {n_reasons}) AS strongest")
+        .selectExpr("*", "posexplode_outer(strongest) AS (place, reason)")
+        .selectExpr(
+            "customer_id",
+            "risk_rank",
+            "churn_probability",
+            "place + 1 AS reason_rank",
+            "reason.feature",
+            "reason.value AS feature_value",
+            "reason.added AS log_odds_added",
+        )
     )
 
 
-def reason_codes(contributions: DataFrame, n_reasons: int = N_REASONS) -> DataFrame:
-    """List each customer's strongest reasons. One whom no feature marks out gets a row of nulls."""
-    raising = "filter(contributions, c -> c.log_odds_added > 0)"
-    strongest = f"slice(sort_array({raising}, false), 1, {n_reasons})"
-    return contributions.selectExpr("*", f"posexplode_outer({strongest}) AS (place, why)").selectExpr(
-        "customer_id",
-        "risk_rank",
-        "churn_probability",
-        "place + 1 AS reason_rank",
-        "why.feature",
-        "why.feature_value",
-        "why.log_odds_added",
-    )
+def _leaves(
+    nodes: Mapping[int, Row], start: int, weight: float, features: Sequence[str]
+) -> Iterator[Counter]:
+    """For each leaf under the node ``start``, the credits earned on the way down to it."""
+    node = nodes[start]
+    if node.leftChild < 0:
+        yield Counter()
+        return
+    for child in (node.leftChild, node.rightChild):
+        move = weight * (nodes[child].prediction - node.prediction)
+        for credits in _leaves(nodes, child, weight, features):
+            credits[features[node.split.featureIndex]] += move
+            yield credits

@@ -13,7 +13,12 @@ RECORD_COLUMNS = (*LINE_KEY, *CUSTOMER_RECORD)
 ACCEPTED_COLUMNS = (*RECORD_COLUMNS, *map(absence_flag, OPTIONAL_MEASURES))
 REJECTED_COLUMNS = (*LINE_KEY, "reason", "bad_column", "line_text")
 
-_NUMBERS = [name for name, kind in CUSTOMER_RECORD.items() if kind != "string"]
+# Columns are read as one array per type. An expression for each of them would generate more code
+# than the JVM compiles, and run several times slower.
+_COLUMNS_BY_TYPE = {
+    kind: [name for name in CUSTOMER_RECORD if CUSTOMER_RECORD[name] == kind]
+    for kind in CUSTOMER_RECORD.values()
+}
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -28,26 +33,36 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         *LINE_KEY, "line_text", f"{fields_sql('line_text')} AS fields"
     )
     laid_out = lookup_join(data, _layouts(lines), ["file_name"], spread_by="line_no", how="left")
+    field = "get(fields, place)"
     typed = laid_out.selectExpr(
         "*",
-        *(f"{value_sql(_field(name), kind)} AS {name}" for name, kind in CUSTOMER_RECORD.items()),
+        *(
+            f"transform({kind}_places, place -> {value_sql(field, kind)}) AS {kind}_values"
+            for kind in _COLUMNS_BY_TYPE
+        ),
     )
-    bad_places = ", ".join(
-        f"if({name} IS NULL AND {is_filled_sql(_field(name))}, {name}_at, NULL)"
-        for name in _NUMBERS
+    place_if_unread = f"(place, found) -> if(found IS NULL AND {is_filled_sql(field)}, place, NULL)"
+    unread = ", ".join(
+        f"array_min(zip_with({kind}_places, {kind}_values, {place_if_unread}))"
+        for kind in _COLUMNS_BY_TYPE
+        if kind != "string"
     )
-    reason = """CASE
+    reason = f"""CASE
         WHEN (array_size(fields) = n_fields) IS NOT TRUE THEN 'shape'
-        WHEN customer_id IS NULL THEN 'no_id'
-        WHEN first_bad_at IS NOT NULL THEN 'number'
+        WHEN {_element("customer_id", "values")} IS NULL THEN 'no_id'
+        WHEN first_unread IS NOT NULL THEN 'number'
     END"""
-    bad_names = " ".join(f"WHEN {name}_at THEN '{name}'" for name in _NUMBERS)
-    return typed.selectExpr("*", f"least({bad_places}) AS first_bad_at").selectExpr(
-        *RECORD_COLUMNS,
-        *(f"{name}_at IS NULL AS {absence_flag(name)}" for name in OPTIONAL_MEASURES),
-        f"{reason} AS reason",
-        f"if({reason} = 'number', CASE first_bad_at {bad_names} END, NULL) AS bad_column",
-        f"nvl2({reason}, line_text, NULL) AS line_text",
+    return (
+        typed.selectExpr("*", f"least({unread}) AS first_unread")
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr(
+            *LINE_KEY,
+            *(f"{_element(name, 'values')} AS {name}" for name in CUSTOMER_RECORD),
+            *(f"{_element(n, 'places')} IS NULL AS {absence_flag(n)}" for n in OPTIONAL_MEASURES),
+            "reason",
+            f"if(reason = 'number', {_column_at('first_unread')}, NULL) AS bad_column",
+            "nvl2(reason, line_text, NULL) AS line_text",
+        )
     )
 
 
@@ -69,20 +84,29 @@ def last_per_customer(records: DataFrame) -> DataFrame:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file, its number of fields and the place of each declared column, from 0."""
+    """Per file, its number of fields and the places, from 0, of the declared columns."""
+    place = "name -> int(nullif(array_position(header, name), 0) - 1)"
     return (
         lines.where("line_no = 1 AND line_text <> ''")
-        .selectExpr("file_name", f"{fields_sql('line_text')} AS names")
+        .selectExpr("file_name", f"{fields_sql('line_text')} AS header")
         .selectExpr(
             "file_name",
-            "array_size(names) AS n_fields",
+            "array_size(header) AS n_fields",
             *(
-                f"int(nullif(array_position(names, '{name}'), 0) - 1) AS {name}_at"
-                for name in CUSTOMER_RECORD
+                f"transform(array({', '.join(map(repr, names))}), {place}) AS {kind}_places"
+                for kind, names in _COLUMNS_BY_TYPE.items()
             ),
         )
     )
 
 
-def _field(column: str) -> str:
-    return f"get(fields, {column}_at)"
+def _element(column: str, of: str) -> str:
+    """A column's entry in the array of ``places`` or ``values`` for its type."""
+    kind = CUSTOMER_RECORD[column]
+    return f"get({kind}_{of}, {_COLUMNS_BY_TYPE[kind].index(column)})"
+
+
+def _column_at(place: str) -> str:
+    names = ", ".join(repr(name) for names in _COLUMNS_BY_TYPE.values() for name in names)
+    places = ", ".join(f"{kind}_places" for kind in _COLUMNS_BY_TYPE)
+    return f"get(array({names}), int(array_position(concat({places}), {place})) - 1)"

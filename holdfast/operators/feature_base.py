@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import churned_by, day, month_boundaries
 from holdfast.functions.numbers import millionths, to_cents
 from holdfast.operators import activity
-from holdfast.operators.joins import attach
+from holdfast.operators.joins import attach, line_up
+from holdfast.operators.reshaping import to_rows
 
 Tables = Mapping[str, DataFrame]
 
@@ -67,20 +68,15 @@ def billed_accounts(customers: DataFrame, billing: DataFrame, as_of: date) -> Da
 
 def signal_base(tables: Tables, as_of: date) -> DataFrame:
     """The columns of the feature base that the warning signs look at."""
-    return attach(
-        accounts(tables["customers"], as_of),
-        activity.support_activity(tables["support_tickets"]),
-        activity.login_activity(tables["login_sessions"], as_of),
-        activity.nps_average(tables["nps_responses"]),
-    )
+    return attach(accounts(tables["customers"], as_of), line_up(_signal_rollups(tables, as_of)))
 
 
 def feature_base(tables: Tables, as_of: date) -> DataFrame:
     """Give every customer one row. Without activity, counts are 0 and sums and means null."""
+    spending = activity.transaction_activity(tables["customer_transactions"], as_of)
     joined = attach(
-        signal_base(tables, as_of),
-        current_billing(tables["billing"]),
-        activity.transaction_activity(tables["customer_transactions"], as_of),
+        billed_accounts(tables["customers"], tables["billing"], as_of),
+        line_up([*_signal_rollups(tables, as_of), spending]),
     )
     return joined.select(*_VIEW_COLUMNS).fillna(0, _COUNTS)
 
@@ -129,7 +125,7 @@ def legacy_feature_base(tables: Tables, as_of: date) -> DataFrame:
         "days_since_last_activity": activity.days_since_last_activity(on),
     }
     return (
-        attach(accounts(tables["customers"], as_of), *rollups)
+        attach(accounts(tables["customers"], as_of), line_up(rollups))
         .fillna(dict.fromkeys(_COUNTS, 0) | dict.fromkeys(sides, 1))
         .withColumns(inflated)
         .select(*_VIEW_COLUMNS)
@@ -139,13 +135,16 @@ def legacy_feature_base(tables: Tables, as_of: date) -> DataFrame:
 def reconcile(base: DataFrame, legacy: DataFrame) -> DataFrame:
     """Count per numeric column the customers for whom two feature tables disagree."""
     names = [name for name, kind in base.dtypes if kind in ("int", "bigint", "double")]
-    pairs = ", ".join(f"'{name}', double(base.{name}), double(legacy.{name})" for name in names)
+    pairs = [
+        f"""struct('{name}' AS column_name, double(base.{name}) AS base_value,
+                   double(legacy.{name}) AS legacy_value)"""
+        for name in names
+    ]
     gap = "abs(legacy_value - base_value)"
     agrees = f"base_value <=> legacy_value OR {gap} <= 1e-9 * abs(base_value)"
     return (
-        base.alias("base")
-        .join(legacy.alias("legacy"), "customer_id")
-        .selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, base_value, legacy_value)")
+        to_rows(base.alias("base").join(legacy.alias("legacy"), "customer_id"), [], pairs)
+        .select("value.*")
         .groupBy("column_name")
         .agg(
             F.count("*").alias("n_customers"),
@@ -155,5 +154,13 @@ def reconcile(base: DataFrame, legacy: DataFrame) -> DataFrame:
     )
 
 
+def _signal_rollups(tables: Tables, as_of: date) -> list[DataFrame]:
+    return [
+        activity.support_activity(tables["support_tickets"]),
+        activity.login_activity(tables["login_sessions"], as_of),
+        activity.nps_average(tables["nps_responses"]),
+    ]
+
+
 def _billing_measures() -> list[Column]:
     return [F.max(name).alias(name) for name in _BILLING_COLUMNS]

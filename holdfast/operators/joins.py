@@ -21,10 +21,21 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def line_up(rollups: Iterable[DataFrame]) -> DataFrame:
+    """Full-join per-customer rollups that have no other column in common.
+
+    Each figure comes from one rollup only, so ``max`` merely gathers them in one row. That is a
+    single hash aggregation on the partitioning they already have, where joins would sort each.
+    """
+    stacked = stack(rollups)
+    figures = [F.max(name).alias(name) for name in stacked.columns if name != "customer_id"]
+    return stacked.groupBy("customer_id").agg(*figures)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join skewed ``facts`` to a flat ``lookup`` table that has one row per key.
+    """Join skewed ``facts`` to a ``lookup`` with one row per key, of scalars and number arrays.
 
     The lookup is measured, and broadcast if it is small. Otherwise the rows of heavy keys are
     salted by the SQL expression ``spread_by``. ``how`` is ``inner`` or ``left``.
@@ -35,9 +46,13 @@ def lookup_join(
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [f"ifnull(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_size = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
-    return rows.selectExpr(f"ifnull(sum({row_size}), 0)").collect()[0][0]
+    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            sizes.append(f"ifnull(octet_length(`{name}`), 0)")
+        elif kind.startswith("array"):
+            sizes.append(f"ifnull(16 + 8 * array_size(`{name}`), 0)")
+    return rows.selectExpr(f"ifnull(sum({' + '.join(sizes)}), 0)").collect()[0][0]
 
 
 def _salted_join(

@@ -10,6 +10,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StringType
 from holdfast.functions import risk
 from holdfast.functions.literals import constant
 from holdfast.operators.quantiles import grouped_medians
+from holdfast.operators.reshaping import long_form, to_rows
 from holdfast.schemas import MEASURES
 
 HISTOGRAM_BINS = 40
@@ -208,22 +209,17 @@ def segment_profiles(
     )
 
 
-def long_form(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Turn numeric columns into rows of ``feature`` and ``value``, beside the kept columns."""
-    entries = ", ".join(f"'{name}', double(`{name}`)" for name in features)
-    return rows.selectExpr(*keep, f"stack({len(features)}, {entries}) AS (feature, value)")
-
-
 def _correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's coefficient per pair; null where a side is constant.
 
     Constancy is judged by minimum and maximum, as merged variances need not come out at exactly 0.
     """
-    entries = ", ".join(f"{i}, double(`{a}`), double(`{b}`)" for i, (a, b) in enumerate(pairs))
+    firsts, seconds = ([f"double(`{name}`)" for name in side] for side in zip(*pairs))
     pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     bounded = f"if(abs({pearson}) > 1, signum({pearson}), {pearson})"
     found = (
-        rows.selectExpr(f"stack({len(pairs)}, {entries}) AS (pair, x, y)")
+        to_rows(rows.selectExpr("*", f"array({', '.join(seconds)}) AS _ys"), ["_ys"], firsts)
+        .selectExpr("entry AS pair", "value AS x", "_ys[entry] AS y")
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("pair")
         .agg(F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {bounded}, NULL) AS correlation"))

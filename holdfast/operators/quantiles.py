@@ -13,14 +13,19 @@ from dataclasses import dataclass, field
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import double_sql
+from holdfast.functions.literals import constant, double_sql
 from holdfast.operators.ordering import running_totals
+from holdfast.operators.reshaping import to_rows
 
-BUCKETS_PER_DOUBLING = 16
-BUCKETS_PER_ZOOM = 2048
+BUCKETS_PER_DOUBLING = 32
+BUCKETS_PER_ZOOM = 8192
+
+# Buckets that need no range known beforehand: a fixed number per doubling on either side of zero.
+_BY_MAGNITUDE = f"""if(value = 0, 0.25D,
+    floor(log2(abs(value)) * {BUCKETS_PER_DOUBLING}) + if(value < 0, 0.5D, 0D))"""
 
 # A rank error of 0.01%, a tenth of what the estimating reports promise.
 SKETCH_ACCURACY = 10_000
@@ -61,7 +66,7 @@ class _Search(NamedTuple):
 
 def describe(rows: DataFrame, columns: Sequence[str], share: float) -> dict[str, Distribution]:
     """Find each column's exact, linearly interpolated quantile, mean and population variance."""
-    histograms = _histograms(rows, [(name, _buckets_by_magnitude(name)) for name in columns])
+    histograms = _histograms(rows, columns, F.expr(_BY_MAGNITUDE))
     filled = {name: found.buckets for name, found in zip(columns, histograms) if found.buckets}
     gaps = {name: found.n_missing for name, found in zip(columns, histograms)}
     places = {
@@ -122,31 +127,37 @@ def _value(column: str) -> str:
     return f"double(`{column}`)"
 
 
-def _histograms(rows: DataFrame, bucketings: Sequence[tuple[str, str]]) -> list[_Histogram]:
-    """For each column and rising bucket formula, list the non-empty buckets in order of value.
-
-    A formula gives null for gaps that are to be counted, and NaN for anything to leave out.
-    """
-    if not bucketings:
+def _histograms(
+    rows: DataFrame, columns: Sequence[str], bucket: Column, where: Column | str = "true"
+) -> list[_Histogram]:
+    """List each column's non-empty buckets in order. A bucket must be an interval of ``value``."""
+    if not columns:
         return []
-    entries = ", ".join(
-        f"{index}, {_value(name)}, {formula}" for index, (name, formula) in enumerate(bucketings)
-    )
     counted = (
-        rows.selectExpr(f"stack({len(bucketings)}, {entries}) AS (entry, value, bucket)")
-        .where("NOT isnan(bucket)")
-        .groupBy("entry", "bucket")
+        to_rows(rows, [], [_value(name) for name in columns])
+        .where(where)
+        .groupBy("entry", bucket)
         .agg(F.min("value"), F.max("value"), F.count("*"), F.avg("value"), F.var_pop("value"))
     )
-    histograms = [_Histogram() for _ in bucketings]
-    for entry, key, *summary in counted.collect():
-        if key is None:
-            histograms[entry].n_missing = _Bucket(*summary).size
+    histograms = [_Histogram() for _ in columns]
+    for entry, _, *summary in counted.collect():
+        found = _Bucket(*summary)
+        if found.low is None:
+            histograms[entry].n_missing = found.size
         else:
-            insort(histograms[entry].buckets, _Bucket(*summary))
+            insort(histograms[entry].buckets, found)
     return histograms
 
 
+def _histograms_inside(rows: DataFrame, spans: Sequence[tuple[str, _Bucket]]) -> list[_Histogram]:
+    """Cut one bucket of each column into equal steps, and count again."""
+    entry, value = F.expr("entry"), F.expr("value")
+    low = constant([bucket.low for _, bucket in spans], "array<double>")[entry]
+    high = constant([bucket.high for _, bucket in spans], "array<double>")[entry]
+    step = F.floor((value - low) / (high - low) * BUCKETS_PER_ZOOM)
+    return _histograms(rows, [column for column, _ in spans], step, value.between(low, high))
+
+
 def _locate(column: str, buckets: Sequence[_Bucket], skip: int) -> _Search:
     for bucket in buckets:
         if skip < bucket.size:
@@ -160,27 +171,12 @@ def _zoom(rows: DataFrame, searches: Mapping[tuple, _Search]) -> dict[tuple, flo
     searches = dict(searches)
     while unsettled := {key: s for key, s in searches.items() if s.bucket.low < s.bucket.high}:
         spans = list(dict.fromkeys((s.column, s.bucket) for s in unsettled.values()))
-        formulas = [(column, _finer_buckets(column, bucket)) for column, bucket in spans]
-        finer = dict(zip(spans, _histograms(rows, formulas)))
+        finer = dict(zip(spans, _histograms_inside(rows, spans)))
         for key, (column, bucket, skip) in unsettled.items():
             searches[key] = _locate(column, finer[column, bucket].buckets, skip)
     return {key: search.bucket.low for key, search in searches.items()}
 
 
-def _buckets_by_magnitude(column: str) -> str:
-    """Buckets that need no range known beforehand: a fixed number per doubling, on either side."""
-    value = _value(column)
-    step = f"floor(log2(abs({value})) * {BUCKETS_PER_DOUBLING})"
-    return f"if({value} = 0, 0.25D, {step} + if({value} < 0, 0.5D, 0D))"
-
-
-def _finer_buckets(column: str, bucket: _Bucket) -> str:
-    value, low, high = _value(column), double_sql(bucket.low), double_sql(bucket.high)
-    evenly = f"double(floor(({value} - {low}) / ({high} - {low}) * {BUCKETS_PER_ZOOM}))"
-    inside = value if bucket.size <= BUCKETS_PER_ZOOM else evenly
-    return f"if({value} >= {low} AND {value} <= {high}, {inside}, double('NaN'))"
-
-
 def _pooled(buckets: Sequence[_Bucket], n_missing: int, quantile: float) -> Distribution:
     count = sum(bucket.size for bucket in buckets)
     if buckets[0].low == buckets[-1].high:

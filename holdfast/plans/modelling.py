@@ -107,7 +107,8 @@ def measure_lift(
     if churn.BOOSTED not in models:
         train_models(spark, data_path, model_path)
     held_out = holdout_split(read_for_scoring(data_path, models)).where("split = 'test'")
-    ranking = rank_by_risk(evaluation.known_outcomes(saved.load_model(models).score(held_out)))
+    scored = saved.load_model(models).score(held_out)
+    ranking = rank_by_risk(scored.select("customer_id", "churned", "churn_probability"))
     summary = evaluation.retention_lift(ranking, budget, value_per_customer)
     with models.update() as draft:
         run_together(

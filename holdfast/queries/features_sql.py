@@ -40,7 +40,9 @@ def _standardized(name: str) -> str:
 
 
 _MEDIAN_FILLED = ", ".join(
-    f"coalesce({name}::DOUBLE, median({name}::DOUBLE) OVER ()) AS {name}" for name in MEASURES
+    f"coalesce({name}::DOUBLE, median({name}::DOUBLE) OVER ()) AS {name}"
+    for name in NUMERIC_FEATURES
+    if name in MEASURES
 )
 _MODE_FILLED = ", ".join(f"coalesce({name}, {_mode(name)}) AS {name}" for name in CATEGORIES)
 _STANDARDIZED = ", ".join(map(_standardized, NUMERIC_FEATURES))

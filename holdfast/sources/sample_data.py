@@ -1,0 +1,127 @@
+"""An invented, labelled customer extract of any size, for trying out and load-testing the jobs.
+
+Every draw is a hash of the seed, its own name and the row number. Rows are therefore the same
+however they are partitioned, and a task that runs twice writes the same rows twice.
+"""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.functions import risk
+from holdfast.schemas import CUSTOMER_RECORD, conform
+
+# The share of customers with each value of a category.
+CATEGORY_SHARES = {
+    "contract_type": {"monthly": 0.45, "annual": 0.35, "two_year": 0.20},
+    "payment_method": {"credit_card": 0.40, "bank_transfer": 0.35, "electronic_check": 0.25},
+    "internet_service": {"fiber": 0.50, "DSL": 0.35, "none": 0.15},
+    "customer_segment": {"enterprise": 0.15, "smb": 0.35, "consumer": 0.50},
+    "region": dict.fromkeys(["northeast", "southeast", "midwest", "west", "south"], 0.2),
+    "acquisition_channel": {"organic": 0.40, "paid": 0.35, "referral": 0.25},
+}
+
+# The mean and standard deviation of monthly charges by customer segment, and contract lengths.
+CHARGES = {"enterprise": (800, 200), "smb": (200, 60), "consumer": (60, 20)}
+CONTRACT_MONTHS = {"monthly": 1, "annual": 12, "two_year": 24}
+
+# The planted causes of churn: what each condition adds to a customer's chance of leaving.
+BASE_CHURN_CHANCE = 0.05
+CHURN_EFFECTS = {
+    risk.MONTHLY_CONTRACT: 0.15,
+    risk.HIGH_SUPPORT: 0.10,
+    risk.INACTIVE: 0.12,
+    risk.LOW_NPS: 0.08,
+    risk.LOW_ENGAGEMENT: 0.06,
+    risk.LONG_TENURE: -0.08,
+    "contract_type = 'two_year'": -0.05,
+}
+
+
+@dataclass(frozen=True)
+class _Draw:
+    """SQL for one named random number per row, under a choice of distributions."""
+
+    seed: int
+    name: str
+
+    def uniform(self, low: float = 0, high: float | str = 1, stream: int = 0) -> str:
+        bits = f"shiftrightunsigned(xxhash64(id, {self.seed}, '{self.name}', {stream}), 12)"
+        return f"({low}D + ({high} - {low}D) * ({bits} + 0.5D) / {2**52})"
+
+    def exponential(self, mean: float) -> str:
+        return f"(-{mean} * ln({self.uniform()}))"
+
+    def normal(self, mean: float | str, deviation: float | str) -> str:
+        angle = self.uniform(0, 2 * math.pi, stream=1)
+        return f"({mean} + {deviation} * sqrt({self.exponential(2)}) * cos({angle}))"
+
+    def poisson(self, mean: float) -> str:
+        counts = range(math.ceil(mean + 10 * math.sqrt(mean)))
+        return self.choice({k: math.exp(-mean) * mean**k / math.factorial(k) for k in counts})
+
+    def choice(self, shares: Mapping) -> str:
+        limits = ", ".join(f"{limit}D" for limit in list(accumulate(shares.values()))[:-1])
+        passed = f"u -> array_size(filter(array({limits}), x -> x < u))"
+        values = ", ".join(map(repr, shares))
+        return f"array({values})[transform(array({self.uniform()}), {passed})[0]]"
+
+
+def generate_customers(spark: SparkSession, n: int = 1_000_000, seed: int = 42) -> DataFrame:
+    """Make ``n`` customer records, of which about 11% have churned."""
+    rows = spark.range(n).selectExpr("id", "format_string('CUST_%08d', id) AS customer_id")
+    for name, law in _LAWS.items():
+        rows = rows.withColumn(name, F.expr(law(_Draw(seed, name))))
+    return conform(rows, CUSTOMER_RECORD)
+
+
+def _within(value: str, low: float, high: float) -> str:
+    return f"least(greatest({value}, {low}), {high})"
+
+
+def _by(column: str, values: Mapping[str, float]) -> str:
+    cases = " ".join(f"WHEN '{key}' THEN {value}" for key, value in values.items())
+    return f"CASE {column} {cases} END"
+
+
+def _monthly_charges(draw: _Draw) -> str:
+    means, deviations = (dict(zip(CHARGES, values)) for values in zip(*CHARGES.values()))
+    charges = draw.normal(_by("customer_segment", means), _by("customer_segment", deviations))
+    return f"round({_within(charges, 10, 5000)}, 2)"
+
+
+def _churned(draw: _Draw) -> str:
+    effects = " + ".join(f"if({holds}, {effect}D, 0)" for holds, effect in CHURN_EFFECTS.items())
+    return f"int({draw.uniform(stream=2)} < {draw.normal(BASE_CHURN_CHANCE, 0.03)} + {effects})"
+
+
+# How each column is drawn. A law may use the columns above it.
+_LAWS = {
+    **{name: lambda d: d.choice(CATEGORY_SHARES[d.name]) for name in CATEGORY_SHARES},
+    "tenure_months": lambda d: f"floor({_within(d.exponential(24), 1, 120)})",
+    "monthly_charges": _monthly_charges,
+    "total_charges": lambda d: f"round(monthly_charges * tenure_months * {d.uniform(0.9, 1.1)}, 2)",
+    "num_products": lambda d: f"floor({d.uniform(1, 6)})",
+    "num_support_calls": lambda d: (
+        f"if({risk.MONTHLY_CONTRACT}, {d.poisson(3.5)}, {d.poisson(1.5)})"
+    ),
+    "support_escalations": lambda d: f"floor(num_support_calls * {d.uniform(0, 0.3)})",
+    "days_since_last_activity": lambda d: f"floor({_within(d.exponential(10), 0, 180)})",
+    "avg_session_duration_mins": lambda d: f"round({_within(d.exponential(15), 1, 120)}, 1)",
+    "num_logins_30d": lambda d: f"if({risk.INACTIVE}, {d.poisson(1)}, {d.poisson(15)})",
+    "num_transactions_90d": lambda d: d.poisson(5),
+    "total_spend_90d": lambda d: (
+        f"round(num_transactions_90d * monthly_charges / 4 * {d.uniform(0.5, 1.5)}, 2)"
+    ),
+    "nps_score": lambda d: (
+        f"round({_within(d.normal(f'if({risk.HIGH_SUPPORT}, 4, 7.5D)', 1.5), 0, 10)}, 1)"
+    ),
+    "contract_months_remaining": lambda d: (
+        f"floor({d.uniform(0, _by('contract_type', CONTRACT_MONTHS))})"
+    ),
+    "churned": _churned,
+}
