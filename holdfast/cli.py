@@ -5,8 +5,9 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.dates import utc_now
 from holdfast.plans import (
@@ -35,6 +36,15 @@ from holdfast.streaming import (
 )
 from holdfast.streaming.runner import Pace
 
+
+def run_query(spark: SparkSession, name: str, source: str, target: str) -> DataFrame:
+    """Publish the result of any function in ``holdfast.queries``, such as ``scores.auc_roc``."""
+    area, _, function = name.partition(".")
+    store = Store(spark, target)
+    store.publish({function: resolve_name(f"holdfast.queries.{area}:{function}")(spark, source)})
+    return store.read(function)
+
+
 COMMANDS: dict[str, Callable] = {
     "sample": utilities.write_sample,
     "run": full_run.run_everything,
@@ -48,6 +58,8 @@ COMMANDS: dict[str, Callable] = {
     "segment": modelling.segment_customers,
     "export": dashboard.export_dashboards,
     "campaign": dashboard.export_campaign,
+    "report": run_query,
+    "sql": warehouse.run_sql,
     "warehouse-reports": warehouse.run_reports,
     "warehouse-campaign": warehouse.export_active_campaign,
     "warehouse-score": warehouse.train_and_score,
@@ -63,7 +75,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-tiers": tier_changes.keep_tier_changes,
     "stream-scores": file_scoring.score_arriving_files,
     "stream-segments": segment_learning.learn_segments,
-    "show": utilities.preview,
+    "show": utilities.read_dataset,
     "folders": utilities.open_store,
 }
 

@@ -102,7 +102,9 @@ class ChurnModel:
         )
 
 
-def with_probability(rows: DataFrame, classifier: Model, name: str = "churn_probability") -> DataFrame:
+def with_probability(
+    rows: DataFrame, classifier: Model, name: str = "churn_probability"
+) -> DataFrame:
     """Append the probability of churning to rows that have the vector ``features``."""
     scored = classifier.transform(rows)
     both_classes = scored[_COLUMNS["probabilityCol"]]

@@ -60,7 +60,7 @@ class Vocabulary:
 
 
 def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
-    """Learn the values in code-point order. Of equally frequent values, the smallest is the mode."""
+    """Learn the values in code-point order. The smallest wins a tie for the mode."""
     if not columns:
         return Vocabulary({}, {})
     counts = (
@@ -94,4 +94,5 @@ def _fit_as_table(counts: DataFrame, columns: Sequence[str]) -> Vocabulary:
     one_row_per_column = table.groupBy("feature").agg(
         F.expr("min_by(category, struct(-count, category))")
     )
-    return Vocabulary(dict.fromkeys(columns) | dict(one_row_per_column.collect()), table.drop("count"))
+    modes = dict.fromkeys(columns) | dict(one_row_per_column.collect())
+    return Vocabulary(modes, table.drop("count"))

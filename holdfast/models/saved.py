@@ -29,7 +29,8 @@ def save_model(draft: Draft, model: ChurnModel, spender_limit: float | None) ->
     ``spender_limit`` is kept so that later rows are engineered as the training rows were.
     """
     spark = draft.spark
-    draft.retire(*draft.notes.get("classifiers", ()), FEATURE_IMPORTANCE, DECILE_TABLE, LIFT_SUMMARY)
+    draft.retire(*draft.notes.get("classifiers", ()))
+    draft.retire(FEATURE_IMPORTANCE, DECILE_TABLE, LIFT_SUMMARY)
     stages = {PREPROCESSOR: model.preprocessor, **model.classifiers}
     writes = [
         partial(stage.write().session(spark).save, draft.folder(name))

@@ -30,7 +30,8 @@ class Scale(NamedTuple):
         share_filled = present.n_missing / (present.count + present.n_missing)
         offset = present.quantile - present.mean
         variance = (1 - share_filled) * (present.variance + share_filled * offset * offset)
-        return cls(present.quantile, present.mean + share_filled * offset, math.sqrt(variance) or 1.0)
+        center = present.mean + share_filled * offset
+        return cls(present.quantile, center, math.sqrt(variance) or 1.0)
 
     def sql(self, column: str) -> str:
         fill, center, spread = map(double_sql, self)

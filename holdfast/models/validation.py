@@ -10,7 +10,7 @@ from holdfast.models.splits import with_folds
 from holdfast.operators.evaluation import auc_roc
 from holdfast.operators.feature_base import Tables
 from holdfast.operators.joins import stack
-from holdfast.operators.snapshots import feature_snapshots, with_outcome
+from holdfast.operators.snapshots import forward_examples
 from holdfast.session import materialize, run_each
 
 HORIZON_DAYS = 60
@@ -67,8 +67,8 @@ def backtest(
     """Learn who left within the horizon after one date, and predict the same for a later date."""
     if (test_date - train_date).days < horizon_days:
         raise ValueError("The training labels must be known by the test date")
-    snapshots = feature_snapshots(tables, [train_date, test_date])
-    examples = materialize(with_outcome(snapshots, tables["customers"], horizon_days), "backtest")
+    dates = [train_date, test_date]
+    examples = materialize(forward_examples(tables, dates, horizon_days), "backtest")
     earlier = examples.where(f"snapshot_date = DATE '{train_date}'")
     later = examples.where(f"snapshot_date = DATE '{test_date}'")
     scored = train(earlier, {"backtest": classifier}).score(later, "backtest")

@@ -22,9 +22,9 @@ Tables = Mapping[str, DataFrame]
 VIEW_NAME = "churn_feature_base"
 SIGNAL_TABLES = ("customers", "support_tickets", "login_sessions", "nps_responses")
 FEATURE_TABLES = (*SIGNAL_TABLES, "billing", "customer_transactions")
+COUNTS = ("num_support_calls", "support_escalations", "num_logins_30d", "num_transactions_90d")
 
 _BILLING_COLUMNS = ("monthly_charges", "total_charges", "contract_months_remaining")
-_COUNTS = ("num_support_calls", "support_escalations", "num_logins_30d", "num_transactions_90d")
 _VIEW_COLUMNS = (
     "customer_id",
     "acquisition_channel",
@@ -78,7 +78,7 @@ def feature_base(tables: Tables, as_of: date) -> DataFrame:
         billed_accounts(tables["customers"], tables["billing"], as_of),
         line_up([*_signal_rollups(tables, as_of), spending]),
     )
-    return joined.select(*_VIEW_COLUMNS).fillna(0, _COUNTS)
+    return joined.select(*_VIEW_COLUMNS).fillna(0, COUNTS)
 
 
 def publish_view(base: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def legacy_feature_base(tables: Tables, as_of: date) -> DataFrame:
     }
     return (
         attach(accounts(tables["customers"], as_of), line_up(rollups))
-        .fillna(dict.fromkeys(_COUNTS, 0) | dict.fromkeys(sides, 1))
+        .fillna(dict.fromkeys(COUNTS, 0) | dict.fromkeys(sides, 1))
         .withColumns(inflated)
         .select(*_VIEW_COLUMNS)
     )

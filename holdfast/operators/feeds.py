@@ -45,6 +45,15 @@ def check_scores(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", F.expr(reason))
 
 
+def rejects(feed: DataFrame) -> DataFrame:
+    """The feed rows that either table turns down, with the ``target_table`` and the reason."""
+    checks = {"churn_predictions": check_scores, "customer_segments": check_assignments}
+    return stack(
+        check(feed).selectExpr("feed_id", f"'{table}' AS target_table", "reason", "customer_id")
+        for table, check in checks.items()
+    ).where("reason IS NOT NULL")
+
+
 def merge_segments(stored: DataFrame, feed: DataFrame, load_time: datetime) -> DataFrame:
     """Keep each customer's latest assignment, with ``is_new`` and the earlier ``from_label``.
 

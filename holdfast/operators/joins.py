@@ -13,7 +13,9 @@ MAX_SALTED_KEYS = 10_000
 
 def attach(customers: DataFrame, *per_customer: DataFrame) -> DataFrame:
     """Left-join tables of at most one row per customer; all share one partitioning."""
-    return reduce(lambda rows, more: rows.join(more, "customer_id", "left"), per_customer, customers)
+    for table in per_customer:
+        customers = customers.join(table, "customer_id", "left")
+    return customers
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -24,8 +24,9 @@ BUCKETS_PER_DOUBLING = 32
 BUCKETS_PER_ZOOM = 8192
 
 # Buckets that need no range known beforehand: a fixed number per doubling on either side of zero.
-_BY_MAGNITUDE = f"""if(value = 0, 0.25D,
-    floor(log2(abs(value)) * {BUCKETS_PER_DOUBLING}) + if(value < 0, 0.5D, 0D))"""
+# The offset lifts every logarithm above zero, so that the sign keeps the two sides apart.
+_BY_MAGNITUDE = f"""if(value = 0, 0,
+    signum(value) * (floor(log2(abs(value)) * {BUCKETS_PER_DOUBLING}) + 1e6D))"""
 
 # A rank error of 0.01%, a tenth of what the estimating reports promise.
 SKETCH_ACCURACY = 10_000
@@ -110,15 +111,16 @@ def estimated_percentiles(
     rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int]
 ) -> DataFrame:
     """Estimate percentiles in one pass with mergeable sketches, one row per column and percent."""
-    shares = ", ".join(double_sql(percentile / 100) for percentile in percentiles)
+    percents = f"array({', '.join(map(str, percentiles))})"
+    shares = f"array({', '.join(double_sql(percent / 100) for percent in percentiles)})"
     sketches = ", ".join(
         f"""struct('{name}' AS feature, count(`{name}`) AS n_values,
-                   percentile_approx({_value(name)}, array({shares}), {SKETCH_ACCURACY}) AS found)"""
+                   percentile_approx({_value(name)}, {shares}, {SKETCH_ACCURACY}) AS found)"""
         for name in columns
     )
     return (
         rows.selectExpr(f"inline(array({sketches}))")
-        .selectExpr("*", f"posexplode(array({', '.join(map(str, percentiles))})) AS (i, percentile)")
+        .selectExpr("*", f"posexplode({percents}) AS (i, percentile)")
         .selectExpr("feature", "percentile", "n_values", "found[i] AS estimate")
     )
 

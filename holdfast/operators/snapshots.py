@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import churned_by, month_boundaries
+from holdfast.functions.dates import churned_by, day, month_boundaries
+from holdfast.functions.numbers import millionths, to_cents
 from holdfast.operators import activity
-from holdfast.operators.feature_base import SIGNAL_TABLES, Tables
-from holdfast.operators.joins import stack
+from holdfast.operators.activity import per_customer
+from holdfast.operators.feature_base import COUNTS, SIGNAL_TABLES, Tables
+from holdfast.operators.joins import attach
+from holdfast.schemas import CATEGORIES
 
 SNAPSHOT_TABLES = (*SIGNAL_TABLES, "customer_transactions")
 SNAPSHOT_FEATURES = (
@@ -24,9 +27,6 @@ SNAPSHOT_FEATURES = (
     "nps_score",
 )
 
-_KEY = ("customer_id", "snapshot_date")
-_COUNTS = ("num_support_calls", "support_escalations", "num_logins_30d", "num_transactions_90d")
-
 
 def month_ends_before(as_of: date, count: int) -> list[date]:
     """The last days of the ``count`` months before the month of ``as_of``, oldest first."""
@@ -37,81 +37,91 @@ def month_ends_before(as_of: date, count: int) -> list[date]:
     return ends[::-1]
 
 
-def feature_snapshots(tables: Tables, dates: Sequence[date]) -> DataFrame:
+def feature_snapshots(tables: Tables, dates: Sequence[date], keep: Sequence[str] = ()) -> DataFrame:
     """Give one row per date and customer signed up by then, blind to anything created later.
 
-    Each table is scanned once for all dates: a row is handed to the dates that it counts for, and
-    aggregated before the shuffle.
+    All dates share the scans, shuffles and joins: a customer stays one row, with an array of
+    values for each figure, until the very last step. ``keep`` adds columns of ``customers``.
     """
+    dates = sorted(set(dates))
+    rollups = _rollups(tables, dates)
+    figures = [name for rollup in rollups for name in rollup.columns if name != "customer_id"]
     on = F.col("snapshot_date")
-    login_days, spend_days = activity.LOGIN_WINDOW_DAYS, activity.SPEND_WINDOW_DAYS
-
-    def dated(table: str, counts_for: Column) -> DataFrame:
-        rows = tables[table].where("customer_id IS NOT NULL")
-        return rows.withColumn("snapshot_date", F.explode(counts_for))
-
-    def rolled_up(table: str, counts_for: Column, measures: list[Column]) -> DataFrame:
-        return dated(table, counts_for).groupBy(*_KEY).agg(*measures)
-
-    every_later_date = _dates_served(dates)
-    figures = stack(
-        [
-            dated("customers", every_later_date).select(
-                *_KEY,
-                month_boundaries("created_at", on).alias("tenure_months"),
-                churned_by(on).alias("churned"),
-            ),
-            rolled_up("support_tickets", every_later_date, activity.support_measures()),
-            rolled_up("nps_responses", every_later_date, activity.nps_measures()),
-            rolled_up(
-                "login_sessions",
-                _dates_served(dates, login_days, at_least_next=True),
-                activity.login_measures(activity.created_within(on, login_days)),
-            ),
-            rolled_up(
-                "customer_transactions",
-                _dates_served(dates, spend_days),
-                activity.transaction_measures(),
-            ),
-        ]
-    )
-    # Each figure comes from one table only, so max() merely lines them up in one row. Sessions too
-    # old for a date's window reach it through the running maximum of the earlier dates.
-    so_far = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    derived = {
+        "tenure_months": month_boundaries("created_at", on),
+        "days_since_last_activity": activity.days_since_last_activity(on),
+        "total_spend_90d": to_cents(F.col("spend_millionths")),
+        "churned": churned_by(on),
+    }
     return (
-        figures.repartition("customer_id")
-        .groupBy(*_KEY)
-        .agg(*(F.max(name).alias(name) for name in figures.columns if name not in _KEY))
-        .withColumn("last_activity_at", F.max("last_activity_at").over(so_far))
-        .withColumn("days_since_last_activity", activity.days_since_last_activity(on))
-        .where("churned IS NOT NULL")
-        .select("snapshot_date", "customer_id", *SNAPSHOT_FEATURES, "churned")
-        .fillna(0, _COUNTS)
+        attach(tables["customers"], *rollups)
+        .select("*", F.posexplode(F.array(*map(day, dates))).alias("nth", "snapshot_date"))
+        .where(activity.created_through(on))
+        .withColumns({name: F.expr(f"{name}[nth]") for name in figures})
+        .withColumns(derived)
+        .select("snapshot_date", "customer_id", *SNAPSHOT_FEATURES, "churned", *keep)
+        .fillna(0, COUNTS)
     )
 
 
-def with_outcome(snapshots: DataFrame, customers: DataFrame, horizon_days: int) -> DataFrame:
-    """Keep the customers still there on their snapshot date; ``churned`` becomes what followed."""
-    horizon = F.date_add("snapshot_date", horizon_days)
+def forward_examples(tables: Tables, dates: Sequence[date], horizon_days: int) -> DataFrame:
+    """Snapshots of the customers who were still there, with ``churned`` as what followed."""
     return (
-        snapshots.where("churned = 0")
-        .join(customers, "customer_id")
-        .withColumn("churned", churned_by(horizon))
-        .drop("created_at", "churned_at")
+        feature_snapshots(tables, dates, keep=[*CATEGORIES, "churned_at"])
+        .where("churned = 0")
+        .withColumn("churned", churned_by(F.date_add("snapshot_date", horizon_days)))
+        .drop("churned_at")
     )
 
 
-def _dates_served(
-    dates: Sequence[date], window_days: int | None = None, at_least_next: bool = False
-) -> Column:
-    """The snapshot dates on or after a row's day whose window, if there is one, holds that day."""
-    literals = [f"DATE '{snapshot}'" for snapshot in sorted(set(dates))]
+def _rollups(tables: Tables, dates: Sequence[date]) -> list[DataFrame]:
+    def by_date(**figures: str) -> list[Column]:
+        return [_for_each(dates, formula).alias(name) for name, formula in figures.items()]
+
+    sessions = tables["login_sessions"]
+    in_any_window = " OR ".join(_created(on, activity.LOGIN_WINDOW_DAYS) for on in dates)
+    logins = (
+        sessions.where(in_any_window)
+        .groupBy("customer_id", "session_id")
+        .agg(*by_date(in_window="bool_or({in_login_window})"))
+    )
+    payments = tables["customer_transactions"].withColumn("millionths", millionths("amount"))
+    support = by_date(
+        num_support_calls="count_if({known})", support_escalations="count_if({known} AND escalated)"
+    )
+    engagement = by_date(
+        avg_session_duration_mins="avg(if({in_login_window}, session_duration_mins, NULL))",
+        last_activity_at="max(if({known}, created_at, NULL))",
+    )
+    spending = by_date(
+        num_transactions_90d="count_if({in_spend_window})",
+        spend_millionths="sum(if({in_spend_window}, millionths, NULL))",
+    )
+    return [
+        per_customer(tables["nps_responses"], by_date(nps_score="avg(if({known}, score, NULL))")),
+        per_customer(logins, by_date(num_logins_30d="count_if(in_window[{nth}])")),
+        per_customer(tables["support_tickets"], support),
+        per_customer(sessions, engagement),
+        per_customer(payments, spending),
+    ]
+
+
+def _for_each(dates: Sequence[date], formula: str) -> Column:
+    """An array of one SQL ``formula`` per date, with that date's conditions filled in."""
+    values = (
+        formula.format(
+            nth=nth,
+            known=_created(on),
+            in_login_window=_created(on, activity.LOGIN_WINDOW_DAYS),
+            in_spend_window=_created(on, activity.SPEND_WINDOW_DAYS),
+        )
+        for nth, on in enumerate(dates)
+    )
+    return F.expr(f"array({', '.join(values)})")
 
-    def n_dates_before(days_later: int) -> str:
-        limit = f"date_add(created_at, {days_later})"
-        return " + ".join(f"int({literal} < {limit})" for literal in literals)
 
-    passed = n_dates_before(0)
-    reached = len(literals) if window_days is None else n_dates_before(window_days + 1)
-    length = f"greatest({reached} - ({passed}), {int(at_least_next)})"
-    return F.expr(f"slice(array({', '.join(literals)}), {passed} + 1, {length})")
+def _created(through: date, window_days: int | None = None) -> str:
+    known = f"created_at < TIMESTAMP_NTZ '{through + timedelta(days=1)}'"
+    if window_days is None:
+        return known
+    return f"({known} AND created_at >= TIMESTAMP_NTZ '{through - timedelta(days=window_days)}')"

@@ -10,7 +10,7 @@ from holdfast.models.segments import N_SEGMENTS, fit_segments
 from holdfast.operators import dashboards
 from holdfast.operators.joins import attach, stack
 from holdfast.operators.ordering import CONTACT_BUDGET
-from holdfast.plans.modelling import read_for_scoring
+from holdfast.plans.modelling import PREDICTIONS, SEGMENTS, read_for_scoring
 from holdfast.session import materialize, run_each, run_together
 from holdfast.sources.store import CSV_DIALECT, Store
 from holdfast.sources.tables import read_tables
@@ -25,6 +25,7 @@ CAMPAIGN = "06_retention_campaign_list"
 COHORTS = "07_churn_drivers"
 REPORTS = (OVERVIEW, SEGMENT_CHURN, BEHAVIOURAL_SEGMENTS, TOP_FEATURES, DECILES, CAMPAIGN, COHORTS)
 
+_SAVED_INPUTS = {TOP_FEATURES: saved.FEATURE_IMPORTANCE, DECILES: saved.DECILE_TABLE}
 _REPORTED_COLUMNS = (
     "customer_id",
     "customer_segment",
@@ -56,18 +57,18 @@ def export_dashboards(
     model, segments = run_together(
         spark, lambda: saved.load_model(models), lambda: fit_segments(customers, n_segments)
     )
-    scored = materialize(segments.assign(model.score(customers)).select(*_REPORTED_COLUMNS), "scored")
-    importances = models.read_if_present(saved.FEATURE_IMPORTANCE)
+    segmented = segments.assign(model.score(customers))
+    scored = materialize(segmented.select(*_REPORTED_COLUMNS), "scored")
     reports = {
         OVERVIEW: lambda: dashboards.executive_overview(scored),
         SEGMENT_CHURN: lambda: dashboards.segment_churn_analysis(scored),
         BEHAVIOURAL_SEGMENTS: lambda: dashboards.segment_report(scored),
-        TOP_FEATURES: lambda: dashboards.top_features(importances),
+        TOP_FEATURES: lambda: dashboards.top_features(models.read(saved.FEATURE_IMPORTANCE)),
         DECILES: lambda: models.read(saved.DECILE_TABLE).orderBy("decile"),
         CAMPAIGN: lambda: dashboards.campaign_list(scored, budget),
         COHORTS: lambda: dashboards.churn_drivers(customers),
     }
-    for report, result in {TOP_FEATURES: saved.FEATURE_IMPORTANCE, DECILES: saved.DECILE_TABLE}.items():
+    for report, result in _SAVED_INPUTS.items():
         if result not in models:
             log.warning("Skipping %s, as %s holds no %s", report, model_path, result)
             del reports[report]
@@ -82,14 +83,14 @@ def export_campaign(
     spark: SparkSession, source: str, export_path: str, budget: float = CONTACT_BUDGET
 ) -> DataFrame:
     """Publish the campaign list alone, from the scores and segments stored in the warehouse."""
-    tables = read_tables(spark, source, "customer_records", "churn_predictions", "customer_segments")
+    tables = read_tables(spark, source, "customer_records", PREDICTIONS, SEGMENTS)
     campaign = dashboards.campaign_list(attach(*tables.values()), budget)
     Store(spark, export_path).publish({CAMPAIGN: campaign}, "csv")
     return campaign
 
 
 def exported_lines(exports: Store) -> DataFrame:
-    """Read the reports back as ``report, row_no, csv_line``, one row per record, without headers."""
+    """Read the reports back as ``report, row_no, csv_line``, one row per record."""
     records = stack(
         exports.read(name).select(
             F.lit(name).alias("file_name"),

@@ -34,7 +34,9 @@ def run_everything(
         "prepare": lambda: ingestion.prepare_customer_files(spark, input_path, work_path),
         "train": lambda: modelling.train_and_compare(spark, work_path, work_path),
         "lift": lambda: modelling.measure_lift(spark, work_path, work_path, budget),
-        "export": lambda: dashboard.export_dashboards(spark, work_path, work_path, work_path, budget),
+        "export": lambda: dashboard.export_dashboards(
+            spark, work_path, model_path=work_path, export_path=work_path, budget=budget
+        ),
     }
     inputs = {"prepare": _fingerprint(spark, input_path), "lift": budget}
     wanted = [f"{stage}:{inputs.get(stage, '')}" for stage in STAGES]

@@ -15,6 +15,8 @@ from holdfast.sources.store import Store
 from holdfast.sources.tables import read_tables
 
 SNAPSHOTS = "feature_snapshots"
+DATES_PER_PASS = 6
+
 DAILY_ACTIVITY = "daily_activity"
 COUNTED_LOGINS = DatedLog("daily_activity_logins")
 
@@ -24,15 +26,17 @@ def backfill_features(
 ) -> DataFrame:
     """Publish a feature snapshot for each date that has none yet, or for all with ``rebuild``.
 
-    Every date has a folder of its own, and the folders of other dates are not touched.
+    Every date has a folder of its own, and the folders of other dates are not touched. Dates are
+    computed and published a few at a time, so a long backfill that stops loses little.
     """
     store = Store(spark, target)
     finished = [] if rebuild else store.parts(SNAPSHOTS)
     missing = [snapshot for snapshot in dates if str(snapshot) not in finished]
-    if missing:
-        snapshots = feature_snapshots(read_tables(spark, source, *SNAPSHOT_TABLES), missing)
+    for start in range(0, len(missing), DATES_PER_PASS):
+        together = missing[start : start + DATES_PER_PASS]
+        snapshots = feature_snapshots(read_tables(spark, source, *SNAPSHOT_TABLES), together)
         with store.update() as draft:
-            draft.replace_parts(SNAPSHOTS, snapshots, "snapshot_date", [*map(str, missing)])
+            draft.replace_parts(SNAPSHOTS, snapshots, "snapshot_date", [*map(str, together)])
     return store.read(SNAPSHOTS, [*map(str, dates)])
 
 
@@ -61,8 +65,8 @@ def _merge_load(
     if until:
         is_due &= F.col("loaded_at") < moment(until)
     sessions, transactions = sessions.where(is_due), transactions.where(is_due)
-    one_row_per_day = stack([sessions, transactions]).groupBy("activity_date").agg(F.max("loaded_at"))
-    last_loaded = dict(one_row_per_day.collect())
+    by_calendar_day = stack([sessions, transactions]).groupBy("activity_date")
+    last_loaded = dict(by_calendar_day.agg(F.max("loaded_at")).collect())
     if not last_loaded and DAILY_ACTIVITY in store:
         return
     months = sorted({day.isoformat()[:7] for day in last_loaded})

@@ -13,10 +13,11 @@ def manifest(
     names: Iterable[str],
     more_figures: Callable[[str, DataFrame], Sequence[str]] = lambda name, rows: (),
 ) -> DataFrame:
-    """Read the outputs back and give ``report`` and ``n_rows`` for each, plus further aggregates."""
+    """Read each output back and give its ``report`` name, ``n_rows`` and further aggregates."""
 
     def describe(name: str) -> DataFrame:
         rows = store.read(name)
-        return rows.selectExpr(f"'{name}' AS report", "count(*) AS n_rows", *more_figures(name, rows))
+        figures = ["count(*) AS n_rows", *more_figures(name, rows)]
+        return rows.selectExpr(f"'{name}' AS report", *figures)
 
     return stack(map(describe, names))

@@ -142,11 +142,9 @@ def explain_campaign(
     """Publish the features that most raise each campaign customer's score under the saved model."""
     models = Store(spark, model_path)
     model = saved.load_model(models)
-    contributions = reasons.feature_contributions(
-        read_for_scoring(data_path, models), model, saved.load_leaf_credits(models, model), budget
-    )
+    customers, credits = read_for_scoring(data_path, models), saved.load_leaf_credits(models, model)
     output = Store(spark, output_path)
-    output.publish({REASON_CODES: reasons.reason_codes(contributions)})
+    output.publish({REASON_CODES: reasons.reason_codes(customers, model, credits, budget)})
     return output.read(REASON_CODES)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schemas import MissingInputError
+from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.sample_data import generate_customers
 from holdfast.sources.store import CSV_DIALECT, Store
 
@@ -12,9 +13,11 @@ def write_sample(spark: SparkSession, output_path: str, n_customers: int = 1_000
     generate_customers(spark, n_customers).write.csv(output_path, header=True, **CSV_DIALECT)
 
 
-def preview(spark: SparkSession, store_path: str, dataset: str) -> DataFrame:
-    """Show the first rows of a published dataset."""
-    return Store(spark, store_path).read(dataset)
+def read_dataset(spark: SparkSession, store_path: str, dataset: str) -> DataFrame:
+    """Read the current rows of any dataset that a batch job or a stream has published."""
+    store = Store(spark, store_path)
+    table = KeyedTable.named(store, dataset)
+    return table.read(store) if table else store.read(dataset)
 
 
 def open_store(spark: SparkSession, store_path: str) -> Store:

@@ -18,6 +18,7 @@ from holdfast.operators.features import derive_features, high_spender_limit
 from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk
 from holdfast.plans.manifest import manifest
 from holdfast.plans.modelling import PREDICTIONS, SEGMENTS
+from holdfast.schemas import TABLES
 from holdfast.session import run_each, run_together
 from holdfast.sources.store import Draft, Store
 from holdfast.sources.tables import empty_table, find_table, read_tables
@@ -65,6 +66,17 @@ def run_reports(spark: SparkSession, source: str, target: str, as_of: date) -> D
     )
 
 
+def run_sql(spark: SparkSession, source: str, statement: str, as_of: date) -> DataFrame:
+    """Run Spark SQL over the warehouse's tables and the view ``churn_feature_base``."""
+    found = run_each(spark, lambda name: find_table(spark, source, name), TABLES)
+    tables = {name: rows for name, rows in found.items() if rows is not None}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    if tables.keys() >= set(FEATURE_TABLES):
+        publish_view(feature_base(tables, as_of))
+    return spark.sql(statement)
+
+
 def export_active_campaign(
     spark: SparkSession, source: str, target: str, as_of: date, budget: float = CONTACT_BUDGET
 ) -> DataFrame:
@@ -88,7 +100,8 @@ def train_and_score(spark: SparkSession, source: str, target: str, as_of: date)
         def write_predictions() -> None:
             columns = ("customer_id", "split", "churned", "churn_probability")
             ranking = rank_by_risk(model.score(customers).select(*columns))
-            draft.replace(PREDICTIONS, ranking.rows.select(*columns, ranking.tile().alias("decile")))
+            decile = ranking.tile().alias("decile")
+            draft.replace(PREDICTIONS, ranking.rows.select(*columns, decile))
             draft.replace("decile_lift", reports.decile_lift(base, draft.read(PREDICTIONS)))
 
         run_together(spark, write_predictions, lambda: saved.save_model(draft, model, limit))

@@ -8,10 +8,10 @@ from holdfast.queries.warehouse_sql import RISK_TIER, STORED_SCORES
 _SCORED = f"""WITH scored AS MATERIALIZED (
     SELECT * REPLACE (if(tenure_months < 1, 1, tenure_months) AS tenure_months),
            {RISK_TIER} AS churn_risk_tier
-    FROM ({CUSTOMER_RECORDS}) LEFT JOIN ({STORED_SCORES}) USING (customer_id)
+    FROM ({CUSTOMER_RECORDS}) LEFT JOIN {STORED_SCORES} USING (customer_id)
     LEFT JOIN (SELECT customer_id, segment_label FROM customer_segments) USING (customer_id)
-    LEFT JOIN (VALUES {", ".join(map(str, TACTICS.items()))}) tactics(segment_label, retention_tactic)
-        USING (segment_label))
+    LEFT JOIN (VALUES {", ".join(map(str, TACTICS.items()))})
+        tactics(segment_label, retention_tactic) USING (segment_label))
 """
 
 
@@ -60,7 +60,8 @@ LIMIT (SELECT count(*) // 5 FROM customer_records)
 """
 
 CHURN_DRIVERS = _SCORED + " UNION ALL ".join(
-    f"""SELECT '{name}' AS risk_signal, {_rounded_mean(f"if({holds}, churned, NULL)")} AS churn_rate,
+    f"""SELECT '{name}' AS risk_signal,
+               {_rounded_mean(f"if({holds}, churned, NULL)")} AS churn_rate,
                round_even(churn_rate / nullif(avg(churned), 0), 2) AS vs_average
         FROM scored"""
     for name, holds in DASHBOARD_COHORTS.items()

@@ -1,12 +1,11 @@
 """Feature engineering and preprocessing in DuckDB's SQL."""
 
 from holdfast.queries.loading_sql import LOAD_AND_PREPARE, with_derived_features
+from holdfast.queries.warehouse_sql import without_nan
 from holdfast.schemas import CATEGORIES, MEASURES, NUMERIC_FEATURES
 
-_WITHOUT_NAN = ", ".join(
-    f"if(isnan({name}), NULL, {name}) AS {name}" for name, kind in MEASURES.items() if kind == "double"
-)
-CUSTOMER_RECORDS = f"SELECT * REPLACE ({_WITHOUT_NAN}) FROM customer_records"
+_DOUBLES = [name for name, kind in MEASURES.items() if kind == "double"]
+CUSTOMER_RECORDS = f"FROM {without_nan('customer_records', *_DOUBLES)}"
 
 ENGINEER_FEATURES = with_derived_features(CUSTOMER_RECORDS)
 
@@ -23,8 +22,9 @@ def _sorted_values(name: str) -> str:
 
 def _statistics(name: str) -> str:
     return f"""
-    SELECT '{name}' AS feature, any_value(fill) AS fill_number, avg(filled) AS center,
-           if(min(filled) = max(filled), 1, stddev_pop(filled)) AS spread,
+    SELECT '{name}' AS feature, coalesce(any_value(fill), 0) AS fill_number,
+           coalesce(avg(filled), 0) AS center,
+           if(min(filled) < max(filled), stddev_pop(filled), 1) AS spread,
            NULL::VARCHAR AS fill_text, NULL::VARCHAR[] AS categories
     FROM (SELECT coalesce(median({name}::DOUBLE) OVER (), 0) AS fill,
                  coalesce({name}, fill) AS filled

@@ -17,7 +17,7 @@ ACTIVITY_LOADS = (datetime(2024, 2, 1), datetime(2024, 2, 10), None)
 
 
 def feature_backfill(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Write the activity features and the label as they stood at each of the last six month ends."""
+    """Write the activity features and the label as they stood at the last six month ends."""
     target = scratch_folder(spark, "snapshots")
     return history.backfill_features(spark, source, target, month_ends_before(as_of, 6))
 

@@ -1,6 +1,8 @@
 """The queries on churn and activity over time in DuckDB's SQL, as of 15 February 2024."""
 
-FEATURE_BACKFILL = """
+from holdfast.queries.warehouse_sql import RESPONSES, SESSIONS, TRANSACTIONS
+
+FEATURE_BACKFILL = f"""
 WITH days AS (
     SELECT last_day(month) AS snapshot_date
     FROM generate_series(DATE '2023-08-01', DATE '2024-01-01', INTERVAL 1 MONTH) months(month)),
@@ -10,16 +12,16 @@ tickets AS (
 visits AS (
     SELECT snapshot_date, customer_id, max(created_at)::DATE AS last_day_active,
            count(DISTINCT session_id) FILTER (created_at::DATE >= snapshot_date - 30) AS logins,
-           avg(if(isnan(session_duration_mins), NULL, session_duration_mins)) FILTER (created_at::DATE >= snapshot_date - 30)
+           avg(session_duration_mins) FILTER (created_at::DATE >= snapshot_date - 30)
                AS minutes
-    FROM login_sessions JOIN days ON created_at::DATE <= snapshot_date GROUP BY 1, 2),
+    FROM {SESSIONS} JOIN days ON created_at::DATE <= snapshot_date GROUP BY 1, 2),
 payments AS (
-    SELECT snapshot_date, customer_id, count(*) AS n_payments, sum(if(isnan(amount), NULL, amount)) AS spend
-    FROM customer_transactions
+    SELECT snapshot_date, customer_id, count(*) AS n_payments, sum(amount) AS spend
+    FROM {TRANSACTIONS}
     JOIN days ON created_at::DATE BETWEEN snapshot_date - 90 AND snapshot_date GROUP BY ALL),
 answers AS (
-    SELECT snapshot_date, customer_id, avg(if(isnan(score), NULL, score)) AS nps_score
-    FROM nps_responses JOIN days ON created_at::DATE <= snapshot_date GROUP BY ALL)
+    SELECT snapshot_date, customer_id, avg(score) AS nps_score
+    FROM {RESPONSES} JOIN days ON created_at::DATE <= snapshot_date GROUP BY ALL)
 SELECT snapshot_date, customer_id,
        date_diff('month', date_trunc('month', created_at), snapshot_date) AS tenure_months,
        coalesce(calls, 0) AS num_support_calls, coalesce(escalations, 0) AS support_escalations,
@@ -34,18 +36,19 @@ LEFT JOIN payments USING (snapshot_date, customer_id)
 LEFT JOIN answers USING (snapshot_date, customer_id)
 """
 
-DAILY_ACTIVITY_MERGE = """
+DAILY_ACTIVITY_MERGE = f"""
 SELECT customer_id, created_at::DATE AS activity_date, count(DISTINCT session_id) AS n_logins,
-       sum(if(isnan(session_duration_mins), NULL, session_duration_mins)) AS session_mins,
-       count(transaction_id) AS n_transactions, round(sum(if(isnan(amount), NULL, amount)), 2) AS spend,
+       sum(session_duration_mins) AS session_mins,
+       count(transaction_id) AS n_transactions, round(sum(amount), 2) AS spend,
        max(loaded_at) AS last_loaded_at
-FROM (FROM login_sessions UNION ALL BY NAME FROM customer_transactions)
+FROM (FROM {SESSIONS} UNION ALL BY NAME FROM {TRANSACTIONS})
 WHERE customer_id IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
 """
 
 MONTHLY_CHURN_RATE = """
 WITH customer_months AS (
-    SELECT *, unnest(generate_series(DATE '2023-02-01', DATE '2024-01-01', INTERVAL 1 MONTH)) AS start
+    SELECT *, unnest(generate_series(DATE '2023-02-01', DATE '2024-01-01', INTERVAL 1 MONTH))
+              AS start
     FROM customers WHERE created_at IS NOT NULL AND (churned_at < created_at) IS NOT TRUE),
 flagged AS (
     SELECT start::DATE AS month_start, contract_type,

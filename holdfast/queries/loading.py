@@ -39,6 +39,11 @@ def churn_predictions_upsert(spark: SparkSession, source: str) -> DataFrame:
     return feed_loads.load_predictions(spark, source, scratch_folder(spark, "scores"), LOAD_TIME)
 
 
+def scoring_feed_rejects(spark: SparkSession, source: str) -> DataFrame:
+    """Every feed row that a load would quarantine, with the reason, for its sender to repair."""
+    return feeds.rejects(read_table(spark, source, "scoring_feed"))
+
+
 def segment_migration(spark: SparkSession, source: str) -> DataFrame:
     """How loading the feed would move customers and their revenue between segments."""
     names = ("customer_segments", "scoring_feed", "billing")

@@ -1,5 +1,6 @@
 """Loading customer files and the scoring feed in DuckDB's SQL, at midnight on 15 February 2024."""
 
+from holdfast.queries.warehouse_sql import BILLING, FEED, STORED_SCORES
 from holdfast.schemas import CUSTOMER_RECORD
 
 _DECLARED = ", ".join(f"('{name}', '{kind}')" for name, kind in CUSTOMER_RECORD.items())
@@ -40,7 +41,8 @@ judged AS (
                 WHEN has_id IS NOT TRUE THEN 'no_id'
                 WHEN misfit IS NOT NULL THEN 'number' END AS reason
     FROM lines LEFT JOIN findings USING (file_name, line_no)
-    LEFT JOIN (SELECT file_name, width AS header_width FROM lines WHERE line_no = 1) USING (file_name)
+    LEFT JOIN (SELECT file_name, width AS header_width FROM lines WHERE line_no = 1)
+        USING (file_name)
     WHERE line_no <> 1)
 """
 
@@ -88,7 +90,9 @@ def _if_in_header(name: str, otherwise: int) -> str:
 
 
 LOAD_AND_PREPARE = _JUDGED_LINES + with_derived_features(
-    _ACCEPTED, _if_in_header("avg_session_duration_mins", 1), _if_in_header("support_escalations", 0)
+    _ACCEPTED,
+    duration=_if_in_header("avg_session_duration_mins", 1),
+    escalations=_if_in_header("support_escalations", 0),
 )
 
 CUSTOMER_SEGMENTS_UPSERT = """
@@ -101,27 +105,40 @@ QUALIFY row_number() OVER (
     PARTITION BY customer_id ORDER BY scored_at DESC NULLS LAST, feed_id DESC NULLS LAST) = 1
 """
 
-CHURN_PREDICTIONS_UPSERT = """
+CHURN_PREDICTIONS_UPSERT = f"""
 WITH fresh AS (
-    FROM scoring_feed
-    WHERE customer_id IS NOT NULL AND NOT isnan(churn_probability) AND churn_probability BETWEEN 0 AND 1
+    FROM {FEED} WHERE customer_id IS NOT NULL AND churn_probability BETWEEN 0 AND 1
     QUALIFY row_number() OVER (
         PARTITION BY customer_id
         ORDER BY coalesce(scored_at, TIMESTAMP '2024-02-15') DESC, feed_id DESC) = 1)
 SELECT coalesce(fresh.customer_id, kept.customer_id) AS customer_id,
-       coalesce(fresh.churn_probability, if(isnan(kept.churn_probability), NULL, kept.churn_probability)) AS churn_probability,
+       coalesce(fresh.churn_probability, kept.churn_probability) AS churn_probability,
        CASE WHEN kept.customer_id IS NULL THEN 'inserted'
             WHEN feed_id IS NULL OR fresh.churn_probability = kept.churn_probability THEN 'kept'
             ELSE 'updated' END AS outcome
-FROM churn_predictions kept FULL JOIN fresh ON fresh.customer_id = kept.customer_id
+FROM {STORED_SCORES} kept FULL JOIN fresh ON fresh.customer_id = kept.customer_id
+"""
+
+SCORING_FEED_REJECTS = f"""
+SELECT feed_id, target_table, reason, customer_id
+FROM (SELECT feed_id, customer_id,
+             coalesce(if(customer_id IS NULL, 'no_id', NULL),
+                      if(churn_probability IS NULL, 'no_score', NULL),
+                      if(abs(churn_probability - 0.5) > 0.5, 'score_out_of_range', NULL))
+                 AS churn_predictions,
+             coalesce(if(customer_id IS NULL, 'no_id', NULL),
+                      if(length(customer_id) > 50, 'id_too_long', NULL),
+                      if(length(segment_label) > 50, 'label_too_long', NULL)) AS customer_segments
+      FROM {FEED})
+UNPIVOT (reason FOR target_table IN (churn_predictions, customer_segments))
 """
 
 SEGMENT_MIGRATION = f"""
 SELECT earlier.customer_id IS NULL AS is_new, earlier.segment_label AS from_label,
        loaded.segment_label AS to_label, count(*) AS n_customers,
-       round(sum(if(isnan(monthly_charges), NULL, monthly_charges)), 2) AS mrr
+       round(sum(monthly_charges), 2) AS mrr
 FROM ({CUSTOMER_SEGMENTS_UPSERT}) loaded
 LEFT JOIN customer_segments earlier ON earlier.customer_id = loaded.customer_id
-LEFT JOIN (SELECT DISTINCT * FROM billing) bills ON bills.customer_id = loaded.customer_id
+LEFT JOIN {BILLING} bills ON bills.customer_id = loaded.customer_id
 GROUP BY ALL
 """

@@ -91,6 +91,13 @@ def segment_customers(spark: SparkSession, source: str) -> DataFrame:
     return modelling.segment_customers(spark, _extract(source), model_path).drop("scored_at")
 
 
+def label_segments(spark: SparkSession, source: str) -> DataFrame:
+    """The name and tactic that each stored cluster earns by its customers' current behaviour."""
+    records, stored = read_tables(spark, source, "customer_records", "customer_segments").values()
+    clustered = derive_features(records, spender_limit=None).join(stored, "customer_id")
+    return segments.label_segments(clustered)
+
+
 def segment_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Recluster on current behaviour, starting from the stored segments so names carry over."""
     records, stored = read_tables(spark, source, "customer_records", "customer_segments").values()

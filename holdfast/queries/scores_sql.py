@@ -6,7 +6,7 @@ from holdfast.queries.warehouse_sql import RISK_TIER, STORED_SCORES
 _BY_RISK = "ORDER BY churn_probability DESC NULLS LAST, customer_id"
 
 KNOWN_OUTCOMES = f"""
-SELECT * FROM ({CUSTOMER_RECORDS}) JOIN ({STORED_SCORES}) USING (customer_id)
+SELECT * FROM ({CUSTOMER_RECORDS}) JOIN {STORED_SCORES} USING (customer_id)
 WHERE churned IN (0, 1) AND churn_probability IS NOT NULL
 """
 
@@ -15,12 +15,12 @@ _RANKED = f"""WITH ranked AS (
            count(*) OVER () AS n
     FROM ({KNOWN_OUTCOMES}))"""
 
-ASSIGN_RISK_TIER = f"SELECT *, {RISK_TIER} AS churn_risk_tier FROM ({STORED_SCORES})"
+ASSIGN_RISK_TIER = f"SELECT *, {RISK_TIER} AS churn_risk_tier FROM {STORED_SCORES}"
 
 ASSIGN_DECILES = f"""
 SELECT customer_id, row_number() OVER ({_BY_RISK}) AS risk_rank,
        ntile(10) OVER ({_BY_RISK})::INT AS decile
-FROM ({STORED_SCORES})
+FROM {STORED_SCORES}
 """
 
 AUC_ROC = f"""

@@ -1,6 +1,7 @@
 """The final tables of the streaming jobs in DuckDB's SQL, as of 15 February 2024."""
 
 from holdfast.queries.warehouse_sql import (
+    FEED,
     LOGIN_ACTIVITY,
     MONTHLY_CHURN_TREND,
     RISK_TIER,
@@ -47,7 +48,7 @@ STREAM_RISK_TIER_CHANGES = f"""
 WITH dated AS (
     SELECT * REPLACE (coalesce(scored_at, TIMESTAMP '2024-02-15') AS scored_at),
            {RISK_TIER} AS to_tier
-    FROM scoring_feed WHERE NOT isnan(churn_probability)),
+    FROM {FEED}),
 scores AS (
     FROM dated WHERE customer_id IS NOT NULL AND to_tier IS NOT NULL
     QUALIFY feed_id = max(feed_id) OVER (PARTITION BY customer_id, scored_at))

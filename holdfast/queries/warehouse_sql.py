@@ -2,44 +2,59 @@
 
 from holdfast.functions.risk import FIRST_SIGNS
 
+
+def without_nan(table: str, *columns: str) -> str:
+    """A subquery of ``table`` with NaN as null.
+
+    Comparing with 'NaN' will not do: DuckDB rules that out from Parquet's minimum and maximum.
+    """
+    cleaned = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in columns)
+    return f"(SELECT * REPLACE ({cleaned}) FROM {table})"
+
+
+BILLING = without_nan("(SELECT DISTINCT * FROM billing)", "monthly_charges", "total_charges")
+SESSIONS = without_nan("login_sessions", "session_duration_mins")
+TRANSACTIONS = without_nan("customer_transactions", "amount")
+RESPONSES = without_nan("nps_responses", "score")
+STORED_SCORES = without_nan("churn_predictions", "churn_probability")
+FEED = without_nan("scoring_feed", "churn_probability")
+
 SUPPORT_ACTIVITY = """
 SELECT customer_id, count(*) AS num_support_calls,
        count(*) FILTER (escalated) AS support_escalations
 FROM support_tickets WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
-LOGIN_ACTIVITY = """
+LOGIN_ACTIVITY = f"""
 SELECT customer_id,
        count(DISTINCT session_id) FILTER (created_at >= '2024-01-16') AS num_logins_30d,
-       avg(if(isnan(session_duration_mins), NULL, session_duration_mins)) FILTER (created_at >= '2024-01-16')
+       avg(session_duration_mins) FILTER (created_at >= '2024-01-16')
            AS avg_session_duration_mins,
        max(created_at) AS last_activity_at,
        DATE '2024-02-15' - max(created_at)::DATE AS days_since_last_activity
-FROM login_sessions
+FROM {SESSIONS}
 WHERE customer_id IS NOT NULL AND created_at < '2024-02-16' GROUP BY customer_id
 """
 
-TRANSACTION_ACTIVITY = """
+TRANSACTION_ACTIVITY = f"""
 SELECT customer_id, count(*) AS num_transactions_90d,
-       round(sum(if(isnan(amount), NULL, amount)), 2) AS total_spend_90d
-FROM customer_transactions
+       round(sum(amount), 2) AS total_spend_90d
+FROM {TRANSACTIONS}
 WHERE customer_id IS NOT NULL AND created_at >= '2023-11-17' AND created_at < '2024-02-16'
 GROUP BY customer_id
 """
 
-NPS_AVERAGE = """
-SELECT customer_id, avg(if(isnan(score), NULL, score)) AS nps_score
-FROM nps_responses WHERE customer_id IS NOT NULL GROUP BY customer_id
+NPS_AVERAGE = f"""
+SELECT customer_id, avg(score) AS nps_score
+FROM {RESPONSES} WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
-BILLED_ACCOUNTS = """
+BILLED_ACCOUNTS = f"""
 SELECT customers.*,
        date_diff('month', date_trunc('month', created_at), DATE '2024-02-01') AS tenure_months,
-       if(isnan(monthly_charges), NULL, monthly_charges) AS monthly_charges,
-       if(isnan(total_charges), NULL, total_charges) AS total_charges,
-       contract_months_remaining,
+       monthly_charges, total_charges, contract_months_remaining,
        CASE WHEN churned_at <= '2024-02-15' THEN 1 ELSE 0 END AS churned
-FROM customers LEFT JOIN (SELECT DISTINCT * FROM billing) USING (customer_id)
+FROM customers LEFT JOIN {BILLING} USING (customer_id)
 """
 
 _ACCOUNT_COLUMNS = """customer_id, acquisition_channel, contract_type, payment_method,
@@ -64,19 +79,20 @@ LEFT JOIN ({NPS_AVERAGE}) USING (customer_id)
 LEGACY_FEATURE_BASE = f"""
 WITH bills AS (SELECT customer_id, count(*) AS n_bills FROM billing GROUP BY ALL),
 answers AS (
-    SELECT customer_id, count(*) AS n_answers, avg(if(isnan(score), NULL, score)) AS nps_score
-    FROM nps_responses GROUP BY ALL),
+    SELECT customer_id, count(*) AS n_answers, avg(score) AS nps_score
+    FROM {RESPONSES} GROUP BY ALL),
 visits AS (
     SELECT customer_id, count(*) AS n_visits, count(DISTINCT session_id) AS n_logins,
-           avg(if(isnan(session_duration_mins), NULL, session_duration_mins)) AS minutes, max(created_at) AS latest
-    FROM login_sessions WHERE created_at >= '2024-01-16' GROUP BY ALL),
+           avg(session_duration_mins) AS minutes, max(created_at) AS latest
+    FROM {SESSIONS} WHERE created_at >= '2024-01-16' GROUP BY ALL),
 payments AS (
     SELECT customer_id, count(*) AS n_payments,
-           sum(if(isnan(amount), NULL, amount)::DECIMAL(18, 6))::DOUBLE AS spend
-    FROM customer_transactions WHERE created_at >= '2023-11-17' GROUP BY ALL),
+           sum(amount::DECIMAL(18, 6))::DOUBLE AS spend
+    FROM {TRANSACTIONS} WHERE created_at >= '2023-11-17' GROUP BY ALL),
 joined AS (
-    SELECT *, coalesce(n_bills, 1)::HUGEINT * coalesce(num_support_calls, 1) * coalesce(n_answers, 1)
-              * coalesce(n_visits, 1) * coalesce(n_payments, 1) AS combinations
+    SELECT *, coalesce(n_bills, 1)::HUGEINT * coalesce(num_support_calls, 1)
+              * coalesce(n_answers, 1) * coalesce(n_visits, 1) * coalesce(n_payments, 1)
+              AS combinations
     FROM ({BILLED_ACCOUNTS}) LEFT JOIN ({SUPPORT_ACTIVITY}) USING (customer_id)
     LEFT JOIN bills USING (customer_id) LEFT JOIN answers USING (customer_id)
     LEFT JOIN visits USING (customer_id) LEFT JOIN payments USING (customer_id))
@@ -102,7 +118,8 @@ WITH base AS (FROM ({CHURN_FEATURE_BASE}) {_AS_CELLS}),
 legacy AS (FROM ({LEGACY_FEATURE_BASE}) {_AS_CELLS}),
 compared AS (
     SELECT column_name, abs(base.value - legacy.value) AS gap,
-           coalesce(gap > 1e-9 * abs(base.value), base.value IS DISTINCT FROM legacy.value) AS differs
+           coalesce(gap > 1e-9 * abs(base.value), base.value IS DISTINCT FROM legacy.value)
+               AS differs
     FROM base JOIN legacy USING (customer_id, column_name))
 SELECT column_name, count(*) AS n_customers, count(*) FILTER (differs) AS n_different,
        max(if(differs, gap, 0)) AS largest_difference
@@ -141,7 +158,8 @@ FROM ({CHURN_FEATURE_BASE}) GROUP BY ALL
 """
 
 SEGMENT_SUMMARY = f"""
-SELECT segment_label, count(*) AS n_customers, {_CHURN_RATE}, {_CHARGES_AND_TENURE}, retention_tactic
+SELECT segment_label, count(*) AS n_customers, {_CHURN_RATE}, {_CHARGES_AND_TENURE},
+       retention_tactic
 FROM ({BILLED_ACCOUNTS}) JOIN customer_segments USING (customer_id) GROUP BY ALL
 """
 
@@ -149,9 +167,8 @@ DECILE_LIFT = f"""
 WITH accounts AS (
     SELECT *, count(*) OVER () AS n_all, sum(churned) OVER () AS n_left FROM ({BILLED_ACCOUNTS})),
 tiled AS (
-    SELECT *, ntile(10) OVER (ORDER BY if(isnan(churn_probability), NULL, churn_probability) DESC NULLS LAST, customer_id)
-              AS tile
-    FROM accounts JOIN churn_predictions USING (customer_id))
+    SELECT *, ntile(10) OVER (ORDER BY churn_probability DESC NULLS LAST, customer_id) AS tile
+    FROM accounts JOIN {STORED_SCORES} USING (customer_id))
 SELECT tile::INT AS decile, count(*) AS n_customers, sum(churned)::BIGINT AS n_churners,
        {_CHURN_RATE},
        round(100 * sum(churned) * max(n_all) / nullif(count(*) * max(n_left), 0)) / 100 AS lift
@@ -164,15 +181,11 @@ SELECT date_trunc('month', churned_at)::DATE AS churn_month, customer_segment, c
 FROM ({BILLED_ACCOUNTS}) WHERE churned_at IS NOT NULL GROUP BY ALL
 """
 
-STORED_SCORES = """
-SELECT customer_id, if(isnan(churn_probability), NULL, churn_probability) AS churn_probability FROM churn_predictions
-"""
-
 REVENUE_AT_RISK = f"""
 SELECT segment_label, {RISK_TIER} AS churn_risk_tier, count(*) AS n_customers,
        round(sum(monthly_charges), 2) AS mrr,
        sum(monthly_charges * churn_probability) AS expected_lost_mrr
-FROM ({BILLED_ACCOUNTS}) LEFT JOIN ({STORED_SCORES}) USING (customer_id)
+FROM ({BILLED_ACCOUNTS}) LEFT JOIN {STORED_SCORES} USING (customer_id)
 LEFT JOIN customer_segments USING (customer_id)
 WHERE churned = 0 GROUP BY ALL
 """
@@ -182,7 +195,7 @@ SELECT customer_id,
        row_number() OVER (ORDER BY churn_probability DESC NULLS LAST, customer_id) AS contact_rank,
        churn_probability, {RISK_TIER} AS churn_risk_tier, {RISK_SIGNAL} AS risk_signal,
        monthly_charges, segment_label, retention_tactic
-FROM ({CHURN_FEATURE_BASE}) LEFT JOIN ({STORED_SCORES}) USING (customer_id)
+FROM ({CHURN_FEATURE_BASE}) LEFT JOIN {STORED_SCORES} USING (customer_id)
 LEFT JOIN customer_segments USING (customer_id)
 WHERE churned = 0
 QUALIFY contact_rank <= count(*) OVER () // 5 AND churn_probability IS NOT NULL

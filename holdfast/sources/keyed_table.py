@@ -21,6 +21,12 @@ class KeyedTable:
     name: str
     key: tuple[str, ...]
 
+    @classmethod
+    def named(cls, store: Store, name: str) -> "KeyedTable | None":
+        """Look up the key of a table that has taken upserts; None for any other dataset."""
+        key = store.notes.get(f"{name}_key")
+        return cls(name, tuple(key)) if key else None
+
     def read(self, store: Store | Draft) -> DataFrame:
         return self._current(store, store.read(self.name))
 
@@ -37,6 +43,7 @@ class KeyedTable:
         A row that meets the SQL condition ``withdraw_where`` only clears its key.
         """
         version = draft.current().number
+        draft.notes[f"{self.name}_key"] = self.key
         rows = changes.selectExpr("*", f"{version}L AS _version", f"{withdraw_where} AS _withdrawn")
         n_parts = len(draft.parts(self.name))
         if n_parts == 0:

@@ -149,7 +149,7 @@ class Store(_Reader):
 
 
 class Draft(_Reader):
-    """The next version of a store. It reads its own writes; others see them once it is published."""
+    """The next version of a store. Only it sees its writes until it is published."""
 
     def __init__(self, store: Store, version: Version):
         super().__init__(store.spark, store.path)

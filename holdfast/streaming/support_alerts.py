@@ -66,5 +66,6 @@ def keep_support_alerts(
         ALERTS.upsert(draft, alerts(TALLIES.upsert(draft, tallies)))
 
     store = Store(spark, target)
-    run_stream(ALERTS.name, read_stream(spark, tickets_path, "support_tickets", pace), store, update, pace)
+    arriving = read_stream(spark, tickets_path, "support_tickets", pace)
+    run_stream(ALERTS.name, arriving, store, update, pace)
     return ALERTS.read(store)

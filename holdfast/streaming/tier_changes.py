@@ -59,5 +59,6 @@ def keep_tier_changes(
         CHANGES.upsert(draft, steps, withdraw_where="from_tier IS NULL OR from_tier = to_tier")
 
     store = Store(spark, target)
-    run_stream(CHANGES.name, read_stream(spark, feed_path, "scoring_feed", pace), store, update, pace)
+    arriving = read_stream(spark, feed_path, "scoring_feed", pace)
+    run_stream(CHANGES.name, arriving, store, update, pace)
     return CHANGES.read(store)
