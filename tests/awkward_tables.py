@@ -31,8 +31,8 @@ _BOUNDARIES = [
     "2024-02-15",
     "2024-02-16",
 ]
-_NUMBER_FIELDS = ["", "NA", '"N/A"', "NULL", "NaN", "3.0", "-0", "007", '"12"', "0"]
-_BAD_NUMBER_FIELDS = ["2.5", "1e3", "+4", " 5", "5.", ".5", "nan", '"1,2"', "٣", "9" * 19, "9" * 400]
+_NUMBERS = ["", "NA", '"N/A"', "NULL", "NaN", "3.0", "-0", "007", '"12"', "0"]
+_BAD_NUMBERS = ["2.5", "1e3", "+4", " 5", "5.", ".5", "nan", '"1,2"', "٣", "9" * 19, "9" * 400]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list]:
@@ -122,7 +122,7 @@ def _file_lines(dice: random.Random) -> list[tuple]:
 
     def field(column: str) -> str:
         if CUSTOMER_RECORD.get(column, "string") != "string":
-            return dice.choice(_BAD_NUMBER_FIELDS if dice.random() < 0.03 else _NUMBER_FIELDS)
+            return dice.choice(_BAD_NUMBERS if dice.random() < 0.03 else _NUMBERS)
         text = dice.choice([*_IDS[:20], "NA"] if column == "customer_id" else _TEXTS) or ""
         needs_quotes = "," in text or '"' in text or dice.random() < 0.1
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text

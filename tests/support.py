@@ -1,16 +1,20 @@
 """Helpers that build small inputs and compare results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schemas import TABLES, Schema
+from holdfast.sources.files import Files
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -31,7 +35,9 @@ def arrow_table(rows: Iterable[Mapping | Sequence], schema: Schema) -> pa.Table:
     return pa.Table.from_pylist(records, pa.schema({n: _ARROW_TYPES[k] for n, k in schema.items()}))
 
 
-def frame(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: Schema | str) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: Schema | str
+) -> DataFrame:
     """Build a DataFrame with the given schema, or with that of the declared table of that name."""
     return spark.createDataFrame(arrow_table(rows, TABLES.get(str(schema), schema)))
 
@@ -49,7 +55,8 @@ def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -83,6 +90,34 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return wins / (len(churners) * len(stayers))
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at_publication(just_after: bool = False) -> Iterator[None]:
+    """Stop the job in the block when its files are written, just before or after it publishes."""
+    create_text = Files.create_text
+
+    def stop(files: Files, name: str, text: str) -> None:
+        is_publication = name.startswith("_versions")
+        if just_after or not is_publication:
+            create_text(files, name, text)
+        if is_publication:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(Files, "create_text", stop), pytest.raises(Exception, match="stopped by"):
+        yield
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0:.6e}" for value in row if isinstance(value, float)]
