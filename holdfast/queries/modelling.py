@@ -53,7 +53,7 @@ def retention_lift_run(spark: SparkSession, source: str) -> DataFrame:
     summary = models.read(saved.LIFT_SUMMARY).drop("n_customers", "n_contacted")
     one_row = summary.select(F.struct("*")).scalar().alias("summary")
     deciles = models.read(saved.DECILE_TABLE)
-    return deciles.select("*", one_row).select(*deciles.columns, "summary.*")
+    return deciles.select("*", one_row).select(*deciles.columns, "summary.*").orderBy("decile")
 
 
 def dashboard_export(spark: SparkSession, source: str) -> DataFrame:
