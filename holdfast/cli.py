@@ -10,6 +10,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.dates import utc_now
+from holdfast.models.churn import BoostedTrees
 from holdfast.plans import (
     dashboard,
     exploration,
@@ -93,9 +94,19 @@ _OPTIONS = {
     "stages": {"nargs": "+", "choices": full_run.STAGES},
     "value_per_customer": {"type": float, "help": "the dollars that one kept customer is worth"},
 }
-_PACE_OPTIONS = {
-    "files_per_batch": {"type": int},
-    "interval": {"help": "keep watching, with a batch every so often, such as '5 minutes'"},
+# Parameters that bundle settings, with the bundle's class and an option for each of its fields.
+_BUNDLES = {
+    "pace": (
+        Pace,
+        {
+            "files_per_batch": {"type": int},
+            "interval": {"help": "keep watching, with a batch every so often, such as '5 minutes'"},
+        },
+    ),
+    "trees": (
+        BoostedTrees,
+        {"n_trees": {"type": int}, "depth": {"type": int}, "learning_rate": {"type": float}},
+    ),
 }
 
 
@@ -106,8 +117,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     if "as_of" in parameters:
         options.setdefault("as_of", utc_now().date())
-    if "pace" in parameters:
-        options["pace"] = Pace(**{name: options.pop(name, None) for name in _PACE_OPTIONS})
+    for name in _BUNDLES.keys() & parameters.keys():
+        bundle, fields = _BUNDLES[name]
+        options[name] = bundle(**{key: options.pop(key) for key in fields if key in options})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
@@ -135,8 +147,8 @@ def _parser() -> argparse.ArgumentParser:
 def _options_of(job: Callable) -> dict[str, dict]:
     options = {}
     for name, parameter in inspect.signature(job).parameters.items():
-        if name == "pace":
-            options |= _PACE_OPTIONS
+        if name in _BUNDLES:
+            options |= _BUNDLES[name][1]
         elif name in _OPTIONS:
             options[name] = _OPTIONS[name]
         elif parameter.annotation is str:

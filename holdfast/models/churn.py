@@ -69,7 +69,6 @@ class Logistic:
 Candidates = Mapping[str, BoostedTrees | Logistic]
 
 BOOSTED_ONLY: Candidates = {BOOSTED: BoostedTrees()}
-BOTH_MODELS: Candidates = {**BOOSTED_ONLY, LOGISTIC: Logistic()}
 
 
 @dataclass(frozen=True)

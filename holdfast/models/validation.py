@@ -1,10 +1,13 @@
 """Comparing churn models on customers that they were not trained on."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 
+from holdfast.functions.literals import small_table
 from holdfast.models.churn import BoostedTrees, Candidates, Logistic, train
 from holdfast.models.splits import with_folds
 from holdfast.operators.evaluation import auc_roc
@@ -21,6 +24,16 @@ CANDIDATES: Candidates = {
     "boosted_depth_5": BoostedTrees(depth=5, n_trees=9),
 }
 
+_FOLD_REPORT = {
+    "candidate": "string",
+    "fold": "int",
+    "n_test": "bigint",
+    "n_churners": "bigint",
+    "auc": "double",
+    "mean_auc": "double",
+    "is_best": "boolean",
+}
+
 
 def auc_by_model(scored: DataFrame, names: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
     """Give the exact ROC area of each ``<name>_probability`` column, under ``candidate``."""
@@ -44,17 +57,18 @@ def cross_validate(
         return model.probabilities(folded.where(f"fold = {fold}"))
 
     scored = stack(run_each(customers.sparkSession, score_fold, range(1, n_folds + 1)).values())
-    one_row_per_candidate_and_fold = auc_by_model(scored, candidates, ["fold"]).selectExpr(
-        "candidate",
-        "fold",
-        "n_churners + n_active AS n_test",
-        "n_churners",
-        "auc",
-        "avg(auc) OVER (PARTITION BY candidate) AS mean_auc",
-    )
-    return one_row_per_candidate_and_fold.selectExpr(
-        "*", "rank() OVER (ORDER BY mean_auc DESC, candidate) = 1 AS is_best"
-    ).orderBy("candidate", "fold")
+    one_row_per_candidate_and_fold = sorted(auc_by_model(scored, candidates, ["fold"]).collect())
+    areas = defaultdict(list)
+    for row in one_row_per_candidate_and_fold:
+        if row.auc is not None:
+            areas[row.candidate].append(row.auc)
+    means = {name: fmean(found) for name, found in areas.items()}
+    best = max(means, key=means.get, default=None)
+    report = [
+        (name, fold, n_churners + n_active, n_churners, auc, means.get(name), name == best)
+        for name, fold, n_churners, n_active, auc in one_row_per_candidate_and_fold
+    ]
+    return small_table(customers.sparkSession, report, _FOLD_REPORT)
 
 
 def backtest(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import double_sql
 from holdfast.operators.ordering import CONTACT_BUDGET
 from holdfast.operators.quantiles import SKETCH_ACCURACY
+from holdfast.session import checkpoint
 
 # With this many bins the bounds on the ROC area lie at most about 0.0022 apart.
 AUC_BINS = 500
@@ -36,6 +37,7 @@ def campaign_by_cutoff(scored: DataFrame, budget: float = CONTACT_BUDGET) -> Dat
 
 def decile_lift_by_limits(outcomes: DataFrame) -> DataFrame:
     """Estimate the decile table. Equal scores stay together, so a decile may be empty."""
+    outcomes = _for_two_passes(outcomes)
     limits = [double_sql(limit) for limit in score_limits(outcomes, [d / 10 for d in range(1, 10)])]
     decile = " + ".join(["1", *(f"int(churn_probability < {limit})" for limit in limits)])
     deciles = ", ".join(
@@ -64,9 +66,11 @@ def auc_bounds(outcomes: DataFrame, n_bins: int = AUC_BINS) -> DataFrame:
     stayers' scores, and each cut is a bin of its own, so heavy ties cost nothing and an undecided
     bin holds about ``1 / n_bins`` of the stayers at most. That share limits the gap.
     """
+    outcomes = _for_two_passes(outcomes)
     cuts = score_limits(outcomes.where("churned = 0"), [i / n_bins for i in range(n_bins + 1)])
     edges = {-math.inf, 0.0, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)}
     binning = Bucketizer(splits=sorted(edges), inputCol="score", outputCol="bin")
+    # Adding 0 clears a minus zero, which the binary search would put before the plain one.
     bins = (
         binning.transform(outcomes.selectExpr("churned", "churn_probability + 0 AS score"))
         .groupBy("bin")
@@ -76,13 +80,27 @@ def auc_bounds(outcomes: DataFrame, n_bins: int = AUC_BINS) -> DataFrame:
             F.expr("min(score) < max(score) AS is_mixed"),
         )
     )
-    pairs = "double(sum(churners)) * sum(stayers)"
-    wins = "sum(churners * (stayers_so_far - stayers / 2))"
-    leeway = "sum(if(is_mixed, churners * (stayers / 2), 0))"
-    return bins.selectExpr("*", "sum(stayers) OVER (ORDER BY bin) AS stayers_so_far").selectExpr(
+    wins = """aggregate(
+        sort_array(collect_list(struct(bin, churners, stayers))),
+        struct(0L AS below, 0D AS wins),
+        (so_far, b) -> struct(so_far.below + b.stayers AS below,
+                              so_far.wins + b.churners * (so_far.below + b.stayers / 2) AS wins)
+    ).wins"""
+    pairs = "double(n_churners) * n_active"
+    return bins.selectExpr(
         "ifnull(sum(churners), 0) AS n_churners",
         "ifnull(sum(stayers), 0) AS n_active",
-        f"try_divide({wins}, {pairs}) AS auc",
-        f"try_divide({wins} - {leeway}, {pairs}) AS auc_low",
-        f"try_divide({wins} + {leeway}, {pairs}) AS auc_high",
+        f"{wins} AS wins",
+        "sum(if(is_mixed, churners * (stayers / 2), 0)) AS leeway",
+    ).selectExpr(
+        "n_churners",
+        "n_active",
+        f"try_divide(wins, {pairs}) AS auc",
+        f"try_divide(wins - leeway, {pairs}) AS auc_low",
+        f"try_divide(wins + leeway, {pairs}) AS auc_high",
     )
+
+
+def _for_two_passes(outcomes: DataFrame) -> DataFrame:
+    """Keep labels and scores, so that the join which pairs them runs once."""
+    return checkpoint(outcomes.select("churned", "churn_probability"))

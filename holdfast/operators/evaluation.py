@@ -1,8 +1,7 @@
 """Exact measures of how well churn scores rank and target customers.
 
 The operators take ``outcomes``: rows with ``customer_id``, ``churned`` 0 or 1 and a non-null
-``churn_probability``. Anything that orders customers goes through ``operators.ordering``; the
-plain windows here run over report rows only, ten deciles or a hundred budgets.
+``churn_probability``. Anything that orders customers goes through ``operators.ordering``.
 """
 
 from collections.abc import Sequence
@@ -12,8 +11,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.literals import double_sql
 from holdfast.functions.numbers import millionths, to_cents
-from holdfast.operators.joins import stack
-from holdfast.operators.ordering import CONTACT_BUDGET, Ranking, risk_order, running_totals
+from holdfast.operators.ordering import (
+    CONTACT_BUDGET,
+    Ranking,
+    risk_order,
+    running_totals,
+    totals_by_step,
+)
 
 # What keeping one customer is taken to be worth, in dollars, unless the caller knows better.
 VALUE_PER_CUSTOMER = 500.0
@@ -53,14 +57,19 @@ def roc_curve(outcomes: DataFrame) -> DataFrame:
 
 def decile_lift_table(ranking: Ranking) -> DataFrame:
     """Give each decile's churn rate, and the lift of contacting everyone up to it."""
-    deciles = ranking.rows.groupBy(ranking.tile().alias("decile")).agg(*outcome_counts())
-    so_far = "sum(n_churners) OVER (ORDER BY decile) / sum(n_customers) OVER (ORDER BY decile)"
-    overall = "sum(n_churners) OVER () / sum(n_customers) OVER ()"
-    return deciles.selectExpr(
-        "*",
-        "n_churners / n_customers AS churn_rate",
-        f"try_divide({so_far}, {overall}) AS cumulative_lift",
-    ).orderBy("decile")
+    deciles = ranking.rows.groupBy(ranking.tile().alias("step")).agg(*outcome_counts())
+    so_far = "running_n_churners / running_n_customers"
+    return (
+        totals_by_step(deciles, 10, ["n_customers", "n_churners"])
+        .where("n_customers > 0")
+        .selectExpr(
+            "step AS decile",
+            "n_customers",
+            "n_churners",
+            "n_churners / n_customers AS churn_rate",
+            f"try_divide({so_far}, total_n_churners / total_n_customers) AS cumulative_lift",
+        )
+    )
 
 
 def retention_lift(
@@ -84,31 +93,22 @@ def retention_lift(
 
 def budget_curve(ranking: Ranking) -> DataFrame:
     """Show the churners, and their ``monthly_charges``, that each budget of 1% to 100% reaches."""
-    smallest_budget = f"int((100 * risk_rank - 1) div {max(ranking.size, 1)} + 1) AS budget_pct"
-    churners = ranking.rows.where("churned = 1").selectExpr(
-        smallest_budget, "churned", "monthly_charges"
-    )
-    every_budget = churners.sparkSession.range(1, 101, numPartitions=1)
-    steps = (
-        stack([churners, every_budget.selectExpr("int(id) AS budget_pct")])
-        .groupBy("budget_pct")
-        .agg(F.count("churned").alias("gained"), F.sum(millionths("monthly_charges")).alias("mrr"))
+    smallest_budget = f"(100 * risk_rank - 1) div {max(ranking.size, 1)} + 1 AS step"
+    gains = (
+        ranking.rows.where("churned = 1")
+        .groupBy(F.expr(smallest_budget))
+        .agg(F.count("*").alias("churners"), F.sum(millionths("monthly_charges")).alias("mrr"))
     )
-    precision = "try_divide(n_churners, n_contacted)"
-    return steps.selectExpr(
-        "budget_pct",
-        f"{ranking.size}L * budget_pct div 100 AS n_contacted",
-        "sum(gained) OVER (ORDER BY budget_pct) AS n_churners",
-        "sum(mrr) OVER (ORDER BY budget_pct) AS mrr",
-        "sum(gained) OVER () AS all_churners",
-    ).select(
-        "budget_pct",
-        "n_contacted",
-        "n_churners",
-        to_cents(F.zeroifnull("mrr")).alias("churner_mrr"),
+    n_contacted = f"{ranking.size}L * step div 100"
+    precision = f"try_divide(running_churners, {n_contacted})"
+    return totals_by_step(gains, 100, ["churners", "mrr"]).select(
+        F.expr("step AS budget_pct"),
+        F.expr(f"{n_contacted} AS n_contacted"),
+        F.expr("running_churners AS n_churners"),
+        to_cents(F.col("running_mrr")).alias("churner_mrr"),
         F.expr(f"{precision} AS model_precision"),
-        F.expr("try_divide(n_churners, all_churners) AS capture_rate"),
-        F.expr(f"try_divide({precision}, try_divide(all_churners, {ranking.size})) AS lift"),
+        F.expr("try_divide(running_churners, total_churners) AS capture_rate"),
+        F.expr(f"try_divide({precision}, try_divide(total_churners, {ranking.size})) AS lift"),
     )
 
 

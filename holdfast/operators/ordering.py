@@ -77,11 +77,7 @@ def running_totals(
 
     ``order`` must be unique within a group.
     """
-    ranged = checkpoint(
-        rows.repartitionByRange(*by, *order).selectExpr(
-            "*", "spark_partition_id() AS _range", f"struct({', '.join(['0', *by])}) AS _group"
-        )
-    )
+    ranged = _in_ranges(rows, order, by)
     piece = Window.partitionBy("_range", "_group")
     so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -93,6 +89,49 @@ def running_totals(
     return carried.select(*rows.columns, *(total.alias(name) for name, total in totals.items()))
 
 
+def totals_by_step(steps: DataFrame, n_steps: int, counts: Sequence[str]) -> DataFrame:
+    """``running_totals`` for a summary with at most one row per ``step`` from 1 to ``n_steps``.
+
+    The summary is small enough to be one array. Every step gets a row, in order; an absent one
+    counts as 0.
+    """
+    types = dict(steps.dtypes)
+
+    def total(name: str, where: str) -> str:
+        add = f"(total, s) -> total + if({where}, ifnull(s.{name}, 0), 0)"
+        return f"aggregate(steps, CAST(0 AS {types[name]}), {add})"
+
+    spans = {"": "s.step = step", "running_": "s.step <= step", "total_": "true"}
+    totals = [f"{total(name, spans[kind])} AS {kind}{name}" for name in counts for kind in spans]
+    return (
+        steps.agg(F.collect_list(F.struct("step", *counts)).alias("steps"))
+        .selectExpr("steps", f"explode(sequence(1, {n_steps})) AS step")
+        .selectExpr("step", *totals)
+    )
+
+
+def with_previous(rows: DataFrame, column: str, order: str, by: Sequence[str]) -> DataFrame:
+    """Add ``previous_<column>``, the value of a never-null column in the group's preceding row."""
+    ranged = _in_ranges(rows, [order], by)
+    across_ranges = Window.partitionBy("_group").orderBy("_range")
+    at_most_one_row_per_range = (
+        ranged.groupBy("_range", "_group")
+        .agg(F.lag(F.max_by(column, order)).over(across_ranges).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    within_range = Window.partitionBy("_range", "_group").orderBy(order)
+    previous = F.coalesce(F.lag(column).over(within_range), "_carried")
+    carried = ranged.join(F.broadcast(at_most_one_row_per_range), ["_range", "_group"], "left")
+    return carried.select(*rows.columns, previous.alias(f"previous_{column}"))
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
+    """Fix each row's ``_range``. The struct ``_group`` is never empty and joins nulls as equal."""
+    group = f"struct({', '.join(['0', *by])}) AS _group"
+    ranged = rows.repartitionByRange(*by, *order)
+    return checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _range", group))
+
+
 def _carries(ranged: DataFrame, counts: Sequence[str]) -> DataFrame:
     """What a group holds in other ranges.
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType
 
@@ -126,18 +126,16 @@ def label_correlations(
 ) -> DataFrame:
     """Rank features by the strength of their correlation with churn."""
     one_row_per_feature = _correlations(customers, [(name, "churned") for name in features])
-    by_strength = Window.orderBy(F.abs("correlation").desc_nulls_last(), "col_a")
-    return one_row_per_feature.select(
-        F.col("col_a").alias("feature"),
-        "correlation",
-        F.row_number().over(by_strength).alias("strength_rank"),
-    )
+    sortable = "struct(ifnull(-abs(correlation), 1), col_a, correlation)"
+    return one_row_per_feature.selectExpr(
+        f"posexplode(sort_array(collect_list({sortable}))) AS (place, found)"
+    ).selectExpr("found.col_a AS feature", "found.correlation", "place + 1 AS strength_rank")
 
 
 def cohort_counts(customers: DataFrame, cohorts: risk.Cohorts) -> DataFrame:
     """Count overlapping cohorts in one scan; one row each, in order, also for an empty one."""
 
-    def counts(name: str, holds: str):
+    def counts(name: str, holds: str) -> Column:
         label = f"if({holds}, churned, NULL)"
         return F.struct(
             F.lit(name).alias("cohort"),

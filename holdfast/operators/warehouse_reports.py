@@ -43,12 +43,17 @@ def segment_summary(base: DataFrame, segments: DataFrame) -> DataFrame:
 def decile_lift(base: DataFrame, predictions: DataFrame) -> DataFrame:
     """Give each risk decile's churn rate, and its lift over all customers, scored or not."""
     labels = base.select("customer_id", "churned")
-    n_all, churners_of_all = labels.selectExpr("count(*)", "count_if(churned = 1)").collect()[0]
     scores = predictions.select("customer_id", "churn_probability")
     ranking = rank_by_risk(labels.join(scores, "customer_id"))
+    return lift_of_deciles(ranking.rows.withColumn("decile", ranking.tile()), base)
+
+
+def lift_of_deciles(tiled: DataFrame, base: DataFrame) -> DataFrame:
+    """``decile_lift`` for labelled rows that have their ``decile`` already."""
+    n_all, churners_of_all = base.selectExpr("count(*)", "count_if(churned = 1)").collect()[0]
     hundredths = f"try_divide(100D * sum(churned) * {n_all}, count(*) * {churners_of_all}D)"
     return (
-        ranking.rows.groupBy(ranking.tile().alias("decile"))
+        tiled.groupBy("decile")
         .agg(
             F.count("*").alias("n_customers"),
             F.sum("churned").alias("n_churners"),

@@ -5,6 +5,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.models.churn import BoostedTrees
 from holdfast.operators.ordering import CONTACT_BUDGET
 from holdfast.plans import dashboard, ingestion, modelling
 from holdfast.plans.manifest import manifest
@@ -22,23 +23,24 @@ def run_everything(
     work_path: str,
     budget: float = CONTACT_BUDGET,
     stages: Collection[str] = STAGES,
+    trees: BoostedTrees = BoostedTrees(),
 ) -> DataFrame:
     """Run those of ``stages`` that are not finished yet, and count the rows of every output.
 
     Stages hand over through the store at ``work_path`` only. One counts as finished once its
     outputs are published, and for as long as its inputs stay the same: changed files start the run
-    afresh, and another budget repeats it from the lift onwards.
+    afresh, and a changed setting repeats it from the stage that uses it.
     """
     store = Store(spark, work_path)
     steps = {
         "prepare": lambda: ingestion.prepare_customer_files(spark, input_path, work_path),
-        "train": lambda: modelling.train_and_compare(spark, work_path, work_path),
+        "train": lambda: modelling.train_and_compare(spark, work_path, work_path, trees),
         "lift": lambda: modelling.measure_lift(spark, work_path, work_path, budget),
         "export": lambda: dashboard.export_dashboards(
             spark, work_path, model_path=work_path, export_path=work_path, budget=budget
         ),
     }
-    inputs = {"prepare": _fingerprint(spark, input_path), "lift": budget}
+    inputs = {"prepare": _fingerprint(spark, input_path), "train": trees, "lift": budget}
     wanted = [f"{stage}:{inputs.get(stage, '')}" for stage in STAGES]
     for done, stage in enumerate(STAGES):
         finished = store.notes.get("finished_stages", [])

@@ -82,9 +82,13 @@ def train_and_compare(
     spark: SparkSession,
     data_path: str,
     model_path: str,
-    candidates: churn.Candidates = churn.BOTH_MODELS,
+    trees: churn.BoostedTrees = churn.BoostedTrees(),
 ) -> DataFrame:
-    """Run ``train_models``, then log each model's held-out ROC area and add it to every row."""
+    """Train and save boosted trees and a logistic model, and report both held-out ROC areas.
+
+    The areas are logged, and added to every row that ``train_models`` returns.
+    """
+    candidates = {churn.BOOSTED: trees, churn.LOGISTIC: churn.Logistic()}
     scored = train_models(spark, data_path, model_path, candidates)
     one_row_per_model = auc_by_model(scored.where("split = 'test'"), candidates).collect()
     areas = dict.fromkeys(candidates) | {row.candidate: row.auc for row in one_row_per_model}

@@ -87,7 +87,13 @@ def export_active_campaign(
     return campaign
 
 
-def train_and_score(spark: SparkSession, source: str, target: str, as_of: date) -> DataFrame:
+def train_and_score(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    as_of: date,
+    trees: churn.BoostedTrees = churn.BoostedTrees(),
+) -> DataFrame:
     """Train on the feature base, and publish the model, its predictions and their lift together."""
     store = Store(spark, target)
     with store.update() as draft:
@@ -95,14 +101,14 @@ def train_and_score(spark: SparkSession, source: str, target: str, as_of: date)
         base = draft.read(VIEW_NAME)
         limit = high_spender_limit(base)
         customers = holdout_split(derive_features(base, limit))
-        model = churn.train(customers.where("split = 'train'"))
+        model = churn.train(customers.where("split = 'train'"), {churn.BOOSTED: trees})
 
         def write_predictions() -> None:
             columns = ("customer_id", "split", "churned", "churn_probability")
             ranking = rank_by_risk(model.score(customers).select(*columns))
             decile = ranking.tile().alias("decile")
             draft.replace(PREDICTIONS, ranking.rows.select(*columns, decile))
-            draft.replace("decile_lift", reports.decile_lift(base, draft.read(PREDICTIONS)))
+            draft.replace("decile_lift", reports.lift_of_deciles(draft.read(PREDICTIONS), base))
 
         run_together(spark, write_predictions, lambda: saved.save_model(draft, model, limit))
     publish_view(base)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.operators.joins import lookup_join
 from holdfast.sources.store import Draft, Store
 
 MAX_PARTS = 16
@@ -31,11 +32,12 @@ class KeyedTable:
         return self._current(store, store.read(self.name))
 
     def rows_for(self, store: Store | Draft, batch: DataFrame) -> DataFrame | None:
-        """The current rows whose key occurs in ``batch``; None before the first upsert."""
+        """The current rows of the customers in ``batch``; None before the first upsert."""
         if self.name not in store:
             return None
-        keys = batch.select(*self.key).distinct()
-        return self._current(store, store.read(self.name).join(keys, list(self.key), "left_semi"))
+        customers = batch.select("customer_id").distinct()
+        theirs = lookup_join(store.read(self.name), customers, ["customer_id"], ", ".join(self.key))
+        return self._current(store, theirs)
 
     def upsert(self, draft: Draft, changes: DataFrame, withdraw_where: str = "false") -> DataFrame:
         """Replace the rows of every key in ``changes``, and return the new rows as written.

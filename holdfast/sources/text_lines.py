@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.joins import lookup_join
 from holdfast.schemas import TABLES, conform
-from holdfast.session import materialize
+from holdfast.session import checkpoint, materialize
 from holdfast.sources.files import Files
 from holdfast.sources.tables import holds_parquet
 
@@ -16,7 +16,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read ``file_name, line_no, line_text`` from text files, or from a Parquet table of lines."""
     if holds_parquet(spark, path):
         return conform(spark.read.parquet(path), LINES, f"The line table {path}")
-    return number_lines(with_origin(spark.read.text(path, recursiveFileLookup=True), path))
+    text = spark.read.text(path, recursiveFileLookup=True)
+    return number_lines(with_origin(text, path), in_bulk=True)
 
 
 def with_origin(text: DataFrame, path: str) -> DataFrame:
@@ -34,13 +35,15 @@ def with_origin(text: DataFrame, path: str) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, in_bulk: bool = False) -> DataFrame:
     """Give the lines of ``with_origin`` their numbers within their files.
 
     A task reads its split in order, so a line's number is its place in the split plus the lines
-    of the earlier splits. The places are written down first, so that a retry cannot shift them.
+    of the earlier splits. The places are written down first, so that a retry cannot shift them:
+    to a checkpoint, which Spark can clean up, or ``in_bulk`` to Parquet, which is cheaper to count.
     """
-    placed = materialize(text.withColumn("place", F.monotonically_increasing_id()), "lines")
+    placed = text.withColumn("place", F.monotonically_increasing_id())
+    placed = materialize(placed, "lines") if in_bulk else checkpoint(placed)
     split = ["file_name", "split_start"]
     through_this_split = Window.partitionBy("file_name").orderBy("split_start")
     shifts = (

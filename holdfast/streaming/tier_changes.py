@@ -2,17 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import utc_now
 from holdfast.functions.risk import risk_tier
 from holdfast.operators.feeds import with_load_time
+from holdfast.operators.ordering import with_previous
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.store import Draft, Store
 from holdfast.streaming.runner import Pace, read_stream, run_stream
 
-HISTORY = KeyedTable("score_history", ("customer_id",))
+HISTORY = KeyedTable("score_history", ("customer_id", "scored_at"))
 CHANGES = KeyedTable("risk_tier_changes", ("customer_id", "scored_at"))
 
 
@@ -33,14 +34,10 @@ def add_scores(history: DataFrame | None, feed: DataFrame, load_time: datetime)
 
 
 def tier_steps(history: DataFrame) -> DataFrame:
-    """Set each score's tier beside the one before it. A customer has one row per scoring run."""
-    in_time_order = Window.partitionBy("customer_id").orderBy("scored_at")
-    return history.withColumn("to_tier", risk_tier()).select(
-        "customer_id",
-        "scored_at",
-        F.lag("to_tier").over(in_time_order).alias("from_tier"),
-        "to_tier",
-        "churn_probability",
+    """Set each score's tier beside the one before it, however long one customer's history is."""
+    tiers = history.withColumn("tier", risk_tier())
+    return with_previous(tiers, "tier", "scored_at", ["customer_id"]).selectExpr(
+        *CHANGES.key, "previous_tier AS from_tier", "tier AS to_tier", "churn_probability"
     )
 
 

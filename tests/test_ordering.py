@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from holdfast.operators.ordering import Ranking, rank_by_risk, running_totals
+from holdfast.operators.ordering import Ranking, rank_by_risk, running_totals, with_previous
 from tests.support import column, frame
 
 
@@ -48,3 +48,12 @@ def test_running_totals_carry_over_where_a_group_spans_ranges(spark):
         own = [(step, n) for name, step, n in rows if name == row.name]
         assert row.running_n == sum(n for step, n in own if step <= row.step)
         assert row.total_n == sum(n for _, n in own)
+
+
+def test_the_previous_value_carries_over_where_a_group_spans_ranges(spark):
+    rows = spark.range(300).selectExpr("id", "if(id % 3 = 0, NULL, least(id % 50, 1)) AS name")
+    last_seen = {}
+    for row in with_previous(rows, "id", "id", ["name"]).orderBy("id").collect():
+        assert row.previous_id == last_seen.get(row.name)
+        last_seen[row.name] = row.id
+    assert len(last_seen) == 3
