@@ -31,11 +31,15 @@ _COLUMNS = {
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Settings of the boosted model. Each level of each tree costs one pass over the rows."""
+    """Settings of the boosted model.
 
-    n_trees: int = 15
+    Each level of each tree costs one pass over the rows, so the defaults take few, large steps.
+    ``validation.cross_validate`` shows what more trees at a lower rate would add on your data.
+    """
+
+    n_trees: int = 12
     depth: int = 3
-    learning_rate: float = 0.3
+    learning_rate: float = 0.4
     min_leaf_rows: int = 20
 
     def estimator(self, n_rows: int) -> GBTClassifier:

@@ -21,7 +21,7 @@ HORIZON_DAYS = 60
 CANDIDATES: Candidates = {
     "logistic": Logistic(),
     "boosted_depth_3": BoostedTrees(depth=3),
-    "boosted_depth_5": BoostedTrees(depth=5, n_trees=9),
+    "boosted_depth_5": BoostedTrees(depth=5, n_trees=7),
 }
 
 _FOLD_REPORT = {
@@ -48,7 +48,7 @@ def cross_validate(
     """Give every candidate's ROC area on every fold, and mark the one with the best mean.
 
     The preprocessor is refitted per fold, so that nothing leaks from it. The default candidates
-    get the same number of passes over the data: deeper trees, but fewer of them.
+    get about the same number of passes over the data: deeper trees, but fewer of them.
     """
     folded = with_folds(customers, n_folds)
 

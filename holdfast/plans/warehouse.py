@@ -94,7 +94,11 @@ def train_and_score(
     as_of: date,
     trees: churn.BoostedTrees = churn.BoostedTrees(),
 ) -> DataFrame:
-    """Train on the feature base, and publish the model, its predictions and their lift together."""
+    """Train on the feature base, and publish the model, its predictions and their lift together.
+
+    Features and label share one date, and customers who have left are idle by then, so the lift
+    flatters the model. ``models.validation.backtest`` measures how well it looks ahead.
+    """
     store = Store(spark, target)
     with store.update() as draft:
         draft.replace(VIEW_NAME, feature_base(read_tables(spark, source, *FEATURE_TABLES), as_of))
