@@ -31,7 +31,19 @@ def created_within(as_of: Column, days: int) -> Column:
     return F.col("created_at") >= midnight(as_of, -days)
 
 
+def skip_days_before(log: DataFrame, partition: str, first_day: Column) -> DataFrame:
+    """Leave the earlier partitions unread, if the log is partitioned by this column of days."""
+    return log.where(F.col(partition) >= first_day) if partition in log.columns else log
+
+
+def recent(log: DataFrame, as_of: Column, days: int) -> DataFrame:
+    """The rows of a log for which ``created_within`` holds."""
+    unskipped = skip_days_before(log, "created_date", F.date_sub(as_of, days))
+    return unskipped.where(created_within(as_of, days))
+
+
 def support_measures() -> list[Column]:
+    """Repeated tickets count each time; an unknown ``escalated`` is no escalation."""
     return [
         F.count("*").alias("num_support_calls"),
         F.count_if("escalated").alias("support_escalations"),
@@ -48,6 +60,7 @@ def login_measures(is_recent: Column) -> list[Column]:
 
 
 def transaction_measures() -> list[Column]:
+    """Every row is a transaction, also a refund or one without an amount."""
     return [
         F.count("*").alias("num_transactions_90d"),
         money_sum("amount").alias("total_spend_90d"),
@@ -59,6 +72,7 @@ def nps_measures() -> list[Column]:
 
 
 def days_since_last_activity(as_of: Column) -> Column:
+    """Calendar days from ``last_activity_at``; null for a customer who has never logged in."""
     return F.datediff(as_of, "last_activity_at").cast("bigint")
 
 
@@ -86,8 +100,8 @@ def transaction_activity(
 ) -> DataFrame:
     """Count and sum each customer's recent transactions; refunds reduce the sum."""
     on = day(as_of)
-    recent = transactions.where(created_within(on, days) & created_through(on))
-    return per_customer(recent, transaction_measures())
+    in_window = recent(transactions, on, days).where(created_through(on))
+    return per_customer(in_window, transaction_measures())
 
 
 def nps_average(responses: DataFrame) -> DataFrame:
@@ -105,8 +119,8 @@ def rolling_active_customers(
     """
     start, end = day(first), day(last)
     daily = (
-        sessions.where("customer_id IS NOT NULL")
-        .where(created_within(start, days) & created_through(end))
+        recent(sessions, start, days)
+        .where(F.col("customer_id").isNotNull() & created_through(end))
         .groupBy(F.to_date("created_at").alias("day"))
         .agg(
             F.count("*").alias("n_rows"),

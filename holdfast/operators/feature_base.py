@@ -95,12 +95,8 @@ def legacy_feature_base(tables: Tables, as_of: date) -> DataFrame:
     gives its figures without building the combinations. A count too large for 64 bits is null.
     """
     on = day(as_of)
-    sessions = tables["login_sessions"].where(
-        activity.created_within(on, activity.LOGIN_WINDOW_DAYS)
-    )
-    transactions = tables["customer_transactions"].where(
-        activity.created_within(on, activity.SPEND_WINDOW_DAYS)
-    )
+    sessions = activity.recent(tables["login_sessions"], on, activity.LOGIN_WINDOW_DAYS)
+    transactions = activity.recent(tables["customer_transactions"], on, activity.SPEND_WINDOW_DAYS)
     spend = F.sum(millionths("amount")).alias("spend_millionths")
     sides = {
         "billing_rows": (tables["billing"], _billing_measures()),

@@ -59,7 +59,7 @@ def derive_features(customers: DataFrame, spender_limit: float | None) -> DataFr
 
 
 def with_spender_flag(engineered: DataFrame, spender_limit: float | None) -> DataFrame:
-    """Judge rows that have been engineered already by another high-spender limit."""
+    """Flag the high spenders among engineered rows again, by another limit."""
     return engineered.withColumn("is_high_spender", F.expr(_spender_flag(spender_limit)))
 
 

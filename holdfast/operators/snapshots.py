@@ -78,14 +78,15 @@ def _rollups(tables: Tables, dates: Sequence[date]) -> list[DataFrame]:
     def by_date(**figures: str) -> list[Column]:
         return [_for_each(dates, formula).alias(name) for name, formula in figures.items()]
 
-    sessions = tables["login_sessions"]
+    sessions, first = tables["login_sessions"], day(dates[0])
     in_any_window = " OR ".join(_created(on, activity.LOGIN_WINDOW_DAYS) for on in dates)
     logins = (
-        sessions.where(in_any_window)
+        activity.recent(sessions, first, activity.LOGIN_WINDOW_DAYS)
+        .where(in_any_window)
         .groupBy("customer_id", "session_id")
         .agg(*by_date(in_window="bool_or({in_login_window})"))
     )
-    payments = tables["customer_transactions"].withColumn("millionths", millionths("amount"))
+    payments = activity.recent(tables["customer_transactions"], first, activity.SPEND_WINDOW_DAYS)
     support = by_date(
         num_support_calls="count_if({known})", support_escalations="count_if({known} AND escalated)"
     )
@@ -102,7 +103,7 @@ def _rollups(tables: Tables, dates: Sequence[date]) -> list[DataFrame]:
         per_customer(logins, by_date(num_logins_30d="count_if(in_window[{nth}])")),
         per_customer(tables["support_tickets"], support),
         per_customer(sessions, engagement),
-        per_customer(payments, spending),
+        per_customer(payments.withColumn("millionths", millionths("amount")), spending),
     ]
 
 

@@ -49,14 +49,15 @@ def _load(
     check: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    feed, stored = run_together(
-        spark,
-        lambda: read_table(spark, source, "scoring_feed"),
-        lambda: _first_found(spark, table, target, source),
-    )
-    rejected = check(feed).where("reason IS NOT NULL")
     store = Store(spark, target)
-    store.publish({table: merge(stored, feed), f"{table}_rejected": rejected})
+    with store.update() as draft:
+        feed, stored = run_together(
+            spark,
+            lambda: read_table(spark, source, "scoring_feed"),
+            lambda: _first_found(spark, table, target, source),
+        )
+        rejected = check(feed).where("reason IS NOT NULL")
+        draft.replace_all({table: merge(stored, feed), f"{table}_rejected": rejected})
     return store.read(table)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
 from holdfast.operators import daily_activity
+from holdfast.operators.activity import skip_days_before
 from holdfast.operators.joins import stack
 from holdfast.operators.snapshots import SNAPSHOT_TABLES, feature_snapshots
 from holdfast.sources.dated_log import DatedLog
@@ -18,6 +19,7 @@ SNAPSHOTS = "feature_snapshots"
 DATES_PER_PASS = 6
 
 DAILY_ACTIVITY = "daily_activity"
+LOADED_THROUGH = "activity_loaded_through"
 COUNTED_LOGINS = DatedLog("daily_activity_logins")
 
 
@@ -47,24 +49,28 @@ def merge_daily_activity(
 
     A load takes the rows with a ``loaded_at`` before its entry, or all for None, from where the
     last one ended. That mark is published with the rows, so no load is ever applied twice. Only
-    the months that a load has rows for are rewritten.
+    the months that a load has rows for are rewritten. While rows of the newest ``loaded_at`` are
+    still being delivered to either table, end the load before it.
     """
     store = Store(spark, target)
-    tables = read_tables(spark, source, "login_sessions", "customer_transactions")
+    logs = read_tables(spark, source, "login_sessions", "customer_transactions").values()
     for until in loads:
-        _merge_load(store, *map(daily_activity.dated, tables.values()), until)
+        mark = store.notes.get(LOADED_THROUGH)
+        after = datetime.fromisoformat(mark) if mark else None
+        _merge_load(store, *(_loaded_between(log, after, until) for log in logs))
     return store.read(DAILY_ACTIVITY).drop("spend_millionths")
 
 
-def _merge_load(
-    store: Store, sessions: DataFrame, transactions: DataFrame, until: datetime | None
-) -> None:
-    is_due = F.lit(True)
-    if mark := store.notes.get("activity_loaded_through"):
-        is_due &= F.col("loaded_at") > moment(datetime.fromisoformat(mark))
+def _loaded_between(log: DataFrame, after: datetime | None, until: datetime | None) -> DataFrame:
+    if after:
+        log = skip_days_before(log, "loaded_date", F.to_date(moment(after)))
+        log = log.where(F.col("loaded_at") > moment(after))
     if until:
-        is_due &= F.col("loaded_at") < moment(until)
-    sessions, transactions = sessions.where(is_due), transactions.where(is_due)
+        log = log.where(F.col("loaded_at") < moment(until))
+    return daily_activity.dated(log)
+
+
+def _merge_load(store: Store, sessions: DataFrame, transactions: DataFrame) -> None:
     by_calendar_day = stack([sessions, transactions]).groupBy("activity_date")
     last_loaded = dict(by_calendar_day.agg(F.max("loaded_at")).collect())
     if not last_loaded and DAILY_ACTIVITY in store:
@@ -78,4 +84,4 @@ def _merge_load(
         merged = daily_activity.add_load(stored, new_logins, sessions, transactions)
         draft.replace_parts(DAILY_ACTIVITY, merged, "left(string(activity_date), 7)", months)
         if last_loaded:
-            draft.notes["activity_loaded_through"] = max(last_loaded.values()).isoformat()
+            draft.notes[LOADED_THROUGH] = max(last_loaded.values()).isoformat()

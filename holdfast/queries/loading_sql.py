@@ -6,7 +6,7 @@ from holdfast.schemas import CUSTOMER_RECORD
 _DECLARED = ", ".join(f"('{name}', '{kind}')" for name, kind in CUSTOMER_RECORD.items())
 
 # Lines become one row per field. A line is well quoted if its fields, put together, are all of it.
-_JUDGED_LINES = rf"""
+_CHECKED_LINES = rf"""
 WITH pieces AS (
     SELECT *, regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^",]*)', 1) AS raw
     FROM customer_file_lines WHERE line_text <> ''),
@@ -35,7 +35,7 @@ findings AS (
     SELECT file_name, line_no, bool_or(name = 'customer_id') AS has_id,
            arg_min(name, place) FILTER (NOT fits) AS misfit
     FROM cells GROUP BY ALL),
-judged AS (
+checked AS (
     SELECT file_name, line_no, line_text, misfit,
            CASE WHEN (width = header_width) IS NOT TRUE THEN 'shape'
                 WHEN has_id IS NOT TRUE THEN 'no_id'
@@ -52,14 +52,14 @@ _TYPED_COLUMNS = ", ".join(
 )
 _ACCEPTED = f"""
 SELECT file_name, line_no, {_TYPED_COLUMNS}
-FROM cells JOIN judged USING (file_name, line_no) WHERE reason IS NULL GROUP BY file_name, line_no
+FROM cells JOIN checked USING (file_name, line_no) WHERE reason IS NULL GROUP BY file_name, line_no
 """
 
-CUSTOMER_CSV_INGEST = _JUDGED_LINES + _ACCEPTED
+CUSTOMER_CSV_INGEST = _CHECKED_LINES + _ACCEPTED
 
-CUSTOMER_CSV_REJECTS = f"""{_JUDGED_LINES}
+CUSTOMER_CSV_REJECTS = f"""{_CHECKED_LINES}
 SELECT file_name, line_no, reason, if(reason = 'number', misfit, NULL) AS bad_column, line_text
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 """
 
 
@@ -89,7 +89,7 @@ def _if_in_header(name: str, otherwise: int) -> str:
     return f"if(file_name IN ({files_with_it}), {name}, {otherwise})"
 
 
-LOAD_AND_PREPARE = _JUDGED_LINES + with_derived_features(
+LOAD_AND_PREPARE = _CHECKED_LINES + with_derived_features(
     _ACCEPTED,
     duration=_if_in_header("avg_session_duration_mins", 1),
     escalations=_if_in_header("support_escalations", 0),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 Schema = Mapping[str, str]
 
+# The text columns and the numeric columns of a customer record, in the order of an extract.
 CATEGORIES = (
     "contract_type",
     "payment_method",
@@ -121,6 +122,12 @@ TABLES: Mapping[str, Schema] = {
     "customer_file_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
 }
 
+# The two large logs may be partitioned by the day of ``created_at``, of ``loaded_at`` or of both.
+# Spark cannot skip Parquet data by a zoneless timestamp, so only these spare a scan of all history.
+DAY_PARTITIONS: Mapping[str, Schema] = dict.fromkeys(
+    ["login_sessions", "customer_transactions"], {"created_date": "date", "loaded_date": "date"}
+)
+
 
 class MissingInputError(ValueError):
     """A table, column or saved model that a job needs is not there."""

@@ -65,6 +65,7 @@ class _Draw:
         return self.choice({k: math.exp(-mean) * mean**k / math.factorial(k) for k in counts})
 
     def choice(self, shares: Mapping) -> str:
+        """Pick the value whose place is the number of cumulative shares below a uniform draw."""
         limits = ", ".join(f"{limit}D" for limit in list(accumulate(shares.values()))[:-1])
         passed = f"u -> array_size(filter(array({limits}), x -> x < u))"
         values = ", ".join(map(repr, shares))

@@ -6,6 +6,7 @@ from holdfast.functions.csv_fields import is_filled_sql, value_sql
 from holdfast.functions.literals import small_table
 from holdfast.schemas import (
     CUSTOMER_RECORD,
+    DAY_PARTITIONS,
     OPTIONAL_MEASURES,
     TABLES,
     MissingInputError,
@@ -37,7 +38,11 @@ def find_table(spark: SparkSession, source: str, name: str) -> DataFrame | None:
         rows = store.read_if_present(name)
         if rows is None and store.files.exists(f"{name}.parquet"):
             rows = spark.read.parquet(table_path(source, name))
-    return None if rows is None else conform(rows, TABLES[name], f"The table {name} in {source}")
+    if rows is None:
+        return None
+    partitions = DAY_PARTITIONS.get(name, {})
+    schema = {**TABLES[name], **partitions}
+    return conform(rows, schema, f"The table {name} in {source}", optional=partitions)
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:

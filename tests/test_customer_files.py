@@ -36,8 +36,8 @@ VERDICTS = {
 
 def test_each_line_gets_the_first_reason_that_applies(spark):
     lines = [("f.csv", *line) for line in enumerate([HEADER, *VERDICTS, ""], start=1)]
-    judged = customer_files.validate_lines(frame(spark, lines, "customer_file_lines"))
-    rows = judged.orderBy("line_no").collect()
+    checked = customer_files.validate_lines(frame(spark, lines, "customer_file_lines"))
+    rows = checked.orderBy("line_no").collect()
     assert [(row.reason, row.bad_column) for row in rows] == list(VERDICTS.values())
     assert (rows[0].nps_score, rows[0].tenure_months, rows[0].region) == (7.5, 3, "none")
     assert (rows[1].nps_score, rows[1].region) == (None, 'x "y", z')

@@ -1,11 +1,13 @@
 """Plans keep the shape that large inputs need."""
 
 import re
+import shutil
 
 import pytest
 
-from holdfast.queries import dashboards, features, history, loading, scores, warehouse
-from tests.support import spark_settings
+from holdfast.queries import dashboards, features, history, history_sql, loading, scores, warehouse
+from holdfast.schemas import DAY_PARTITIONS
+from tests.support import assert_same_rows, at, frame, spark_settings, sql_tables
 
 
 @pytest.fixture
@@ -59,3 +61,33 @@ def test_reports_read_only_their_columns(plan_of):
     plan = plan_of(scores.score_calibration)
     assert "ReadSchema: struct<customer_id:string,churned:int>" in plan
     assert "In(churned, [0,1])" in plan
+
+
+def test_old_day_partitions_are_never_opened(spark, tmp_path):
+    folder = tmp_path / "customer_transactions.parquet"
+    rows = [(1, "a", 5.0, at(time), at(time)) for time in ("2023-11-17", "2024-02-15 23:59")]
+    dated = frame(spark, rows, "customer_transactions").selectExpr(
+        "*", "date(created_at) AS created_date"
+    )
+    dated.union(dated.selectExpr(*dated.columns[:-1], "DATE '2023-01-01'")).write.parquet(
+        str(folder), partitionBy="created_date"
+    )
+    spend = warehouse.transaction_activity(spark, str(tmp_path))
+    # The old partition is corrupted on purpose, so that reading it would fail.
+    for file in folder.glob("created_date=2023-01-01/*.parquet"):
+        file.write_bytes(b"x" * file.stat().st_size)
+    assert spend.collect() == [("a", 2, 10.0)]
+
+
+@pytest.mark.parametrize("name", ["feature_backfill", "daily_activity_merge"])
+def test_day_partitions_change_no_result(spark, awkward_source, tmp_path, name):
+    logs = [f"{table}.parquet" for table in DAY_PARTITIONS]
+    source = shutil.copytree(awkward_source, tmp_path / "in", ignore=shutil.ignore_patterns(*logs))
+    sql = sql_tables(awkward_source)
+    for table, time in zip(DAY_PARTITIONS, ["created", "loaded"]):
+        sql.execute(
+            f"""COPY (SELECT *, {time}_at::DATE AS {time}_date FROM {table})
+                TO '{source}/{table}.parquet' (PARTITION_BY {time}_date)"""
+        )
+    expected = sql.sql(getattr(history_sql, name.upper()))
+    assert_same_rows(getattr(history, name)(spark, str(source)), expected)

@@ -11,6 +11,7 @@ import pytest
 from holdfast.models import clustering, saved
 from holdfast.queries import LOAD_TIME, REPORT_DATE, loading_sql, streams, streams_sql
 from holdfast.queries.features import engineer_features
+from holdfast.schemas import MissingInputError
 from holdfast.sources.store import Store
 from holdfast.sources.tables import table_path
 from holdfast.streaming import daily_engagement, file_scoring
@@ -119,6 +120,15 @@ def test_a_file_with_an_old_time_is_not_passed_over(spark, awkward_source, tmp_p
     assert_same_rows(alerts, sql_tables(awkward_source).sql(streams_sql.STREAM_SUPPORT_ALERTS))
 
 
+def test_a_stream_refuses_missing_columns_and_lost_offsets(spark, awkward_source, tmp_path):
+    billing, tickets = (table_path(awkward_source, t) for t in ("billing", "support_tickets"))
+    with pytest.raises(MissingInputError, match="ticket_id, escalated, created_at"):
+        keep_support_alerts(spark, billing, str(tmp_path))
+    Store(spark, str(tmp_path)).note(support_alerts_batch=3)
+    with pytest.raises(MissingInputError, match="has lost"):
+        keep_support_alerts(spark, tickets, str(tmp_path))
+
+
 def test_late_sessions_are_set_aside(spark, awkward_source, tmp_path):
     sessions = table_path(awkward_source, "login_sessions")
     daily = daily_engagement.keep_daily_engagement(spark, sessions, awkward_source, str(tmp_path))
