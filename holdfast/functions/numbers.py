@@ -26,8 +26,9 @@ def half_even(value: Column) -> Column:
 
 
 def millionths(amount: str) -> Column:
-    """Express the column ``amount`` in whole millionths."""
-    return F.expr(f"rint(`{amount}` * {MILLION}D)")
+    """Express the column ``amount`` in millionths, whole ones unless it has over six decimals."""
+    scaled = f"`{amount}` * {MILLION}D"
+    return F.expr(f"if(rint({scaled}) / {MILLION}D = `{amount}`, rint({scaled}), {scaled})")
 
 
 def to_cents(total_millionths: Column) -> Column:

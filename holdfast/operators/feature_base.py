@@ -84,7 +84,7 @@ def feature_base(tables: Tables, as_of: date) -> DataFrame:
 def publish_view(base: DataFrame) -> DataFrame:
     """Make ``base`` the view ``churn_feature_base`` for SQL users, replacing an earlier one."""
     base.createOrReplaceTempView(VIEW_NAME)
-    return base.sparkSession.table(VIEW_NAME)
+    return base
 
 
 def legacy_feature_base(tables: Tables, as_of: date) -> DataFrame:

@@ -94,7 +94,7 @@ def exported_lines(exports: Store) -> DataFrame:
     records = stack(
         exports.read(name).select(
             F.lit(name).alias("file_name"),
-            F.expr("int(split_part(_metadata.file_name, '-', 2)) AS split_start"),
+            F.col("_metadata.file_name").alias("split_start"),
             F.to_csv(F.struct("*"), CSV_DIALECT).alias("line_text"),
         )
         for name in REPORTS

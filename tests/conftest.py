@@ -18,8 +18,6 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny jobs, too short to earn back the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             # Small inputs would otherwise shrink to one partition and hide mistakes at the seams.

@@ -4,6 +4,7 @@ from importlib import import_module
 
 import pytest
 
+from holdfast.session import run_each
 from tests.support import assert_same_rows, sql_tables
 
 AREAS = "warehouse history loading exploration features scores dashboards streams".split()
@@ -20,8 +21,12 @@ def stated_queries():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.mark.parametrize("tables", ["source", "awkward_source", "empty_source"])
 @pytest.mark.parametrize("query, statement", list(stated_queries()))
-def test_query_matches_its_sql(spark, request, tables, query, statement):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, folder), sql_tables(folder).sql(statement))
+def test_query_matches_its_sql(spark, source, awkward_source, empty_source, query, statement):
+    def compare_on(folder: str) -> None:
+        try:
+            assert_same_rows(query(spark, folder), sql_tables(folder).sql(statement))
+        except AssertionError as mismatch:
+            raise AssertionError(f"On the tables in {folder}: {mismatch}") from mismatch
+
+    run_each(spark, compare_on, [source, awkward_source, empty_source])

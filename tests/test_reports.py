@@ -35,9 +35,15 @@ def test_reports_come_in_order(spark, awkward_source, query, key, falling):
 
 @pytest.mark.parametrize(
     "amounts, away, even",
-    [([0.12, 0.13], 0.13, 0.12), ([1.0, 1.01], 1.01, 1.0), ([-1.01, -1.02], -1.02, -1.02)],
+    [
+        ([0.12, 0.13], 0.13, 0.12),
+        ([1.0, 1.01], 1.01, 1.0),
+        ([-1.01, -1.02], -1.02, -1.02),
+        ([0.1250000004], 0.13, 0.13),
+        ([0.1349999996], 0.13, 0.13),
+    ],
 )
-def test_true_halves_are_rounded_as_halves(spark, amounts, away, even):
+def test_true_halves_and_only_those_are_rounded_as_halves(spark, amounts, away, even):
     rows = frame(spark, [(amount,) for amount in [*amounts, None]], {"x": "double"})
     means = rows.agg(rounded_mean("x", 2, half_away), rounded_mean("x", 2, half_even))
     assert means.first() == (away, even)
