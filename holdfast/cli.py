@@ -56,6 +56,7 @@ COMMANDS: dict[str, Callable] = {
     "lift": modelling.measure_lift,
     "score": modelling.score_customers,
     "explain": modelling.explain_campaign,
+    "drift": modelling.check_drift,
     "segment": modelling.segment_customers,
     "export": dashboard.export_dashboards,
     "campaign": dashboard.export_campaign,
@@ -64,6 +65,7 @@ COMMANDS: dict[str, Callable] = {
     "warehouse-reports": warehouse.run_reports,
     "warehouse-campaign": warehouse.export_active_campaign,
     "warehouse-score": warehouse.train_and_score,
+    "warehouse-forecast": warehouse.forecast_churn,
     "load-predictions": feed_loads.load_predictions,
     "load-segments": feed_loads.load_segments,
     "backfill": history.backfill_features,
@@ -86,6 +88,7 @@ _OPTIONS = {
     "budget": {"type": float, "help": "the share of customers to contact"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "required": True},
     "decay": {"type": float, "help": "the weight that earlier batches keep"},
+    "horizon_days": {"type": int, "help": "how far ahead a cancellation counts"},
     "load_time": {"type": datetime.fromisoformat, "help": "stands in for a missing scored_at"},
     "loads": {"type": datetime.fromisoformat, "nargs": "+", "help": "where each load ends"},
     "n_customers": {"type": int},
@@ -115,7 +118,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job = COMMANDS[options.pop("command")]
     parameters = inspect.signature(job).parameters
-    if "as_of" in parameters:
+    if "as_of" in parameters and parameters["as_of"].default is inspect.Parameter.empty:
         options.setdefault("as_of", utc_now().date())
     for name in _BUNDLES.keys() & parameters.keys():
         bundle, fields = _BUNDLES[name]

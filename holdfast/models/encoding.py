@@ -14,14 +14,16 @@ from holdfast.session import materialize
 
 UNSEEN = -1
 MAX_INLINE_VALUES = 1_000
+MAX_INLINE_BYTES = 1_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The most frequent value and the sorted values of each category column.
 
-    Up to ``MAX_INLINE_VALUES`` in all, ``values`` holds plain lists and encoding is an expression.
-    Beyond that it is a table of ``feature, category, code`` and encoding is a join.
+    Up to ``MAX_INLINE_VALUES`` in all, of ``MAX_INLINE_BYTES`` each, ``values`` holds plain lists
+    and encoding is an expression. Beyond that it is a table of ``feature, category, code`` and
+    encoding is a join.
     """
 
     modes: dict[str, str | None]
@@ -69,8 +71,9 @@ def fit_vocabulary(rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
         .groupBy("feature", "category")
         .count()
     )
-    few = counts.take(MAX_INLINE_VALUES + 1)
-    if len(few) > MAX_INLINE_VALUES:
+    if_short = F.when(F.octet_length("category") <= MAX_INLINE_BYTES, F.col("category"))
+    few = counts.withColumn("category", if_short).take(MAX_INLINE_VALUES + 1)
+    if len(few) > MAX_INLINE_VALUES or any(row.category is None for row in few):
         return _fit_as_table(counts, columns)
     seen = defaultdict(dict)
     for feature, category, count in sorted(few):

@@ -34,8 +34,9 @@ class Scale(NamedTuple):
         return cls(present.quantile, center, math.sqrt(variance) or 1.0)
 
     def sql(self, column: str) -> str:
-        fill, center, spread = map(double_sql, self)
-        return f"(ifnull(double(`{column}`), {fill}) - {center}) / {spread}"
+        """The standardized value. Gaps are filled last, so Spark knows that it is never null."""
+        scaled = f"(double(`{column}`) - {double_sql(self.center)}) / {double_sql(self.spread)}"
+        return f"ifnull({scaled}, {double_sql((self.fill - self.center) / self.spread)})"
 
 
 def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:

@@ -13,8 +13,8 @@ from holdfast.models.splits import with_folds
 from holdfast.operators.evaluation import auc_roc
 from holdfast.operators.feature_base import Tables
 from holdfast.operators.joins import stack
-from holdfast.operators.snapshots import forward_examples
-from holdfast.session import materialize, run_each
+from holdfast.operators.snapshots import examples_on
+from holdfast.session import run_each
 
 HORIZON_DAYS = 60
 
@@ -81,10 +81,7 @@ def backtest(
     """Learn who left within the horizon after one date, and predict the same for a later date."""
     if (test_date - train_date).days < horizon_days:
         raise ValueError("The training labels must be known by the test date")
-    dates = [train_date, test_date]
-    examples = materialize(forward_examples(tables, dates, horizon_days), "backtest")
-    earlier = examples.where(f"snapshot_date = DATE '{train_date}'")
-    later = examples.where(f"snapshot_date = DATE '{test_date}'")
+    earlier, later = examples_on(tables, [train_date, test_date], horizon_days)
     scored = train(earlier, {"backtest": classifier}).score(later, "backtest")
     return scored.selectExpr(
         "customer_id", f"churned AS churns_in_{horizon_days}d", "churn_probability"

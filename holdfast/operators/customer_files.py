@@ -7,6 +7,7 @@ from holdfast.functions.csv_fields import fields_sql, is_filled_sql, value_sql
 from holdfast.operators.features import absence_flag
 from holdfast.operators.joins import lookup_join
 from holdfast.schemas import CUSTOMER_RECORD, OPTIONAL_MEASURES
+from holdfast.session import checkpoint
 
 LINE_KEY = ("file_name", "line_no")
 RECORD_COLUMNS = (*LINE_KEY, *CUSTOMER_RECORD)
@@ -32,7 +33,9 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     data = lines.where("line_no <> 1 AND line_text <> ''").selectExpr(
         *LINE_KEY, "line_text", f"{fields_sql('line_text')} AS fields"
     )
-    laid_out = lookup_join(data, _layouts(lines), ["file_name"], spread_by="line_no", how="left")
+    # Finding the headers takes a scan of all lines, and the join reads its lookup more than once.
+    layouts = checkpoint(_layouts(lines))
+    laid_out = lookup_join(data, layouts, ["file_name"], spread_by="line_no", how="left")
     field = "get(fields, place)"
     typed = laid_out.selectExpr(
         "*",

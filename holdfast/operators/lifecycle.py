@@ -1,15 +1,17 @@
-"""Churn over time: monthly rates, survival by tenure, and the weeks before a cancellation."""
+"""Churn over time: monthly rates, cohorts, survival, and the weeks before a cancellation."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import churned_by, day, midnight, month_boundaries
-from holdfast.operators.joins import lookup_join, stack
+from holdfast.operators.feature_base import current_billing
+from holdfast.operators.joins import attach, lookup_join, stack
 
 WEEKS_BEFORE_CHURN = 12
+VALUE_HORIZON_MONTHS = 24
 
 _HAS_PLAUSIBLE_DATES = "created_at IS NOT NULL AND (churned_at IS NULL OR churned_at >= created_at)"
 
@@ -47,28 +49,78 @@ def monthly_churn_rate(customers: DataFrame, months: Sequence[date]) -> DataFram
     )
 
 
+def cohort_retention(customers: DataFrame, first: date, last: date) -> DataFrame:
+    """Follow each month's sign-ups, from the month of ``first``, through the month of ``last``.
+
+    A customer is retained in a month if they have not left by its end. Reading down one value of
+    ``months_since_signup`` shows whether newer cohorts stay longer than older ones did.
+    """
+    first_month, last_month = day(first.replace(day=1)), day(last.replace(day=1))
+    months_observed = F.sequence(F.lit(0), month_boundaries("signup_month", last_month))
+    is_retained = "left_after IS NULL OR left_after > months_since_signup"
+    return (
+        customers.where(_HAS_PLAUSIBLE_DATES)
+        .withColumn("signup_month", F.trunc("created_at", "month"))
+        .where(F.col("signup_month").between(first_month, last_month))
+        .groupBy("signup_month", month_boundaries("created_at", "churned_at").alias("left_after"))
+        .count()
+        .withColumn("months_since_signup", F.explode(months_observed))
+        .groupBy("signup_month", "months_since_signup")
+        .agg(
+            F.sum("count").alias("n_customers"),
+            F.expr(f"sum(if({is_retained}, count, 0)) AS n_retained"),
+        )
+        .withColumn("retention_rate", F.col("n_retained") / F.col("n_customers"))
+    )
+
+
 def tenure_survival(customers: DataFrame, as_of: date) -> DataFrame:
     """Estimate the Kaplan-Meier chance of staying by tenure, for each contract type.
 
     Customers who have not left are at risk for as long as they have been observed. The windows
     run over one row per month of tenure.
     """
-    on = day(as_of)
-    observed_until = F.least("churned_at", midnight(on))
-    by_tenure = Window.partitionBy("contract_type").orderBy("tenure_months")
-    from_here_on = by_tenure.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    longest_first = Window.partitionBy("contract_type").orderBy(F.desc("tenure_months"))
     return (
-        customers.where(_HAS_PLAUSIBLE_DATES)
-        .where(F.col("created_at") <= midnight(on))
-        .withColumn("tenure_months", month_boundaries("created_at", observed_until))
+        _observed_lives(customers, as_of)
         .groupBy("contract_type", "tenure_months")
-        .agg(F.count("*").alias("n_ended"), F.sum(churned_by(on)).alias("n_churned"))
-        .withColumn("n_at_risk", F.sum("n_ended").over(from_here_on))
-        .withColumn("survival", F.product(F.expr("1 - n_churned / n_at_risk")).over(by_tenure))
+        .agg(F.count("*").alias("n_ended"), F.sum("churned").alias("n_churned"))
+        .withColumn("n_at_risk", F.sum("n_ended").over(longest_first))
+        .withColumn("survival", F.product(F.expr("1 - n_churned / n_at_risk")).over(_by_tenure()))
         .select("contract_type", "tenure_months", "n_at_risk", "n_churned", "survival")
     )
 
 
+def lifetime_value(
+    customers: DataFrame,
+    billing: DataFrame,
+    as_of: date,
+    horizon_months: int = VALUE_HORIZON_MONTHS,
+) -> DataFrame:
+    """Give each current customer the months and the revenue to expect within the horizon.
+
+    The chance of lasting to each coming month is read off the survival curve of their contract
+    type, given that they have lasted until now. Charges are taken to stay as they are.
+    """
+    # A null contract type has a curve of its own, which a join on the column itself would miss.
+    curve = F.to_json(F.array("contract_type")).alias("curve")
+    outlook = _expected_months(tenure_survival(customers, as_of), horizon_months)
+    remaining = _observed_lives(customers, as_of).where("churned = 0")
+    return lookup_join(
+        attach(remaining, current_billing(billing)).select("*", curve),
+        outlook.select(curve, "tenure_months", "expected_months"),
+        ["curve", "tenure_months"],
+        spread_by="customer_id",
+    ).selectExpr(
+        "customer_id",
+        "contract_type",
+        "tenure_months",
+        "monthly_charges",
+        "expected_months",
+        "monthly_charges * expected_months AS expected_revenue",
+    )
+
+
 def engagement_before_churn(
     customers: DataFrame,
     sessions: DataFrame,
@@ -109,3 +161,31 @@ def engagement_before_churn(
         .selectExpr("*", "try_divide(n_logins, n_customers) AS avg_logins")
         .orderBy("weeks_before")
     )
+
+
+def _observed_lives(customers: DataFrame, as_of: date) -> DataFrame:
+    """Those signed up by ``as_of``, with ``churned`` and their tenure until they left or then."""
+    on = day(as_of)
+    observed_until = F.least("churned_at", midnight(on))
+    return (
+        customers.where(_HAS_PLAUSIBLE_DATES)
+        .where(F.col("created_at") <= midnight(on))
+        .withColumn("tenure_months", month_boundaries("created_at", observed_until))
+        .withColumn("churned", churned_by(on))
+    )
+
+
+def _expected_months(curves: DataFrame, horizon_months: int) -> DataFrame:
+    """Fill in the months between a curve's steps and beyond its last, and sum over the horizon."""
+    tenure = F.col("tenure_months")
+    holds_until = F.coalesce(F.lead(tenure).over(_by_tenure()) - 1, tenure + horizon_months)
+    coming_months = F.sum("survival").over(_by_tenure().rowsBetween(1, horizon_months))
+    return (
+        curves.withColumn("holds_until", holds_until)
+        .withColumn("tenure_months", F.explode(F.sequence(tenure, "holds_until")))
+        .withColumn("expected_months", F.try_divide(coming_months, "survival"))
+    )
+
+
+def _by_tenure() -> WindowSpec:
+    return Window.partitionBy("contract_type").orderBy("tenure_months")

@@ -13,6 +13,7 @@ from holdfast.operators.activity import per_customer
 from holdfast.operators.feature_base import COUNTS, SIGNAL_TABLES, Tables
 from holdfast.operators.joins import attach
 from holdfast.schemas import CATEGORIES
+from holdfast.session import materialize
 
 SNAPSHOT_TABLES = (*SIGNAL_TABLES, "customer_transactions")
 SNAPSHOT_FEATURES = (
@@ -64,14 +65,19 @@ def feature_snapshots(tables: Tables, dates: Sequence[date], keep: Sequence[str]
     )
 
 
-def forward_examples(tables: Tables, dates: Sequence[date], horizon_days: int) -> DataFrame:
-    """Snapshots of the customers who were still there, with ``churned`` as what followed."""
-    return (
+def examples_on(tables: Tables, dates: Sequence[date], horizon_days: int) -> list[DataFrame]:
+    """For each date, the customers who were still there, with ``churned`` as what followed.
+
+    All dates come from one pass, which is written down since training reads them many times.
+    """
+    examples = materialize(
         feature_snapshots(tables, dates, keep=[*CATEGORIES, "churned_at"])
         .where("churned = 0")
         .withColumn("churned", churned_by(F.date_add("snapshot_date", horizon_days)))
-        .drop("churned_at")
+        .drop("churned_at"),
+        "examples",
     )
+    return [examples.where(F.col("snapshot_date") == day(on)) for on in dates]
 
 
 def _rollups(tables: Tables, dates: Sequence[date]) -> list[DataFrame]:

@@ -18,6 +18,7 @@ from holdfast.models.splits import holdout_split
 from holdfast.models.validation import auc_by_model
 from holdfast.operators import evaluation
 from holdfast.operators.audit import require_key
+from holdfast.operators.drift import feature_drift
 from holdfast.operators.features import derive_features, high_spender_limit, with_spender_flag
 from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk
 from holdfast.plans.ingestion import CURRENT_CUSTOMERS
@@ -29,6 +30,7 @@ from holdfast.sources.tables import read_customers
 PREDICTIONS = "churn_predictions"
 SEGMENTS = "customer_segments"
 REASON_CODES = "churn_reason_codes"
+DRIFT = "feature_drift"
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +44,16 @@ def read_for_fitting(spark: SparkSession, data_path: str) -> tuple[DataFrame, fl
     return derive_features(records, limit), limit
 
 
+def read_engineered(spark: SparkSession, data_path: str, spender_limit: float | None) -> DataFrame:
+    """Read one engineered row per customer, by a given high-spender limit; labels are optional."""
+    if prepared := _prepared_store(spark, data_path):
+        return with_spender_flag(prepared.read(CURRENT_CUSTOMERS), spender_limit)
+    return derive_features(read_customers(spark, data_path, need_label=False), spender_limit)
+
+
 def read_for_scoring(data_path: str, models: Store) -> DataFrame:
-    """Read customers engineered as the saved model's training rows were; labels are optional."""
-    limit = saved.load_spender_limit(models)
-    if prepared := _prepared_store(models.spark, data_path):
-        return with_spender_flag(prepared.read(CURRENT_CUSTOMERS), limit)
-    return derive_features(read_customers(models.spark, data_path, need_label=False), limit)
+    """Read customers engineered as the saved model's training rows were."""
+    return read_engineered(models.spark, data_path, saved.load_spender_limit(models))
 
 
 def fit_preprocessor(spark: SparkSession, data_path: str, model_path: str) -> Store:
@@ -152,6 +158,19 @@ def explain_campaign(
     return output.read(REASON_CODES)
 
 
+def check_drift(
+    spark: SparkSession, baseline_path: str, data_path: str, output_path: str
+) -> DataFrame:
+    """Publish how far each feature has moved from the training data, and warn of major drift."""
+    baseline, limit = read_for_fitting(spark, baseline_path)
+    output = Store(spark, output_path)
+    output.publish({DRIFT: feature_drift(baseline, read_engineered(spark, data_path, limit))})
+    report = output.read(DRIFT)
+    if drifted := [row.feature for row in report.where("drift = 'major'").collect()]:
+        log.warning("Major drift in %s; check the input or train again", ", ".join(drifted))
+    return report
+
+
 def segment_customers(
     spark: SparkSession,
     data_path: str,

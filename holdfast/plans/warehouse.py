@@ -1,11 +1,12 @@
 """Jobs on the warehouse tables: stakeholder reports, the outreach list and in-place scoring."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models import churn, saved
 from holdfast.models.splits import holdout_split
+from holdfast.models.validation import HORIZON_DAYS
 from holdfast.operators import warehouse_reports as reports
 from holdfast.operators.feature_base import (
     FEATURE_TABLES,
@@ -16,6 +17,7 @@ from holdfast.operators.feature_base import (
 )
 from holdfast.operators.features import derive_features, high_spender_limit
 from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk
+from holdfast.operators.snapshots import SNAPSHOT_TABLES, examples_on
 from holdfast.plans.manifest import manifest
 from holdfast.plans.modelling import PREDICTIONS, SEGMENTS
 from holdfast.schemas import TABLES
@@ -97,7 +99,7 @@ def train_and_score(
     """Train on the feature base, and publish the model, its predictions and their lift together.
 
     Features and label share one date, and customers who have left are idle by then, so the lift
-    flatters the model. ``models.validation.backtest`` measures how well it looks ahead.
+    flatters the model. To look ahead, use ``forecast_churn``.
     """
     store = Store(spark, target)
     with store.update() as draft:
@@ -119,6 +121,35 @@ def train_and_score(
     return store.read(PREDICTIONS)
 
 
+def forecast_churn(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    as_of: date,
+    horizon_days: int = HORIZON_DAYS,
+    trees: churn.BoostedTrees = churn.BoostedTrees(),
+) -> DataFrame:
+    """Publish each current customer's chance of leaving within the horizon, with the model.
+
+    The model learns from the customers as they stood one horizon ago and from who has left since,
+    so it is trained on the same question that it is then asked. Nothing after ``as_of`` is used.
+    """
+    if horizon_days < 1:
+        raise ValueError(f"The horizon must be at least one day, not {horizon_days}")
+    tables = read_tables(spark, source, *SNAPSHOT_TABLES)
+    then, now = examples_on(tables, [as_of - timedelta(days=horizon_days), as_of], horizon_days)
+    model = churn.train(then, {churn.BOOSTED: trees})
+    scores = model.score(now).select("customer_id", "churn_probability", "churn_risk_tier")
+    store = Store(spark, target)
+    with store.update(forecast_as_of=str(as_of), forecast_horizon_days=horizon_days) as draft:
+        run_together(
+            spark,
+            lambda: draft.replace(PREDICTIONS, scores),
+            lambda: saved.save_model(draft, model, spender_limit=None),
+        )
+    return store.read(PREDICTIONS)
+
+
 def _ensure_segments(draft: Draft, source: str) -> DataFrame:
     """Use the source's segment table, else the target's, which is created empty if absent."""
     segments = find_table(draft.spark, source, SEGMENTS)

@@ -9,7 +9,8 @@ from holdfast.models.scaling import impute_median
 from holdfast.operators import features
 from holdfast.operators.customer_files import LINE_KEY
 from holdfast.operators.quantiles import estimated_percentiles
-from holdfast.plans.modelling import fit_preprocessor
+from holdfast.plans.ingestion import prepare_customer_files
+from holdfast.plans.modelling import check_drift, fit_preprocessor
 from holdfast.queries.loading import load_and_prepare
 from holdfast.schemas import CATEGORIES, MEASURES, NUMERIC_FEATURES
 from holdfast.session import run_together, scratch_folder
@@ -74,6 +75,13 @@ def approx_feature_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return estimated_percentiles(customers, [*MEASURES, *features.RATIOS], [50, 75])
 
 
+def feature_drift(spark: SparkSession, source: str) -> DataFrame:
+    """How far each feature of the newly arrived customers has moved from the extract."""
+    folder = scratch_folder(spark, "drift")
+    prepare_customer_files(spark, table_path(source, "customer_file_lines"), folder)
+    return check_drift(spark, table_path(source, "customer_records"), folder, folder)
+
+
 def _saved_preprocessor(spark: SparkSession, source: str) -> Store:
     extract = table_path(source, "customer_records")
     return fit_preprocessor(spark, extract, scratch_folder(spark, "preprocessor"))

@@ -73,3 +73,50 @@ APPLY_PREPROCESSOR = f"""
 WITH fitted AS MATERIALIZED ({PREPROCESSOR_FIT})
 SELECT file_name, line_no, customer_id, {_STANDARDIZED}, {_CODES} FROM ({LOAD_AND_PREPARE})
 """
+
+_AS_DOUBLES = ", ".join(f"{name}::DOUBLE AS {name}" for name in NUMERIC_FEATURES)
+
+FEATURE_DRIFT = f"""
+WITH baseline AS MATERIALIZED ({ENGINEER_FEATURES}),
+arrivals AS MATERIALIZED (
+    SELECT * REPLACE (
+        ((monthly_charges > (SELECT quantile_cont(monthly_charges, 0.75) FROM baseline)) IS TRUE)
+        ::INT AS is_high_spender)
+    FROM ({LOAD_AND_PREPARE})
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY file_name DESC, line_no DESC) = 1),
+everyone AS (
+    SELECT *, 1 AS is_old FROM baseline UNION ALL BY NAME SELECT *, 0 AS is_old FROM arrivals),
+steps AS (
+    SELECT feature, floor(asinh(value) * 200) AS step, sum(is_old) AS n_old,
+           sum(1 - is_old) AS n_new, if(step IS NULL, NULL, n_old) AS n_filled
+    FROM (SELECT is_old, {_AS_DOUBLES} FROM everyone)
+        UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(NUMERIC_FEATURES)}))
+    GROUP BY feature, step),
+tenths AS (
+    SELECT *, floor(10 * (sum(n_filled) OVER (PARTITION BY feature ORDER BY step) - n_filled / 2)
+                    / greatest(sum(n_filled) OVER (PARTITION BY feature), 1)) AS tenth
+    FROM steps),
+bins AS (
+    SELECT feature, n_old, n_new, if(step IS NULL, NULL, least(tenth, 9)::VARCHAR) AS bin
+    FROM tenths
+    UNION ALL
+    SELECT feature, sum(is_old) AS n_old, sum(1 - is_old),
+           CASE WHEN n_old >= greatest(0.01::DOUBLE * (SELECT count(*) FROM baseline), 1)
+                THEN '=' || value WHEN value IS NOT NULL THEN 'other' END
+    FROM (SELECT is_old, {", ".join(CATEGORIES)} FROM everyone)
+        UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(CATEGORIES)}))
+    GROUP BY feature, value),
+shares AS (
+    SELECT feature, bin, sum(n_old) / (SELECT nullif(count(*), 0) FROM baseline) AS old_share,
+           sum(n_new) / (SELECT nullif(count(*), 0) FROM arrivals) AS new_share
+    FROM bins GROUP BY feature, bin),
+floored AS (
+    SELECT *, if(old_share < 1e-4, 1e-4, old_share) AS p, if(new_share < 1e-4, 1e-4, new_share) AS q
+    FROM shares)
+SELECT feature, sum(old_share * (bin IS NULL)::INT) AS baseline_missing_rate,
+       sum(new_share * (bin IS NULL)::INT) AS current_missing_rate,
+       sum((q - p) * ln(q / p)) AS psi,
+       CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'moderate'
+            WHEN psi IS NOT NULL THEN 'major' END AS drift
+FROM floored GROUP BY feature
+"""

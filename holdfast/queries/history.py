@@ -34,11 +34,25 @@ def monthly_churn_rate(spark: SparkSession, source: str, as_of: date = REPORT_DA
     return lifecycle.monthly_churn_rate(customers, month_ends_before(as_of, 12))
 
 
+def cohort_retention(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """How many of the sign-ups of each of the last 24 full months remain, month after month."""
+    months = month_ends_before(as_of, 24)
+    return lifecycle.cohort_retention(read_table(spark, source, "customers"), months[0], months[-1])
+
+
 def tenure_survival(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """How the chance of staying falls with tenure, for each contract type."""
     return lifecycle.tenure_survival(read_table(spark, source, "customers"), as_of)
 
 
+def customer_lifetime_value(
+    spark: SparkSession, source: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The months and the revenue to expect of each current customer over the next two years."""
+    customers, billing = read_tables(spark, source, "customers", "billing").values()
+    return lifecycle.lifetime_value(customers, billing, as_of)
+
+
 def engagement_before_churn(
     spark: SparkSession, source: str, as_of: date = REPORT_DATE
 ) -> DataFrame:

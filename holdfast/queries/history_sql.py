@@ -1,6 +1,6 @@
 """The queries on churn and activity over time in DuckDB's SQL, as of 15 February 2024."""
 
-from holdfast.queries.warehouse_sql import RESPONSES, SESSIONS, TRANSACTIONS
+from holdfast.queries.warehouse_sql import BILLING, RESPONSES, SESSIONS, TRANSACTIONS
 
 FEATURE_BACKFILL = f"""
 WITH days AS (
@@ -63,6 +63,19 @@ SELECT month_start, contract_type, count(*) FILTER (is_opening) AS opening_custo
 FROM flagged GROUP BY month_start, contract_type
 """
 
+COHORT_RETENTION = """
+WITH customer_months AS (
+    SELECT churned_at, date_trunc('month', created_at)::DATE AS signup_month,
+           unnest(generate_series(date_trunc('month', created_at), TIMESTAMP '2024-01-01',
+                                  INTERVAL 1 MONTH)) AS start
+    FROM customers WHERE created_at >= '2022-02-01' AND (churned_at < created_at) IS NOT TRUE)
+SELECT signup_month, date_diff('month', signup_month, start) AS months_since_signup,
+       count(*) AS n_customers,
+       count(*) FILTER ((churned_at < start + INTERVAL 1 MONTH) IS NOT TRUE) AS n_retained,
+       n_retained / n_customers AS retention_rate
+FROM customer_months GROUP BY signup_month, start
+"""
+
 TENURE_SURVIVAL = """
 WITH lives AS (
     SELECT contract_type, (churned_at <= '2024-02-15') IS TRUE AS has_left,
@@ -80,6 +93,26 @@ SELECT *, product(1 - n_churned / n_at_risk)
 FROM steps
 """
 
+CUSTOMER_LIFETIME_VALUE = f"""
+WITH curves AS MATERIALIZED ({TENURE_SURVIVAL}),
+remaining AS (
+    SELECT customer_id, contract_type,
+           date_diff('month', date_trunc('month', created_at), DATE '2024-02-15') AS tenure_months
+    FROM customers WHERE created_at <= '2024-02-15' AND (churned_at <= '2024-02-15') IS NOT TRUE),
+chances AS (
+    SELECT customer_id, coalesce(product(1 - n_churned / n_at_risk), 1) AS chance
+    FROM (SELECT *, unnest(generate_series(1, 24)) AS ahead FROM remaining) own
+    LEFT JOIN curves ON curves.contract_type IS NOT DISTINCT FROM own.contract_type
+        AND curves.tenure_months BETWEEN own.tenure_months + 1 AND own.tenure_months + ahead
+    GROUP BY customer_id, ahead)
+SELECT remaining.*, monthly_charges, expected_months,
+       monthly_charges * expected_months AS expected_revenue
+FROM remaining
+JOIN (SELECT customer_id, sum(chance) AS expected_months FROM chances GROUP BY 1)
+    USING (customer_id)
+LEFT JOIN {BILLING} USING (customer_id)
+"""
+
 ENGAGEMENT_BEFORE_CHURN = """
 WITH churners AS (
     SELECT customer_id, churned_at FROM customers

@@ -109,6 +109,11 @@ def warehouse_reports_run(spark: SparkSession, source: str, as_of: date = REPORT
     return warehouse.run_reports(spark, source, scratch_folder(spark, "reports"), as_of)
 
 
+def churn_forecast(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Each current customer's chance of leaving within 60 days, learned from the last 60."""
+    return warehouse.forecast_churn(spark, source, scratch_folder(spark, "forecast"), as_of)
+
+
 def warehouse_train_and_score(
     spark: SparkSession, source: str, as_of: date = REPORT_DATE
 ) -> DataFrame:

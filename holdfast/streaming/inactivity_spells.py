@@ -1,45 +1,80 @@
-"""Spells of more than 30 silent days, found and withdrawn again as sessions arrive."""
+"""Spells of more than 30 silent days, found and withdrawn again as sessions arrive.
+
+A customer enters a spell by doing nothing, so no arriving row announces it. The stream therefore
+keeps the silences, which hold for any date, and measures them all again when the date moves on.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import day
+from holdfast.functions.dates import day, utc_now
 from holdfast.functions.risk import INACTIVE_AFTER_DAYS
-from holdfast.operators.activity import created_through, per_customer
+from holdfast.operators.daily_activity import dated
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.store import Draft, Store
 from holdfast.streaming.runner import Pace, read_stream, run_stream
 
+SILENCES = KeyedTable("silences", ("customer_id",))
 SPELLS = KeyedTable("inactivity_spells", ("customer_id",))
 
+_MEASURED_ON = "inactivity_spells_measured_on"
+
 
-def active_days(sessions: DataFrame, as_of: date) -> DataFrame:
+def active_days(sessions: DataFrame) -> DataFrame:
     """Each customer's sorted active ``days``: bounded by the calendar, whatever their traffic."""
-    days = F.sort_array(F.collect_set(F.to_date("created_at"))).alias("days")
-    return per_customer(sessions.where(created_through(day(as_of))), [days])
+    days = F.sort_array(F.collect_set("activity_date")).alias("days")
+    return dated(sessions).groupBy("customer_id").agg(days)
 
 
-def spells(customer_days: DataFrame, as_of: date) -> DataFrame:
-    """One row per long silence. A customer without any gets one row of nulls."""
-    gaps = f"""transform(days, (active, i) -> struct(
-        active AS last_active_date,
-        get(days, i + 1) AS returned_date,
-        datediff(ifnull(get(days, i + 1), DATE '{as_of}'), active) AS days_inactive))"""
-    silences = f"filter({gaps}, gap -> gap.days_inactive > {INACTIVE_AFTER_DAYS})"
+def find_silences(customer_days: DataFrame) -> DataFrame:
+    """Each customer's long gaps between active days, and the open one after their last."""
+    gaps = """transform(days, (active, i) ->
+        struct(active AS last_active_date, get(days, i + 1) AS returned_date))"""
+    is_short = f"datediff(gap.returned_date, gap.last_active_date) <= {INACTIVE_AFTER_DAYS}"
+    silences = f"filter({gaps}, gap -> ({is_short}) IS NOT TRUE)"
     return customer_days.selectExpr("customer_id", f"inline_outer({silences})")
 
 
+def measure(silences: DataFrame, as_of: date) -> DataFrame:
+    """Add ``days_inactive`` as it stands on ``as_of``, when a later return is not known yet."""
+    on = day(as_of)
+    returned = F.when(F.col("returned_date") <= on, F.col("returned_date"))
+    days_inactive = F.datediff(F.coalesce(returned, on), "last_active_date")
+    return silences.withColumns({"returned_date": returned, "days_inactive": days_inactive})
+
+
 def keep_inactivity_spells(
-    spark: SparkSession, sessions_path: str, target: str, as_of: date, pace: Pace = Pace()
+    spark: SparkSession,
+    sessions_path: str,
+    target: str,
+    as_of: date | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Replace all the spells of every customer that a batch has a session for."""
+    """Replace all the spells of every customer that a batch has a session for.
 
-    def replace_spells(draft: Draft, changed: DataFrame) -> None:
-        SPELLS.upsert(draft, spells(changed, as_of), withdraw_where="last_active_date IS NULL")
+    Without ``as_of``, the spells follow the calendar. No change of date reads a session again.
+    """
+
+    def report_date() -> date:
+        return as_of or utc_now().date()
+
+    def update(draft: Draft, customer_days: DataFrame) -> None:
+        changed, on = SILENCES.upsert(draft, find_silences(customer_days)), report_date()
+        is_same_date = draft.notes.get(_MEASURED_ON) == str(on)
+        _replace_spells(draft, changed if is_same_date else SILENCES.read(draft), on)
 
     sessions = read_stream(spark, sessions_path, "login_sessions", pace)
     store = Store(spark, target)
-    run_stream(SPELLS.name, active_days(sessions, as_of), store, replace_spells, pace, as_of)
+    run_stream(SPELLS.name, active_days(sessions), store, update, pace)
+    if store.notes[_MEASURED_ON] != str(report_date()):
+        with store.update() as draft:
+            _replace_spells(draft, SILENCES.read(draft), report_date())
     return SPELLS.read(store)
+
+
+def _replace_spells(draft: Draft, silences: DataFrame, as_of: date) -> None:
+    too_short = f"days_inactive <= {INACTIVE_AFTER_DAYS}"
+    SPELLS.upsert(draft, measure(silences, as_of), withdraw_where=too_short)
+    draft.notes[_MEASURED_ON] = str(as_of)

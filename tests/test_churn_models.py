@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -9,20 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.models import churn, reasons, saved, splits
+from holdfast.operators.snapshots import SNAPSHOT_TABLES
 from holdfast.plans import modelling
 from holdfast.queries import features, features_sql, history_sql, warehouse
 from holdfast.queries import modelling as queries
 from holdfast.schemas import MissingInputError
 from holdfast.sources.store import Store
 from holdfast.sources.tables import table_path
-from tests.support import by_key, column, pairwise_auc, write_tables
+from tests.support import assert_same_rows, by_key, column, pairwise_auc, write_tables
 
 
 def assert_beats_the_contract_rule(sql, table, rows, score, label="churned"):
     """The model must rank better than flagging every monthly contract does."""
     contracts = dict(sql.sql(f"SELECT customer_id, contract_type FROM {table}").fetchall())
     labels = [row[label] for row in rows]
-    rule = pairwise_auc(labels, [contracts[row.customer_id] == "monthly" for row in rows])
+    rule = pairwise_auc(labels, [contracts[row["customer_id"]] == "monthly" for row in rows])
     assert pairwise_auc(labels, [row[score] for row in rows]) > rule
 
 
@@ -170,6 +172,27 @@ def test_the_backtest_predicts_later_cancellations(spark, source, sql):
     assert_beats_the_contract_rule(sql, "customers", rows, "churn_probability", "churns_in_60d")
 
 
+def test_the_forecast_looks_ahead_without_seeing_the_future(spark, source, sql, tmp_path):
+    as_of, past = date(2023, 12, 15), tmp_path / "past"
+    past.mkdir()
+    for table in SNAPSHOT_TABLES:
+        rows = sql.table(table).filter(f"created_at::DATE <= '{as_of}'")
+        if table == "customers":
+            known = f"if(churned_at <= '{as_of}', churned_at, NULL)"
+            rows = rows.select(f"* REPLACE ({known} AS churned_at)")
+        rows.write_parquet(table_path(str(past), table))
+    scores = warehouse.churn_forecast(spark, source, as_of)
+    assert_same_rows(scores, warehouse.churn_forecast(spark, str(past), as_of))
+
+    outcomes = f"""
+        SELECT customer_id, ((churned_at <= DATE '{as_of}' + 60) IS TRUE)::INT FROM customers
+        WHERE created_at::DATE <= '{as_of}' AND (churned_at <= '{as_of}') IS NOT TRUE"""
+    left = dict(sql.sql(outcomes).fetchall())
+    rows = [{**row.asDict(), "churned": left.pop(row.customer_id)} for row in scores.collect()]
+    assert not left
+    assert_beats_the_contract_rule(sql, "customers", rows, "churn_probability")
+
+
 def test_the_warehouse_model_scores_and_tiles_every_customer(spark, source, sql):
     rows = warehouse.warehouse_train_and_score(spark, source).collect()
     rows.sort(key=lambda row: (-row.churn_probability, row.customer_id))

@@ -61,6 +61,15 @@ def test_a_large_vocabulary_gives_the_same_through_joins(spark, awkward_source,
     assert_same_rows(getattr(features, name)(spark, awkward_source), expected)
 
 
+def test_long_values_are_encoded_whole_without_being_fetched(spark):
+    stem = "x" * 50_000
+    rows = frame(spark, [(stem + "b",), ("a",), (None,), (stem + "a",)], {"kind": "string"})
+    vocabulary = encoding.fit_vocabulary(rows, ["kind"])
+    assert not isinstance(vocabulary.values, dict)
+    codes = dict(vocabulary.encode(rows, prefix="code_").collect())
+    assert codes == {"a": 0, None: 0, stem + "a": 1, stem + "b": 2}
+
+
 def test_tenure_is_floored_and_optional_columns_may_be_absent(spark):
     rows = [
         {"tenure_months": months, "num_logins_30d": 15, "num_support_calls": 0}

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -106,8 +107,25 @@ def test_late_sessions_split_and_withdraw_a_spell(spark, tmp_path):
     assert spells_after("2023-12-01", "2024-02-10") == [71]
     assert spells_after("2024-01-05") == [35, 36]
     assert spells_after("2023-12-31", "2024-01-11") == []
+    assert spells_after("2023-11-30", as_of=date(2024, 3, 12)) == [31]
+
+
+def test_spells_follow_the_date_without_a_new_session(spark, awkward_source, tmp_path):
+    sessions = table_path(awkward_source, "login_sessions")
+    today = keep_inactivity_spells(spark, sessions, str(tmp_path)).collect()
+    still_away = [row.customer_id for row in today if row.returned_date is None]
+    assert sorted(still_away) == sorted({row.customer_id for row in today})
+    assert_same_rows(
+        keep_inactivity_spells(spark, sessions, str(tmp_path), REPORT_DATE),
+        sql_tables(awkward_source).sql(streams_sql.STREAM_INACTIVITY_SPELLS),
+    )
+
+
+def test_windowed_features_are_not_resumed_for_another_date(spark, awkward_source, tmp_path):
+    logs = [table_path(awkward_source, table) for table in STREAMS[keep_activity_features][0]]
+    keep_activity_features(spark, *logs, str(tmp_path), REPORT_DATE)
     with pytest.raises(ValueError, match="as of 2024-02-15"):
-        spells_after(as_of=REPORT_DATE.replace(day=16))
+        keep_activity_features(spark, *logs, str(tmp_path), REPORT_DATE.replace(day=16))
 
 
 def test_a_file_with_an_old_time_is_not_passed_over(spark, awkward_source, tmp_path):
