@@ -80,6 +80,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-segments": segment_learning.learn_segments,
     "show": utilities.read_dataset,
     "folders": utilities.open_store,
+    "register": utilities.register_tables,
 }
 
 # How the parameters other than paths and names are read. Any others are for Python callers only.

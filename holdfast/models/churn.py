@@ -13,7 +13,7 @@ from holdfast.functions.literals import small_table
 from holdfast.functions.risk import risk_tier
 from holdfast.models.preprocessing import FittedPreprocessor, Preprocessor
 from holdfast.models.splits import labelled
-from holdfast.models.training_data import SEED, cached_evenly
+from holdfast.models.training_data import SEED, for_many_passes
 from holdfast.schemas import MissingInputError
 from holdfast.session import run_each, run_together
 
@@ -126,16 +126,16 @@ def train(
     )
     if not n_rows:
         raise MissingInputError("There are no labelled customers to train on")
-    examples = preprocessor.with_vector(customers).select("customer_id", "features", "churned")
-    with cached_evenly(examples, n_rows) as cached:
+    vectors = preprocessor.with_vector(customers).select("customer_id", "features", "churned")
+    examples = for_many_passes(vectors, n_rows)
 
-        def fit(name: str) -> Model:
-            estimator = candidates[name].estimator(n_rows)
-            for setting, column in _COLUMNS.items():
-                estimator.set(estimator.getParam(setting), column)
-            return estimator.fit(cached)
+    def fit(name: str) -> Model:
+        estimator = candidates[name].estimator(n_rows)
+        for setting, column in _COLUMNS.items():
+            estimator.set(estimator.getParam(setting), column)
+        return estimator.fit(examples)
 
-        return ChurnModel(preprocessor, run_each(spark, fit, candidates))
+    return ChurnModel(preprocessor, run_each(spark, fit, candidates))
 
 
 def odds_ratios(customers: DataFrame) -> DataFrame:

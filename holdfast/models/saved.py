@@ -19,18 +19,20 @@ SEGMENT_MODEL = "segment_model"
 FEATURE_IMPORTANCE = "feature_importance"
 DECILE_TABLE = "decile_lift_table"
 LIFT_SUMMARY = "retention_lift"
+HELD_OUT_AREAS = "held_out_roc_areas"
 
 _KINDS = {kind.__name__: kind for kind in (GBTClassificationModel, LogisticRegressionModel)}
 
 
 def save_model(draft: Draft, model: ChurnModel, spender_limit: float | None) -> None:
-    """Replace the saved model and its importances, and retire the lift results of the old one.
+    """Replace the saved model and its importances, and retire what was measured on the old one.
 
     ``spender_limit`` is kept so that later rows are engineered as the training rows were.
     """
     spark = draft.spark
     draft.retire(*draft.notes.get("classifiers", ()))
     draft.retire(FEATURE_IMPORTANCE, DECILE_TABLE, LIFT_SUMMARY)
+    draft.notes.pop(HELD_OUT_AREAS, None)
     stages = {PREPROCESSOR: model.preprocessor, **model.classifiers}
     writes = [
         partial(stage.write().session(spark).save, draft.folder(name))

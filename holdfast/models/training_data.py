@@ -1,30 +1,25 @@
 """Laying out rows for algorithms that pass over them dozens of times."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from holdfast.session import checkpoint
+
 SEED = 42
 
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
-@contextmanager
-def cached_evenly(rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
-    """Cache customer rows in equal partitions for the length of the block.
+def for_many_passes(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Checkpoint customer rows, without their ids, in partitions of equal size.
 
     Every pass waits for its slowest task and pays for each task that it starts, so one shuffle up
     front is soon earned back. Ordering by id also makes seeded fits independent of file layout.
-    The cache keeps its lineage: partitions of a lost executor are simply computed again.
+    When an executor is lost, its part of a fit's cache is read again from the checkpoint.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(1, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     even = rows.repartition(n_tasks, "customer_id").sortWithinPartitions("customer_id")
-    cached = even.drop("customer_id").persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+    return checkpoint(even.drop("customer_id"))

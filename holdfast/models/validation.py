@@ -8,8 +8,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from holdfast.functions.literals import small_table
-from holdfast.models.churn import BoostedTrees, Candidates, Logistic, train
-from holdfast.models.splits import with_folds
+from holdfast.models.churn import BoostedTrees, Candidates, ChurnModel, Logistic, train
+from holdfast.models.splits import holdout_split, with_folds
 from holdfast.operators.evaluation import auc_roc
 from holdfast.operators.feature_base import Tables
 from holdfast.operators.joins import stack
@@ -42,6 +42,22 @@ def auc_by_model(scored: DataFrame, names: Iterable[str], by: Sequence[str] = ()
     return auc_roc(scored.selectExpr("churned", *by, scores), ["candidate", *by])
 
 
+def train_with_holdout(
+    customers: DataFrame, candidates: Candidates
+) -> tuple[ChurnModel, DataFrame]:
+    """Fit on the training split, and score all labelled customers with every candidate."""
+    examples = holdout_split(customers)
+    model = train(examples.where("split = 'train'"), candidates)
+    scores = [f"{name}_probability" for name in candidates]
+    return model, model.probabilities(examples).select("customer_id", "split", "churned", *scores)
+
+
+def held_out_areas(scored: DataFrame, candidates: Candidates) -> dict[str, float | None]:
+    """Each candidate's ROC area on the test split; None unless that holds both classes."""
+    one_row_per_model = auc_by_model(scored.where("split = 'test'"), candidates).collect()
+    return dict.fromkeys(candidates) | {row.candidate: row.auc for row in one_row_per_model}
+
+
 def cross_validate(
     customers: DataFrame, candidates: Candidates = CANDIDATES, n_folds: int = 3
 ) -> DataFrame:

@@ -28,6 +28,17 @@ def require_key(rows: DataFrame, key: str = "customer_id") -> None:
         raise ValueError(f"{key} must be filled and unique, but found {examples}")
 
 
+def count_distinct_ids(rows: DataFrame, key: str) -> DataFrame:
+    """Count the distinct values of an integer column exactly, as one row of ``n_keys``.
+
+    Each id is one bit in a word of 64. Ids that are handed out in sequence share their words, which
+    makes the shuffle up to 64 times smaller than that of ``count(DISTINCT ...)``.
+    """
+    bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    words = rows.groupBy(F.shiftright(key, 6)).agg(F.bit_or(bit).alias("word"))
+    return words.agg(F.zeroifnull(F.sum(F.bit_count("word"))).alias("n_keys"))
+
+
 def integrity_audit(tables: Tables, audited: Sequence[str] = tuple(KEYS)) -> DataFrame:
     """Count orphaned rows, absent customers, the heaviest customer and repeated keys per table.
 
@@ -44,7 +55,7 @@ def integrity_audit(tables: Tables, audited: Sequence[str] = tuple(KEYS)) -> Dat
     )
     coverage = per_id.selectExpr(f"inline(array({', '.join(map(_coverage, audited))}))")
     own_keys = [
-        tables[name].selectExpr(f"'{name}' AS table_name", f"count(DISTINCT {key}) AS n_keys")
+        count_distinct_ids(tables[name], key).withColumn("table_name", F.lit(name))
         for name in audited
         if (key := KEYS[name]) not in (None, "customer_id")
     ]

@@ -63,7 +63,8 @@ def _salted_join(
     """Split each heavy key in proportion to its rows, and copy its lookup row to every piece.
 
     A key outside the heaviest ``MAX_SALTED_KEYS`` holds less than that share of the rows, and
-    joins unsplit. Null keys match nothing, so they may go anywhere.
+    joins unsplit. Null keys match nothing, so they may go anywhere. The salt also draws on the
+    partition that a row comes from, which parts exact copies and is the same in a retry.
     """
     heavy_keys = F.broadcast(
         facts.groupBy(*on)
@@ -73,7 +74,7 @@ def _salted_join(
         .limit(MAX_SALTED_KEYS)
     )
     keyless = " OR ".join(f"`{name}` IS NULL" for name in on)
-    spread = f"xxhash64({spread_by})"
+    spread = f"xxhash64({spread_by}, spark_partition_id())"
     salted = facts.join(heavy_keys, on, "left").withColumn(
         "_salt", F.expr(f"if({keyless}, {spread}, pmod({spread}, ifnull(_pieces, 1)))")
     )

@@ -15,7 +15,7 @@ from holdfast.models import churn, reasons, saved
 from holdfast.models.preprocessing import Preprocessor
 from holdfast.models.segments import N_SEGMENTS, fit_segments
 from holdfast.models.splits import holdout_split
-from holdfast.models.validation import auc_by_model
+from holdfast.models.validation import held_out_areas, train_with_holdout
 from holdfast.operators import evaluation
 from holdfast.operators.audit import require_key
 from holdfast.operators.drift import feature_drift
@@ -76,12 +76,10 @@ def train_models(
     Returns every labelled customer's ``split`` and probability under each model.
     """
     customers, limit = read_for_fitting(spark, data_path)
-    examples = holdout_split(customers)
-    model = churn.train(examples.where("split = 'train'"), candidates)
+    model, scored = train_with_holdout(customers, candidates)
     with Store(spark, model_path).update() as draft:
         saved.save_model(draft, model, limit)
-    scores = [f"{name}_probability" for name in candidates]
-    return model.probabilities(examples).select("customer_id", "split", "churned", *scores)
+    return scored
 
 
 def train_and_compare(
@@ -92,12 +90,18 @@ def train_and_compare(
 ) -> DataFrame:
     """Train and save boosted trees and a logistic model, and report both held-out ROC areas.
 
-    The areas are logged, and added to every row that ``train_models`` returns.
+    The areas are logged, noted beside the models, and added to the rows of ``train_models``.
     """
     candidates = {churn.BOOSTED: trees, churn.LOGISTIC: churn.Logistic()}
-    scored = train_models(spark, data_path, model_path, candidates)
-    one_row_per_model = auc_by_model(scored.where("split = 'test'"), candidates).collect()
-    areas = dict.fromkeys(candidates) | {row.candidate: row.auc for row in one_row_per_model}
+    customers, limit = read_for_fitting(spark, data_path)
+    model, scored = train_with_holdout(customers, candidates)
+    with Store(spark, model_path).update() as draft:
+        areas, _ = run_together(
+            spark,
+            lambda: held_out_areas(scored, candidates),
+            lambda: saved.save_model(draft, model, limit),
+        )
+        draft.notes[saved.HELD_OUT_AREAS] = areas
     log.info("Held-out ROC areas: %s", areas)
     return scored.selectExpr("*", *(f"{double_sql(areas[name])} AS {name}_auc" for name in areas))
 

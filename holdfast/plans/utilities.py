@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.literals import small_table
 from holdfast.schemas import MissingInputError
+from holdfast.sources import catalog
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.sample_data import generate_customers
 from holdfast.sources.store import CSV_DIALECT, Store
@@ -26,3 +28,17 @@ def open_store(spark: SparkSession, store_path: str) -> Store:
     if not store.current().number:
         raise MissingInputError(f"Nothing has been published in {store_path}")
     return store
+
+
+def register_tables(spark: SparkSession, store_path: str, database: str) -> DataFrame:
+    """Give a store's reports and tables fixed names in a catalog database, and list them.
+
+    Run it after each job. Dashboards then follow the new rows, and jobs that read
+    ``catalog:<database>`` see the predictions and segments that were written back.
+    """
+    store = open_store(spark, store_path)
+    names = catalog.plain_datasets(store)
+    for name in names:
+        catalog.register(store, name, database)
+    listed = [(name, *store.folders(name)) for name in names]
+    return small_table(spark, listed, {"table_name": "string", "folder": "string"})

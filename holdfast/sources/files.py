@@ -20,17 +20,20 @@ class Files:
     def is_file(self) -> bool:
         return self._system.isFile(self._root)
 
+    def qualified(self, name: str = ".") -> str:
+        """The absolute path of ``name``, with its file system."""
+        return self._system.makeQualified(self._path(name)).toString()
+
     def root_uri(self) -> str:
         """The root as Spark spells it at the start of ``_metadata.file_path``."""
-        qualified = self._new_path(self._system.makeQualified(self._root).toString())
-        return qualified.toUri().toString().rstrip("/")
+        return self._new_path(self.qualified()).toUri().toString().rstrip("/")
 
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._path(name))
 
     def first_data_file(self) -> str | None:
         """Name some file at or under the root that Spark would read, without listing them all."""
-        root = self._system.makeQualified(self._root).toString()
+        root = self.qualified()
         files = self._system.listFiles(self._root, True)
         while files.hasNext():
             path = files.next().getPath().toString()

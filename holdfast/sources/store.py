@@ -38,7 +38,7 @@ _WRITE_OPTIONS = {
     "json": {"ignoreNullFields": "false"},
 }
 # A null marker that no text holds lets the reader tell an empty field from a quoted empty string.
-_READ_OPTIONS = {
+READ_OPTIONS = {
     "csv": CSV_DIALECT | {"header": "true", "multiLine": "true", "nullValue": "\uffff"},
 }
 
@@ -100,7 +100,7 @@ class _Reader(ABC):
             [f"{self.path}/{folder}" for part, folder in dataset.parts.items() if part in wanted],
             dataset.file_format,
             StructType.fromJson(dataset.schema),
-            **_READ_OPTIONS.get(dataset.file_format, {}),
+            **READ_OPTIONS.get(dataset.file_format, {}),
         )
 
     def read_if_present(self, name: str, parts: Collection[str] | None = None) -> DataFrame | None:

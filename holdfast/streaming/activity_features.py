@@ -30,7 +30,7 @@ def running_features(sessions: DataFrame, transactions: DataFrame, as_of: date)
     visits = sessions.select(
         "customer_id", "created_at", F.when(is_recent, F.col("session_duration_mins")).alias("mins")
     )
-    logins = sessions.where(is_recent).select("customer_id", "session_id").dropDuplicates()
+    logins = _first_sightings(sessions.where(is_recent).select("customer_id", "session_id"))
     payments = transactions.where(usable & activity.created_within(on, activity.SPEND_WINDOW_DAYS))
     return (
         stack([visits, logins, payments.selectExpr("customer_id", "amount", "1 AS payment")])
@@ -60,3 +60,13 @@ def keep_activity_features(
     features = running_features(sessions, transactions, as_of)
     run_stream(FEATURES.name, features, store, FEATURES.upsert, pace, as_of)
     return FEATURES.read(store)
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Drop a stream's repeats, first among the rows of each input partition and then among all.
+
+    Spark combines nothing before this shuffle, so a single step would send every copy of a row to
+    one task.
+    """
+    thinned = rows.withColumn("_partition", F.spark_partition_id()).dropDuplicates()
+    return thinned.drop("_partition").dropDuplicates()

@@ -9,6 +9,7 @@ from holdfast.plans import modelling
 from holdfast.session import build_session
 from holdfast.sources.tables import table_path
 from tests.awkward_tables import awkward_tables
+from tests.planted_tables import planted_tables
 from tests.support import sql_tables, write_tables
 
 
@@ -51,6 +52,17 @@ def awkward_source(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_source(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
+@pytest.fixture(scope="session", params=["source", "planted_source"])
+def any_source(request) -> str:
+    """Each of the warehouses that have enough customers to fit models on."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_source(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

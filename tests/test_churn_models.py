@@ -17,7 +17,7 @@ from holdfast.queries import modelling as queries
 from holdfast.schemas import MissingInputError
 from holdfast.sources.store import Store
 from holdfast.sources.tables import table_path
-from tests.support import assert_same_rows, by_key, column, pairwise_auc, write_tables
+from tests.support import assert_same_rows, by_key, column, pairwise_auc, sql_tables, write_tables
 
 
 def assert_beats_the_contract_rule(sql, table, rows, score, label="churned"):
@@ -29,12 +29,13 @@ def assert_beats_the_contract_rule(sql, table, rows, score, label="churned"):
 
 
 @pytest.mark.parametrize("name", ["boosted", "logistic"])
-def test_models_rank_held_out_customers_well(training_run, sql, name):
+def test_models_rank_held_out_customers_well(spark, training_run, sql, name):
     held_out = [row for row in training_run[1] if row.split == "test"]
     probabilities = [row[f"{name}_probability"] for row in held_out]
     area = pairwise_auc([row.churned for row in held_out], probabilities)
     assert all(0 <= probability <= 1 for probability in probabilities)
     assert {row[f"{name}_auc"] for row in training_run[1]} == {area}
+    assert Store(spark, training_run[0]).notes[saved.HELD_OUT_AREAS][name] == area
     assert_beats_the_contract_rule(sql, "customer_records", held_out, f"{name}_probability")
 
 
@@ -109,8 +110,8 @@ def labelled_matrix(sql) -> pd.DataFrame:
     return rows.df().drop(columns="customer_id")
 
 
-def test_odds_ratios_are_those_of_newtons_method(spark, source, sql):
-    matrix = labelled_matrix(sql).assign(intercept=1.0)
+def test_odds_ratios_are_those_of_newtons_method(spark, any_source):
+    matrix = labelled_matrix(sql_tables(any_source)).assign(intercept=1.0)
     labels = matrix.pop("churned").to_numpy(float)
     inputs, weights = matrix.to_numpy(float), np.zeros(28)
     penalty = np.diag([1.0] * 27 + [0.0])
@@ -118,7 +119,7 @@ def test_odds_ratios_are_those_of_newtons_method(spark, source, sql):
         predicted = 1 / (1 + np.exp(-inputs @ weights))
         curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + penalty
         weights -= np.linalg.solve(curvature, inputs.T @ (predicted - labels) + penalty @ weights)
-    found = dict(queries.logistic_odds_ratios(spark, source).collect())
+    found = dict(queries.logistic_odds_ratios(spark, any_source).collect())
     assert found == pytest.approx(dict(zip(matrix.columns, np.exp(weights))), rel=2e-3)
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from holdfast.operators import joins
+from holdfast.session import checkpoint
 from tests.support import assert_same_rows, column, spark_settings
 
 
@@ -37,6 +38,15 @@ def test_salting_changes_no_row(facts, lookup, how, lookup_counts_as_large):
     assert_same_rows(joined, facts.join(lookup, "key", how))
 
 
+def test_salting_spreads_exact_copies(spark, lookup, lookup_counts_as_large):
+    copies = spark.range(0, 1_500, numPartitions=50).selectExpr("'busy' AS key", "0 AS id")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.lookup_join(checkpoint(copies), lookup, ["key"], "id")
+        tasks = Counter(column(joined.selectExpr("spark_partition_id() AS task"), "task"))
+    assert sum(tasks.values()) == 1_500
+    assert max(tasks.values()) < 750
+
+
 def test_salting_spreads_the_busy_key(spark, facts, lookup, lookup_counts_as_large):
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = joins.lookup_join(facts, lookup, ["key"], "id")

@@ -6,8 +6,8 @@ import pytest
 
 from holdfast.functions.numbers import half_away, half_even, money_sum, rounded_mean
 from holdfast.functions.risk import DASHBOARD_COHORTS, risk_signal, risk_tier
+from holdfast.operators import audit, profiling
 from holdfast.operators import dashboards as dashboard_tables
-from holdfast.operators import profiling
 from holdfast.queries import dashboards, exploration, scores, warehouse
 from tests.support import by_key, column, frame
 
@@ -126,3 +126,9 @@ def test_correlations_and_histograms_agree_with_pandas(spark, source, extract):
     bins = bins.where("feature = 'monthly_charges' AND churned = 1").orderBy("bin").collect()
     assert [row.density for row in bins] == pytest.approx(densities)
     assert [row.lo for row in bins] == pytest.approx(edges[:-1])
+
+
+def test_distinct_ids_are_counted_exactly_across_word_edges(spark):
+    ids = [*range(-130, 130), 0, 63, 63, -1, 2**63 - 1, -(2**63), 2**40, None]
+    rows = frame(spark, [(value,) for value in ids], {"id": "bigint"})
+    assert audit.count_distinct_ids(rows, "id").collect() == [(len(set(ids)) - 1,)]

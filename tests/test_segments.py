@@ -12,7 +12,13 @@ from holdfast.plans import modelling
 from holdfast.queries import LOAD_TIME, features, features_sql
 from holdfast.queries import modelling as queries
 from holdfast.sources.store import Store
-from tests.support import assert_same_rows, by_key, column, frame, write_tables
+from holdfast.sources.tables import table_path
+from tests.support import assert_same_rows, by_key, column, frame, sql_tables, write_tables
+
+
+@pytest.fixture(scope="module")
+def sql(any_source):
+    return sql_tables(any_source)
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +31,8 @@ def squared_distances(points, centres):
     return ((points[:, None, :] - np.array(centres)[None]) ** 2).sum(axis=2)
 
 
-def test_customers_lie_nearest_their_own_segment(spark, source, extract, sql, points, tmp_path):
+def test_customers_lie_nearest_their_own_segment(spark, any_source, sql, points, tmp_path):
+    extract = table_path(any_source, "customer_records")
     assigned = modelling.segment_customers(spark, extract, str(tmp_path), scored_at=LOAD_TIME)
     rows = assigned.orderBy("customer_id").toPandas()
     means = [points[rows.segment_id == i].mean(axis=0) for i in range(5)]
@@ -39,7 +46,7 @@ def test_customers_lie_nearest_their_own_segment(spark, source, extract, sql, po
     assert profile.total_charges.drop("At-Risk Churners").idxmax() == "High-Value Loyal"
 
     restored = saved.load_segment_model(Store(spark, str(tmp_path)))
-    placed_again = restored.assign(features.engineer_features(spark, source))
+    placed_again = restored.assign(features.engineer_features(spark, any_source))
     assert_same_rows(placed_again.select(*assigned.columns[:-1]), assigned.drop("scored_at"))
 
 
@@ -61,11 +68,11 @@ def test_names_are_given_out_in_turn():
     assert named(plain, extreme) == ["High-Value Loyal", "At-Risk Churners"]
 
 
-def test_stored_clusters_are_named_by_their_means(spark, source, sql):
+def test_stored_clusters_are_named_by_their_means(spark, any_source, sql):
     customers = sql.sql(features_sql.ENGINEER_FEATURES).df()
     clustered = customers.merge(sql.sql("FROM customer_segments").df())
     means = clustered.groupby("segment_id")[list(NAMING_COLUMNS)].mean().add_prefix("avg_")
-    labels = queries.label_segments(spark, source).select("segment_id", "segment_label")
+    labels = queries.label_segments(spark, any_source).select("segment_id", "segment_label")
     assert dict(labels.collect()) == name_segments(means.to_dict("index"))
 
 
@@ -90,8 +97,8 @@ def test_an_empty_cluster_restarts_at_the_farthest_point(spark):
     assert [clusters[i].n_customers for i in range(2)] == [2, 1]
 
 
-def test_refreshing_is_ten_plain_kmeans_steps(spark, source, points):
-    rows = queries.segment_refresh(spark, source).orderBy("customer_id").toPandas()
+def test_refreshing_is_ten_plain_kmeans_steps(spark, any_source, points):
+    rows = queries.segment_refresh(spark, any_source).orderBy("customer_id").toPandas()
     centres = [points[rows.previous_label == name].mean(axis=0) for name in SEGMENT_NAMES]
     for _ in range(10):
         nearest = squared_distances(points, centres).argmin(axis=1)
@@ -108,8 +115,8 @@ def test_nothing_is_refreshed_without_a_stored_name(spark, tmp_path):
     assert queries.segment_refresh(spark, source).collect() == [("a", "Retired", None, None)]
 
 
-def test_the_sweep_reports_converged_clusters(spark, source, points):
-    report = queries.segment_count_sweep(spark, source).toPandas()
+def test_the_sweep_reports_converged_clusters(spark, any_source, points):
+    report = queries.segment_count_sweep(spark, any_source).toPandas()
     assert len(report) == 25
     for k, clusters in report.groupby("k"):
         distances = squared_distances(points, clusters.center.tolist())

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from holdfast.plans.utilities import register_tables
 from holdfast.schemas import MissingInputError
 from holdfast.sources import keyed_table
 from holdfast.sources.dated_log import DatedLog
@@ -65,6 +66,26 @@ def test_awkward_text_survives_a_round_trip(spark, store, file_format):
     assert_same_rows(store.read("texts"), rows)
 
 
+def test_registered_tables_follow_the_store_and_spare_other_tables(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/the team's 100% store")
+    spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}/database'")
+    for texts in (["old"], [None, "", "a,b", "two\nlines"]):
+        rows = frame(spark, [(text, 1) for text in texts], PAIRS)
+        with store.update() as draft:
+            draft.replace("01_report", rows, "csv")
+            KeyedTable("changes", ("key",)).upsert(draft, rows)
+            draft.folder("model")
+        listed = register_tables(spark, store.path, "published")
+        assert column(listed, "table_name") == ["01_report"]
+        assert_same_rows(spark.table("published.01_report"), rows)
+
+    other = Store(spark, f"{tmp_path}/other")
+    other.publish({"01_report": spark.range(1)})
+    with pytest.raises(ValueError, match="does not belong"):
+        register_tables(spark, other.path, "published")
+    assert_same_rows(spark.table("published.01_report"), rows)
+
+
 def test_upserts_equal_a_dictionary_through_folding(spark, store, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PARTS", 2)
     table, expected = KeyedTable("pairs", ("key",)), {}
