@@ -5,7 +5,6 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +21,7 @@ from holdfast.plans import (
     utilities,
     warehouse,
 )
+from holdfast.queries import named_queries
 from holdfast.schemas import MissingInputError
 from holdfast.session import build_session
 from holdfast.sources.store import Store
@@ -38,12 +38,25 @@ from holdfast.streaming import (
 from holdfast.streaming.runner import Pace
 
 
-def run_query(spark: SparkSession, name: str, source: str, target: str) -> DataFrame:
-    """Publish the result of any function in ``holdfast.queries``, such as ``scores.auc_roc``."""
-    area, _, function = name.partition(".")
-    store = Store(spark, target)
-    store.publish({function: resolve_name(f"holdfast.queries.{area}:{function}")(spark, source)})
-    return store.read(function)
+def run_query(
+    spark: SparkSession,
+    name: str,
+    source: str,
+    target: str,
+    as_of: date,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Publish the result of one of the ``queries``, such as ``scores.auc_roc``."""
+    query, store = named_queries()[name], Store(spark, target)
+    dated = {"as_of": as_of} if "as_of" in inspect.signature(query).parameters else {}
+    store.publish({query.__name__: query(spark, source, **dated)}, file_format)
+    return store.read(query.__name__)
+
+
+def list_queries() -> None:
+    """Say what each of the queries that ``report`` can run returns."""
+    for name, query in named_queries().items():
+        print(f"{name}\n    {inspect.getdoc(query)}")
 
 
 COMMANDS: dict[str, Callable] = {
@@ -60,6 +73,7 @@ COMMANDS: dict[str, Callable] = {
     "segment": modelling.segment_customers,
     "export": dashboard.export_dashboards,
     "campaign": dashboard.export_campaign,
+    "queries": list_queries,
     "report": run_query,
     "sql": warehouse.run_sql,
     "warehouse-reports": warehouse.run_reports,
@@ -89,11 +103,13 @@ _OPTIONS = {
     "budget": {"type": float, "help": "the share of customers to contact"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "required": True},
     "decay": {"type": float, "help": "the weight that earlier batches keep"},
+    "file_format": {"choices": ["parquet", "csv", "json"]},
     "horizon_days": {"type": int, "help": "how far ahead a cancellation counts"},
     "load_time": {"type": datetime.fromisoformat, "help": "stands in for a missing scored_at"},
     "loads": {"type": datetime.fromisoformat, "nargs": "+", "help": "where each load ends"},
     "n_customers": {"type": int},
     "n_segments": {"type": int},
+    "name": {"required": True, "choices": list(named_queries()), "metavar": "AREA.QUERY"},
     "rebuild": {"action": "store_true", "help": "also redo the dates that are finished"},
     "stages": {"nargs": "+", "choices": full_run.STAGES},
     "value_per_customer": {"type": float, "help": "the dollars that one kept customer is worth"},
@@ -104,6 +120,7 @@ _BUNDLES = {
         Pace,
         {
             "files_per_batch": {"type": int},
+            "bytes_per_batch": {"type": int},
             "interval": {"help": "keep watching, with a batch every so often, such as '5 minutes'"},
         },
     ),
@@ -126,8 +143,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options[name] = bundle(**{key: options.pop(key) for key in fields if key in options})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
+    if "spark" in parameters:
+        options["spark"] = build_session()
     try:
-        _print_result(job(build_session(), **options))
+        _print_result(job(**options))
     except MissingInputError as error:
         raise SystemExit(f"holdfast: {error}") from error
 

@@ -16,9 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import constant, double_sql
+from holdfast.functions.literals import constant, small_table
+from holdfast.operators.joins import stack
 from holdfast.operators.ordering import running_totals
-from holdfast.operators.reshaping import to_rows
+from holdfast.operators.reshaping import long_form, to_rows
 
 BUCKETS_PER_DOUBLING = 32
 BUCKETS_PER_ZOOM = 8192
@@ -110,17 +111,21 @@ def grouped_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
 def estimated_percentiles(
     rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int]
 ) -> DataFrame:
-    """Estimate percentiles in one pass with mergeable sketches, one row per column and percent."""
-    percents = f"array({', '.join(map(str, percentiles))})"
-    shares = f"array({', '.join(double_sql(percent / 100) for percent in percentiles)})"
-    sketches = ", ".join(
-        f"""struct('{name}' AS feature, count(`{name}`) AS n_values,
-                   percentile_approx({_value(name)}, {shares}, {SKETCH_ACCURACY}) AS found)"""
-        for name in columns
-    )
+    """Estimate percentiles in one pass with mergeable sketches, one row per column and percent.
+
+    Each column is a group of its own, so that the tasks' sketches are merged side by side. One
+    more null per column keeps its group when there are no rows.
+    """
+    shares = [percent / 100 for percent in percentiles]
+    names = small_table(rows.sparkSession, zip(columns), {"feature": "string"})
     return (
-        rows.selectExpr(f"inline(array({sketches}))")
-        .selectExpr("*", f"posexplode({percents}) AS (i, percentile)")
+        stack([long_form(rows, [], columns), names])
+        .groupBy("feature")
+        .agg(
+            F.count("value").alias("n_values"),
+            F.percentile_approx("value", shares, SKETCH_ACCURACY).alias("found"),
+        )
+        .select("*", F.posexplode(F.lit(list(percentiles))).alias("i", "percentile"))
         .selectExpr("feature", "percentile", "n_values", "found[i] AS estimate")
     )
 
@@ -184,5 +189,5 @@ def _pooled(buckets: Sequence[_Bucket], n_missing: int, quantile: float) -> Dist
     if buckets[0].low == buckets[-1].high:
         return Distribution(count, n_missing, quantile, quantile, 0.0)
     mean = sum(bucket.size * bucket.mean for bucket in buckets) / count
-    squares = sum(bucket.size * (bucket.variance + (bucket.mean - mean) ** 2) for bucket in buckets)
+    squares = sum(b.size * (b.variance + (b.mean - mean) * (b.mean - mean)) for b in buckets)
     return Distribution(count, n_missing, quantile, mean, squares / count)

@@ -5,8 +5,34 @@ These wire tables to operators and jobs with the standard settings. Jobs write t
 Beside a module, ``<module>_sql`` states its results in DuckDB's SQL, which the tests compare with.
 """
 
+import inspect
+from collections.abc import Callable
 from datetime import date, datetime, time
+from importlib import import_module
+
+AREAS = (
+    "warehouse",
+    "history",
+    "loading",
+    "exploration",
+    "features",
+    "modelling",
+    "scores",
+    "dashboards",
+    "streams",
+)
 
 REPORT_DATE = date(2024, 2, 15)
 LOAD_TIME = datetime.combine(REPORT_DATE, time.min)
 SESSION_LOG_START = date(2023, 8, 1)
+
+
+def named_queries() -> dict[str, Callable]:
+    """Every query, under the name ``<area>.<function>``."""
+    queries = {}
+    for area in AREAS:
+        module = import_module(f"{__name__}.{area}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                queries[f"{area}.{name}"] = function
+    return queries

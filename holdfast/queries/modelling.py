@@ -23,27 +23,20 @@ def train_churn_models(spark: SparkSession, source: str) -> DataFrame:
     return modelling.train_and_compare(spark, _extract(source), scratch_folder(spark, "models"))
 
 
-def trained_model(spark: SparkSession, source: str) -> str:
-    """Train and save the boosted model on the extract, and return the model path."""
-    model_path = scratch_folder(spark, "models")
-    modelling.train_models(spark, _extract(source), model_path)
-    return model_path
-
-
 def feature_importance(spark: SparkSession, source: str) -> DataFrame:
     """The 27 features, ranked by how much the boosted model relies on them."""
-    return Store(spark, trained_model(spark, source)).read(saved.FEATURE_IMPORTANCE)
+    return Store(spark, _trained_model(spark, source)).read(saved.FEATURE_IMPORTANCE)
 
 
 def score_customers(spark: SparkSession, source: str) -> DataFrame:
     """Every customer's churn probability and risk tier, from the restored model."""
-    model_path = trained_model(spark, source)
+    model_path = _trained_model(spark, source)
     return modelling.score_customers(spark, _extract(source), model_path, model_path)
 
 
 def churn_reason_codes(spark: SparkSession, source: str) -> DataFrame:
     """The three features that most raise each campaign customer's score."""
-    model_path = trained_model(spark, source)
+    model_path = _trained_model(spark, source)
     return modelling.explain_campaign(spark, _extract(source), model_path, model_path)
 
 
@@ -110,5 +103,12 @@ def segment_count_sweep(spark: SparkSession, source: str) -> DataFrame:
     return clustering.count_sweep(derive_features(records, spender_limit=None))
 
 
+def _trained_model(spark: SparkSession, source: str) -> str:
+    """Train and save the boosted model on the extract, and return the model path."""
+    model_path = scratch_folder(spark, "models")
+    modelling.train_models(spark, _extract(source), model_path)
+    return model_path
+
+
 def _extract(source: str) -> str:
     return table_path(source, "customer_records")

@@ -1,9 +1,11 @@
 """The streaming jobs, run over whatever their tables hold so far; each returns its final table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.plans.modelling import train_models
 from holdfast.queries import LOAD_TIME, REPORT_DATE
-from holdfast.queries.modelling import trained_model
 from holdfast.session import scratch_folder
 from holdfast.sources.tables import table_path
 from holdfast.streaming.activity_features import keep_activity_features
@@ -11,14 +13,17 @@ from holdfast.streaming.churn_trend import keep_churn_trend
 from holdfast.streaming.daily_engagement import keep_daily_engagement
 from holdfast.streaming.file_scoring import score_arriving_files
 from holdfast.streaming.inactivity_spells import keep_inactivity_spells
+from holdfast.streaming.runner import Pace
 from holdfast.streaming.support_alerts import keep_support_alerts
 from holdfast.streaming.tier_changes import keep_tier_changes
 
 
-def stream_activity_features(spark: SparkSession, source: str) -> DataFrame:
+def stream_activity_features(
+    spark: SparkSession, source: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Each customer's login and spend features, from the session and transaction streams."""
     paths = table_path(source, "login_sessions"), table_path(source, "customer_transactions")
-    return keep_activity_features(spark, *paths, scratch_folder(spark, "stream"), REPORT_DATE)
+    return keep_activity_features(spark, *paths, scratch_folder(spark, "stream"), as_of)
 
 
 def stream_daily_engagement(spark: SparkSession, source: str) -> DataFrame:
@@ -33,10 +38,12 @@ def stream_support_alerts(spark: SparkSession, source: str) -> DataFrame:
     return keep_support_alerts(spark, tickets, scratch_folder(spark, "stream"))
 
 
-def stream_inactivity_spells(spark: SparkSession, source: str) -> DataFrame:
+def stream_inactivity_spells(
+    spark: SparkSession, source: str, as_of: date = REPORT_DATE
+) -> DataFrame:
     """When customers went silent for more than 30 days, and when they returned."""
     sessions = table_path(source, "login_sessions")
-    return keep_inactivity_spells(spark, sessions, scratch_folder(spark, "stream"), REPORT_DATE)
+    return keep_inactivity_spells(spark, sessions, scratch_folder(spark, "stream"), as_of)
 
 
 def stream_churn_trend(spark: SparkSession, source: str) -> DataFrame:
@@ -53,5 +60,8 @@ def stream_risk_tier_changes(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_score_customer_files(spark: SparkSession, source: str) -> DataFrame:
     """The score of every valid line of the arriving customer files, by the extract's model."""
-    lines, model_path = table_path(source, "customer_file_lines"), trained_model(spark, source)
-    return score_arriving_files(spark, lines, model_path, scratch_folder(spark, "stream"))
+    model_path, target = scratch_folder(spark, "models"), scratch_folder(spark, "stream")
+    train_models(spark, table_path(source, "customer_records"), model_path)
+    # The table may spread the lines of one CSV file over any of its own files.
+    lines, all_at_once = table_path(source, "customer_file_lines"), Pace(bytes_per_batch=None)
+    return score_arriving_files(spark, lines, model_path, target, all_at_once)

@@ -12,6 +12,7 @@ expiring old folders is left to the storage's retention policy. One job writes t
 """
 
 import json
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from bisect import bisect_left
@@ -42,6 +43,8 @@ READ_OPTIONS = {
     "csv": CSV_DIALECT | {"header": "true", "multiLine": "true", "nullValue": "\uffff"},
 }
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -136,6 +139,9 @@ class Store(_Reader):
         yield Draft(self, version)
         self.files.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._known = version
+        written = [name for name, new in version.datasets.items() if new != base.datasets.get(name)]
+        if written:
+            log.info("Published in %s: %s", self.path, ", ".join(sorted(written)))
 
     def publish(self, datasets: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Replace several datasets in one version, writing them side by side."""

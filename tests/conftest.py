@@ -19,7 +19,6 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             # Small inputs would otherwise shrink to one partition and hide mistakes at the seams.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

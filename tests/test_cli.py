@@ -43,6 +43,15 @@ def test_named_queries_and_free_sql_run(awkward_source, tmp_path, capsys):
     assert " 63|" in capsys.readouterr().out
 
 
+def test_a_listed_query_is_written_for_the_given_date(awkward_source, tmp_path, capsys):
+    cli.main(["queries"])
+    assert "history.cohort_retention\n    How many" in capsys.readouterr().out
+    places = [f"--source={awkward_source}", f"--target={tmp_path}", "--file-format=csv"]
+    cli.main(["report", "--name=history.cohort_retention", *places, "--as-of=2023-04-01"])
+    lines = "".join(file.read_text() for file in tmp_path.rglob("*.csv")).splitlines()
+    assert {line.split(",")[0] for line in lines} == {"signup_month", "2023-03-01"}
+
+
 def test_a_missing_input_ends_in_one_line(tmp_path):
     with pytest.raises(SystemExit, match="has no table customers"):
         cli.main(["warehouse-reports", "--source", str(tmp_path), "--target", str(tmp_path)])

@@ -22,6 +22,7 @@ def test_quantiles_interpolate_and_skip_gaps(spark):
     assert described(spark, [None, None], 0.5) == Distribution(n_missing=2)
     assert described(spark, [0.1] * 7, 0.5) == Distribution(7, 0, 0.1, 0.1, 0.0)
     assert described(spark, [-math.inf, 1, 2, 3, math.inf], 0.5).quantile == 2
+    assert described(spark, [1, 2, 1e250], 0.5).quantile == 2
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)

@@ -1,24 +1,22 @@
 """Every query whose result SQL can state, on the shared, on awkward and on empty tables."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from holdfast.queries import named_queries
 from holdfast.session import run_each
 from tests.support import assert_same_rows, sql_tables
 
-AREAS = "warehouse history loading exploration features scores dashboards streams".split()
-
 
 def stated_queries():
     """Pair each query function with the SQL constant of the same name beside it."""
-    for area in AREAS:
-        queries = import_module(f"holdfast.queries.{area}")
-        statements = import_module(f"holdfast.queries.{area}_sql")
-        for name, query in vars(queries).items():
-            is_own = getattr(query, "__module__", None) == queries.__name__
-            if is_own and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for query in named_queries().values():
+        beside = f"{query.__module__}_sql"
+        statements = vars(import_module(beside)) if find_spec(beside) else {}
+        if statement := statements.get(query.__name__.upper()):
+            yield pytest.param(query, statement, id=query.__name__)
 
 
 @pytest.mark.parametrize("query, statement", list(stated_queries()))

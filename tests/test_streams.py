@@ -138,6 +138,15 @@ def test_a_file_with_an_old_time_is_not_passed_over(spark, awkward_source, tmp_p
     assert_same_rows(alerts, sql_tables(awkward_source).sql(streams_sql.STREAM_SUPPORT_ALERTS))
 
 
+def test_a_backlog_is_cut_into_batches_by_size(spark, awkward_source, tmp_path):
+    landing, target = tmp_path / "landing", f"{tmp_path}/target"
+    for number in range(2):
+        deliver(awkward_source, "support_tickets", landing, number, of=2)
+    alerts = keep_support_alerts(spark, str(landing), target, Pace(bytes_per_batch=100))
+    assert Store(spark, target).notes["support_alerts_batch"] == 1
+    assert_same_rows(alerts, sql_tables(awkward_source).sql(streams_sql.STREAM_SUPPORT_ALERTS))
+
+
 def test_a_stream_refuses_missing_columns_and_lost_offsets(spark, awkward_source, tmp_path):
     billing, tickets = (table_path(awkward_source, t) for t in ("billing", "support_tickets"))
     with pytest.raises(MissingInputError, match="ticket_id, escalated, created_at"):
