@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row
 from holdfast.functions.literals import double_sql
 from holdfast.models.churn import BOOSTED, ChurnModel, with_probability
 from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk
+from holdfast.session import checkpoint
 
 N_REASONS = 3
 
@@ -74,22 +75,26 @@ def reason_codes(
 ) -> DataFrame:
     """List the strongest reasons of the riskiest share; without any, a customer gets nulls."""
     features = credits.features or model.preprocessor.features
-    scored = with_leaves(customers, model)
-    campaign = rank_by_risk(scored.select("customer_id", "churn_probability", "leaves", *features))
+    scored = with_leaves(customers, model).select(
+        "customer_id", "churn_probability", "leaves", *features
+    )
     candidates = ", ".join(
         f"struct({credits.sql(name)} AS added, '{name}' AS feature, string(`{name}`) AS value)"
         for name in features
     )
-    raising = f"filter(array({candidates}), candidate -> candidate.added > 0)"
+    strongest = f"slice(sort_array(array({candidates}), false), 1, {n_reasons})"
     return (
-        campaign.riskiest(budget)
-        .selectExpr("*", f"slice(sort_array({raising}, false), 1, {n_reasons}) AS strongest")
-        .selectExpr("*", "posexplode_outer(strongest) AS (place, reason)")
+        rank_by_risk(checkpoint(scored))
+        .riskiest(budget)
+        .selectExpr("customer_id", "risk_rank", "churn_probability", f"{strongest} AS strongest")
+        .selectExpr("*", "posexplode_outer(strongest) AS (place, candidate)")
+        .where("candidate.added > 0 OR place = 0")
+        .selectExpr("*", "if(candidate.added > 0, candidate, NULL) AS reason")
         .selectExpr(
             "customer_id",
             "risk_rank",
             "churn_probability",
-            "place + 1 AS reason_rank",
+            "nvl2(reason, place + 1, NULL) AS reason_rank",
             "reason.feature",
             "reason.value AS feature_value",
             "reason.added AS log_odds_added",

@@ -40,7 +40,8 @@ def lookup_join(
     """Join skewed ``facts`` to a ``lookup`` with one row per key, of scalars and number arrays.
 
     The lookup is measured, and broadcast if it is small. Otherwise the rows of heavy keys are
-    salted by the SQL expression ``spread_by``. ``how`` is ``inner`` or ``left``.
+    salted by the SQL expression ``spread_by``. ``how`` is ``inner`` or ``left``. Measuring computes
+    the lookup a second time, so checkpoint a costly one first.
     """
     if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)

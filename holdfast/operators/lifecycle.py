@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import churned_by, day, midnight, month_boundaries
 from holdfast.operators.feature_base import current_billing
 from holdfast.operators.joins import attach, lookup_join, stack
+from holdfast.session import checkpoint
 
 WEEKS_BEFORE_CHURN = 12
 VALUE_HORIZON_MONTHS = 24
@@ -108,7 +109,7 @@ def lifetime_value(
     remaining = _observed_lives(customers, as_of).where("churned = 0")
     return lookup_join(
         attach(remaining, current_billing(billing)).select("*", curve),
-        outlook.select(curve, "tenure_months", "expected_months"),
+        checkpoint(outlook.select(curve, "tenure_months", "expected_months")),
         ["curve", "tenure_months"],
         spread_by="customer_id",
     ).selectExpr(

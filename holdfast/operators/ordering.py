@@ -54,7 +54,10 @@ def risk_order() -> list[Column]:
 
 
 def rank_by_risk(scored: DataFrame) -> Ranking:
-    """Rank all rows by ``risk_order`` with one distributed sort."""
+    """Rank all rows by ``risk_order`` with one distributed sort.
+
+    Sampling the ranges computes the rows a second time, so checkpoint costly ones first.
+    """
     placed = checkpoint(
         scored.orderBy(risk_order()).selectExpr(
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"

@@ -10,6 +10,7 @@ from holdfast.functions.risk import risk_signal, risk_tier
 from holdfast.operators.feature_base import Tables, current_billing, signal_base
 from holdfast.operators.joins import attach
 from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk
+from holdfast.session import checkpoint
 
 TREND_KEY = ("churn_month", "customer_segment", "contract_type")
 
@@ -107,7 +108,7 @@ def active_customer_campaign(
     )
     details = ("monthly_charges", "segment_label", "retention_tactic")
     ranking = rank_by_risk(
-        candidates.select("customer_id", "churn_probability", risk_signal(), *details)
+        checkpoint(candidates.select("customer_id", "churn_probability", risk_signal(), *details))
     )
     return ranking.riskiest(budget).select(
         "customer_id",

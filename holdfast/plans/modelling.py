@@ -23,7 +23,7 @@ from holdfast.operators.features import derive_features, high_spender_limit, wit
 from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk
 from holdfast.plans.ingestion import CURRENT_CUSTOMERS
 from holdfast.schemas import TABLES
-from holdfast.session import run_together
+from holdfast.session import checkpoint, run_together
 from holdfast.sources.store import Store
 from holdfast.sources.tables import read_customers
 
@@ -122,7 +122,7 @@ def measure_lift(
         train_models(spark, data_path, model_path)
     held_out = holdout_split(read_for_scoring(data_path, models)).where("split = 'test'")
     scored = saved.load_model(models).score(held_out)
-    ranking = rank_by_risk(scored.select("customer_id", "churned", "churn_probability"))
+    ranking = rank_by_risk(checkpoint(scored.select("customer_id", "churned", "churn_probability")))
     summary = evaluation.retention_lift(ranking, budget, value_per_customer)
     with models.update() as draft:
         run_together(

@@ -21,7 +21,7 @@ from holdfast.operators.snapshots import SNAPSHOT_TABLES, examples_on
 from holdfast.plans.manifest import manifest
 from holdfast.plans.modelling import PREDICTIONS, SEGMENTS
 from holdfast.schemas import TABLES
-from holdfast.session import run_each, run_together
+from holdfast.session import checkpoint, run_each, run_together
 from holdfast.sources.store import Draft, Store
 from holdfast.sources.tables import empty_table, find_table, read_tables
 
@@ -111,7 +111,7 @@ def train_and_score(
 
         def write_predictions() -> None:
             columns = ("customer_id", "split", "churned", "churn_probability")
-            ranking = rank_by_risk(model.score(customers).select(*columns))
+            ranking = rank_by_risk(checkpoint(model.score(customers).select(*columns)))
             decile = ranking.tile().alias("decile")
             draft.replace(PREDICTIONS, ranking.rows.select(*columns, decile))
             draft.replace("decile_lift", reports.lift_of_deciles(draft.read(PREDICTIONS), base))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.models import saved
 from holdfast.operators import customer_files
 from holdfast.operators.features import derive_features
-from holdfast.session import cached, run_together
+from holdfast.session import cached
 from holdfast.sources.store import Draft, Store
 from holdfast.sources.tables import holds_parquet
 from holdfast.sources.text_lines import number_lines, with_origin
@@ -44,11 +44,8 @@ def score_arriving_files(
         validated = customer_files.validate_lines(lines if is_numbered else number_lines(lines))
         with cached(validated):
             records = derive_features(customer_files.accepted(validated), spender_limit)
-            run_together(
-                spark,
-                lambda: draft.append(SCORES, model.score(records).select(*_SCORE_COLUMNS)),
-                lambda: draft.append(QUARANTINE, customer_files.rejected(validated)),
-            )
+            draft.append(SCORES, model.score(records).select(*_SCORE_COLUMNS))
+            draft.append(QUARANTINE, customer_files.rejected(validated))
 
     run_stream(SCORES, arriving, store, score, pace)
     return store.read(SCORES)

@@ -132,6 +132,13 @@ def test_one_class_gives_scores_but_no_area_and_no_odds(spark, tmp_path):
     assert all(0 <= row.boosted_probability < 0.1 > row.logistic_probability >= 0 for row in rows)
 
 
+def test_a_campaign_customer_without_a_reason_keeps_one_row(spark, tmp_path):
+    alike = [{"customer_id": f"{i:02d}", "tenure_months": 3, "churned": i % 2} for i in range(10)]
+    source = write_tables(tmp_path, customer_records=alike)
+    listed = by_key(queries.churn_reason_codes(spark, source))
+    assert {name: row[3:] for name, row in listed.items()} == {"00": (None,) * 4, "01": (None,) * 4}
+
+
 def test_credits_add_up_to_the_log_odds(spark, extract, model_path, tmp_path):
     models = Store(spark, model_path)
     model = saved.load_model(models)
