@@ -8,7 +8,7 @@ from holdfast.session import checkpoint
 
 SEED = 42
 
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.feature_base import Tables
-from holdfast.operators.joins import stack
+from holdfast.operators.joins import line_up, stack
 
 # The audited tables, each with the column that should identify its rows, if it has one.
 KEYS = {
@@ -42,17 +42,13 @@ def count_distinct_ids(rows: DataFrame, key: str) -> DataFrame:
 def integrity_audit(tables: Tables, audited: Sequence[str] = tuple(KEYS)) -> DataFrame:
     """Count orphaned rows, absent customers, the heaviest customer and repeated keys per table.
 
-    One aggregation counts every id's rows in all the tables at once, ``customers`` included. That
+    Every table, ``customers`` included, is first reduced to one count per id. Lining those up
     takes the place of a join per table, and is indifferent to skew.
     """
-    names = ["customers", *audited]
-    mentions = stack(
-        tables[name].selectExpr("customer_id", f"{index} AS origin")
-        for index, name in enumerate(names)
-    )
-    per_id = mentions.groupBy("customer_id").agg(
-        *(F.expr(f"count_if(origin = {index}) AS {name}") for index, name in enumerate(names))
-    )
+    per_id = line_up(
+        tables[name].groupBy("customer_id").agg(F.count("*").alias(name))
+        for name in ["customers", *audited]
+    ).fillna(0)
     coverage = per_id.selectExpr(f"inline(array({', '.join(map(_coverage, audited))}))")
     own_keys = [
         count_distinct_ids(tables[name], key).withColumn("table_name", F.lit(name))

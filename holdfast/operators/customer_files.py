@@ -14,12 +14,8 @@ RECORD_COLUMNS = (*LINE_KEY, *CUSTOMER_RECORD)
 ACCEPTED_COLUMNS = (*RECORD_COLUMNS, *map(absence_flag, OPTIONAL_MEASURES))
 REJECTED_COLUMNS = (*LINE_KEY, "reason", "bad_column", "line_text")
 
-# Columns are read as one array per type. An expression for each of them would generate more code
-# than the JVM compiles, and run several times slower.
-_COLUMNS_BY_TYPE = {
-    kind: [name for name in CUSTOMER_RECORD if CUSTOMER_RECORD[name] == kind]
-    for kind in CUSTOMER_RECORD.values()
-}
+_NUMBERS = [name for name, kind in CUSTOMER_RECORD.items() if kind != "string"]
+_NAMES = f"array({', '.join(map(repr, CUSTOMER_RECORD))})"
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -36,34 +32,21 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     # Finding the headers takes a scan of all lines, and the join reads its lookup more than once.
     layouts = checkpoint(_layouts(lines))
     laid_out = lookup_join(data, layouts, ["file_name"], spread_by="line_no", how="left")
-    field = "get(fields, place)"
-    typed = laid_out.selectExpr(
-        "*",
-        *(
-            f"transform({kind}_places, place -> {value_sql(field, kind)}) AS {kind}_values"
-            for kind in _COLUMNS_BY_TYPE
-        ),
-    )
-    place_if_unread = f"(place, found) -> if(found IS NULL AND {is_filled_sql(field)}, place, NULL)"
-    unread = ", ".join(
-        f"array_min(zip_with({kind}_places, {kind}_values, {place_if_unread}))"
-        for kind in _COLUMNS_BY_TYPE
-        if kind != "string"
-    )
-    reason = f"""CASE
-        WHEN (array_size(fields) = n_fields) IS NOT TRUE THEN 'shape'
-        WHEN {_element("customer_id", "values")} IS NULL THEN 'no_id'
+    unread = ", ".join(f"if({n} IS NULL, {_entry('filled_places', n)}, NULL)" for n in _NUMBERS)
+    reason = """CASE
+        WHEN has_shape IS NOT TRUE THEN 'shape'
+        WHEN customer_id IS NULL THEN 'no_id'
         WHEN first_unread IS NOT NULL THEN 'number'
     END"""
+    unread_column = f"get({_NAMES}, int(array_position(filled_places, first_unread)) - 1)"
     return (
-        typed.selectExpr("*", f"least({unread}) AS first_unread")
+        _typed(laid_out)
+        .selectExpr("*", f"least({unread}) AS first_unread")
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr(
-            *LINE_KEY,
-            *(f"{_element(name, 'values')} AS {name}" for name in CUSTOMER_RECORD),
-            *(f"{_element(n, 'places')} IS NULL AS {absence_flag(n)}" for n in OPTIONAL_MEASURES),
+            *ACCEPTED_COLUMNS,
             "reason",
-            f"if(reason = 'number', {_column_at('first_unread')}, NULL) AS bad_column",
+            f"if(reason = 'number', {unread_column}, NULL) AS bad_column",
             "nvl2(reason, line_text, NULL) AS line_text",
         )
     )
@@ -87,29 +70,33 @@ def last_per_customer(records: DataFrame) -> DataFrame:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file, its number of fields and the places, from 0, of the declared columns."""
-    place = "name -> int(nullif(array_position(header, name), 0) - 1)"
+    """Per file, its number of fields and the ``places``, from 0, of the declared columns."""
+    places = f"transform({_NAMES}, name -> int(nullif(array_position(header, name), 0) - 1))"
     return (
         lines.where("line_no = 1 AND line_text <> ''")
         .selectExpr("file_name", f"{fields_sql('line_text')} AS header")
-        .selectExpr(
-            "file_name",
-            "array_size(header) AS n_fields",
-            *(
-                f"transform(array({', '.join(map(repr, names))}), {place}) AS {kind}_places"
-                for kind, names in _COLUMNS_BY_TYPE.items()
-            ),
-        )
+        .selectExpr("file_name", "array_size(header) AS n_fields", f"{places} AS places")
     )
 
 
-def _element(column: str, of: str) -> str:
-    """A column's entry in the array of ``places`` or ``values`` for its type."""
-    kind = CUSTOMER_RECORD[column]
-    return f"get({kind}_{of}, {_COLUMNS_BY_TYPE[kind].index(column)})"
+def _typed(laid_out: DataFrame) -> DataFrame:
+    """Read each column from its place, as null if it is a gap or cannot be read.
+
+    ``filled_places`` tells the two apart. Its lambda also keeps this projection from being fused
+    with its neighbours into a single method, which would be too large for the JVM to compile.
+    """
+    fields = {name: f"get(fields, {_entry('places', name)})" for name in CUSTOMER_RECORD}
+    if_filled = f"place -> if({is_filled_sql('get(fields, place)')}, place, NULL)"
+    return laid_out.selectExpr(
+        *LINE_KEY,
+        "line_text",
+        "array_size(fields) = n_fields AS has_shape",
+        f"transform(places, {if_filled}) AS filled_places",
+        *(f"{value_sql(fields[name], kind)} AS {name}" for name, kind in CUSTOMER_RECORD.items()),
+        *(f"{_entry('places', n)} IS NULL AS {absence_flag(n)}" for n in OPTIONAL_MEASURES),
+    )
 
 
-def _column_at(place: str) -> str:
-    names = ", ".join(repr(name) for names in _COLUMNS_BY_TYPE.values() for name in names)
-    places = ", ".join(f"{kind}_places" for kind in _COLUMNS_BY_TYPE)
-    return f"get(array({names}), int(array_position(concat({places}), {place})) - 1)"
+def _entry(array: str, column: str) -> str:
+    """A column's entry in an array that has one per declared column."""
+    return f"get({array}, {list(CUSTOMER_RECORD).index(column)})"

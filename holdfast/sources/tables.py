@@ -12,7 +12,7 @@ from holdfast.schemas import (
     MissingInputError,
     conform,
 )
-from holdfast.session import run_each
+from holdfast.session import materialize, run_each
 from holdfast.sources.files import Files
 from holdfast.sources.store import CSV_DIALECT, Store
 
@@ -86,9 +86,11 @@ def read_customers(spark: SparkSession, path: str, need_label: bool = True) -> D
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Parse the text once into Parquet, since every job passes over its extract several times."""
     text = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT)
     known = [name for name in text.columns if name in CUSTOMER_RECORD]
-    return text.selectExpr(*(f"{_checked_value(name)} AS {name}" for name in known))
+    typed = text.selectExpr(*(f"{_checked_value(name)} AS {name}" for name in known))
+    return materialize(typed, "extract") if known else typed
 
 
 def _checked_value(name: str) -> str:

@@ -190,17 +190,17 @@ def test_csv_files_are_scored_once_as_they_land(spark, source, sql, model_path,
     assert pairwise_auc(known.churned, known.churn_probability) > rule
 
 
-def test_each_batch_moves_a_centre_to_the_mean_of_all_its_points(spark, source, tmp_path):
+def test_each_batch_moves_a_centre_to_the_mean_of_all_its_points(spark, any_source, tmp_path):
     landing, models = tmp_path / "landing", Store(spark, f"{tmp_path}/models")
-    deliver(source, "customer_records", landing, 0, of=2)
+    deliver(any_source, "customer_records", landing, 0, of=2)
     before = learn_segments(spark, str(landing), models.path).toPandas()
-    deliver(source, "customer_records", landing, 1, of=2)
+    deliver(any_source, "customer_records", landing, 1, of=2)
     with stopping_at_publication(just_after=True):
         learn_segments(spark, str(landing), models.path)
     after = learn_segments(spark, str(landing), models.path).toPandas()
 
     scales = saved.load_segment_model(models).scales
-    everyone = clustering.with_axes(engineer_features(spark, source), scales).toPandas()
+    everyone = clustering.with_axes(engineer_features(spark, any_source), scales).toPandas()
     new_ids = pq.read_table(landing / "1.parquet")["customer_id"].to_pylist()
     batch = everyone[everyone.customer_id.isin(new_ids)][list(clustering.AXES)].to_numpy()
     centres = np.array(before.center.tolist())
