@@ -31,15 +31,11 @@ _COLUMNS = {
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Settings of the boosted model.
+    """Settings of the boosted model; ``validation.cross_validate`` compares others with them."""
 
-    Each level of each tree costs one pass over the rows, so the defaults take few, large steps.
-    ``validation.cross_validate`` shows what more trees at a lower rate would add on your data.
-    """
-
-    n_trees: int = 12
-    depth: int = 3
-    learning_rate: float = 0.4
+    n_trees: int = 20
+    depth: int = 4
+    learning_rate: float = 0.2
     min_leaf_rows: int = 20
 
     def estimator(self, n_rows: int) -> GBTClassifier:
@@ -47,7 +43,7 @@ class BoostedTrees:
             maxIter=self.n_trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
-            minInstancesPerNode=max(1, min(self.min_leaf_rows, n_rows // 20)),
+            minInstancesPerNode=self.min_leaf_rows,
             seed=SEED,
         )
 
@@ -121,9 +117,11 @@ def train(
 ) -> ChurnModel:
     """Fit the candidates side by side on labelled rows, and the preprocessor unless it is given."""
     spark = customers.sparkSession
-    n_rows, preprocessor = run_together(
-        spark, customers.count, lambda: preprocessor or Preprocessor().fit(customers)
-    )
+    if preprocessor is None:
+        preprocessor = Preprocessor().fit(customers)
+        n_rows = preprocessor.n_fitted_rows
+    else:
+        n_rows = customers.count()
     if not n_rows:
         raise MissingInputError("There are no labelled customers to train on")
     vectors = preprocessor.with_vector(customers).select("customer_id", "features", "churned")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.literals import small_table
 from holdfast.models.encoding import Vocabulary, fit_vocabulary
-from holdfast.models.scaling import Scale, fit_scales
+from holdfast.models.scaling import Scale, scales_and_count
 from holdfast.schemas import CATEGORIES, NUMERIC_FEATURES, require_columns
 from holdfast.session import run_together
 from holdfast.sources.files import Files
@@ -33,10 +33,13 @@ _STATISTICS = {
 class FittedPreprocessor(Model, MLWritable, MLReadable):
     """Fills, standardizes and encodes the columns that it was fitted on."""
 
-    def __init__(self, scales: dict[str, Scale], vocabulary: Vocabulary):
+    def __init__(
+        self, scales: dict[str, Scale], vocabulary: Vocabulary, n_fitted_rows: int | None = None
+    ):
         super().__init__()
         self.scales = scales
         self.vocabulary = vocabulary
+        self.n_fitted_rows = n_fitted_rows
 
     @property
     def features(self) -> list[str]:
@@ -96,12 +99,12 @@ class Preprocessor(Estimator):
 
     def _fit(self, dataset: DataFrame) -> FittedPreprocessor:
         present = set(dataset.columns)
-        scales, vocabulary = run_together(
+        (scales, n_rows), vocabulary = run_together(
             dataset.sparkSession,
-            lambda: fit_scales(dataset, [name for name in self.numbers if name in present]),
+            lambda: scales_and_count(dataset, [name for name in self.numbers if name in present]),
             lambda: fit_vocabulary(dataset, [name for name in self.categories if name in present]),
         )
-        return FittedPreprocessor(scales, vocabulary)
+        return FittedPreprocessor(scales, vocabulary, n_rows)
 
 
 class _Writer(MLWriter):

@@ -41,7 +41,14 @@ class Scale(NamedTuple):
 
 def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Learn each column's scale. A constant or empty column standardizes to 0."""
-    return {name: Scale.of(found) for name, found in describe(rows, columns, 0.5).items()}
+    return scales_and_count(rows, columns)[0]
+
+
+def scales_and_count(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, Scale], int]:
+    """``fit_scales``, and the number of rows, which its scans have seen anyway."""
+    described = describe(rows, columns, 0.5)
+    counts = [found.count + found.n_missing for found in described.values()] or [rows.count()]
+    return {name: Scale.of(found) for name, found in described.items()}, counts[0]
 
 
 def impute_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,8 @@ from holdfast.session import checkpoint
 
 SEED = 42
 
-MIN_ROWS_PER_TASK = 5_000
+# Tasks grow in size and in number together, from one of the smallest size up to the largest size.
+MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -16,10 +17,10 @@ def for_many_passes(rows: DataFrame, n_rows: int) -> DataFrame:
     """Checkpoint customer rows, without their ids, in partitions of equal size.
 
     Every pass waits for its slowest task and pays for each task that it starts, so one shuffle up
-    front is soon earned back. Ordering by id also makes seeded fits independent of file layout.
-    When an executor is lost, its part of a fit's cache is read again from the checkpoint.
+    front is soon earned back. MLlib's seeded draws follow the partitions, so their number and order
+    depend on the rows alone, never on the files or the cluster. When an executor is lost, its part
+    of a fit's cache is read again from the checkpoint.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    n_tasks = max(1, math.isqrt(n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     even = rows.repartition(n_tasks, "customer_id").sortWithinPartitions("customer_id")
     return checkpoint(even.drop("customer_id"))

@@ -21,7 +21,7 @@ HORIZON_DAYS = 60
 CANDIDATES: Candidates = {
     "logistic": Logistic(),
     "boosted_depth_3": BoostedTrees(depth=3),
-    "boosted_depth_5": BoostedTrees(depth=5, n_trees=7),
+    "boosted_depth_5": BoostedTrees(depth=5),
 }
 
 _FOLD_REPORT = {
@@ -63,8 +63,8 @@ def cross_validate(
 ) -> DataFrame:
     """Give every candidate's ROC area on every fold, and mark the one with the best mean.
 
-    The preprocessor is refitted per fold, so that nothing leaks from it. The default candidates
-    get about the same number of passes over the data: deeper trees, but fewer of them.
+    The preprocessor is refitted per fold, so that nothing leaks from it. The default boosted
+    candidates differ in depth alone.
     """
     folded = with_folds(customers, n_folds)
 
