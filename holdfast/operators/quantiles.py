@@ -11,6 +11,7 @@ from bisect import insort
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -89,6 +90,27 @@ def describe(rows: DataFrame, columns: Sequence[str], share: float) -> dict[str,
     return described
 
 
+def describe_so_far(
+    rows: DataFrame, columns: Sequence[str], share: float, earlier: Mapping[str, Sequence]
+) -> tuple[dict[str, Distribution], dict[str, Sequence]]:
+    """Like ``describe``, for these rows and all that came before; also the next call's ``earlier``.
+
+    Only the buckets of the first pass are carried along, as plain numbers. Counts and moments are
+    exact, and the quantile is within its bucket, about 2% of its value, in any order of arrival.
+    """
+    described, carried = {}, {}
+    for name, found in zip(columns, _histograms(rows, columns, F.expr(_BY_MAGNITUDE))):
+        n_missing, known = earlier.get(name, (0, ()))
+        n_missing += found.n_missing
+        both = sorted([*found.buckets, *map(_Bucket._make, known)])
+        buckets = [_merged(list(alike)) for _, alike in groupby(both, _magnitude)]
+        carried[name], described[name] = (n_missing, buckets), Distribution(n_missing=n_missing)
+        if buckets:
+            rank = int(share * (sum(bucket.size for bucket in buckets) - 1))
+            described[name] = _pooled(buckets, n_missing, _locate(name, buckets, rank).bucket.mean)
+    return described, carried
+
+
 def grouped_medians(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give ``n_values``, ``mean_value`` and the exact ``median_value`` of ``value`` per group.
 
@@ -191,3 +213,13 @@ def _pooled(buckets: Sequence[_Bucket], n_missing: int, quantile: float) -> Dist
     mean = sum(bucket.size * bucket.mean for bucket in buckets) / count
     squares = sum(b.size * (b.variance + (b.mean - mean) * (b.mean - mean)) for b in buckets)
     return Distribution(count, n_missing, quantile, mean, squares / count)
+
+
+def _magnitude(bucket: _Bucket) -> tuple[bool, float] | None:
+    doublings = bucket.low and math.log2(abs(bucket.low))
+    return (bucket.low > 0, doublings * BUCKETS_PER_DOUBLING // 1) if bucket.low else None
+
+
+def _merged(buckets: list[_Bucket]) -> _Bucket:
+    pooled, high = _pooled(buckets, 0, buckets[0].low), max(bucket.high for bucket in buckets)
+    return _Bucket(buckets[0].low, high, pooled.count, pooled.mean, pooled.variance)
