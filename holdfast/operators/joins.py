@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 500_000
 MAX_SALTED_KEYS = 10_000
+MAX_PUSHED_IDS = 1_000
 
 
 def attach(customers: DataFrame, *per_customer: DataFrame) -> DataFrame:
@@ -45,7 +46,20 @@ def lookup_join(
     """
     if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(facts, lookup, list(on), spread_by, how)
+    return salted_join(facts, lookup, list(on), spread_by, how)
+
+
+def rows_of_customers(stored: DataFrame, batch: DataFrame, spread_by: str) -> DataFrame:
+    """The stored rows of the customers who occur in ``batch``.
+
+    A few ids become a filter, with which Parquet skips most of a sorted file and Spark skips the
+    scan if there are none. More of them are joined by ``lookup_join``.
+    """
+    customers = batch.select("customer_id").distinct()
+    few = [row.customer_id for row in customers.limit(MAX_PUSHED_IDS + 1).collect()]
+    if len(few) <= MAX_PUSHED_IDS:
+        return stored.where(F.col("customer_id").isin(few))
+    return lookup_join(stored, customers, ["customer_id"], spread_by)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -58,7 +72,7 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"ifnull(sum({' + '.join(sizes)}), 0)").collect()[0][0]
 
 
-def _salted_join(
+def salted_join(
     facts: DataFrame, lookup: DataFrame, on: list[str], spread_by: str, how: str
 ) -> DataFrame:
     """Split each heavy key in proportion to its rows, and copy its lookup row to every piece.

@@ -1,5 +1,6 @@
 """An append-only dataset in a store that is read back a few days at a time."""
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -8,21 +9,36 @@ from pyspark.sql import DataFrame
 
 from holdfast.sources.store import Draft, Store
 
+MAX_PARTS_PER_DAY = 8
+
 
 @dataclass(frozen=True)
 class DatedLog:
-    """Rows with an ``activity_date``. Parts are named after their last day, so that reading recent
-    days never opens old files, however long the history grows."""
+    """Rows with an ``activity_date``, in parts of one day each.
+
+    Reading or adding to a day opens no file of any other, however long the history grows.
+    """
 
     name: str
 
-    def append(self, draft: Draft, rows: DataFrame, days: Collection[date]) -> DataFrame:
-        """Add rows that all lie on one of ``days``, and return them as written."""
-        return draft.append(self.name, rows, label=max(days, default=date.min).isoformat())
+    def days(self, store: Store | Draft) -> set[date]:
+        return {*map(_day_of, store.parts(self.name))}
+
+    def append(self, draft: Draft, rows: DataFrame, days: Collection[date]) -> None:
+        """Add rows that all lie on one of ``days``. A day with too many parts is written as one."""
+        n_parts = Counter(map(_day_of, draft.parts(self.name)))
+        if crowded := {day for day in days if n_parts[day] >= MAX_PARTS_PER_DAY}:
+            rows = rows.unionByName(draft.take_out(self.name, self._parts(draft, crowded)))
+        by_day = rows.hint("rebalance", "activity_date")
+        draft.append_parts(self.name, by_day, "activity_date", [*map(str, days)])
 
     def read_days(self, store: Store | Draft, days: Collection[date]) -> DataFrame | None:
         """The rows of the given days; None if nothing has been appended yet."""
-        first = min(days, default=date.max).isoformat()
-        rows = store.read_if_present(self.name, [p for p in store.parts(self.name) if p >= first])
-        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-        return None if rows is None else rows.where(f"activity_date IN ({listed})")
+        return store.read_if_present(self.name, self._parts(store, set(days)))
+
+    def _parts(self, store: Store | Draft, days: set[date]) -> list[str]:
+        return [part for part in store.parts(self.name) if _day_of(part) in days]
+
+
+def _day_of(part: str) -> date:
+    return date.fromisoformat(part.partition("@")[0])

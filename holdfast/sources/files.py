@@ -1,6 +1,8 @@
 """Small metadata files on whichever file system Spark itself uses for a path."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +11,7 @@ class Files:
     """Access to the Hadoop file system that holds ``root``; names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        context = spark.sparkContext
+        self._context = context = spark.sparkContext
         self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(root)
         self._system = self._root.getFileSystem(context._jsc.hadoopConfiguration())
@@ -31,6 +33,16 @@ class Files:
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all the files under a folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
+    def parts_in(self, folder: str) -> list[str]:
+        """The files that Spark has written into a folder, in the order of their partitions."""
+        names = (file.getPath().getName() for file in self._system.listStatus(self._path(folder)))
+        parts = [name for name in names if name.startswith("part-")]
+        return [f"{folder}/{name}" for name in sorted(parts, key=lambda n: (len(n), n))]
+
     def first_data_file(self) -> str | None:
         """Name some file at or under the root that Spark would read, without listing them all."""
         root = self.qualified()
@@ -60,5 +72,25 @@ class Files:
         if self.exists(name) or not self._system.rename(pending, self._path(name)):
             raise FileExistsError(f"{self._path(name)} was written by another job")
 
+    @contextmanager
+    def staging_folder(self) -> Iterator[str]:
+        """Make a new folder for the length of the block, and remove what is left in it."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        self.make_folder(name)
+        try:
+            yield name
+        finally:
+            self._system.delete(self._path(name), True)
+
+    def move_into_place(self, staged: str, name: str) -> None:
+        """Make a finished file the new content of ``name``."""
+        hadoop = self._context._jvm.org.apache.hadoop.fs
+        options = self._context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        source, place = (self._system.makeQualified(self._path(path)) for path in (staged, name))
+        self._system.mkdirs(place.getParent())
+        mover = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        mover.rename(source, place, options)
+
     def _path(self, name: str):
         return self._new_path(self._root, name)

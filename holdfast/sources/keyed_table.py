@@ -1,22 +1,31 @@
-"""A table in a store that takes frequent upserts at the cost of the changed rows only."""
+"""Tables in a store that take frequent appends or upserts at the cost of the changed rows only."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import rows_of_customers
 from holdfast.sources.store import Draft, Store
 
 MAX_PARTS = 16
 
 
+def append_folding(draft: Draft, name: str, rows: DataFrame, sort_by: Sequence[str]) -> None:
+    """Add rows to a dataset that never has more than ``MAX_PARTS`` parts."""
+    if folded := _parts_to_fold(draft, name):
+        rows = rows.unionByName(draft.take_out(name, folded))
+    draft.append(name, rows.sortWithinPartitions(*sort_by))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Changes are appended with their version, and readers keep the newest rows of each key.
 
-    Every ``MAX_PARTS`` upserts, the parts are folded into one to keep reading cheap. A key may
-    have several rows, which are then replaced together.
+    At ``MAX_PARTS`` parts, the small new ones are folded into one to keep reading cheap. Files are
+    sorted by key, so that Parquet can skip to a few keys. A key may have several rows, which are
+    then replaced together.
     """
 
     name: str
@@ -35,8 +44,7 @@ class KeyedTable:
         """The current rows of the customers in ``batch``; None before the first upsert."""
         if self.name not in store:
             return None
-        customers = batch.select("customer_id").distinct()
-        theirs = lookup_join(store.read(self.name), customers, ["customer_id"], ", ".join(self.key))
+        theirs = rows_of_customers(store.read(self.name), batch, ", ".join(self.key))
         return self._current(store, theirs)
 
     def upsert(self, draft: Draft, changes: DataFrame, withdraw_where: str = "false") -> DataFrame:
@@ -47,21 +55,32 @@ class KeyedTable:
         version = draft.current().number
         draft.notes[f"{self.name}_key"] = self.key
         rows = changes.selectExpr("*", f"{version}L AS _version", f"{withdraw_where} AS _withdrawn")
-        n_parts = len(draft.parts(self.name))
-        if n_parts == 0:
-            draft.replace(self.name, rows.where("NOT _withdrawn"))
-        elif n_parts < MAX_PARTS:
-            draft.append(self.name, rows)
-        else:
-            draft.replace(self.name, self._newest(rows.unionByName(draft.read(self.name))))
-        written = draft.read(self.name, draft.parts(self.name)[-1:])
+        if folded := _parts_to_fold(draft, self.name):
+            rows = self._newest(rows.unionByName(draft.take_out(self.name, folded)))
+        if not draft.parts(self.name):
+            rows = rows.where("NOT _withdrawn")
+        written = draft.append(self.name, rows.sortWithinPartitions(*self.key))
         return written.where(f"_version = {version} AND NOT _withdrawn").select(*changes.columns)
 
     def _current(self, store: Store | Draft, rows: DataFrame) -> DataFrame:
-        has_changes = len(store.parts(self.name)) > 1
-        return (self._newest(rows) if has_changes else rows).drop("_version", "_withdrawn")
+        if len(store.parts(self.name)) > 1:
+            rows = self._newest(rows).where("NOT _withdrawn")
+        return rows.drop("_version", "_withdrawn")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        aged = rows.withColumn("_age", F.rank().over(newest_first))
-        return aged.where("_age = 1 AND NOT _withdrawn").drop("_age")
+        return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def _parts_to_fold(draft: Draft, name: str) -> list[str]:
+    """Of a full dataset, the newest parts back to one that is over twice as large as they are.
+
+    A large, old part is thus rewritten only when half as much again has been added since.
+    """
+    parts = draft.parts(name)
+    if len(parts) < MAX_PARTS:
+        return []
+    sizes, first = draft.sizes(name), len(parts) - 1
+    while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    return parts[first:]

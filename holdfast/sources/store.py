@@ -34,7 +34,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "csv": CSV_DIALECT | {"header": "true"},
     "json": {"ignoreNullFields": "false"},
 }
@@ -169,7 +169,7 @@ class Draft(_Reader):
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         folder = f"{self._name}/{name}"
-        options = _WRITE_OPTIONS.get(file_format, {})
+        options = WRITE_OPTIONS.get(file_format, {})
         rows.write.save(f"{self.path}/{folder}", file_format, **options)
         self._datasets[name] = Dataset({self._name: folder}, file_format, rows.schema.jsonValue())
 
@@ -187,6 +187,23 @@ class Draft(_Reader):
         """Replace only the parts named in ``values``; the SQL expression ``by`` names a row's."""
         self._put_parts(name, self._write_divided(name, rows, by, values), rows.schema)
 
+    def append_parts(self, name: str, rows: DataFrame, by: str, labels: Sequence[str]) -> None:
+        """Like ``append``, with a part for each label; the SQL expression ``by`` gives a row's."""
+        folders = self._write_divided(name, rows, by, labels)
+        parts = {f"{label}@{self._name}": folder for label, folder in folders.items()}
+        self._put_parts(name, parts, rows.schema)
+
+    def take_out(self, name: str, parts: Collection[str]) -> DataFrame:
+        """Leave some parts out of this version, and return their rows for writing anew."""
+        rows, dataset = self.read(name, parts), self._datasets[name]
+        others = {part: folder for part, folder in dataset.parts.items() if part not in parts}
+        self._datasets[name] = Dataset(others, dataset.file_format, dataset.schema)
+        return rows
+
+    def sizes(self, name: str) -> list[int]:
+        """The bytes of each of a dataset's parts."""
+        return [*map(self._files.size, self.dataset(name).parts.values())]
+
     def route(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> None:
         """In one pass, replace each dataset in ``columns`` with the rows whose ``by`` names it."""
         for name, folder in self._write_divided("+".join(columns), rows, by, [*columns]).items():
