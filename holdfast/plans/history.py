@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import moment
 from holdfast.operators import daily_activity
 from holdfast.operators.activity import skip_days_before
-from holdfast.operators.joins import stack
+from holdfast.operators.feature_base import Tables
 from holdfast.operators.snapshots import SNAPSHOT_TABLES, feature_snapshots
+from holdfast.schemas import TABLES
+from holdfast.session import checkpoint, materialize, run_each, run_together
 from holdfast.sources.dated_log import DatedLog
-from holdfast.sources.store import Store
+from holdfast.sources.store import Draft, Store
 from holdfast.sources.tables import read_tables
 
 SNAPSHOTS = "feature_snapshots"
@@ -22,6 +25,8 @@ DAILY_ACTIVITY = "daily_activity"
 LOADED_THROUGH = "activity_loaded_through"
 COUNTED_LOGINS = DatedLog("daily_activity_logins")
 
+_LOGS = ("login_sessions", "customer_transactions")
+
 
 def backfill_features(
     spark: SparkSession, source: str, target: str, dates: Sequence[date], rebuild: bool = False
@@ -47,41 +52,68 @@ def merge_daily_activity(
 ) -> DataFrame:
     """Bring the daily activity table up to date, in one load per entry of ``loads``.
 
-    A load takes the rows with a ``loaded_at`` before its entry, or all for None, from where the
-    last one ended. That mark is published with the rows, so no load is ever applied twice. Only
-    the months that a load has rows for are rewritten. While rows of the newest ``loaded_at`` are
-    still being delivered to either table, end the load before it.
+    A load takes the rows with a ``loaded_at`` before its entry, or all for None. Each table resumes
+    at its own newest ``loaded_at``, so one may lag behind the other. The rows of that very time may
+    still have been arriving, so they are read again, and those already merged are subtracted.
+    Within a table, deliveries must come in the order of their ``loaded_at``.
+
+    All this is published with the rows, so no load is ever applied twice. A load scans its input
+    once, and rewrites only the days that it has rows for.
     """
-    store = Store(spark, target)
-    logs = read_tables(spark, source, "login_sessions", "customer_transactions").values()
+    store, logs = Store(spark, target), read_tables(spark, source, *_LOGS)
     for until in loads:
-        mark = store.notes.get(LOADED_THROUGH)
-        after = datetime.fromisoformat(mark) if mark else None
-        _merge_load(store, *(_loaded_between(log, after, until) for log in logs))
+        _merge_load(store, run_each(spark, partial(_unmerged_rows, store, logs, until), _LOGS))
     return store.read(DAILY_ACTIVITY).drop("spend_millionths")
 
 
-def _loaded_between(log: DataFrame, after: datetime | None, until: datetime | None) -> DataFrame:
-    if after:
-        log = skip_days_before(log, "loaded_date", F.to_date(moment(after)))
-        log = log.where(F.col("loaded_at") > moment(after))
+def _unmerged_rows(store: Store, logs: Tables, until: datetime | None, name: str) -> DataFrame:
+    log, mark = logs[name], store.notes.get(LOADED_THROUGH, {}).get(name)
     if until:
         log = log.where(F.col("loaded_at") < moment(until))
-    return daily_activity.dated(log)
+    if mark:
+        mark = moment(datetime.fromisoformat(mark))
+        log = skip_days_before(log, "loaded_date", F.to_date(mark)).where(log["loaded_at"] >= mark)
+    staged = materialize(daily_activity.dated(log.select(*TABLES[name])), "load")
+    if mark is None:
+        return staged
+    rest = staged.where(F.col("loaded_at") == mark).exceptAll(store.read(_at_mark(name)))
+    return staged.where(F.col("loaded_at") > mark).unionByName(rest)
+
 
+def _merge_load(store: Store, load: Tables) -> None:
+    def last_loaded_by_day(name: str) -> dict[date, datetime]:
+        return dict(load[name].groupBy("activity_date").agg(F.max("loaded_at")).collect())
 
-def _merge_load(store: Store, sessions: DataFrame, transactions: DataFrame) -> None:
-    by_calendar_day = stack([sessions, transactions]).groupBy("activity_date")
-    last_loaded = dict(by_calendar_day.agg(F.max("loaded_at")).collect())
-    if not last_loaded and DAILY_ACTIVITY in store:
+    last_loaded = run_each(store.spark, last_loaded_by_day, load)
+    days = sorted(set().union(*last_loaded.values()))
+    if not days and DAILY_ACTIVITY in store:
         return
-    months = sorted({day.isoformat()[:7] for day in last_loaded})
+    sessions, transactions = load.values()
+    parts = [*map(str, days)]
     with store.update() as draft:
-        ledger = COUNTED_LOGINS.read_days(draft, last_loaded)
-        unseen = daily_activity.first_sightings(sessions, ledger)
-        new_logins = COUNTED_LOGINS.append(draft, unseen, last_loaded)
-        stored = draft.read_if_present(DAILY_ACTIVITY, months)
+        ledger = COUNTED_LOGINS.read_days(draft, last_loaded["login_sessions"])
+        new_logins = checkpoint(daily_activity.first_sightings(sessions, ledger))
+        stored = draft.read_if_present(DAILY_ACTIVITY, parts)
         merged = daily_activity.add_load(stored, new_logins, sessions, transactions)
-        draft.replace_parts(DAILY_ACTIVITY, merged, "left(string(activity_date), 7)", months)
-        if last_loaded:
-            draft.notes[LOADED_THROUGH] = max(last_loaded.values()).isoformat()
+        by_day = merged.hint("rebalance", "activity_date")
+        marks = {name: max(times.values()) for name, times in last_loaded.items() if times}
+        run_together(
+            store.spark,
+            lambda: COUNTED_LOGINS.append(draft, new_logins, last_loaded["login_sessions"]),
+            lambda: draft.replace_parts(DAILY_ACTIVITY, by_day, "activity_date", parts),
+            *(partial(_move_mark, draft, name, load[name], mark) for name, mark in marks.items()),
+        )
+
+
+def _move_mark(draft: Draft, name: str, merged: DataFrame, newest: datetime) -> None:
+    """Note a table's newest ``loaded_at``, and keep all its merged rows that have that time."""
+    marks = draft.notes.setdefault(LOADED_THROUGH, {})
+    rows = merged.where(F.col("loaded_at") == moment(newest))
+    if marks.get(name) == newest.isoformat():
+        rows = rows.unionByName(draft.read(_at_mark(name)))
+    draft.replace(_at_mark(name), rows)
+    marks[name] = newest.isoformat()
+
+
+def _at_mark(name: str) -> str:
+    return f"{name}_at_mark"
