@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Row
 
 from holdfast.functions.literals import double_sql
 from holdfast.models.churn import BOOSTED, ChurnModel, with_probability
-from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk
-from holdfast.session import checkpoint
+from holdfast.operators.ordering import CONTACT_BUDGET, riskiest
+from holdfast.session import materialize
 
 N_REASONS = 3
 
@@ -84,8 +84,7 @@ def reason_codes(
     )
     strongest = f"slice(sort_array(array({candidates}), false), 1, {n_reasons})"
     return (
-        rank_by_risk(checkpoint(scored))
-        .riskiest(budget)
+        riskiest(materialize(scored, "leaves"), budget)
         .selectExpr("customer_id", "risk_rank", "churn_probability", f"{strongest} AS strongest")
         .selectExpr("*", "posexplode_outer(strongest) AS (place, candidate)")
         .where("candidate.added > 0 OR place = 0")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import half_even, rounded_mean
 from holdfast.functions.risk import DASHBOARD_COHORTS, Cohorts, retention_tactic, risk_tier
 from holdfast.operators.features import with_tenure_floor
-from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk
+from holdfast.operators.ordering import CONTACT_BUDGET, riskiest
 from holdfast.operators.profiling import cohort_counts
 
 DASHBOARD_FILTERS = ("customer_segment", "contract_type", "region", "acquisition_channel")
@@ -68,18 +68,14 @@ def campaign_list(segmented: DataFrame, budget: float = CONTACT_BUDGET) -> DataF
     candidates = with_tenure_floor(segmented).select(
         *details, "monthly_charges", "tenure_months", "churn_probability", "segment_label"
     )
-    return (
-        rank_by_risk(candidates)
-        .riskiest(budget)
-        .select(
-            *details,
-            F.bround("monthly_charges", DIGITS).alias("monthly_charges"),
-            "tenure_months",
-            F.bround("churn_probability", DIGITS).alias("churn_probability"),
-            risk_tier(),
-            "segment_label",
-            retention_tactic(),
-        )
+    return riskiest(candidates, budget).select(
+        *details,
+        F.bround("monthly_charges", DIGITS).alias("monthly_charges"),
+        "tenure_months",
+        F.bround("churn_probability", DIGITS).alias("churn_probability"),
+        risk_tier(),
+        "segment_label",
+        retention_tactic(),
     )
 
 

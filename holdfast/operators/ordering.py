@@ -5,6 +5,7 @@ huge group over many tasks. Each task then needs only the totals of the ranges b
 samples the range limits anew on every run, so the ranges are checkpointed before they are counted.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -18,6 +19,8 @@ from holdfast.session import checkpoint
 # The share of customers that a retention campaign can afford to contact.
 CONTACT_BUDGET = 0.2
 
+_CUTOFF_ACCURACY = 1_000
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -37,15 +40,14 @@ class Ranking:
         )
 
     def count_within(self, budget: float) -> int:
-        """How many whole rows a share covers; 0.29 of 100 is 29, whatever floats make of it."""
-        if not 0 <= budget <= 1:
-            raise ValueError(f"The contact budget must lie between 0 and 1, not at {budget}")
-        return int(self.size * Fraction(str(budget)))
+        return rows_within(budget, self.size)
+
 
-    def riskiest(self, budget: float) -> DataFrame:
-        """The scored rows within the budget, still in rank order."""
-        last_rank = self.count_within(budget)
-        return self.rows.where(f"risk_rank <= {last_rank} AND churn_probability IS NOT NULL")
+def rows_within(budget: float, n_rows: int) -> int:
+    """How many whole rows a share covers; 0.29 of 100 is 29, whatever floats make of it."""
+    if not 0 <= budget <= 1:
+        raise ValueError(f"The contact budget must lie between 0 and 1, not at {budget}")
+    return int(n_rows * Fraction(str(budget)))
 
 
 def risk_order() -> list[Column]:
@@ -73,6 +75,21 @@ def rank_by_risk(scored: DataFrame) -> Ranking:
     return Ranking(placed.withColumn("risk_rank", rank).drop("_range", "_place"), size)
 
 
+def riskiest(scored: DataFrame, budget: float) -> DataFrame:
+    """Exactly the scored rows within a share of all rows, in the order of their ``risk_rank``.
+
+    Only the rows from a cut-off score upwards are sorted. A sketch of the scores gives that
+    cut-off, and is asked for one that is lower than needed by more than it can err.
+    """
+    share_below = min(max(1 - budget - 3 / _CUTOFF_ACCURACY, 0.0), 1.0)
+    score = F.coalesce("churn_probability", F.lit(-math.inf))
+    estimate = F.percentile_approx(score, share_below, _CUTOFF_ACCURACY)
+    n_rows, cutoff = scored.agg(F.count("*"), estimate).collect()[0]
+    last_rank = rows_within(budget, n_rows)
+    ranking = rank_by_risk(scored.where(F.col("churn_probability") >= cutoff))
+    return ranking.rows.where(f"risk_rank <= {last_rank}")
+
+
 def running_totals(
     rows: DataFrame, counts: Sequence[str], order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:

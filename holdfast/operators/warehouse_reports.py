@@ -9,8 +9,8 @@ from holdfast.functions.numbers import half_away, money_sum, rounded_mean
 from holdfast.functions.risk import risk_signal, risk_tier
 from holdfast.operators.feature_base import Tables, current_billing, signal_base
 from holdfast.operators.joins import attach
-from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk
-from holdfast.session import checkpoint
+from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk, riskiest
+from holdfast.session import materialize
 
 TREND_KEY = ("churn_month", "customer_segment", "contract_type")
 
@@ -65,10 +65,13 @@ def lift_of_deciles(tiled: DataFrame, base: DataFrame) -> DataFrame:
     )
 
 
-def cancellations_by_month(customers: DataFrame, billing: DataFrame) -> DataFrame:
-    """Count all cancellations, planned ones too, with their revenue. ``customers`` may stream."""
+def cancellations_by_month(customers: DataFrame, charges: DataFrame) -> DataFrame:
+    """Count all cancellations, planned ones too, with their revenue.
+
+    ``customers`` may stream, and ``charges`` has at most one row for each.
+    """
     return (
-        attach(customers.where("churned_at IS NOT NULL"), current_billing(billing))
+        attach(customers.where("churned_at IS NOT NULL"), charges)
         .withColumn("churn_month", F.trunc("churned_at", "month"))
         .groupBy(*TREND_KEY)
         .agg(
@@ -80,7 +83,8 @@ def cancellations_by_month(customers: DataFrame, billing: DataFrame) -> DataFram
 
 def monthly_churn_trend(customers: DataFrame, billing: DataFrame) -> DataFrame:
     """Cancellations and lost monthly recurring revenue, newest month first."""
-    return cancellations_by_month(customers, billing).orderBy(F.desc("churn_month"), *TREND_KEY[1:])
+    months = cancellations_by_month(customers, current_billing(billing))
+    return months.orderBy(F.desc("churn_month"), *TREND_KEY[1:])
 
 
 def revenue_at_risk(base: DataFrame, predictions: DataFrame, segments: DataFrame) -> DataFrame:
@@ -107,10 +111,8 @@ def active_customer_campaign(
         tables["customer_segments"],
     )
     details = ("monthly_charges", "segment_label", "retention_tactic")
-    ranking = rank_by_risk(
-        checkpoint(candidates.select("customer_id", "churn_probability", risk_signal(), *details))
-    )
-    return ranking.riskiest(budget).select(
+    listed = candidates.select("customer_id", "churn_probability", risk_signal(), *details)
+    return riskiest(materialize(listed, "candidates"), budget).select(
         "customer_id",
         F.col("risk_rank").alias("contact_rank"),
         "churn_probability",

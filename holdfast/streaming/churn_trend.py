@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators.feature_base import current_billing
 from holdfast.operators.warehouse_reports import TREND_KEY, cancellations_by_month
+from holdfast.session import cached
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.store import Store
 from holdfast.sources.tables import read_table
@@ -17,9 +19,13 @@ def keep_churn_trend(
     """Join arriving customers to the warehouse's billing, and upsert the months that change.
 
     This is the batch report's own aggregation; its state is one row per row of the report.
+    Billing is deduplicated, partitioned and sorted once, so a batch shuffles only its own rows.
     """
     customers = read_stream(spark, customers_path, "customers", pace)
-    trend = cancellations_by_month(customers, read_table(spark, warehouse, "billing"))
+    billing = current_billing(read_table(spark, warehouse, "billing"))
+    charges = billing.select("customer_id", "monthly_charges").sortWithinPartitions("customer_id")
     store = Store(spark, target)
-    run_stream(TREND.name, trend, store, TREND.upsert, pace)
+    with cached(charges):
+        trend = cancellations_by_month(customers, charges)
+        run_stream(TREND.name, trend, store, TREND.upsert, pace)
     return TREND.read(store)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from holdfast.operators import ordering
 from holdfast.operators.ordering import Ranking, rank_by_risk, running_totals, with_previous
 from tests.support import column, frame
 
@@ -57,3 +58,18 @@ def test_the_previous_value_carries_over_where_a_group_spans_ranges(spark):
         assert row.previous_id == last_seen.get(row.name)
         last_seen[row.name] = row.id
     assert len(last_seen) == 3
+
+
+@pytest.mark.parametrize("budget", [0, 0.2, 0.95])
+def test_a_campaign_sorts_little_more_than_its_share(spark, monkeypatch, budget):
+    score = "if(id % 10 = 0, NULL, pmod(hash(id), 500) / 500) AS churn_probability"
+    scored, rankings = spark.range(20_000).selectExpr("string(id) AS customer_id", score), []
+
+    def recording(rows):
+        rankings.append(rank_by_risk(rows))
+        return rankings[-1]
+
+    monkeypatch.setattr(ordering, "rank_by_risk", recording)
+    expected = rank_by_risk(scored).rows.dropna().where(f"risk_rank <= 20000 * {budget}")
+    assert ordering.riskiest(scored, budget).collect() == expected.collect()
+    assert rankings[0].size <= 20_000 * (budget + 0.01)
