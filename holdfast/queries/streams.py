@@ -64,4 +64,4 @@ def stream_score_customer_files(spark: SparkSession, source: str) -> DataFrame:
     train_models(spark, table_path(source, "customer_records"), model_path)
     # The table may spread the lines of one CSV file over any of its own files.
     lines, all_at_once = table_path(source, "customer_file_lines"), Pace(bytes_per_batch=None)
-    return score_arriving_files(spark, lines, model_path, target, all_at_once)
+    return score_arriving_files(spark, lines, model_path, target, all_at_once, "parquet")

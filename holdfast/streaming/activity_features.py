@@ -1,72 +1,147 @@
-"""Each customer's login and spend features, kept current as sessions and transactions arrive."""
+"""Each customer's login and spend features, kept current as sessions and transactions arrive.
 
-from datetime import date
+A batch is first reduced to one row per customer, day and session; tasks combine their rows before
+that shuffle. These partial sums go into a log by day, whatever their date, and are added to the
+features of their customers. When the date changes, the windows are summed anew from their days of
+the log, so no session or transaction is ever read twice. Spark holds no state and has no watermark,
+because a row counts however late it comes.
+"""
+
+from collections.abc import Collection
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import day
-from holdfast.functions.numbers import money_sum
-from holdfast.operators import activity
-from holdfast.operators.joins import stack
+from holdfast.functions.dates import day, utc_now
+from holdfast.functions.numbers import millionths, to_cents
+from holdfast.operators.activity import LOGIN_WINDOW_DAYS, SPEND_WINDOW_DAYS
+from holdfast.operators.daily_activity import LOGIN_KEY, dated, days_touched
+from holdfast.operators.joins import rows_of_customers, stack
+from holdfast.session import checkpoint, run_together
+from holdfast.sources.dated_log import DatedLog
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.store import Store
+from holdfast.sources.store import Draft, Store
 from holdfast.streaming.runner import Pace, read_stream, run_stream
 
 FEATURES = KeyedTable("activity_features", ("customer_id",))
+TOTALS = KeyedTable("activity_totals", ("customer_id",))
+PARTIALS = DatedLog("activity_partials")
 
+_SUMMED_ON = "activity_summed_on"
+_SUMS = ("mins", "n_timed", "n_transactions", "spend_millionths")
 
-def running_features(sessions: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
-    """Aggregate both streams per customer.
 
-    Streams cannot count distinct values, so first sightings of a session are counted instead. The
-    state is one row per customer and one per session of the 30-day window; there is no watermark,
-    because a row counts however late it comes.
-    """
-    on = day(as_of)
-    usable = F.col("customer_id").isNotNull() & activity.created_through(on)
-    is_recent = activity.created_within(on, activity.LOGIN_WINDOW_DAYS)
-    sessions = sessions.where(usable)
-    visits = sessions.select(
-        "customer_id", "created_at", F.when(is_recent, F.col("session_duration_mins")).alias("mins")
-    )
-    logins = _first_sightings(sessions.where(is_recent).select("customer_id", "session_id"))
-    payments = transactions.where(usable & activity.created_within(on, activity.SPEND_WINDOW_DAYS))
+def daily_partials(events: DataFrame) -> DataFrame:
+    """Sum stacked sessions and transactions by customer, day and session; a payment has none."""
     return (
-        stack([visits, logins, payments.selectExpr("customer_id", "amount", "1 AS payment")])
-        .groupBy("customer_id")
+        dated(events)
+        .groupBy(*LOGIN_KEY)
         .agg(
-            F.count("session_id").alias("num_logins_30d"),
-            F.avg("mins").alias("avg_session_duration_mins"),
-            F.max("created_at").alias("last_activity_at"),
-            F.count("payment").alias("num_transactions_90d"),
-            money_sum("amount").alias("total_spend_90d"),
+            F.sum("session_duration_mins").alias("mins"),
+            F.count("session_duration_mins").alias("n_timed"),
+            F.expr("count_if(is_session IS NULL) AS n_transactions"),
+            F.sum(millionths("amount")).alias("spend_millionths"),
+            F.expr("max(if(is_session, created_at, NULL)) AS last_activity_at"),
         )
     )
 
 
+def window_totals(
+    partials: DataFrame, as_of: date, carried: DataFrame | None, counted: DataFrame | None = None
+) -> DataFrame:
+    """Add what ``partials`` contribute to the windows of ``as_of`` to the ``carried`` totals.
+
+    The sessions in ``counted`` are among the carried logins already.
+    """
+    known = partials.withColumn("age", F.datediff(day(as_of), "activity_date")).where("age >= 0")
+    windows = zip(_SUMS, [LOGIN_WINDOW_DAYS] * 2 + [SPEND_WINDOW_DAYS] * 2)
+    within = [f"if(age <= {days}, {name}, NULL) AS {name}" for name, days in windows]
+    recent = known.where(f"age <= {LOGIN_WINDOW_DAYS} AND session_id IS NOT NULL")
+    logins = recent.select("customer_id", "session_id").distinct()
+    if counted is not None:
+        logins = logins.join(counted, logins.columns, "left_anti")
+    parts = [
+        known.selectExpr("customer_id", "last_activity_at", *within),
+        logins.selectExpr("customer_id", "1L AS n_logins"),
+    ]
+    sums = [F.sum(name).alias(name) for name in (*_SUMS, "n_logins")]
+    by_customer = stack(parts if carried is None else [*parts, carried]).groupBy("customer_id")
+    return by_customer.agg(*sums, F.max("last_activity_at").alias("last_activity_at"))
+
+
+def features_of(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        "customer_id",
+        F.zeroifnull("n_logins").alias("num_logins_30d"),
+        F.try_divide("mins", "n_timed").alias("avg_session_duration_mins"),
+        "last_activity_at",
+        F.zeroifnull("n_transactions").alias("num_transactions_90d"),
+        to_cents(F.col("spend_millionths")).alias("total_spend_90d"),
+    )
+
+
 def keep_activity_features(
     spark: SparkSession,
     sessions_path: str,
     transactions_path: str,
     target: str,
-    as_of: date,
+    as_of: date | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Upsert the customers that each batch changes, and return the feature table."""
+    """Upsert the customers that each batch changes, and return the feature table.
+
+    Without ``as_of``, the windows follow the calendar. A target may be resumed for any other date.
+    """
+
+    def report_date() -> date:
+        return as_of or utc_now().date()
+
+    def update(draft: Draft, batch: DataFrame) -> None:
+        on, partials = report_date(), checkpoint(daily_partials(batch))
+        days = days_touched(partials)
+        log_partials = partial(PARTIALS.append, draft, partials, days)
+        if draft.notes.setdefault(_SUMMED_ON, str(on)) != str(on):
+            log_partials()
+            _move_windows(draft, on, days)
+            return
+        counted = PARTIALS.read_days(draft, _window(on, LOGIN_WINDOW_DAYS))
+        if counted is not None:
+            counted = rows_of_customers(counted, partials, "session_id")
+        totals = window_totals(partials, on, TOTALS.rows_for(draft, partials), counted)
+        run_together(spark, log_partials, lambda: _upsert(draft, totals))
+
     sessions = read_stream(spark, sessions_path, "login_sessions", pace)
-    transactions = read_stream(spark, transactions_path, "customer_transactions", pace)
+    payments = read_stream(spark, transactions_path, "customer_transactions", pace)
+    events = stack([sessions.selectExpr("*", "true AS is_session"), payments])
     store = Store(spark, target)
-    features = running_features(sessions, transactions, as_of)
-    run_stream(FEATURES.name, features, store, FEATURES.upsert, pace, as_of)
+    run_stream(FEATURES.name, events, store, update, pace)
+    if store.notes[_SUMMED_ON] != str(report_date()):
+        with store.update() as draft:
+            _move_windows(draft, report_date())
     return FEATURES.read(store)
 
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Drop a stream's repeats, first among the rows of each input partition and then among all.
+def _move_windows(draft: Draft, as_of: date, just_logged: Collection[date] = ()) -> None:
+    """Sum all customers' windows for another date.
 
-    Spark combines nothing before this shuffle, so a single step would send every copy of a row to
-    one task.
+    Going forwards, the stored totals tell the last activity before the days that are read.
     """
-    thinned = rows.withColumn("_partition", F.spark_partition_id()).dropDuplicates()
-    return thinned.drop("_partition").dropDuplicates()
+    before, draft.notes[_SUMMED_ON] = date.fromisoformat(draft.notes[_SUMMED_ON]), str(as_of)
+    days, carried = {logged for logged in PARTIALS.days(draft) if logged <= as_of}, None
+    if before < as_of:
+        unseen = (logged for logged in days if logged > before)
+        days = {*unseen, *just_logged, *_window(as_of, SPEND_WINDOW_DAYS)}
+        carried = TOTALS.read(draft).select("customer_id", "last_activity_at")
+    totals = window_totals(PARTIALS.read_days(draft, days), as_of, carried)
+    draft.retire(TOTALS.name, FEATURES.name)
+    _upsert(draft, totals)
+
+
+def _upsert(draft: Draft, totals: DataFrame) -> None:
+    FEATURES.upsert(draft, features_of(TOTALS.upsert(draft, totals)))
+
+
+def _window(as_of: date, n_days: int) -> set[date]:
+    return {as_of - timedelta(days=age) for age in range(n_days + 1)}

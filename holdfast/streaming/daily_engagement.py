@@ -2,17 +2,18 @@
 
 A row is late by its own two timestamps. A watermark would also drop rows for the order in which
 they happen to arrive, and deduplicating without one would hold every login in memory for good. So
-logins go into a ledger on disk, and each batch recounts only the days that it touches.
+logins go into a ledger by day. A batch reads its own days of it once, and adds what is new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.daily_activity import DAY_KEY, dated, days_touched, first_sightings
-from holdfast.operators.joins import lookup_join, stack
-from holdfast.session import run_together
+from holdfast.functions.dates import day
+from holdfast.operators.daily_activity import DAY_KEY, LOGIN_KEY, dated, days_touched
+from holdfast.operators.joins import lookup_join, rows_of_customers, stack
+from holdfast.session import checkpoint, run_together
 from holdfast.sources.dated_log import DatedLog
-from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.keyed_table import KeyedTable, append_folding
 from holdfast.sources.store import Draft, Store
 from holdfast.sources.tables import read_table
 from holdfast.streaming.runner import Pace, read_stream, run_stream
@@ -21,30 +22,43 @@ ALLOWED_DELAY_DAYS = 7
 
 ENGAGEMENT = KeyedTable("daily_engagement", ("activity_date",))
 LOGINS = DatedLog("daily_engagement_logins")
-LATE_SESSIONS = DatedLog("late_sessions")
+LATE_SESSIONS = "late_sessions"
 
 _IS_LATE = f"loaded_at > created_at + INTERVAL {ALLOWED_DELAY_DAYS} DAYS"
 
 
-def engagement(logins: DataFrame, late_sessions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Count per day and segment. Customer days are counted first, which keeps the join even."""
-    rows = stack(
-        [
-            logins.selectExpr(*DAY_KEY, "true AS on_time"),
-            late_sessions.selectExpr(*DAY_KEY, "false AS on_time"),
-        ]
-    )
+def sort_out_logins(sessions: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """One row per login of a batch or of the ledger: counted before, new, or only seen late."""
+    rows = [sessions.selectExpr(*LOGIN_KEY, "customer_segment", "is_late", "false AS is_counted")]
+    if ledger is not None:
+        rows.append(ledger.selectExpr(*LOGIN_KEY, "true AS is_counted"))
     return (
-        rows.groupBy(*DAY_KEY)
-        .agg(F.expr("count_if(on_time) AS logins"), F.expr("count_if(NOT on_time) AS late"))
-        .join(customers, "customer_id")
-        .groupBy("activity_date", "customer_segment")
+        stack(rows)
+        .groupBy(*LOGIN_KEY)
+        .agg(
+            F.expr("max(customer_segment) AS customer_segment"),
+            F.expr("bool_or(is_counted) AS is_counted"),
+            F.expr("count_if(NOT is_late) > 0 AND NOT bool_or(is_counted) AS is_new"),
+            F.expr("count_if(is_late) AS n_late_rows"),
+        )
+    )
+
+
+def add_engagement(stored: DataFrame | None, logins: DataFrame) -> DataFrame:
+    """Add new logins, customers' first logins of a day, and late rows to the stored counts."""
+    gains = (
+        logins.groupBy(*DAY_KEY)
         .agg(
-            F.expr("sum(logins) AS n_logins"),
-            F.expr("count_if(logins > 0) AS n_active_customers"),
-            F.expr("sum(late) AS n_late_rows"),
+            F.expr("max(customer_segment) AS customer_segment"),
+            F.expr("count_if(is_new) AS n_logins"),
+            F.expr("bigint(bool_or(is_new) AND NOT bool_or(is_counted)) AS n_active_customers"),
+            F.expr("sum(n_late_rows) AS n_late_rows"),
         )
+        .where("n_logins + n_late_rows > 0")
     )
+    counts = [F.sum(name).alias(name) for name in ("n_logins", "n_active_customers", "n_late_rows")]
+    rows = gains if stored is None else stack([gains, stored])
+    return rows.groupBy("activity_date", "customer_segment").agg(*counts)
 
 
 def keep_daily_engagement(
@@ -54,21 +68,23 @@ def keep_daily_engagement(
     customers = read_table(spark, warehouse, "customers").select("customer_id", "customer_segment")
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        sessions = dated(batch)
+        known = checkpoint(rows_of_customers(customers, batch, "customer_id"))
+        sessions = lookup_join(dated(batch), known, ["customer_id"], "session_id, loaded_at")
+        sessions = checkpoint(sessions.withColumn("is_late", F.expr(f"({_IS_LATE}) IS TRUE")))
         days = days_touched(sessions)
-
-        def record_logins() -> None:
-            on_time = sessions.where(f"({_IS_LATE}) IS NOT TRUE")
-            LOGINS.append(draft, first_sightings(on_time, LOGINS.read_days(draft, days)), days)
-
-        def set_late_rows_aside() -> None:
-            late, known = sessions.where(_IS_LATE), customers.select("customer_id")
-            spread_by = "session_id, loaded_at"
-            LATE_SESSIONS.append(draft, lookup_join(late, known, ["customer_id"], spread_by), days)
-
-        run_together(spark, record_logins, set_late_rows_aside)
-        logins, late = LOGINS.read_days(draft, days), LATE_SESSIONS.read_days(draft, days)
-        ENGAGEMENT.upsert(draft, engagement(logins, late, customers))
+        ledger = stored = None
+        if ENGAGEMENT.name in draft:
+            ledger = rows_of_customers(LOGINS.read_days(draft, days), known, "session_id")
+            stored = ENGAGEMENT.read(draft).where(F.col("activity_date").isin([*map(day, days)]))
+        logins = checkpoint(sort_out_logins(sessions, ledger))
+        new = logins.where("is_new").select(*LOGIN_KEY)
+        late = sessions.where("is_late").drop("is_late", "customer_segment")
+        run_together(
+            spark,
+            lambda: LOGINS.append(draft, new, days_touched(new)),
+            lambda: append_folding(draft, LATE_SESSIONS, late, ["activity_date"]),
+            lambda: ENGAGEMENT.upsert(draft, add_engagement(stored, logins)),
+        )
 
     store = Store(spark, target)
     sessions = read_stream(spark, sessions_path, "login_sessions", pace)

@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.models import saved
 from holdfast.operators import customer_files
 from holdfast.operators.features import derive_features
+from holdfast.schemas import MissingInputError
 from holdfast.session import cached
+from holdfast.sources.files import Files
+from holdfast.sources.keyed_table import append_folding
 from holdfast.sources.store import Draft, Store
-from holdfast.sources.tables import holds_parquet
 from holdfast.sources.text_lines import number_lines, with_origin
 from holdfast.streaming.runner import Pace, read_stream, run_stream, watched
 
+INPUT_FORMATS = ("csv", "parquet")
+
 SCORES = "file_scores"
 QUARANTINE = "file_rejects"
 
@@ -24,16 +28,26 @@ _SCORE_COLUMNS = (
 
 
 def score_arriving_files(
-    spark: SparkSession, input_path: str, model_path: str, target: str, pace: Pace = Pace()
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    target: str,
+    pace: Pace = Pace(),
+    input_format: str = "csv",
 ) -> DataFrame:
     """Append each valid line's score and quarantine the others; no file is scored twice.
 
-    ``input_path`` receives CSV files, or Parquet files that each hold the lines of whole CSV files.
-    Everything that is fitted comes from the saved model, so a score depends on its own line alone.
+    ``input_path`` receives CSV files or, by ``input_format``, Parquet files that each hold the
+    lines of whole CSV files. Everything that is fitted comes from the saved model, so a score
+    depends on its own line alone.
     """
+    if input_format not in INPUT_FORMATS:
+        raise ValueError(f"The input format must be csv or parquet, not {input_format}")
+    if not Files(spark, input_path).exists():
+        raise MissingInputError(f"{input_path} does not exist")
     models, store = Store(spark, model_path), Store(spark, target)
     model, spender_limit = saved.load_model(models), saved.load_spender_limit(models)
-    is_numbered = holds_parquet(spark, input_path)
+    is_numbered = input_format == "parquet"
     if is_numbered:
         arriving = read_stream(spark, input_path, "customer_file_lines", pace)
     else:
@@ -44,8 +58,9 @@ def score_arriving_files(
         validated = customer_files.validate_lines(lines if is_numbered else number_lines(lines))
         with cached(validated):
             records = derive_features(customer_files.accepted(validated), spender_limit)
-            draft.append(SCORES, model.score(records).select(*_SCORE_COLUMNS))
-            draft.append(QUARANTINE, customer_files.rejected(validated))
+            scores = model.score(records).select(*_SCORE_COLUMNS)
+            for name, rows in ((SCORES, scores), (QUARANTINE, customer_files.rejected(validated))):
+                append_folding(draft, name, rows, customer_files.LINE_KEY)
 
     run_stream(SCORES, arriving, store, score, pace)
     return store.read(SCORES)

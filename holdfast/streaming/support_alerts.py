@@ -1,8 +1,8 @@
 """One alert per customer who passes five support calls.
 
-The alert needs a customer's six earliest tickets. No built-in streaming aggregate keeps just those,
-and a stateful Python function would pull all of a busy customer's tickets into one task. So each
-batch is reduced to tallies first, and the tallies are kept in a table.
+A streaming aggregate counts each customer's calls. The alert also needs the time of the sixth, and
+no built-in aggregate keeps just the earliest six, so every batch adds its own to a log. That log is
+only read for those of a batch's customers who are over the limit.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,49 +10,38 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.risk import HIGH_SUPPORT, MAX_USUAL_SUPPORT_CALLS
 from holdfast.operators.activity import support_activity
-from holdfast.operators.joins import stack
-from holdfast.sources.keyed_table import KeyedTable
+from holdfast.operators.joins import attach, rows_of_customers, stack
+from holdfast.session import checkpoint
+from holdfast.sources.keyed_table import KeyedTable, append_folding
 from holdfast.sources.store import Draft, Store
 from holdfast.streaming.runner import Pace, read_stream, run_stream
 
-TALLIES = KeyedTable("support_tallies", ("customer_id",))
+CALL_TIMES = "support_call_times"
 ALERTS = KeyedTable("support_alerts", ("customer_id",))
 
 _CROSSING_CALL = MAX_USUAL_SUPPORT_CALLS + 1
 
 
-def add_tickets(stored: DataFrame | None, tickets: DataFrame) -> DataFrame:
-    """Add tickets to the customers' counts and to the list of their ``earliest`` ticket times.
+def earliest_calls(tickets: DataFrame) -> DataFrame:
+    """Each customer's dated tickets up to the one that crosses the limit, numbered by ``call``.
 
     Spark applies the limit on the row number within each task before it shuffles.
     """
     in_time_order = Window.partitionBy("customer_id").orderBy("created_at")
-    earliest = (
+    return (
         tickets.where("customer_id IS NOT NULL AND created_at IS NOT NULL")
-        .withColumn("call", F.row_number().over(in_time_order))
+        .select("customer_id", "created_at", F.row_number().over(in_time_order).alias("call"))
         .where(f"call <= {_CROSSING_CALL}")
-        .selectExpr("customer_id", "array(created_at) AS earliest")
-    )
-    parts = [support_activity(tickets), earliest]
-    merged_times = F.sort_array(F.flatten(F.collect_list("earliest")))
-    return (
-        stack(parts if stored is None else [*parts, stored])
-        .groupBy("customer_id")
-        .agg(
-            F.sum("num_support_calls").alias("num_support_calls"),
-            F.sum("support_escalations").alias("support_escalations"),
-            F.slice(merged_times, 1, _CROSSING_CALL).alias("earliest"),
-        )
     )
 
 
-def alerts(tallies: DataFrame) -> DataFrame:
+def alerts(counts: DataFrame, call_times: DataFrame) -> DataFrame:
     """The customers above the limit, with the time of the call that took them over it."""
-    return tallies.where(HIGH_SUPPORT).selectExpr(
-        "customer_id",
-        f"try_element_at(earliest, {_CROSSING_CALL}) AS crossed_at",
-        "num_support_calls",
-        "support_escalations",
+    above = counts.where(HIGH_SUPPORT)
+    calls = earliest_calls(rows_of_customers(call_times, above, "created_at"))
+    crossings = calls.where(f"call = {_CROSSING_CALL}")
+    return attach(above, crossings.withColumnRenamed("created_at", "crossed_at")).select(
+        "customer_id", "crossed_at", "num_support_calls", "support_escalations"
     )
 
 
@@ -61,11 +50,13 @@ def keep_support_alerts(
 ) -> DataFrame:
     """Upsert alerts as customers cross the limit. A late ticket may move an alert earlier."""
 
-    def update(draft: Draft, tickets: DataFrame) -> None:
-        tallies = add_tickets(TALLIES.rows_for(draft, tickets), tickets)
-        ALERTS.upsert(draft, alerts(TALLIES.upsert(draft, tallies)))
+    def update(draft: Draft, counts_and_times: DataFrame) -> None:
+        batch = checkpoint(counts_and_times)
+        append_folding(draft, CALL_TIMES, earliest_calls(batch).drop("call"), ["customer_id"])
+        ALERTS.upsert(draft, alerts(batch, draft.read(CALL_TIMES)))
 
     store = Store(spark, target)
-    arriving = read_stream(spark, tickets_path, "support_tickets", pace)
-    run_stream(ALERTS.name, arriving, store, update, pace)
+    tickets = read_stream(spark, tickets_path, "support_tickets", pace)
+    both = stack([support_activity(tickets), tickets.select("customer_id", "created_at")])
+    run_stream(ALERTS.name, both, store, update, pace)
     return ALERTS.read(store)

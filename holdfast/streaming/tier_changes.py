@@ -1,4 +1,8 @@
-"""A log of changes of risk tier, corrected when a scoring run is delivered late."""
+"""A log of changes of risk tier, corrected when a scoring run is delivered late.
+
+A score that is newer than its customer's latest needs only that one beside it. The history is read
+just for the customers of a late run, and only rows that a batch changes are written.
+"""
 
 from datetime import datetime
 
@@ -8,36 +12,39 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import utc_now
 from holdfast.functions.risk import risk_tier
 from holdfast.operators.feeds import with_load_time
+from holdfast.operators.joins import lookup_join, stack
 from holdfast.operators.ordering import with_previous
+from holdfast.session import checkpoint, run_together
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.store import Draft, Store
 from holdfast.streaming.runner import Pace, read_stream, run_stream
 
 HISTORY = KeyedTable("score_history", ("customer_id", "scored_at"))
+LATEST = KeyedTable("latest_scores", ("customer_id",))
 CHANGES = KeyedTable("risk_tier_changes", ("customer_id", "scored_at"))
 
+_SCORE = ("scored_at", "feed_id", "churn_probability")
+_IS_NO_CHANGE = "from_tier IS NULL OR from_tier = to_tier"
 
-def add_scores(history: DataFrame | None, feed: DataFrame, load_time: datetime) -> DataFrame:
-    """Keep the last delivered score that has a tier, per customer and scoring run."""
-    usable = feed.where(F.col("customer_id").isNotNull() & risk_tier().isNotNull())
-    scores = with_load_time(usable, load_time).select(
-        "customer_id", "scored_at", "feed_id", "churn_probability"
-    )
-    return (
-        (scores if history is None else scores.unionByName(history))
-        .groupBy("customer_id", "scored_at")
-        .agg(
-            F.max("feed_id").alias("feed_id"),
-            F.max_by("churn_probability", "feed_id").alias("churn_probability"),
-        )
-    )
+
+def last_delivered(scores: DataFrame) -> DataFrame:
+    """Per customer and scoring run, the score that was delivered last.
+
+    It ``is_new`` if it came with the batch, and ``was_stored`` if the run had a score before.
+    """
+    winner = F.max(F.struct("feed_id", "churn_probability", "is_new")).alias("winner")
+    per_run = scores.groupBy(*HISTORY.key).agg(winner, F.expr("NOT bool_and(is_new) AS was_stored"))
+    return per_run.select(*HISTORY.key, "winner.*", "was_stored")
 
 
-def tier_steps(history: DataFrame) -> DataFrame:
-    """Set each score's tier beside the one before it, however long one customer's history is."""
-    tiers = history.withColumn("tier", risk_tier())
-    return with_previous(tiers, "tier", "scored_at", ["customer_id"]).selectExpr(
-        *CHANGES.key, "previous_tier AS from_tier", "tier AS to_tier", "churn_probability"
+def affected_steps(scores: DataFrame) -> DataFrame:
+    """The steps to and from new scores that change the tier, or may have been logged so."""
+    tiers = scores.withColumn("step", F.struct(risk_tier().alias("tier"), "is_new"))
+    return (
+        with_previous(tiers, "step", "scored_at", ["customer_id"])
+        .selectExpr("*", "previous_step.tier AS from_tier", "step.tier AS to_tier")
+        .where(f"(is_new OR previous_step.is_new) AND (was_stored OR NOT ({_IS_NO_CHANGE}))")
+        .select(*CHANGES.key, "from_tier", "to_tier", "churn_probability")
     )
 
 
@@ -48,14 +55,37 @@ def keep_tier_changes(
     load_time: datetime | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Work out the changes again for the customers in each batch, and return the change log."""
+    """Log, alter or withdraw the changes that each batch affects, and return the change log."""
 
     def update(draft: Draft, feed: DataFrame) -> None:
-        history = add_scores(HISTORY.rows_for(draft, feed), feed, load_time or utc_now())
-        steps = tier_steps(HISTORY.upsert(draft, history))
-        CHANGES.upsert(draft, steps, withdraw_where="from_tier IS NULL OR from_tier = to_tier")
+        usable = feed.where(F.col("customer_id").isNotNull() & risk_tier().isNotNull())
+        arrived = with_load_time(usable, load_time or utc_now()).select("customer_id", *_SCORE)
+        earlier = (rows.withColumn("is_new", F.lit(False)) for rows in _context(draft, arrived))
+        scores = stack([arrived.withColumn("is_new", F.lit(True)), *earlier])
+        scores = checkpoint(last_delivered(scores))
+        newest = scores.groupBy("customer_id").agg(F.max(F.struct(*_SCORE, "is_new")).alias("last"))
+
+        def store_new(table: KeyedTable, rows: DataFrame) -> None:
+            table.upsert(draft, rows.where("is_new").select("customer_id", *_SCORE))
+
+        run_together(
+            spark,
+            lambda: store_new(HISTORY, scores),
+            lambda: store_new(LATEST, newest.select("customer_id", "last.*")),
+            lambda: CHANGES.upsert(draft, affected_steps(scores), withdraw_where=_IS_NO_CHANGE),
+        )
 
     store = Store(spark, target)
     arriving = read_stream(spark, feed_path, "scoring_feed", pace)
     run_stream(CHANGES.name, arriving, store, update, pace)
     return CHANGES.read(store)
+
+
+def _context(draft: Draft, arrived: DataFrame) -> list[DataFrame]:
+    """The stored scores that the new ones may come to stand beside."""
+    if LATEST.name not in draft:
+        return []
+    latest = checkpoint(LATEST.rows_for(draft, arrived))
+    times = latest.selectExpr("customer_id", "scored_at AS latest_at")
+    late = lookup_join(arrived, times, ["customer_id"], "feed_id").where("scored_at <= latest_at")
+    return [latest, HISTORY.rows_for(draft, late)]
