@@ -1,6 +1,8 @@
 """Saving and restoring fitted models. A preprocessor and its classifiers are published together."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
 
@@ -12,6 +14,7 @@ from holdfast.models.reasons import LeafCredits
 from holdfast.models.segments import SegmentModel
 from holdfast.session import run_each, run_together
 from holdfast.sources.files import Files
+from holdfast.sources.fixed_files import FixedFiles
 from holdfast.sources.store import Draft, Store
 
 PREPROCESSOR = "preprocessor"
@@ -20,10 +23,26 @@ FEATURE_IMPORTANCE = "feature_importance"
 DECILE_TABLE = "decile_lift_table"
 LIFT_SUMMARY = "retention_lift"
 HELD_OUT_AREAS = "held_out_roc_areas"
+RESULTS = (FEATURE_IMPORTANCE, DECILE_TABLE, LIFT_SUMMARY)
 
 _KINDS = {kind.__name__: kind for kind in (GBTClassificationModel, LogisticRegressionModel)}
 
 
+@contextmanager
+def updating(models: Store) -> Iterator[Draft]:
+    """Update a model folder, and then the copies of its ``RESULTS`` at fixed paths in it."""
+    before = models.current().datasets
+    with models.update() as draft:
+        yield draft
+    after = models.current().datasets
+    changed = [name for name in RESULTS if name in after and after[name] != before.get(name)]
+    FixedFiles(models.spark, models.path).publish(
+        {name: partial(models.read, name) for name in changed},
+        withdrawn=[name for name in RESULTS if name not in after],
+        as_json=[LIFT_SUMMARY],
+    )
+
+
 def save_model(draft: Draft, model: ChurnModel, spender_limit: float | None) -> None:
     """Replace the saved model and its importances, and retire what was measured on the old one.
 
@@ -31,7 +50,7 @@ def save_model(draft: Draft, model: ChurnModel, spender_limit: float | None) ->
     """
     spark = draft.spark
     draft.retire(*draft.notes.get("classifiers", ()))
-    draft.retire(FEATURE_IMPORTANCE, DECILE_TABLE, LIFT_SUMMARY)
+    draft.retire(*RESULTS)
     draft.notes.pop(HELD_OUT_AREAS, None)
     stages = {PREPROCESSOR: model.preprocessor, **model.classifiers}
     writes = [

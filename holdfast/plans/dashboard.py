@@ -1,6 +1,7 @@
-"""The CSV exports that feed the dashboards and the outreach team."""
+"""The CSV exports that feed the dashboards and the outreach team, at fixed paths."""
 
 import logging
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from holdfast.models.segments import N_SEGMENTS, fit_segments
 from holdfast.operators import dashboards
 from holdfast.operators.joins import attach, stack
 from holdfast.operators.ordering import CONTACT_BUDGET
-from holdfast.plans.modelling import PREDICTIONS, SEGMENTS, read_for_scoring
+from holdfast.plans import modelling
+from holdfast.plans.modelling import PREDICTIONS, SEGMENTS
 from holdfast.session import materialize, run_each, run_together
-from holdfast.sources.store import CSV_DIALECT, Store
+from holdfast.sources.fixed_files import FixedFiles
+from holdfast.sources.store import CSV_DIALECT, READ_OPTIONS, Store
 from holdfast.sources.tables import read_tables
 from holdfast.sources.text_lines import number_lines
 
@@ -34,7 +37,9 @@ _REPORTED_COLUMNS = (
     "tenure_months",
     "churned",
     "churn_probability",
+    "segment_id",
     "segment_label",
+    "retention_tactic",
 )
 
 log = logging.getLogger(__name__)
@@ -47,13 +52,14 @@ def export_dashboards(
     export_path: str,
     budget: float = CONTACT_BUDGET,
     n_segments: int = N_SEGMENTS,
-) -> Store:
-    """Score and segment all customers once, and publish the seven CSV reports together.
+) -> FixedFiles:
+    """Score and segment all customers once, and replace the seven CSV reports in the export folder.
 
-    The two reports that repeat saved model results are left out while those are missing.
+    The two reports that repeat saved model results are left out while those are missing. The
+    segment model and its assignments go into the model folder, where ``segment`` keeps them too.
     """
-    models, exports = Store(spark, model_path), Store(spark, export_path)
-    customers = read_for_scoring(data_path, models)
+    models, exports = Store(spark, model_path), FixedFiles(spark, export_path)
+    customers = modelling.read_for_scoring(data_path, models)
     model, segments = run_together(
         spark, lambda: saved.load_model(models), lambda: fit_segments(customers, n_segments)
     )
@@ -72,24 +78,53 @@ def export_dashboards(
         if result not in models:
             log.warning("Skipping %s, as %s holds no %s", report, model_path, result)
             del reports[report]
-    with exports.update() as draft:
-        draft.retire(*REPORTS)
-        saved.save_segment_model(draft, segments)
-        run_each(spark, lambda name: draft.replace(name, reports[name](), "csv"), reports)
+    run_together(
+        spark,
+        lambda: modelling.save_segments(models, segments, scored),
+        lambda: exports.publish(reports, withdrawn=REPORTS - reports.keys(), in_parts=[CAMPAIGN]),
+    )
     return exports
 
 
+def publish_dashboards(
+    spark: SparkSession,
+    data_path: str,
+    model_path: str,
+    export_path: str,
+    budget: float = CONTACT_BUDGET,
+) -> FixedFiles:
+    """Refresh all that a dashboard reads for one budget: the model's lift and the seven reports."""
+    modelling.measure_lift(spark, data_path, model_path, budget)
+    return export_dashboards(spark, data_path, model_path, export_path, budget)
+
+
+def inspect_published(spark: SparkSession, model_path: str, export_path: str) -> DataFrame:
+    """Open every output by its fixed path alone, as a dashboard does, for its header and rows."""
+    paths = {"exports": export_path, "models": model_path}
+
+    def inspect(folder: str, name: str) -> DataFrame:
+        file_format = "json" if name == saved.LIFT_SUMMARY else "csv"
+        file_name, options = f"{name}.{file_format}", READ_OPTIONS.get(file_format, {})
+        rows = spark.read.load(f"{paths[folder]}/{file_name}", file_format, **options)
+        header = ",".join(rows.columns) if file_format == "csv" else None
+        labels = (F.lit(label).cast("string") for label in (folder, file_name, header))
+        return rows.select(*labels, F.count("*")).toDF("folder", "file_name", "header", "n_rows")
+
+    outputs = [*product(["exports"], REPORTS), *product(["models"], saved.RESULTS)]
+    return stack(run_each(spark, lambda output: inspect(*output), outputs).values())
+
+
 def export_campaign(
     spark: SparkSession, source: str, export_path: str, budget: float = CONTACT_BUDGET
 ) -> DataFrame:
     """Publish the campaign list alone, from the scores and segments stored in the warehouse."""
     tables = read_tables(spark, source, "customer_records", PREDICTIONS, SEGMENTS)
     campaign = dashboards.campaign_list(attach(*tables.values()), budget)
-    Store(spark, export_path).publish({CAMPAIGN: campaign}, "csv")
+    FixedFiles(spark, export_path).publish({CAMPAIGN: lambda: campaign}, in_parts=[CAMPAIGN])
     return campaign
 
 
-def exported_lines(exports: Store) -> DataFrame:
+def exported_lines(exports: FixedFiles) -> DataFrame:
     """Read the reports back as ``report, row_no, csv_line``, one row per record."""
     records = stack(
         exports.read(name).select(

@@ -6,9 +6,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.churn import BoostedTrees
+from holdfast.operators.joins import stack
 from holdfast.operators.ordering import CONTACT_BUDGET
 from holdfast.plans import dashboard, ingestion, modelling
 from holdfast.plans.manifest import manifest
+from holdfast.sources.fixed_files import FixedFiles
 from holdfast.sources.store import Store
 
 STAGES = ("prepare", "train", "lift", "export")
@@ -53,7 +55,11 @@ def run_everything(
             store.note(finished_stages=wanted[:done])
         steps[stage]()
         store.note(finished_stages=wanted[: done + 1])
-    written = manifest(store, [name for name in OUTPUTS if name in store])
+    written = stack(
+        manifest(place, names)
+        for place in (store, FixedFiles(spark, work_path))
+        if (names := [name for name in OUTPUTS if name in place])
+    )
     return written.withColumnRenamed("report", "output_name")
 
 

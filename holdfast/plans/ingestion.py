@@ -21,7 +21,7 @@ def ingest_customer_files(spark: SparkSession, input_path: str, output_path: str
     """Publish the valid lines as ``accepted`` and quarantine the others as ``rejected``."""
     store = Store(spark, output_path)
     with store.update() as draft:
-        _ingest(draft, input_path)
+        ingest_into(draft, input_path)
     return store
 
 
@@ -35,7 +35,7 @@ def prepare_customer_files(
     """
     store = Store(spark, output_path)
     with store.update() as draft:
-        _ingest(draft, input_path)
+        ingest_into(draft, input_path)
         records = draft.read(ACCEPTED)
         limit = draft.notes["prepared_spender_limit"] = high_spender_limit(records)
         draft.replace(PREPARED, derive_features(records, limit))
@@ -45,7 +45,8 @@ def prepare_customer_files(
     return store
 
 
-def _ingest(draft: Draft, input_path: str) -> None:
+def ingest_into(draft: Draft, input_path: str) -> None:
+    """Validate the files into a draft's accepted and rejected lines, in one pass."""
     validated = customer_files.validate_lines(read_lines(draft.spark, input_path))
     draft.retire(PREPARED, CURRENT_CUSTOMERS)
     draft.route(

@@ -5,11 +5,12 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from holdfast.operators.joins import stack
+from holdfast.sources.fixed_files import FixedFiles
 from holdfast.sources.store import Store
 
 
 def manifest(
-    store: Store,
+    store: Store | FixedFiles,
     names: Iterable[str],
     more_figures: Callable[[str, DataFrame], Sequence[str]] = lambda name, rows: (),
 ) -> DataFrame:

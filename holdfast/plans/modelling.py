@@ -10,18 +10,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.dates import moment, utc_now
-from holdfast.functions.literals import double_sql
+from holdfast.functions.literals import constant, double_sql
 from holdfast.models import churn, reasons, saved
 from holdfast.models.preprocessing import Preprocessor
-from holdfast.models.segments import N_SEGMENTS, fit_segments
+from holdfast.models.segments import N_SEGMENTS, SegmentModel, fit_segments
 from holdfast.models.splits import holdout_split
 from holdfast.models.validation import held_out_areas, train_with_holdout
 from holdfast.operators import evaluation
 from holdfast.operators.audit import require_key
+from holdfast.operators.customer_files import LINE_KEY
 from holdfast.operators.drift import feature_drift
 from holdfast.operators.features import derive_features, high_spender_limit, with_spender_flag
 from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk
-from holdfast.plans.ingestion import CURRENT_CUSTOMERS
+from holdfast.plans.ingestion import ACCEPTED, CURRENT_CUSTOMERS, ingest_into
 from holdfast.schemas import TABLES
 from holdfast.session import checkpoint, run_together
 from holdfast.sources.store import Store
@@ -29,6 +30,7 @@ from holdfast.sources.tables import read_customers
 
 PREDICTIONS = "churn_predictions"
 SEGMENTS = "customer_segments"
+NEW_SEGMENTS = "new_customer_segments"
 REASON_CODES = "churn_reason_codes"
 DRIFT = "feature_drift"
 
@@ -60,7 +62,7 @@ def fit_preprocessor(spark: SparkSession, data_path: str, model_path: str) -> St
     """Fit the preprocessor on all customers and save it, without any classifier."""
     customers, limit = read_for_fitting(spark, data_path)
     models = Store(spark, model_path)
-    with models.update() as draft:
+    with saved.updating(models) as draft:
         saved.save_model(draft, churn.ChurnModel(Preprocessor().fit(customers), {}), limit)
     return models
 
@@ -77,7 +79,7 @@ def train_models(
     """
     customers, limit = read_for_fitting(spark, data_path)
     model, scored = train_with_holdout(customers, candidates)
-    with Store(spark, model_path).update() as draft:
+    with saved.updating(Store(spark, model_path)) as draft:
         saved.save_model(draft, model, limit)
     return scored
 
@@ -95,7 +97,8 @@ def train_and_compare(
     candidates = {churn.BOOSTED: trees, churn.LOGISTIC: churn.Logistic()}
     customers, limit = read_for_fitting(spark, data_path)
     model, scored = train_with_holdout(customers, candidates)
-    with Store(spark, model_path).update() as draft:
+    scored = checkpoint(scored)
+    with saved.updating(Store(spark, model_path)) as draft:
         areas, _ = run_together(
             spark,
             lambda: held_out_areas(scored, candidates),
@@ -124,7 +127,7 @@ def measure_lift(
     scored = saved.load_model(models).score(held_out)
     ranking = rank_by_risk(checkpoint(scored.select("customer_id", "churned", "churn_probability")))
     summary = evaluation.retention_lift(ranking, budget, value_per_customer)
-    with models.update() as draft:
+    with saved.updating(models) as draft:
         run_together(
             spark,
             lambda: draft.replace(saved.DECILE_TABLE, evaluation.decile_lift_table(ranking), "csv"),
@@ -193,12 +196,37 @@ def segment_customers(
     model, _ = run_together(
         spark, lambda: fit_segments(customers, n_segments), lambda: require_key(customers)
     )
-    assignments = model.assign(customers).withColumn("scored_at", moment(scored_at or utc_now()))
     models = Store(spark, model_path)
+    save_segments(models, model, model.assign(customers), scored_at)
+    return models.read(SEGMENTS)
+
+
+def save_segments(
+    models: Store, model: SegmentModel, assigned: DataFrame, scored_at: datetime | None = None
+) -> None:
+    """Replace the model folder's one segment model, together with the assignments made by it."""
+    assignments = assigned.withColumn("scored_at", moment(scored_at or utc_now()))
     with models.update() as draft:
         saved.save_segment_model(draft, model)
         draft.replace(SEGMENTS, assignments.select(*TABLES[SEGMENTS]))
-    return models.read(SEGMENTS)
+
+
+def segment_new_customers(
+    spark: SparkSession, input_path: str, model_path: str, output_path: str
+) -> DataFrame:
+    """Give every valid line of raw customer files a segment by the saved model, refitting nothing.
+
+    The assignments are published together with the accepted and the quarantined lines.
+    """
+    model = saved.load_segment_model(Store(spark, model_path))
+    output = Store(spark, output_path)
+    with output.update() as draft:
+        ingest_into(draft, input_path)
+        placed = model.assign(derive_features(draft.read(ACCEPTED), spender_limit=None))
+        centre = constant(model.centres, "array<array<double>>")[placed["segment_id"]]
+        segment = ("segment_id", "segment_label", "retention_tactic", centre.alias("center"))
+        draft.replace(NEW_SEGMENTS, placed.select(*LINE_KEY, "customer_id", *segment, "distance"))
+    return output.read(NEW_SEGMENTS)
 
 
 def _prepared_store(spark: SparkSession, data_path: str) -> Store | None:

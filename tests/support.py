@@ -1,6 +1,8 @@
 """Helpers that build small inputs and compare results."""
 
+import csv
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schemas import TABLES, Schema
 from holdfast.sources.files import Files
+from holdfast.sources.store import Store
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -56,10 +59,26 @@ def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = Path(folder, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        if path.exists():
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
+def csv_records(path: Path | str) -> list[dict]:
+    """Read a report as an outside tool would: one file, or a folder's in name order, by header."""
+    files = sorted(Path(path).glob("*.csv")) if Path(path).is_dir() else [Path(path)]
+    return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+
+
+def rows_written(store: Store) -> dict[str, int]:
+    """How many rows the store's latest version wrote, for each dataset with any."""
+    (folder,) = Path(store.path).glob(f"v{store.current().number:06d}-*")
+    counts = Counter()
+    for file in folder.rglob("*.parquet"):
+        counts[file.relative_to(folder).parts[0]] += pq.read_metadata(file).num_rows
+    return dict(+counts)
+
+
 def by_key(rows: DataFrame, key: str = "customer_id") -> dict:
     """Collect rows by a column that must be unique."""
     collected = rows.collect()
