@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import churned_by, day, midnight, month_boundaries
+from holdfast.operators.activity import created_through
 from holdfast.operators.feature_base import current_billing
 from holdfast.operators.joins import attach, lookup_join, stack
 from holdfast.session import checkpoint
@@ -102,17 +103,26 @@ def lifetime_value(
 
     The chance of lasting to each coming month is read off the survival curve of their contract
     type, given that they have lasted until now. Charges are taken to stay as they are.
+
+    Current are all who have not left, but for those who sign up after ``as_of``. With an unknown
+    sign-up the tenure is null and the curve is read from month 0. Where a curve says nothing, as
+    beyond the longest tenure seen, nobody is taken to leave.
     """
     # A null contract type has a curve of its own, which a join on the column itself would miss.
     curve = F.to_json(F.array("contract_type")).alias("curve")
     outlook = _expected_months(tenure_survival(customers, as_of), horizon_months)
-    remaining = _observed_lives(customers, as_of).where("churned = 0")
-    return lookup_join(
-        attach(remaining, current_billing(billing)).select("*", curve),
-        checkpoint(outlook.select(curve, "tenure_months", "expected_months")),
-        ["curve", "tenure_months"],
+    on, month = day(as_of), F.zeroifnull("tenure_months").alias("month")
+    is_current = (churned_by(on) == 0) & F.coalesce(created_through(on), F.lit(True))
+    tenure = month_boundaries("created_at", on)
+    remaining = customers.where(is_current).withColumn("tenure_months", tenure)
+    valued = lookup_join(
+        attach(remaining, current_billing(billing)).select("*", curve, month),
+        checkpoint(outlook.select(curve, month, "expected_months")),
+        ["curve", "month"],
         spread_by="customer_id",
-    ).selectExpr(
+        how="left",
+    )
+    return valued.fillna(float(horizon_months), "expected_months").selectExpr(
         "customer_id",
         "contract_type",
         "tenure_months",
@@ -177,12 +187,16 @@ def _observed_lives(customers: DataFrame, as_of: date) -> DataFrame:
 
 
 def _expected_months(curves: DataFrame, horizon_months: int) -> DataFrame:
-    """Fill in the months between a curve's steps and beyond its last, and sum over the horizon."""
+    """Fill in a curve's months from 0 to beyond its last step, and sum over the horizon."""
     tenure = F.col("tenure_months")
     holds_until = F.coalesce(F.lead(tenure).over(_by_tenure()) - 1, tenure + horizon_months)
     coming_months = F.sum("survival").over(_by_tenure().rowsBetween(1, horizon_months))
+    starts = curves.selectExpr("contract_type", "0L AS tenure_months", "1D AS survival")
     return (
-        curves.withColumn("holds_until", holds_until)
+        stack([curves, starts])
+        .groupBy("contract_type", "tenure_months")
+        .agg(F.min("survival").alias("survival"))
+        .withColumn("holds_until", holds_until)
         .withColumn("tenure_months", F.explode(F.sequence(tenure, "holds_until")))
         .withColumn("expected_months", F.try_divide(coming_months, "survival"))
     )

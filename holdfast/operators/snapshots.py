@@ -38,11 +38,14 @@ def month_ends_before(as_of: date, count: int) -> list[date]:
     return ends[::-1]
 
 
-def feature_snapshots(tables: Tables, dates: Sequence[date], keep: Sequence[str] = ()) -> DataFrame:
+def feature_snapshots(
+    tables: Tables, dates: Sequence[date], keep: Sequence[str] = (), with_undated: bool = False
+) -> DataFrame:
     """Give one row per date and customer signed up by then, blind to anything created later.
 
     All dates share the scans, shuffles and joins: a customer stays one row, with an array of
     values for each figure, until the very last step. ``keep`` adds columns of ``customers``.
+    ``with_undated`` adds the customers whose sign-up is unknown, with a null tenure.
     """
     dates = sorted(set(dates))
     rollups = _rollups(tables, dates)
@@ -57,7 +60,7 @@ def feature_snapshots(tables: Tables, dates: Sequence[date], keep: Sequence[str]
     return (
         attach(tables["customers"], *rollups)
         .select("*", F.posexplode(F.array(*map(day, dates))).alias("nth", "snapshot_date"))
-        .where(activity.created_through(on))
+        .where(F.coalesce(activity.created_through(on), F.lit(with_undated)))
         .withColumns({name: F.expr(f"{name}[nth]") for name in figures})
         .withColumns(derived)
         .select("snapshot_date", "customer_id", *SNAPSHOT_FEATURES, "churned", *keep)
@@ -65,13 +68,15 @@ def feature_snapshots(tables: Tables, dates: Sequence[date], keep: Sequence[str]
     )
 
 
-def examples_on(tables: Tables, dates: Sequence[date], horizon_days: int) -> list[DataFrame]:
+def examples_on(
+    tables: Tables, dates: Sequence[date], horizon_days: int, with_undated: bool = False
+) -> list[DataFrame]:
     """For each date, the customers who were still there, with ``churned`` as what followed.
 
     All dates come from one pass, which is written down since training reads them many times.
     """
     examples = materialize(
-        feature_snapshots(tables, dates, keep=[*CATEGORIES, "churned_at"])
+        feature_snapshots(tables, dates, [*CATEGORIES, "churned_at"], with_undated)
         .where("churned = 0")
         .withColumn("churned", churned_by(F.date_add("snapshot_date", horizon_days)))
         .drop("churned_at"),

@@ -2,7 +2,7 @@
 
 The table and its quarantine are published in one step, so a stopped load leaves both as they were.
 A target without the table starts from the source's copy of it, or else empty. Source and target
-may be the same folder.
+may be the same folder. A rejected row stays in quarantine until its ``feed_id`` comes again.
 """
 
 from collections.abc import Callable
@@ -14,9 +14,8 @@ from holdfast.functions.dates import utc_now
 from holdfast.operators import feeds
 from holdfast.plans.modelling import PREDICTIONS, SEGMENTS
 from holdfast.schemas import TABLES
-from holdfast.session import run_together
 from holdfast.sources.store import Store
-from holdfast.sources.tables import empty_table, find_table, read_table
+from holdfast.sources.tables import empty_table, first_holder, read_table
 
 
 def load_segments(
@@ -51,19 +50,11 @@ def _load(
 ) -> DataFrame:
     store = Store(spark, target)
     with store.update() as draft:
-        feed, stored = run_together(
-            spark,
-            lambda: read_table(spark, source, "scoring_feed"),
-            lambda: _first_found(spark, table, target, source),
-        )
-        rejected = check(feed).where("reason IS NOT NULL")
-        draft.replace_all({table: merge(stored, feed), f"{table}_rejected": rejected})
+        feed = read_table(spark, source, "scoring_feed")
+        holder = first_holder(spark, table, target, source)
+        stored = read_table(spark, holder, table) if holder else empty_table(spark, table)
+        quarantine, rejected = f"{table}_rejected", check(feed).where("reason IS NOT NULL")
+        if quarantine in draft:
+            rejected = rejected.unionByName(draft.read(quarantine).join(feed, "feed_id", "anti"))
+        draft.replace_all({table: merge(stored, feed), quarantine: rejected})
     return store.read(table)
-
-
-def _first_found(spark: SparkSession, table: str, *places: str) -> DataFrame:
-    for place in places:
-        rows = find_table(spark, place, table)
-        if rows is not None:
-            return rows
-    return empty_table(spark, table)

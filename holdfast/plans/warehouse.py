@@ -1,5 +1,6 @@
 """Jobs on the warehouse tables: stakeholder reports, the outreach list and in-place scoring."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,12 @@ from holdfast.models.splits import holdout_split
 from holdfast.models.validation import HORIZON_DAYS
 from holdfast.operators import warehouse_reports as reports
 from holdfast.operators.feature_base import (
+    COUNTS,
     FEATURE_TABLES,
     SIGNAL_TABLES,
     VIEW_NAME,
     feature_base,
+    legacy_feature_base,
     publish_view,
 )
 from holdfast.operators.features import derive_features, high_spender_limit
@@ -23,7 +26,13 @@ from holdfast.plans.modelling import PREDICTIONS, SEGMENTS
 from holdfast.schemas import TABLES
 from holdfast.session import checkpoint, run_each, run_together
 from holdfast.sources.store import Draft, Store
-from holdfast.sources.tables import empty_table, find_table, read_tables
+from holdfast.sources.tables import (
+    create_placeholder,
+    find_table,
+    first_holder,
+    read_table,
+    read_tables,
+)
 
 # The outputs of the report run, each with the aggregate that counts the customers it covers.
 CUSTOMERS_COVERED = {
@@ -35,13 +44,21 @@ CUSTOMERS_COVERED = {
     "monthly_churn_trend": "sum(churned_customers)",
 }
 
+LEGACY_VIEW = "legacy_feature_base"
+OVERFLOWS = "overflowing_counts"
+
+log = logging.getLogger(__name__)
+
 
 def run_reports(spark: SparkSession, source: str, target: str, as_of: date) -> DataFrame:
     """Publish the feature base and the five reports on it together, and describe each output.
 
     The activity tables are scanned once; the view and the reports read the written feature base.
+    Scores and segments that have been loaded into the target come before those of the source.
     """
-    tables = read_tables(spark, source, *FEATURE_TABLES, PREDICTIONS)
+    tables = read_tables(spark, source, *FEATURE_TABLES)
+    scores_from = first_holder(spark, PREDICTIONS, target, source) or source
+    tables[PREDICTIONS] = read_table(spark, scores_from, PREDICTIONS)
     store = Store(spark, target)
     with store.update() as draft:
         segments, _ = run_together(
@@ -68,6 +85,22 @@ def run_reports(spark: SparkSession, source: str, target: str, as_of: date) -> D
     )
 
 
+def rebuild_legacy_view(spark: SparkSession, source: str, target: str, as_of: date) -> DataFrame:
+    """Publish the figures of a join-then-aggregate feature view, to reconcile a migration with.
+
+    A count too large for 64 bits is null. The customers who have one are published beside it as
+    ``overflowing_counts``, and a warning tells how many they are.
+    """
+    store, tables = Store(spark, target), read_tables(spark, source, *FEATURE_TABLES)
+    with store.update() as draft:
+        draft.replace(LEGACY_VIEW, legacy_feature_base(tables, as_of))
+        counts = draft.read(LEGACY_VIEW).select("customer_id", *COUNTS)
+        draft.replace(OVERFLOWS, counts.where(" OR ".join(f"{name} IS NULL" for name in COUNTS)))
+    if n_affected := store.read(OVERFLOWS).count():
+        log.warning("Counts of %d customers overflow: %s", n_affected, *store.folders(OVERFLOWS))
+    return store.read(LEGACY_VIEW)
+
+
 def run_sql(spark: SparkSession, source: str, statement: str, as_of: date) -> DataFrame:
     """Run Spark SQL over the warehouse's tables and the view ``churn_feature_base``."""
     found = run_each(spark, lambda name: find_table(spark, source, name), TABLES)
@@ -102,7 +135,7 @@ def train_and_score(
     flatters the model. To look ahead, use ``forecast_churn``.
     """
     store = Store(spark, target)
-    with store.update() as draft:
+    with saved.updating(store) as draft:
         draft.replace(VIEW_NAME, feature_base(read_tables(spark, source, *FEATURE_TABLES), as_of))
         base = draft.read(VIEW_NAME)
         limit = high_spender_limit(base)
@@ -132,16 +165,19 @@ def forecast_churn(
     """Publish each current customer's chance of leaving within the horizon, with the model.
 
     The model learns from the customers as they stood one horizon ago and from who has left since,
-    so it is trained on the same question that it is then asked. Nothing after ``as_of`` is used.
+    so it is trained on the same question that it is then asked. Nothing after ``as_of`` is used,
+    so later sign-ups get no row. A customer with an unknown sign-up is scored at the median tenure.
     """
     if horizon_days < 1:
         raise ValueError(f"The horizon must be at least one day, not {horizon_days}")
     tables = read_tables(spark, source, *SNAPSHOT_TABLES)
-    then, now = examples_on(tables, [as_of - timedelta(days=horizon_days), as_of], horizon_days)
+    dates = [as_of - timedelta(days=horizon_days), as_of]
+    then, now = examples_on(tables, dates, horizon_days, with_undated=True)
     model = churn.train(then, {churn.BOOSTED: trees})
     scores = model.score(now).select("customer_id", "churn_probability", "churn_risk_tier")
     store = Store(spark, target)
-    with store.update(forecast_as_of=str(as_of), forecast_horizon_days=horizon_days) as draft:
+    with saved.updating(store) as draft:
+        draft.notes.update(forecast_as_of=str(as_of), forecast_horizon_days=horizon_days)
         run_together(
             spark,
             lambda: draft.replace(PREDICTIONS, scores),
@@ -151,10 +187,9 @@ def forecast_churn(
 
 
 def _ensure_segments(draft: Draft, source: str) -> DataFrame:
-    """Use the source's segment table, else the target's, which is created empty if absent."""
-    segments = find_table(draft.spark, source, SEGMENTS)
-    if segments is not None:
-        return segments
+    """Use the target's segment table, else the source's; without either, create it empty."""
+    if holder := first_holder(draft.spark, SEGMENTS, draft.path, source):
+        return read_table(draft.spark, holder, SEGMENTS)
     if SEGMENTS not in draft:
-        draft.replace(SEGMENTS, empty_table(draft.spark, SEGMENTS))
+        create_placeholder(draft, SEGMENTS)
     return draft.read(SEGMENTS)

@@ -54,17 +54,17 @@ def customer_lifetime_value(
 
 
 def engagement_before_churn(
-    spark: SparkSession, source: str, as_of: date = REPORT_DATE
+    spark: SparkSession, source: str, as_of: date = REPORT_DATE, log_start: date = SESSION_LOG_START
 ) -> DataFrame:
     """How logins fade in the twelve weeks before a cancellation."""
     customers, sessions = read_tables(spark, source, "customers", "login_sessions").values()
-    return lifecycle.engagement_before_churn(customers, sessions, SESSION_LOG_START, as_of)
+    return lifecycle.engagement_before_churn(customers, sessions, log_start, as_of)
 
 
 def approx_rolling_active_customers(
-    spark: SparkSession, source: str, as_of: date = REPORT_DATE
+    spark: SparkSession, source: str, as_of: date = REPORT_DATE, log_start: date = SESSION_LOG_START
 ) -> DataFrame:
     """Estimated customers and logins in the 30-day window of every day that the log covers."""
-    first_full_window = SESSION_LOG_START + timedelta(days=LOGIN_WINDOW_DAYS)
+    first_full_window = log_start + timedelta(days=LOGIN_WINDOW_DAYS)
     sessions = read_table(spark, source, "login_sessions")
     return rolling_active_customers(sessions, first_full_window, as_of)

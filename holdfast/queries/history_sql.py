@@ -98,12 +98,12 @@ WITH curves AS MATERIALIZED ({TENURE_SURVIVAL}),
 remaining AS (
     SELECT customer_id, contract_type,
            date_diff('month', date_trunc('month', created_at), DATE '2024-02-15') AS tenure_months
-    FROM customers WHERE created_at <= '2024-02-15' AND (churned_at <= '2024-02-15') IS NOT TRUE),
+    FROM customers WHERE (created_at >= '2024-02-16' OR churned_at <= '2024-02-15') IS NOT TRUE),
 chances AS (
     SELECT customer_id, coalesce(product(1 - n_churned / n_at_risk), 1) AS chance
     FROM (SELECT *, unnest(generate_series(1, 24)) AS ahead FROM remaining) own
     LEFT JOIN curves ON curves.contract_type IS NOT DISTINCT FROM own.contract_type
-        AND curves.tenure_months BETWEEN own.tenure_months + 1 AND own.tenure_months + ahead
+        AND curves.tenure_months - coalesce(own.tenure_months, 0) BETWEEN 1 AND ahead
     GROUP BY customer_id, ahead)
 SELECT remaining.*, monthly_charges, expected_months,
        monthly_charges * expected_months AS expected_revenue

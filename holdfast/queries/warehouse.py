@@ -41,7 +41,7 @@ def churn_feature_base(spark: SparkSession, source: str, as_of: date = REPORT_DA
 
 def legacy_feature_base(spark: SparkSession, source: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The feature rows of a join-then-aggregate view, inflated counts included."""
-    return base.legacy_feature_base(read_tables(spark, source, *base.FEATURE_TABLES), as_of)
+    return warehouse.rebuild_legacy_view(spark, source, scratch_folder(spark, "legacy"), as_of)
 
 
 def feature_base_reconciliation(

@@ -14,29 +14,35 @@ from holdfast.schemas import (
 )
 from holdfast.session import materialize, run_each
 from holdfast.sources.files import Files
-from holdfast.sources.store import CSV_DIALECT, Store
+from holdfast.sources.store import CSV_DIALECT, Draft, Store
 
 CATALOG_PREFIX = "catalog:"
 
+_PLACEHOLDER = "placeholder"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of Parquet tables keeps the table ``name``, as a file or a folder of files."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def find_table(spark: SparkSession, source: str, name: str) -> DataFrame | None:
+def find_table(
+    spark: SparkSession, source: str, name: str, or_placeholder: bool = True
+) -> DataFrame | None:
     """Read a declared table, or return None if ``source`` has none of that name.
 
     ``source`` is ``catalog:<database>`` or a folder. In a folder, a table that a job has published
-    there comes before the plain ``<name>.parquet`` that it was made from.
+    there comes before the plain ``<name>.parquet`` that it was made from, and a placeholder after
+    it.
     """
     if source.startswith(CATALOG_PREFIX):
         qualified = f"{source.removeprefix(CATALOG_PREFIX)}.{name}"
         rows = spark.table(qualified) if spark.catalog.tableExists(qualified) else None
     else:
         store = Store(spark, source)
-        rows = store.read_if_present(name)
-        if rows is None and store.files.exists(f"{name}.parquet"):
+        is_placeholder = any(part.startswith(_PLACEHOLDER) for part in store.parts(name))
+        rows = store.read_if_present(name) if or_placeholder or not is_placeholder else None
+        if (rows is None or is_placeholder) and store.files.exists(f"{name}.parquet"):
             rows = spark.read.parquet(table_path(source, name))
     if rows is None:
         return None
@@ -63,6 +69,17 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return small_table(spark, [], TABLES[name])
 
 
+def create_placeholder(draft: Draft, name: str) -> None:
+    """Create a declared table without rows, which gives way to any real table of that name."""
+    draft.append(name, empty_table(draft.spark, name), _PLACEHOLDER)
+
+
+def first_holder(spark: SparkSession, name: str, *sources: str) -> str | None:
+    """The first of ``sources`` that has a real table of this name."""
+    holders = (s for s in sources if find_table(spark, s, name, or_placeholder=False) is not None)
+    return next(holders, None)
+
+
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Tell Parquet from text by the name of ``path`` or, failing that, of a file in it."""
     files = Files(spark, path)

@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 from holdfast.models import churn, reasons, saved, splits
 from holdfast.operators.snapshots import SNAPSHOT_TABLES
 from holdfast.plans import modelling
-from holdfast.queries import features, features_sql, history_sql, warehouse
+from holdfast.queries import features, features_sql, history, history_sql, warehouse
 from holdfast.queries import modelling as queries
 from holdfast.schemas import MissingInputError
 from holdfast.sources.store import Store
 from holdfast.sources.tables import table_path
-from tests.support import assert_same_rows, by_key, column, pairwise_auc, sql_tables, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    by_key,
+    column,
+    pairwise_auc,
+    sql_tables,
+    write_tables,
+)
 
 
 def assert_beats_the_contract_rule(sql, table, rows, score, label="churned"):
@@ -184,7 +192,7 @@ def test_the_forecast_looks_ahead_without_seeing_the_future(spark, source, sql,
     as_of, past = date(2023, 12, 15), tmp_path / "past"
     past.mkdir()
     for table in SNAPSHOT_TABLES:
-        rows = sql.table(table).filter(f"created_at::DATE <= '{as_of}'")
+        rows = sql.table(table).filter(f"(created_at::DATE > '{as_of}') IS NOT TRUE")
         if table == "customers":
             known = f"if(churned_at <= '{as_of}', churned_at, NULL)"
             rows = rows.select(f"* REPLACE ({known} AS churned_at)")
@@ -194,13 +202,35 @@ def test_the_forecast_looks_ahead_without_seeing_the_future(spark, source, sql,
 
     outcomes = f"""
         SELECT customer_id, ((churned_at <= DATE '{as_of}' + 60) IS TRUE)::INT FROM customers
-        WHERE created_at::DATE <= '{as_of}' AND (churned_at <= '{as_of}') IS NOT TRUE"""
+        WHERE (created_at::DATE > '{as_of}' OR churned_at <= '{as_of}') IS NOT TRUE"""
     left = dict(sql.sql(outcomes).fetchall())
     rows = [{**row.asDict(), "churned": left.pop(row.customer_id)} for row in scores.collect()]
     assert not left
     assert_beats_the_contract_rule(sql, "customers", rows, "churn_probability")
 
 
+def test_every_current_customer_gets_a_forecast_and_a_value(spark, tmp_path):
+    lives = {
+        "undated": (None, None),
+        "loyal": ("2023-01-10", None),
+        "today": ("2024-02-15 18:00", None),
+        "gone": ("2023-01-10", "2024-01-10"),
+        "undated and gone": (None, "2023-05-01"),
+        "tomorrow": ("2024-02-16", None),
+    }
+    customers = [
+        {"customer_id": name, "created_at": start and at(start), "churned_at": end and at(end)}
+        for name, (start, end) in lives.items()
+    ]
+    source = write_tables(tmp_path, customers=customers)
+    forecast = by_key(warehouse.churn_forecast(spark, source))
+    values = by_key(history.customer_lifetime_value(spark, source))
+    assert forecast.keys() == values.keys() == {"undated", "loyal", "today"}
+    assert 0 <= forecast["undated"].churn_probability <= 1
+    # One of two customers left in month 12, so 11 months are certain and 13 have even odds.
+    assert (values["undated"].tenure_months, values["undated"].expected_months) == (None, 17.5)
+
+
 def test_the_warehouse_model_scores_and_tiles_every_customer(spark, source, sql):
     rows = warehouse.warehouse_train_and_score(spark, source).collect()
     rows.sort(key=lambda row: (-row.churn_probability, row.customer_id))
