@@ -32,12 +32,12 @@ def known_outcomes(scored: DataFrame, *keep: str) -> DataFrame:
 def auc_roc(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The share of churner and stayer pairs that the scores order rightly, ties counting half."""
     return (
-        _score_ladder(outcomes, ["n_customers"], by)
+        score_ladder(outcomes, ["n_customers"], by)
         .groupBy(*by)
         .agg(
             F.expr("ifnull(sum(n_churners), 0) AS n_churners"),
             F.expr("ifnull(sum(n_customers - n_churners), 0) AS n_active"),
-            _area_from_ranks(),
+            area_from_ranks(),
         )
     )
 
@@ -45,7 +45,7 @@ def auc_roc(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def roc_curve(outcomes: DataFrame) -> DataFrame:
     """Give hits, false alarms and precision with every distinct score as the threshold."""
     false_alarms = "(running_n_customers - running_n_churners)"
-    return _score_ladder(outcomes, ["n_customers", "n_churners"]).selectExpr(
+    return score_ladder(outcomes, ["n_customers", "n_churners"]).selectExpr(
         "churn_probability AS threshold",
         "running_n_churners AS true_positives",
         f"{false_alarms} AS false_positives",
@@ -145,7 +145,7 @@ def quality_by(outcomes: DataFrame, group: str, budget: float = CONTACT_BUDGET)
         .agg(
             F.sum("n_customers").alias("n_customers"),
             F.sum("n_churners").alias("n_churners"),
-            _area_from_ranks(),
+            area_from_ranks(),
             F.expr("try_divide(sum(n_reached), max(n_contacted)) AS model_precision"),
         )
         .selectExpr("*", "try_divide(model_precision, n_churners / n_customers) AS lift")
@@ -156,13 +156,13 @@ def outcome_counts() -> list[Column]:
     return [F.count("*").alias("n_customers"), F.sum("churned").alias("n_churners")]
 
 
-def _score_ladder(outcomes: DataFrame, counts: list[str], by: Sequence[str] = ()) -> DataFrame:
+def score_ladder(outcomes: DataFrame, counts: list[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score, with running totals from the highest score down."""
     per_score = outcomes.groupBy(*by, "churn_probability").agg(*outcome_counts())
     return running_totals(per_score, counts, [F.desc("churn_probability")], by)
 
 
-def _area_from_ranks() -> Column:
+def area_from_ranks() -> Column:
     """The Mann-Whitney statistic, from the churners' mid-ranks on a score ladder.
 
     Ranks are doubled to stay whole, and summed as decimals as pair counts outgrow 64 bits.

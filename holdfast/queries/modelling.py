@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from holdfast.models import churn, clustering, saved, segments, validation
 from holdfast.operators.features import derive_features
+from holdfast.operators.joins import stack
 from holdfast.operators.snapshots import SNAPSHOT_TABLES
 from holdfast.plans import dashboard, modelling
 from holdfast.plans.full_run import run_everything
+from holdfast.plans.promotion import promote_if_better
 from holdfast.queries.features import engineer_features
-from holdfast.session import scratch_folder
+from holdfast.session import checkpoint, scratch_folder
 from holdfast.sources.store import Store
 from holdfast.sources.tables import read_table, read_tables, table_path
 
 BACKTEST_DATES = (date(2023, 9, 30), date(2023, 11, 30))
+PUBLISHED_BUDGETS = (0.25, 0.2)
 
 
 def train_churn_models(spark: SparkSession, source: str) -> DataFrame:
@@ -57,6 +60,23 @@ def dashboard_export(spark: SparkSession, source: str) -> DataFrame:
     return dashboard.exported_lines(exports)
 
 
+def dashboard_publish(spark: SparkSession, source: str) -> DataFrame:
+    """Publish for one contact budget after another, and tell what the fixed paths then hold."""
+    folder, seen = scratch_folder(spark, "published"), []
+    paths = f"{folder}/models", f"{folder}/exports"
+    for run_no, budget in enumerate(PUBLISHED_BUDGETS, start=1):
+        dashboard.publish_dashboards(spark, _extract(source), *paths, budget)
+        found = dashboard.inspect_published(spark, *paths)
+        seen.append(checkpoint(found.selectExpr(f"{run_no} AS run_no", "*")))
+    return stack(seen)
+
+
+def model_promotion_run(spark: SparkSession, source: str) -> DataFrame:
+    """Test a new model against the stored scores, and replace them if it is clearly better."""
+    model_path, target = scratch_folder(spark, "models"), scratch_folder(spark, "promotion")
+    return promote_if_better(spark, _extract(source), model_path, source, target)
+
+
 def retention_full_run(spark: SparkSession, source: str) -> DataFrame:
     """Run everything from the raw customer files to the exports, and count each output's rows."""
     lines = table_path(source, "customer_file_lines")
@@ -84,6 +104,14 @@ def segment_customers(spark: SparkSession, source: str) -> DataFrame:
     return modelling.segment_customers(spark, _extract(source), model_path).drop("scored_at")
 
 
+def segment_new_customers(spark: SparkSession, source: str) -> DataFrame:
+    """The segment and tactic of each line of the customer files, by the extract's saved model."""
+    model_path, output_path = scratch_folder(spark, "segments"), scratch_folder(spark, "newcomers")
+    modelling.segment_customers(spark, _extract(source), model_path)
+    lines = table_path(source, "customer_file_lines")
+    return modelling.segment_new_customers(spark, lines, model_path, output_path)
+
+
 def label_segments(spark: SparkSession, source: str) -> DataFrame:
     """The name and tactic that each stored cluster earns by its customers' current behaviour."""
     records, stored = read_tables(spark, source, "customer_records", "customer_segments").values()

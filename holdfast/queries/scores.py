@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.risk import risk_tier
-from holdfast.operators import estimates, evaluation
+from holdfast.models.recalibration import recalibrate
+from holdfast.operators import estimates, evaluation, uncertainty
 from holdfast.operators.ordering import rank_by_risk
 from holdfast.sources.tables import read_table, read_tables
 
@@ -49,6 +50,16 @@ def score_calibration(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.calibration(_outcomes(spark, source))
 
 
+def score_recalibration(spark: SparkSession, source: str) -> DataFrame:
+    """Every stored score beside the churn rate that customers with such a score really have."""
+    return recalibrate(read_table(spark, source, "churn_predictions"), _outcomes(spark, source))
+
+
+def lift_confidence_intervals(spark: SparkSession, source: str) -> DataFrame:
+    """The precisions, the lift and the ROC area, each with its 95% confidence limits."""
+    return uncertainty.confidence_intervals(_outcomes(spark, source))
+
+
 def model_quality_by_segment(spark: SparkSession, source: str) -> DataFrame:
     """In which customer segments the scores rank and target churners well or badly."""
     return evaluation.quality_by(_outcomes(spark, source, "customer_segment"), "customer_segment")
