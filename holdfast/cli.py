@@ -18,13 +18,16 @@ from holdfast.plans import (
     history,
     ingestion,
     modelling,
+    promotion,
     utilities,
     warehouse,
 )
 from holdfast.queries import named_queries
 from holdfast.schemas import MissingInputError
 from holdfast.session import build_session
+from holdfast.sources.fixed_files import FixedFiles
 from holdfast.sources.store import Store
+from holdfast.sources.tables import read_table
 from holdfast.streaming import (
     activity_features,
     churn_trend,
@@ -43,13 +46,22 @@ def run_query(
     name: str,
     source: str,
     target: str,
-    as_of: date,
+    as_of: date | None = None,
+    log_start: date | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Publish the result of one of the ``queries``, such as ``scores.auc_roc``."""
     query, store = named_queries()[name], Store(spark, target)
-    dated = {"as_of": as_of} if "as_of" in inspect.signature(query).parameters else {}
-    store.publish({query.__name__: query(spark, source, **dated)}, file_format)
+    parameters = inspect.signature(query).parameters
+    dates = {key: value for key, value in (("as_of", as_of), ("log_start", log_start)) if value}
+    if unused := sorted(dates.keys() - parameters.keys()):
+        raise SystemExit(f"holdfast: {name} takes no --{unused[0].replace('_', '-')}")
+    if "as_of" in parameters:
+        dates.setdefault("as_of", utc_now().date())
+    if "log_start" in parameters and not log_start:
+        first_day = read_table(spark, source, "login_sessions").selectExpr("date(min(created_at))")
+        dates["log_start"] = first_day.first()[0] or dates["as_of"]
+    store.publish({query.__name__: query(spark, source, **dates)}, file_format)
     return store.read(query.__name__)
 
 
@@ -60,7 +72,6 @@ def list_queries() -> None:
 
 
 COMMANDS: dict[str, Callable] = {
-    "sample": utilities.write_sample,
     "run": full_run.run_everything,
     "ingest": ingestion.ingest_customer_files,
     "prepare": ingestion.prepare_customer_files,
@@ -71,12 +82,16 @@ COMMANDS: dict[str, Callable] = {
     "explain": modelling.explain_campaign,
     "drift": modelling.check_drift,
     "segment": modelling.segment_customers,
+    "segment-new": modelling.segment_new_customers,
+    "promote": promotion.promote_if_better,
     "export": dashboard.export_dashboards,
+    "publish": dashboard.publish_dashboards,
     "campaign": dashboard.export_campaign,
     "queries": list_queries,
     "report": run_query,
     "sql": warehouse.run_sql,
     "warehouse-reports": warehouse.run_reports,
+    "warehouse-legacy": warehouse.rebuild_legacy_view,
     "warehouse-campaign": warehouse.export_active_campaign,
     "warehouse-score": warehouse.train_and_score,
     "warehouse-forecast": warehouse.forecast_churn,
@@ -105,9 +120,10 @@ _OPTIONS = {
     "decay": {"type": float, "help": "the weight that earlier batches keep"},
     "file_format": {"choices": ["parquet", "csv", "json"]},
     "horizon_days": {"type": int, "help": "how far ahead a cancellation counts"},
+    "input_format": {"choices": file_scoring.INPUT_FORMATS},
     "load_time": {"type": datetime.fromisoformat, "help": "stands in for a missing scored_at"},
     "loads": {"type": datetime.fromisoformat, "nargs": "+", "help": "where each load ends"},
-    "n_customers": {"type": int},
+    "log_start": {"type": date.fromisoformat, "help": "by default the day of the first session"},
     "n_segments": {"type": int},
     "name": {"required": True, "choices": list(named_queries()), "metavar": "AREA.QUERY"},
     "rebuild": {"action": "store_true", "help": "also redo the dates that are finished"},
@@ -179,10 +195,12 @@ def _options_of(job: Callable) -> dict[str, dict]:
     return options
 
 
-def _print_result(result: DataFrame | Store | None) -> None:
+def _print_result(result: DataFrame | Store | FixedFiles | None) -> None:
     if isinstance(result, DataFrame):
         result.show(truncate=40)
     elif isinstance(result, Store):
         for name in sorted(result.current().datasets):
             for folder in result.folders(name):
                 print(name, folder, sep="\t")
+    elif isinstance(result, FixedFiles):
+        print(*map(result.path_of, result.names()), sep="\n")

@@ -1,4 +1,6 @@
-"""Small jobs for getting started and for looking after a store."""
+"""Small jobs for looking after a store."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,13 +8,9 @@ from holdfast.functions.literals import small_table
 from holdfast.schemas import MissingInputError
 from holdfast.sources import catalog
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.sample_data import generate_customers
-from holdfast.sources.store import CSV_DIALECT, Store
-
+from holdfast.sources.store import Store
 
-def write_sample(spark: SparkSession, output_path: str, n_customers: int = 1_000_000) -> None:
-    """Write an invented customer extract as headered CSV files into a new folder."""
-    generate_customers(spark, n_customers).write.csv(output_path, header=True, **CSV_DIALECT)
+log = logging.getLogger(__name__)
 
 
 def read_dataset(spark: SparkSession, store_path: str, dataset: str) -> DataFrame:
@@ -34,10 +32,14 @@ def register_tables(spark: SparkSession, store_path: str, database: str) -> Data
     """Give a store's reports and tables fixed names in a catalog database, and list them.
 
     Run it after each job. Dashboards then follow the new rows, and jobs that read
-    ``catalog:<database>`` see the predictions and segments that were written back.
+    ``catalog:<database>`` see the predictions and segments that were written back. A table in
+    several parts has no one folder to point at, and is left out with a warning.
     """
     store = open_store(spark, store_path)
     names = catalog.plain_datasets(store)
+    for name, dataset in store.current().datasets.items():
+        if dataset.file_format and name not in names:
+            log.warning("Not registering %s, which lies in parts; read it with 'show'", name)
     for name in names:
         catalog.register(store, name, database)
     listed = [(name, *store.folders(name)) for name in names]

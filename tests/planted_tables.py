@@ -5,6 +5,7 @@ The NPS score is the only column that tells who will leave, so a model has one t
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 from holdfast.functions.risk import TACTICS
 from holdfast.schemas import CATEGORIES, CUSTOMER_RECORD, MEASURES
@@ -15,26 +16,39 @@ PLANTED_CAUSE = "nps_score"
 N_PLANTED = 1_200
 
 
+def planted_record(name: str, dice: random.Random) -> dict:
+    score = dice.randrange(11)
+    return {
+        "customer_id": name,
+        **{column: dice.randrange(40) for column in MEASURES},
+        **{column: dice.choice(["monthly", "annual", "none"]) for column in CATEGORIES},
+        PLANTED_CAUSE: score,
+        "churned": int(dice.random() < (0.9 if score < 3 else 0.02)),
+    }
+
+
+def planted_records(n_customers: int) -> list[dict]:
+    dice = random.Random(0)
+    return [planted_record(f"CUST_{number:08d}", dice) for number in range(n_customers)]
+
+
+def write_extract(folder: str, records: list[dict]) -> None:
+    """Write customer records into a new folder, as one headered CSV file."""
+    Path(folder).mkdir()
+    lines = [",".join(CUSTOMER_RECORD), *map(_csv_line, records)]
+    Path(folder, "extract.csv").write_text("\n".join(lines))
+
+
 def planted_tables(seed: int = 2) -> dict[str, list]:
     dice, tables = random.Random(seed), awkward_tables()
 
-    def record(name: str) -> dict:
-        score = dice.randrange(11)
-        return {
-            "customer_id": name,
-            **{column: dice.randrange(40) for column in MEASURES},
-            **{column: dice.choice(["monthly", "annual", "none"]) for column in CATEGORIES},
-            PLANTED_CAUSE: score,
-            "churned": int(dice.random() < (0.9 if score < 3 else 0.02)),
-        }
-
     def some_time():
         return at("2023-10-01") + timedelta(hours=dice.randrange(195 * 24))
 
     tables["customer_file_lines"].append(("planted.csv", 1, ",".join(CUSTOMER_RECORD)))
     for number in range(N_PLANTED):
         name, visit = f"P{number:04d}", some_time()
-        customer, newcomer = record(name), record(f"N{number:04d}")
+        customer, newcomer = planted_record(name, dice), planted_record(f"N{number:04d}", dice)
         left = some_time() if customer["churned"] else None
         rows = {
             "customer_records": customer,

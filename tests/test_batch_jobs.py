@@ -7,6 +7,7 @@ import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.models import saved
@@ -19,27 +20,26 @@ from holdfast.plans import (
     modelling,
     warehouse,
 )
-from holdfast.plans.utilities import write_sample
 from holdfast.queries import LOAD_TIME, dashboards_sql, history_sql, loading_sql
+from holdfast.schemas import TABLES
 from holdfast.sources.store import Store
 from holdfast.sources.tables import read_table
+from tests.planted_tables import planted_records, write_extract
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     at,
     by_key,
     column,
+    csv_records,
+    frame,
+    rows_written,
     sql_tables,
     stopping_at_publication,
+    write_tables,
 )
 
 
-def csv_records(store: Store, name: str) -> list[dict]:
-    """Read a published report as an outside tool would: its files in name order, by header."""
-    (folder,) = store.folders(name)
-    files = sorted(Path(folder).glob("*.csv"))
-    return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
-
-
 def copy_tables(source: str, folder: Path, without: str) -> str:
     return str(shutil.copytree(source, folder, ignore=shutil.ignore_patterns(f"{without}.*")))
 
@@ -56,12 +56,11 @@ def test_lift_is_measured_on_held_out_customers_only(measured_models, training_r
     labels = [row.churned for row in held_out]
     contacted = labels[: len(labels) // 5]
 
-    (file,) = Path(measured_models.folders(saved.LIFT_SUMMARY)[0]).glob("*.json")
-    summary = json.loads(file.read_text())
+    summary = json.loads(Path(measured_models.path, "retention_lift.json").read_text())
     assert summary["baseline_precision"] == sum(labels) / len(labels)
     assert summary["model_precision"] == sum(contacted) / len(contacted)
     assert summary["lift_pct"] >= 30
-    deciles = csv_records(measured_models, saved.DECILE_TABLE)
+    deciles = csv_records(f"{measured_models.path}/decile_lift_table.csv")
     assert sum(int(row["n_customers"]) for row in deciles) == len(labels)
     assert float(deciles[-1]["cumulative_lift"]) == 1
 
@@ -70,7 +69,7 @@ def test_exports_are_consistent_and_replaced(
     spark, extract, sql, measured_models, model_path, tmp_path
 ):
     exports = dashboard.export_dashboards(spark, extract, measured_models.path, f"{tmp_path}/new")
-    reports = {name: csv_records(exports, name) for name in dashboard.REPORTS}
+    reports = {name: csv_records(f"{tmp_path}/new/{name}.csv") for name in dashboard.REPORTS}
     scores = by_key(modelling.score_customers(spark, extract, model_path, f"{tmp_path}/scores"))
     pairs = sorted(sql.sql(dashboards_sql.SEGMENT_CHURN_ANALYSIS).fetchall())
     a_fifth = len(scores) // 5
@@ -92,7 +91,17 @@ def test_exports_are_consistent_and_replaced(
 
     dashboard.export_dashboards(spark, extract, model_path, exports.path, budget=0.1)
     assert dashboard.DECILES not in exports
-    assert len(csv_records(exports, dashboard.CAMPAIGN)) == len(scores) // 10
+    assert csv_records(f"{tmp_path}/new/05_decile_lift.csv") == []
+    listed = csv_records(f"{tmp_path}/new/06_retention_campaign_list.csv")
+    assert [row["customer_id"] for row in listed] == by_risk[: len(scores) // 10]
+
+    models = Store(spark, model_path)
+    customers = modelling.read_for_scoring(extract, models)
+    placed = by_key(saved.load_segment_model(models).assign(customers))
+    stored = by_key(models.read(modelling.SEGMENTS))
+    for row in listed:
+        name = row["customer_id"]
+        assert row["segment_label"] == placed[name].segment_label == stored[name].segment_label
 
 
 def test_exploration_includes_lift_results_only_if_saved(
@@ -108,7 +117,7 @@ def test_exploration_includes_lift_results_only_if_saved(
 
 def test_the_full_run_resumes_after_a_stop(spark, tmp_path):
     inbox, work = f"{tmp_path}/inbox", f"{tmp_path}/work"
-    write_sample(spark, inbox, 400)
+    write_extract(inbox, planted_records(400))
     # A made-up delivery with one repeated customer and one broken line.
     Path(inbox, "z.csv").write_text("customer_id,churned\nCUST_00000001,1\nbroken\n")
     store = Store(spark, work)
@@ -150,6 +159,42 @@ def test_the_segment_table_is_created_but_never_emptied(spark, awkward_source, t
     assert spark.table("churn_feature_base").count() == first["churn_feature_base"].n_rows
 
 
+def test_reports_use_a_segment_table_that_arrives_late_and_then_upserts_to_it(
+    spark, awkward_source, tmp_path
+):
+    folder = copy_tables(awkward_source, tmp_path / "warehouse", without="customer_segments")
+
+    def n_summarized(target: str) -> int:
+        outputs = warehouse.run_reports(spark, folder, target, date(2024, 2, 15))
+        return by_key(outputs, "report")["segment_summary"].n_customers
+
+    assert n_summarized(folder) == 0
+    someone = read_table(spark, folder, "customers").first().customer_id
+    arrival = frame(spark, [(someone, 0)], "customer_segments")
+    arrival.write.parquet(f"{folder}/customer_segments.parquet")
+    assert n_summarized(folder) == 1
+    feed_loads.load_segments(spark, folder, f"{tmp_path}/target", LOAD_TIME)
+    assert n_summarized(f"{tmp_path}/target") > 1
+
+
+def test_rejects_stay_in_quarantine_until_they_are_sent_again(spark, tmp_path):
+    target = Store(spark, f"{tmp_path}/target")
+    deliveries = [(1, "a", 7.0), (2, "b", 8.0)], [(2, "b", 0.8), (3, None, 0.1)]
+    for number, feed in enumerate(deliveries):
+        source = write_tables(tmp_path / str(number), scoring_feed=feed)
+        feed_loads.load_predictions(spark, source, target.path, LOAD_TIME)
+    assert sorted(column(target.read("churn_predictions_rejected"), "feed_id")) == [1, 3]
+
+
+def test_legacy_counts_that_overflow_are_reported(spark, tmp_path, caplog):
+    row = {"customer_id": "busy", "created_at": at("2024-02-01")}
+    tables = dict.fromkeys(warehouse.FEATURE_TABLES, [row] * 7000) | {"customers": [row, ("calm",)]}
+    source = write_tables(tmp_path, **tables)
+    warehouse.rebuild_legacy_view(spark, source, source, date(2024, 2, 15))
+    assert column(Store(spark, source).read(warehouse.OVERFLOWS), "customer_id") == ["busy"]
+    assert "Counts of 1 customers overflow" in caplog.text
+
+
 @pytest.mark.parametrize(
     "load, table, statement, reasons",
     [
@@ -210,8 +255,27 @@ def test_daily_loads_resume_and_never_apply_twice(spark, awkward_source, tmp_pat
     assert store.folders(history.DAILY_ACTIVITY)[0] == july
 
 
+def test_a_lagging_table_and_a_half_delivered_load_lose_nothing(spark, tmp_path):
+    source, store = str(tmp_path), Store(spark, f"{tmp_path}/target")
+
+    def merge_after(sessions, transactions):
+        for table, rows in (("login_sessions", sessions), ("customer_transactions", transactions)):
+            rows = [(n, "a", x, at(day), at(f"2024-02-10 {hour}")) for n, x, day, hour in rows]
+            pq.write_to_dataset(arrow_table(rows, TABLES[table]), f"{source}/{table}.parquet")
+        merged = history.merge_daily_activity(spark, source, store.path)
+        assert_same_rows(merged, sql_tables(source).sql(history_sql.DAILY_ACTIVITY_MERGE))
+
+    login = (1, 5.0, "2024-02-10", "10:00")
+    merge_after([login, (2, 1.0, "2024-02-03", "07:00")], [(1, 10.0, "2024-02-10", "08:00")])
+    merge_after([login, (3, None, "2024-02-10", "10:00")], [(2, 90.0, "2024-02-10", "09:00")])
+    before = set(store.folders(history.DAILY_ACTIVITY))
+    merge_after([(4, 2.0, "2024-02-03", "10:00")], [])
+    (rewritten,) = before - set(store.folders(history.DAILY_ACTIVITY))
+    assert rewritten.endswith("2024-02-03") and rows_written(store)[history.DAILY_ACTIVITY] == 1
+
+
 def test_the_outreach_file_is_in_contact_order(spark, awkward_source, tmp_path):
     target = str(tmp_path)
     listed = warehouse.export_active_campaign(spark, awkward_source, target, date(2024, 2, 15), 0.7)
-    written = csv_records(Store(spark, target), "active_customer_campaign")
+    written = csv_records(*Store(spark, target).folders("active_customer_campaign"))
     assert [int(row["contact_rank"]) for row in written] == list(range(1, listed.count() + 1))

@@ -3,6 +3,8 @@
 import pytest
 
 from holdfast import cli
+from holdfast.sources.store import Store
+from tests.support import at, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -55,3 +57,17 @@ def test_a_listed_query_is_written_for_the_given_date(awkward_source, tmp_path,
 def test_a_missing_input_ends_in_one_line(tmp_path):
     with pytest.raises(SystemExit, match="has no table customers"):
         cli.main(["warehouse-reports", "--source", str(tmp_path), "--target", str(tmp_path)])
+
+
+def test_a_date_is_refused_by_a_query_that_takes_none(tmp_path):
+    places = [f"--source={tmp_path}", f"--target={tmp_path}"]
+    with pytest.raises(SystemExit, match="scores.auc_roc takes no --as-of"):
+        cli.main(["report", "--name=scores.auc_roc", *places, "--as-of=2023-04-01"])
+
+
+@pytest.mark.parametrize("options, n_days", [([], 11), (["--log-start=2020-01-09"], 3)])
+def test_the_session_log_starts_with_its_first_row_or_as_given(spark, tmp_path, options, n_days):
+    folder = write_tables(tmp_path, login_sessions=[(1, "a", 1.0, at("2020-01-01"))])
+    query = ["--name=history.approx_rolling_active_customers", "--as-of=2020-02-10"]
+    cli.main(["report", *query, f"--source={folder}", f"--target={folder}", *options])
+    assert Store(spark, folder).read("approx_rolling_active_customers").count() == n_days

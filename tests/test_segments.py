@@ -6,14 +6,30 @@ import numpy as np
 import pytest
 
 from holdfast.functions.risk import TACTICS
-from holdfast.models import clustering, saved
-from holdfast.models.segments import NAMING_COLUMNS, SEGMENT_NAMES, label_segments, name_segments
+from holdfast.models import churn, clustering, saved
+from holdfast.models.segments import (
+    NAMING_COLUMNS,
+    SEGMENT_NAMES,
+    fit_segments,
+    label_segments,
+    name_segments,
+)
 from holdfast.plans import modelling
 from holdfast.queries import LOAD_TIME, features, features_sql
 from holdfast.queries import modelling as queries
+from holdfast.schemas import MissingInputError
 from holdfast.sources.store import Store
 from holdfast.sources.tables import table_path
-from tests.support import assert_same_rows, by_key, column, frame, sql_tables, write_tables
+from tests.planted_tables import planted_records
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    column,
+    frame,
+    spark_settings,
+    sql_tables,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -126,4 +142,36 @@ def test_the_sweep_reports_converged_clusters(spark, any_source, points):
         after_moving = sum(points[own].var(axis=0).sum() * own.sum() for own in members)
         assert after_moving >= 0.98 * clusters.within_ss.sum()
     totals = report.groupby("k").within_ss.sum()
-    assert totals[7] < totals[3]
+    assert (totals.diff().dropna() < 0).all()
+
+
+def test_newcomers_get_the_nearest_saved_centre(spark, awkward_source, tmp_path):
+    models, output = f"{tmp_path}/models", f"{tmp_path}/output"
+    lines = table_path(awkward_source, "customer_file_lines")
+    with pytest.raises(MissingInputError, match="segment_model"):
+        modelling.segment_new_customers(spark, lines, models, output)
+    modelling.segment_customers(spark, table_path(awkward_source, "customer_records"), models)
+    model = saved.load_segment_model(Store(spark, models))
+
+    rows = modelling.segment_new_customers(spark, lines, models, output).toPandas()
+    prepared = sql_tables(awkward_source).sql(features_sql.APPLY_PREPROCESSOR).df()
+    rows = rows.merge(prepared, "outer", ["file_name", "line_no"])
+    distances = squared_distances(rows[list(clustering.BEHAVIOUR)].to_numpy(), model.centres)
+    assert rows.segment_id.tolist() == distances.argmin(axis=1).tolist()
+    assert rows.distance.to_numpy() == pytest.approx(np.sqrt(distances.min(axis=1)))
+    assert [*map(list, rows.center)] == [model.centres[i] for i in rows.segment_id]
+    assert rows.segment_label.tolist() == [model.labels[i] for i in rows.segment_id]
+    assert Store(spark, output).read("rejected").count() > 0
+
+
+def test_labels_and_scores_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch, tmp_path):
+    source = write_tables(tmp_path, customer_records=planted_records(25_000))
+
+    def fit_on(n_cores: int):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        with spark_settings(spark, {"spark.sql.shuffle.partitions": str(n_cores)}):
+            customers = features.engineer_features(spark, source).repartition(n_cores)
+            placed = fit_segments(customers).assign(churn.train(customers).score(customers))
+            return placed.select("customer_id", "segment_id", "segment_label", "churn_probability")
+
+    assert_same_rows(fit_on(2), fit_on(8))

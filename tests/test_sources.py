@@ -6,13 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from holdfast.plans.utilities import write_sample
 from holdfast.schemas import CUSTOMER_RECORD, MissingInputError
 from holdfast.session import shared_folder
-from holdfast.sources.sample_data import generate_customers
 from holdfast.sources.tables import read_customers, read_table
 from holdfast.sources.text_lines import read_lines
-from tests.support import assert_same_rows, by_key, frame, spark_settings, write_tables
+from tests.planted_tables import planted_records, write_extract
+from tests.support import assert_same_rows, frame, spark_settings, write_tables
 
 
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
@@ -57,9 +56,10 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert sorted(alone.collect()) == [("a.csv", 1, "one"), ("a.csv", 2, "two")]
 
 
-def test_the_sample_extract_survives_a_csv_round_trip(spark, tmp_path):
-    write_sample(spark, f"{tmp_path}/sample", 300)
-    assert_same_rows(read_customers(spark, f"{tmp_path}/sample"), generate_customers(spark, 300))
+def test_an_extract_survives_a_csv_round_trip(spark, tmp_path):
+    records, folder = planted_records(300), f"{tmp_path}/extract"
+    write_extract(folder, records)
+    assert_same_rows(read_customers(spark, folder), frame(spark, records, CUSTOMER_RECORD))
 
 
 def test_a_csv_extract_binds_by_header_and_stops_at_a_bad_number(spark, tmp_path):
@@ -77,13 +77,3 @@ def test_a_csv_extract_binds_by_header_and_stops_at_a_bad_number(spark, tmp_path
     assert "support_escalations" not in row
     with pytest.raises(Exception, match="tenure_months cannot hold the value 2.5"):
         read_customers(spark, extract(tenure_months="2.5")).collect()
-
-
-def test_the_sample_extract_has_its_planted_churn_rates(spark):
-    sample = generate_customers(spark, 40_000)
-    means = sample.rollup("contract_type").avg("churned", "num_support_calls")
-    rates = by_key(means, "contract_type")
-    expected = {None: 0.112, "monthly": 0.206, "annual": 0.045, "two_year": 0.017}
-    assert {name: row[1] for name, row in rates.items()} == pytest.approx(expected, abs=0.008)
-    assert rates["monthly"][2] == pytest.approx(3.5, abs=0.05)
-    assert_same_rows(sample.where("customer_id < 'CUST_00000050'"), generate_customers(spark, 50))

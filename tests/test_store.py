@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.plans.utilities import register_tables
 from holdfast.schemas import MissingInputError
-from holdfast.sources import keyed_table
+from holdfast.sources import dated_log, keyed_table
 from holdfast.sources.dated_log import DatedLog
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.store import Store
@@ -66,7 +66,7 @@ def test_awkward_text_survives_a_round_trip(spark, store, file_format):
     assert_same_rows(store.read("texts"), rows)
 
 
-def test_registered_tables_follow_the_store_and_spare_other_tables(spark, tmp_path):
+def test_registered_tables_follow_the_store_and_spare_other_tables(spark, tmp_path, caplog):
     store = Store(spark, f"{tmp_path}/the team's 100% store")
     spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}/database'")
     for texts in (["old"], [None, "", "a,b", "two\nlines"]):
@@ -77,6 +77,7 @@ def test_registered_tables_follow_the_store_and_spare_other_tables(spark, tmp_pa
             draft.folder("model")
         listed = register_tables(spark, store.path, "published")
         assert column(listed, "table_name") == ["01_report"]
+        assert "Not registering changes" in caplog.text
         assert_same_rows(spark.table("published.01_report"), rows)
 
     other = Store(spark, f"{tmp_path}/other")
@@ -110,6 +111,23 @@ def test_reading_recent_days_leaves_old_files_closed(spark, store):
     for day in days:
         with store.update() as draft:
             log.append(draft, frame(spark, [(day,)], {"activity_date": "date"}), [day])
-    recent = log.read_days(store, days[1:])
-    assert column(recent, "activity_date") == days[1:]
-    assert all("v000002" in name for name in recent.inputFiles())
+    for number, day in enumerate(days, start=1):
+        rows = log.read_days(store, [day])
+        assert column(rows, "activity_date") == [day]
+        assert all(f"v00000{number}" in name for name in rows.inputFiles())
+
+
+def test_small_changes_keep_the_parts_bounded_and_a_large_part_untouched(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
+    monkeypatch.setattr(dated_log, "MAX_PARTS_PER_DAY", 3)
+    table, log, day = KeyedTable("keyed", ("id",)), DatedLog("dated"), date(2024, 1, 1)
+    for ids in [range(50_000), *([n] for n in range(5))]:
+        rows = spark.range(ids[0], ids[-1] + 1).selectExpr("id", f"DATE '{day}' AS activity_date")
+        with store.update() as draft:
+            table.upsert(draft, rows, withdraw_where=str(len(ids) == 1))
+            keyed_table.append_folding(draft, "plain", rows, ["id"])
+            log.append(draft, rows, [day])
+        assert all(len(store.parts(name)) <= 3 for name in ("keyed", "plain", "dated"))
+    assert all("v000001" in store.folders(name)[0] for name in ("keyed", "plain"))
+    counts = table.read(store).count(), store.read("plain").count(), store.read("dated").count()
+    assert counts == (49_995, 50_005, 50_005)

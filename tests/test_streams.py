@@ -6,15 +6,19 @@ from datetime import date
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from holdfast.models import clustering, saved
+from holdfast.models.segments import fit_segments
+from holdfast.operators import activity
+from holdfast.operators.joins import line_up
 from holdfast.queries import LOAD_TIME, REPORT_DATE, loading_sql, streams, streams_sql
 from holdfast.queries.features import engineer_features
-from holdfast.schemas import MissingInputError
+from holdfast.schemas import TABLES, MissingInputError
 from holdfast.sources.store import Store
-from holdfast.sources.tables import table_path
+from holdfast.sources.tables import read_tables, table_path
 from holdfast.streaming import daily_engagement, file_scoring
 from holdfast.streaming.activity_features import keep_activity_features
 from holdfast.streaming.churn_trend import keep_churn_trend
@@ -24,11 +28,13 @@ from holdfast.streaming.segment_learning import learn_segments
 from holdfast.streaming.support_alerts import keep_support_alerts
 from holdfast.streaming.tier_changes import keep_tier_changes
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     at,
     column,
     frame,
     pairwise_auc,
+    rows_written,
     sql_tables,
     stopping_at_publication,
 )
@@ -121,11 +127,49 @@ def test_spells_follow_the_date_without_a_new_session(spark, awkward_source, tmp
     )
 
 
-def test_windowed_features_are_not_resumed_for_another_date(spark, awkward_source, tmp_path):
-    logs = [table_path(awkward_source, table) for table in STREAMS[keep_activity_features][0]]
-    keep_activity_features(spark, *logs, str(tmp_path), REPORT_DATE)
-    with pytest.raises(ValueError, match="as of 2024-02-15"):
-        keep_activity_features(spark, *logs, str(tmp_path), REPORT_DATE.replace(day=16))
+def test_features_follow_the_date_without_reading_a_row_again(spark, awkward_source, tmp_path):
+    tables = STREAMS[keep_activity_features][0]
+    sessions, payments = read_tables(spark, awkward_source, *tables).values()
+    paths = [*(str(tmp_path / table) for table in tables), f"{tmp_path}/target"]
+    for table in tables:
+        deliver(awkward_source, table, tmp_path / table, 0, of=2)
+    keep_activity_features(spark, *paths, date(2023, 9, 1))
+    for table in tables:
+        # The first delivery is emptied on purpose, so that a replay would miss its rows.
+        pq.write_table(arrow_table([], TABLES[table]), tmp_path / table / "0.parquet")
+        deliver(awkward_source, table, tmp_path / table, 1, of=2)
+
+    for as_of in (REPORT_DATE, date(2024, 3, 9), date(2024, 1, 20)):
+        features = keep_activity_features(spark, *paths, as_of)
+        ever_paid = activity.transaction_activity(payments, as_of, 36_500).select("customer_id")
+        logins = activity.login_activity(sessions, as_of)
+        spend = activity.transaction_activity(payments, as_of)
+        expected = line_up([logins, spend, ever_paid]).select(features.columns)
+        assert_same_rows(features, expected.fillna(0, ["num_logins_30d", "num_transactions_90d"]))
+
+
+@pytest.mark.parametrize(
+    "job, row",
+    [
+        (keep_activity_features, (-1, "CUST_00000007", 1.0, LOAD_TIME, LOAD_TIME)),
+        (daily_engagement.keep_daily_engagement, (-1, "CUST_00000007", 1.0, LOAD_TIME, LOAD_TIME)),
+        (keep_support_alerts, (-1, "CUST_00000007", True, LOAD_TIME)),
+        (keep_churn_trend, {"customer_id": "new", "churned_at": LOAD_TIME}),
+        (keep_tier_changes, (10**9, "CUST_00000007", 0.99)),
+    ],
+)
+def test_one_row_on_a_large_history_writes_only_what_it_changes(spark, source, tmp_path, job, row):
+    tables, _, arguments = STREAMS[job]
+    paths, store = [str(tmp_path / table) for table in tables], Store(spark, f"{tmp_path}/target")
+    for table in tables:
+        deliver(source, table, tmp_path / table, 0, of=1)
+    job(spark, *paths, target=store.path, **arguments(source))
+    assert max(rows_written(store).values()) > 100
+    pq.write_table(arrow_table([row], TABLES[tables[0]]), f"{paths[0]}/one.parquet")
+    job(spark, *paths, target=store.path, **arguments(source))
+    written = rows_written(store)
+    # A day's engagement is replaced as a whole, which is one row per customer segment.
+    assert written.pop(daily_engagement.ENGAGEMENT.name, 0) < 12 and set(written.values()) == {1}
 
 
 def test_a_file_with_an_old_time_is_not_passed_over(spark, awkward_source, tmp_path):
@@ -159,7 +203,7 @@ def test_a_stream_refuses_missing_columns_and_lost_offsets(spark, awkward_source
 def test_late_sessions_are_set_aside(spark, awkward_source, tmp_path):
     sessions = table_path(awkward_source, "login_sessions")
     daily = daily_engagement.keep_daily_engagement(spark, sessions, awkward_source, str(tmp_path))
-    set_aside = Store(spark, str(tmp_path)).read(daily_engagement.LATE_SESSIONS.name)
+    set_aside = Store(spark, str(tmp_path)).read(daily_engagement.LATE_SESSIONS)
     assert 0 < set_aside.count() == sum(column(daily, "n_late_rows"))
 
 
@@ -175,6 +219,7 @@ def test_csv_files_are_scored_once_as_they_land(spark, source, sql, model_path,
             (landing / name).write_text("\n".join(lines) + "\n")
         return file_scoring.score_arriving_files(spark, str(landing), model_path, target, Pace(6))
 
+    assert run_after([]).count() == 0
     with stopping_at_publication(just_after=True):
         run_after(files[:2])
     scores = run_after(files[2:])
@@ -190,6 +235,17 @@ def test_csv_files_are_scored_once_as_they_land(spark, source, sql, model_path,
     assert pairwise_auc(known.churned, known.churn_probability) > rule
 
 
+def test_a_watcher_started_on_an_empty_folder_reads_parquet(
+    spark, awkward_source, model_path, tmp_path
+):
+    landing, paths = tmp_path / "landing", (model_path, f"{tmp_path}/target")
+    landing.mkdir()
+    file_scoring.score_arriving_files(spark, str(landing), *paths, input_format="parquet")
+    deliver(awkward_source, "customer_file_lines", landing, 0, of=1)
+    scores = file_scoring.score_arriving_files(spark, str(landing), *paths, input_format="parquet")
+    assert scores.count() == len(sql_tables(awkward_source).sql(loading_sql.CUSTOMER_CSV_INGEST))
+
+
 def test_each_batch_moves_a_centre_to_the_mean_of_all_its_points(spark, any_source, tmp_path):
     landing, models = tmp_path / "landing", Store(spark, f"{tmp_path}/models")
     deliver(any_source, "customer_records", landing, 0, of=2)
@@ -203,10 +259,39 @@ def test_each_batch_moves_a_centre_to_the_mean_of_all_its_points(spark, any_sour
     everyone = clustering.with_axes(engineer_features(spark, any_source), scales).toPandas()
     new_ids = pq.read_table(landing / "1.parquet")["customer_id"].to_pylist()
     batch = everyone[everyone.customer_id.isin(new_ids)][list(clustering.AXES)].to_numpy()
-    centres = np.array(before.center.tolist())
+    centres = np.array([(before[name] - s.center) / s.spread for name, s in scales.items()]).T
     nearest = ((batch[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
     for i, n_before in enumerate(before.n_customers):
         total = centres[i] * n_before + batch[nearest == i].sum(axis=0)
         assert list(after.center[i]) == pytest.approx(total / after.n_customers[i])
     assert after.n_customers.sum() == len(everyone)
     assert after.segment_label.nunique() == 5
+
+
+@pytest.fixture(scope="module")
+def batch_segments(spark, source):
+    return fit_segments(engineer_features(spark, source))
+
+
+@pytest.mark.parametrize("first", [1, 5, "enterprise"])
+def test_no_first_delivery_spoils_the_segments(spark, source, batch_segments, tmp_path, first):
+    rows, models = pq.read_table(table_path(source, "customer_records")), f"{tmp_path}/models"
+    is_first = (
+        pc.equal(rows["customer_segment"], first).fill_null(False).to_numpy()
+        if isinstance(first, str)
+        else np.arange(len(rows)) < first
+    )
+    (tmp_path / "landing").mkdir()
+    for number, chosen in enumerate([is_first, ~is_first]):
+        pq.write_table(rows.filter(chosen), tmp_path / "landing" / f"{number}.parquet")
+        centres = learn_segments(spark, f"{tmp_path}/landing", models)
+
+    def cost(model):
+        placed = model.assign(engineer_features(spark, source))
+        return sum(distance**2 for distance in column(placed, "distance"))
+
+    learned = saved.load_segment_model(Store(spark, models))
+    assert sum(column(centres, "n_customers")) == len(rows) and len(set(learned.labels)) == 5
+    for name, scale in batch_segments.scales.items():
+        assert learned.scales[name].spread == pytest.approx(scale.spread, rel=1e-3)
+    assert cost(learned) <= 1.1 * cost(batch_segments)
