@@ -9,6 +9,7 @@ a bounded sample; applying it shuffles nothing.
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from holdfast.session import checkpoint, scratch_folder
 FINDINGS = "array<struct<kind: string, start: long, end: long, certain: boolean, score: double>>"
 DEFAULT_THRESHOLD = 0.5
 
+_SPANS_AT_ONCE = 4096
 _CANDIDATE_ROW = {"kind": "string", "start": "bigint", "end": "bigint", "values": "array<double>"}
 
 
@@ -82,8 +84,12 @@ class PiiModel:
     thresholds: Mapping[str, float]
 
     def scores(self, text: str, spans: Iterable[Span]) -> list[float]:
-        rows = np.array([features(text, span) for span in spans], ndmin=2)
-        return np.interp(self.trees.margins(rows), self.margins, self.probabilities).tolist()
+        """The calibrated probability of each span. A text may have any number of them."""
+        spans, scores = iter(spans), []
+        while rows := [features(text, span) for span in islice(spans, _SPANS_AT_ONCE)]:
+            margins = self.trees.margins(np.array(rows))
+            scores += np.interp(margins, self.margins, self.probabilities).tolist()
+        return scores
 
 
 def fit_pii_model(annotated: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> PiiModel:
