@@ -93,10 +93,10 @@ class PiiModel:
 
 
 def fit_pii_model(annotated: DataFrame, boosting: Boosting = DEFAULT_BOOSTING) -> PiiModel:
-    """Learn from rows of ``text`` and reviewed ``spans`` (kind, start, end; no kind if harmless).
+    """Learn from rows of ``text`` and marked ``spans`` (kind, start, end; no kind if harmless).
 
     A candidate that equals a span is right, one that only overlaps a span is wrong, and any other
-    has not been reviewed and is left out. ``pii_examples.planted_examples`` makes such rows.
+    has no label and is left out. ``pii_examples.planted_examples`` makes such rows.
     """
     key = F.xxhash64(F.lit(boosting.seed), "text").alias("key")
     equals = "s.kind <=> kind AND s.start = start AND s.end = end"

@@ -18,7 +18,7 @@ SYLLABLES = {
     "ru": ("по", "ни", "сто", "ва", "ли", "же", "ко", "ра", "ум", "да", "я"),
 }
 
-# Null, empty, blank, letterless, outside the basic plane, control characters, unspaced, and long.
+# Made-up odd texts: null, empty, blank, letterless, astral, with controls, unspaced, and very long.
 ODD_TEXTS = (
     None,
     "",

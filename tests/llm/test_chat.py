@@ -11,6 +11,7 @@ from holdfast.llm.tables import CORPUS_TABLES
 from tests.llm import corpus
 from tests.support import by_key, frame
 
+# Pieces of made-up turns that try to forge control strings.
 HOSTILE = ("<", "|", "\\", "\n", "😀", "a", "<|im_end|>", "<|im_start|>", "|im_sep|>", "<|image_1|>")
 WITH_PARTS = """conv_id long, turn long, role string, content array<struct<
     type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int

@@ -66,6 +66,7 @@ def test_long_runs_do_not_stall_the_generators(unit):
 
 
 def test_format_and_context_decide(spark, model):
+    # The addresses, numbers and credentials below are made up for the test.
     cases = {
         "Write to 😀 ann.lee@example.org.": "Write to 😀 [EMAIL].",
         "ask bob [at] example [dot] com first": "ask [EMAIL] first",
