@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import lookup_join, salted_join
 
 KEY = ("id_key", "text_key")
 
@@ -29,13 +29,15 @@ def key_columns() -> list[Column]:
     ]
 
 
-def beside(docs: DataFrame, results: DataFrame) -> DataFrame:
+def beside(docs: DataFrame, results: DataFrame, may_be_small: bool = True) -> DataFrame:
     """Left-join stored results with at most one row per ``KEY`` to the documents.
 
-    The caller's columns are packed into the struct ``document``, where no name can clash.
+    The caller's columns are packed into the struct ``document``, where no name can clash. Results
+    that ``may_be_small`` are measured, and broadcast if they are.
     """
     packed = docs.select(F.struct("*").alias("document"), *key_columns())
-    return lookup_join(packed, results, KEY, "text_key", "left")
+    join = lookup_join if may_be_small else salted_join
+    return join(packed, results, list(KEY), "text_key", "left")
 
 
 def unpack(packed: DataFrame, **added: Column) -> DataFrame:

@@ -17,18 +17,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import Columns, expand, with_results
 from holdfast.llm.documents import KEY, beside, key_columns, text_column, unpack
 from holdfast.llm.text_blocks import TextBlock, Words, hash_runs, mix, offsets, places
-from holdfast.operators.joins import lookup_join
 from holdfast.session import materialize
 
 LINE_END = r"\n"
 PARAGRAPH_END = r"\n(?:[ \t\r]*\n)+"
 
+COMMON_FROM = 1_000
+MAX_COMMON_UNITS = 100_000
+
 _UNIT_ROW = {"high": "bigint", "low": "bigint", "start": "int", "end": "int"}
 _DIGEST = ["high", "low"]
 _DEDUPLICATED = {
@@ -81,7 +83,9 @@ def remove_repeats(
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
         .selectExpr(*KEY, "cuts.start AS starts", "cuts.end AS ends")
     )
-    rows = beside(docs, materialize(cuts, "cuts")).withColumn("text", F.col("document.text"))
+    # Most documents of a corpus lose some line, so the cuts are as many as the documents.
+    rows = beside(docs, materialize(cuts, "cuts"), may_be_small=False)
+    rows = rows.withColumn("text", F.col("document.text"))
     rows = with_results(rows, _cut, _DEDUPLICATED, text_column(), F.col("starts"), F.col("ends"))
     return unpack(rows, **{name: F.col(name) for name in _DEDUPLICATED})
 
@@ -89,22 +93,23 @@ def remove_repeats(
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """The spans of all occurrences but the earliest of each digest.
 
-    Most units occur once. Counting half of the digest alone sets them aside with a narrow shuffle.
-    Counts and minima are combined within tasks, so a line that is in every document is no burden.
+    Units are shuffled once, by digest, but for the most common ones, such as a line that is in
+    every document. Their earliest occurrence is a minimum that tasks combine, and is broadcast. Any
+    other digest has no more than ``COMMON_FROM`` occurrences, or a share of 1 in
+    ``MAX_COMMON_UNITS``.
     """
-    repeated = units.groupBy("high").count().where("count > 1").select("high")
-    suspects = lookup_join(units, materialize(repeated, "repeated"), ["high"], "id_key, start")
-    suspects = materialize(suspects, "repeats")
-    earliest = (
-        suspects.groupBy(*_DIGEST)
-        .agg(F.min(F.struct("rank", *KEY, "start", "end")).alias("first"))
-        .selectExpr(*_DIGEST, *(f"first.{name} AS first_{name}" for name in (*KEY, "end")))
-    )
+    counts = units.groupBy("high").count().where(F.col("count") > COMMON_FROM)
+    most_common = counts.orderBy(F.desc("count"), "high").limit(MAX_COMMON_UNITS).select("high")
+    most_common = F.broadcast(materialize(most_common, "common-units"))
+    common, others = (units.join(most_common, "high", how) for how in ("left_semi", "left_anti"))
+    earliest = F.min(F.struct("rank", *KEY, "start", "end"))
+    firsts = F.broadcast(common.groupBy(*_DIGEST).agg(earliest.alias("first")))
     # Where a text repeats itself, a stretch may overlap its earliest occurrence, which stays whole.
-    is_same_text = "id_key = first_id_key AND text_key = first_text_key"
+    is_same_text = "id_key = first.id_key AND text_key = first.text_key"
     return (
-        lookup_join(suspects, materialize(earliest, "earliest"), _DIGEST, "id_key, start")
-        .withColumn("start", F.expr(f"if({is_same_text}, greatest(start, first_end), start)"))
+        others.withColumn("first", earliest.over(Window.partitionBy(*_DIGEST)))
+        .unionByName(common.join(firsts, _DIGEST))
+        .withColumn("start", F.expr(f"if({is_same_text}, greatest(start, first.end), start)"))
         .where("start < end")
     )
 

@@ -4,12 +4,15 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from holdfast.llm import unit_dedup
 from holdfast.llm.unit_dedup import PARAGRAPH_END, Units, remove_repeats
 from tests.llm import corpus
 from tests.support import by_key
 
 
-def test_lines_equal_a_walk_through_the_corpus(spark, without_broadcasts):
+def test_lines_equal_a_walk_through_the_corpus(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(unit_dedup, "COMMON_FROM", 2)
+    monkeypatch.setattr(unit_dedup, "MAX_COMMON_UNITS", 5)
     chance = Random(4)
     pool = [corpus.prose(seed, chance.randint(0, 9)) for seed in range(150)]
     styles = (str, str.upper, lambda line: f" {line.replace(' ', ',  ')}!")
