@@ -11,7 +11,10 @@ from holdfast.queries.warehouse_sql import (
 STREAM_ACTIVITY_FEATURES = f"""
 SELECT customer_id, coalesce(num_logins_30d, 0) AS num_logins_30d, avg_session_duration_mins,
        last_activity_at, coalesce(num_transactions_90d, 0) AS num_transactions_90d, total_spend_90d
-FROM ({LOGIN_ACTIVITY}) FULL JOIN ({TRANSACTION_ACTIVITY}) USING (customer_id)
+FROM ({LOGIN_ACTIVITY})
+FULL JOIN (SELECT DISTINCT customer_id FROM customer_transactions
+           WHERE customer_id IS NOT NULL AND created_at < '2024-02-16') USING (customer_id)
+LEFT JOIN ({TRANSACTION_ACTIVITY}) USING (customer_id)
 """
 
 STREAM_CHURN_TREND = MONTHLY_CHURN_TREND

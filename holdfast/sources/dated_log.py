@@ -3,42 +3,55 @@
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.sources.store import Draft, Store
 
-MAX_PARTS_PER_DAY = 8
+MAX_PARTS_PER_PERIOD = 8
+
+_EPOCH = date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
 class DatedLog:
-    """Rows with an ``activity_date``, in parts of one day each.
+    """Rows with an ``activity_date``, in sorted parts that each cover one period of some days.
 
-    Reading or adding to a day opens no file of any other, however long the history grows.
+    Reading or adding to a period opens no file of any other, however long the history grows.
     """
 
     name: str
+    period_days: int = 1
 
     def days(self, store: Store | Draft) -> set[date]:
-        return {*map(_day_of, store.parts(self.name))}
+        """All days of the periods that have rows."""
+        starts = map(_period_of, store.parts(self.name))
+        return {start + timedelta(days=n) for start in starts for n in range(self.period_days)}
 
     def append(self, draft: Draft, rows: DataFrame, days: Collection[date]) -> None:
-        """Add rows that all lie on one of ``days``. A day with too many parts is written as one."""
-        n_parts = Counter(map(_day_of, draft.parts(self.name)))
-        if crowded := {day for day in days if n_parts[day] >= MAX_PARTS_PER_DAY}:
+        """Add rows that all lie on one of ``days``. A period with too many parts becomes one."""
+        periods, n_parts = self._periods(days), Counter(map(_period_of, draft.parts(self.name)))
+        if crowded := {period for period in periods if n_parts[period] >= MAX_PARTS_PER_PERIOD}:
             rows = rows.unionByName(draft.take_out(self.name, self._parts(draft, crowded)))
-        by_day = rows.hint("rebalance", "activity_date")
-        draft.append_parts(self.name, by_day, "activity_date", [*map(str, days)])
+        start = f"date_sub(activity_date, pmod(unix_date(activity_date), {self.period_days}))"
+        labelled = rows.withColumn("part", F.expr(start)).hint("rebalance", "part")
+        in_order = labelled.sortWithinPartitions("part", rows.columns[0])
+        draft.append_parts(self.name, in_order, [*map(str, sorted(periods))])
 
     def read_days(self, store: Store | Draft, days: Collection[date]) -> DataFrame | None:
         """The rows of the given days; None if nothing has been appended yet."""
-        return store.read_if_present(self.name, self._parts(store, set(days)))
+        rows = store.read_if_present(self.name, self._parts(store, self._periods(days)))
+        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+        return None if rows is None else rows.where(f"activity_date IN ({listed})")
+
+    def _periods(self, days: Collection[date]) -> set[date]:
+        return {day - timedelta(days=(day - _EPOCH).days % self.period_days) for day in days}
 
-    def _parts(self, store: Store | Draft, days: set[date]) -> list[str]:
-        return [part for part in store.parts(self.name) if _day_of(part) in days]
+    def _parts(self, store: Store | Draft, periods: set[date]) -> list[str]:
+        return [part for part in store.parts(self.name) if _period_of(part) in periods]
 
 
-def _day_of(part: str) -> date:
+def _period_of(part: str) -> date:
     return date.fromisoformat(part.partition("@")[0])

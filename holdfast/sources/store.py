@@ -23,6 +23,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.schemas import MissingInputError
@@ -187,11 +188,11 @@ class Draft(_Reader):
         """Replace only the parts named in ``values``; the SQL expression ``by`` names a row's."""
         self._put_parts(name, self._write_divided(name, rows, by, values), rows.schema)
 
-    def append_parts(self, name: str, rows: DataFrame, by: str, labels: Sequence[str]) -> None:
-        """Like ``append``, with a part for each label; the SQL expression ``by`` gives a row's."""
-        folders = self._write_divided(name, rows, by, labels)
+    def append_parts(self, name: str, rows: DataFrame, labels: Sequence[str]) -> None:
+        """Like ``append``, with a part for each label; the column ``part`` holds a row's."""
+        folders = self._write_divided(name, rows, "part", labels)
         parts = {f"{label}@{self._name}": folder for label, folder in folders.items()}
-        self._put_parts(name, parts, rows.schema)
+        self._put_parts(name, parts, rows.drop("part").schema)
 
     def take_out(self, name: str, parts: Collection[str]) -> DataFrame:
         """Leave some parts out of this version, and return their rows for writing anew."""
@@ -223,7 +224,7 @@ class Draft(_Reader):
     def _write_divided(
         self, name: str, rows: DataFrame, by: str, values: Sequence[str]
     ) -> dict[str, str]:
-        divided = rows.selectExpr("*", f"{by} AS part")
+        divided = rows.withColumn("part", F.expr(by))
         divided.write.partitionBy("part").parquet(f"{self.path}/{self._name}/{name}")
         folders = {value: f"{self._name}/{name}/part={value}" for value in values}
         for folder in folders.values():

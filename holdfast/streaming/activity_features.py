@@ -1,7 +1,7 @@
 """Each customer's login and spend features, kept current as sessions and transactions arrive.
 
 A batch is first reduced to one row per customer, day and session; tasks combine their rows before
-that shuffle. These partial sums go into a log by day, whatever their date, and are added to the
+that shuffle. These partial sums go into a dated log, whatever their date, and are added to the
 features of their customers. When the date changes, the windows are summed anew from their days of
 the log, so no session or transaction is ever read twice. Spark holds no state and has no watermark,
 because a row counts however late it comes.
@@ -27,7 +27,7 @@ from holdfast.streaming.runner import Pace, read_stream, run_stream
 
 FEATURES = KeyedTable("activity_features", ("customer_id",))
 TOTALS = KeyedTable("activity_totals", ("customer_id",))
-PARTIALS = DatedLog("activity_partials")
+PARTIALS = DatedLog("activity_partials", period_days=7)
 
 _SUMMED_ON = "activity_summed_on"
 _SUMS = ("mins", "n_timed", "n_transactions", "spend_millionths")

@@ -119,7 +119,7 @@ def test_reading_recent_days_leaves_old_files_closed(spark, store):
 
 def test_small_changes_keep_the_parts_bounded_and_a_large_part_untouched(spark, store, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
-    monkeypatch.setattr(dated_log, "MAX_PARTS_PER_DAY", 3)
+    monkeypatch.setattr(dated_log, "MAX_PARTS_PER_PERIOD", 3)
     table, log, day = KeyedTable("keyed", ("id",)), DatedLog("dated"), date(2024, 1, 1)
     for ids in [range(50_000), *([n] for n in range(5))]:
         rows = spark.range(ids[0], ids[-1] + 1).selectExpr("id", f"DATE '{day}' AS activity_date")
