@@ -4,14 +4,14 @@ import re
 import string
 from dataclasses import dataclass
 
-# A word is a run of digits, the letters a-z and anything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words: all of ASCII but the digits and the letters a-z.
+SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def words_of(text: str) -> list[str]:
-    return re.findall(WORD, text.translate(_LOWER_CASE))
+    return [word for word in re.split(SEPARATOR, text.translate(_LOWER_CASE)) if word]
 
 
 @dataclass(frozen=True)

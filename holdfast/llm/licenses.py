@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant
 from holdfast.llm.documents import let, with_fields
-from holdfast.llm.license_templates import TEMPLATES, WORD, Template
+from holdfast.llm.license_templates import SEPARATOR, TEMPLATES, Template
 
 N_INDEXED_WORDS = 2
 MIN_NOTICE_SCORE = 0.4
@@ -105,12 +105,12 @@ def with_licenses(
 def _words() -> Column:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.array_remove(F.split(lowered, SEPARATOR), "")
 
 
 def _inverse_frequencies(corpus: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     """Smoothed IDF over all documents, which are counted along as holding the empty word."""
-    held = F.array_distinct(F.filter(_words(), lambda word: word.isin(sorted(vocabulary))))
+    held = F.array_intersect(_words(), constant(sorted(vocabulary), "array<string>"))
     words = corpus.select(F.explode_outer(F.array_append(held, "")).alias("word"))
     n_docs = defaultdict(int, words.groupBy("word").count().collect())
     return {word: 1 + math.log((1 + n_docs[""]) / (1 + n_docs[word])) for word in vocabulary}
