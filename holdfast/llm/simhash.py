@@ -100,7 +100,10 @@ def link_fingerprints(
     """
     if not 0 <= radius <= _MAX_RADIUS or bucket_limit < 2**radius:
         raise ValueError(f"Needs a radius of 0 to {_MAX_RADIUS} and buckets of 2^radius or more.")
-    entries = materialize(fingerprints.select("fingerprint").distinct(), "distinct").select(
+    # Fingerprints are so compact that a split of them would be far too much work for one task.
+    n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = materialize(fingerprints.select("fingerprint").distinct(), "distinct")
+    entries = distinct.repartition(n_tasks, "fingerprint").select(
         "fingerprint", F.explode(F.lit(covering_masks(radius)).cast("array<bigint>")).alias("mask")
     )
     links = []

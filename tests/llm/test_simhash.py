@@ -17,6 +17,7 @@ from holdfast.llm.simhash import (
 )
 from tests.llm import corpus
 from tests.support import frame
+from tests.test_lost_executors import run_with_losses
 
 
 def fingerprint(text):
@@ -50,7 +51,7 @@ def test_every_mask_keeps_half_of_the_bits():
     assert min(distance(mask, 0) for mask in covering_masks(4)) >= 32
 
 
-def test_classes_equal_a_comparison_of_all_pairs(spark, tmp_path):
+def test_classes_equal_a_comparison_of_all_pairs_despite_lost_executors(spark, tmp_path):
     chance, texts = Random(2), list(corpus.ODD_TEXTS)
     for family in range(6):
         words = corpus.words(family, 400)
@@ -64,7 +65,8 @@ def test_classes_equal_a_comparison_of_all_pairs(spark, tmp_path):
     expected = smallest_reachable(ids, close)
     assert any(distance(prints[n], prints[expected[n]]) > 4 for n in ids)
 
-    found = near_duplicates(spark, corpus.write_corpus(tmp_path, documents=enumerate(texts)))
+    source = corpus.write_corpus(tmp_path, documents=enumerate(texts))
+    found = run_with_losses(spark, near_duplicates, source)
     sizes = Counter(expected.values())
     assert sorted(found.collect()) == [
         (n, f"{prints[n]:016x}", expected[n], sizes[expected[n]]) for n in ids
