@@ -108,8 +108,9 @@ def language_predictions(spark: SparkSession, source: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the learned text as read back from the output.
 
-    SHA-256 cannot be computed in pieces, so this audit, unlike the formatting, joins the segments
-    of a conversation in one row.
+    A conversation of one segment is digested where it lies. SHA-256 cannot be computed in pieces,
+    so the segments of a longer one are joined in one row here, which the formatting itself never
+    does.
     """
     formatted, spans = F.col("formatted"), F.col("loss_spans")
     read_back = chat.format_conversations(turns).withColumn("turns", chat.read_turns(formatted))
@@ -119,8 +120,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
     def digest(name: str) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("segment", name)))
-        return F.sha2(F.array_join(in_order[name], ""), 256)
+        is_whole = F.expr(f"segment = 0 AND n_turns < {chat.TURNS_PER_SEGMENT}")
+        piece = F.when(is_whole, F.sha2(name, 256)).otherwise(F.col(name)).alias("piece")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("segment", piece)))["piece"], "")
+        return F.when(F.bool_and(is_whole), joined).otherwise(F.sha2(joined, 256))
 
     return segments.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),

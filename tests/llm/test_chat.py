@@ -37,6 +37,7 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark):
         for _ in range(100)
     ]
     chats.append([("assistant", text) for text in corpus.ODD_TEXTS[1:]])
+    chats += [[("assistant", noise()) for _ in range(n)] for n in (1023, 1024, 1025)]
     rows = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
     chance.shuffle(rows)
     digests = by_key(conversation_digests(turns(spark, rows)), "conv_id")
