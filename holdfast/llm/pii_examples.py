@@ -97,10 +97,14 @@ def planted_examples(docs: DataFrame, n_examples: int = N_EXAMPLES, seed: int =
     Those of a small corpus are used several times, and a corpus without text lends an empty one.
     """
     start = f"1 + int(pmod(key, greatest(length(text) - {PASSAGE_CHARS}, 1)))"
+    # Without this filter, every task would send its own best rows to the one that picks among them.
+    share = 2 * n_examples / max(docs.count(), 1)
     passages = materialize(
         docs.where("text IS NOT NULL")
         .select("text", F.xxhash64(F.lit(seed), "text").alias("key"))
+        .where(F.col("key") / 2.0**64 + 0.5 <= share)
         .selectExpr("key", f"substring(text, {start}, {PASSAGE_CHARS}) AS text")
+        .distinct()
         .orderBy("key", "text")
         .limit(n_examples - 1)
         .select("text")
