@@ -78,9 +78,17 @@ _LOOSE = {
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b",
     "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}",
 }
+# A format of fixed length still ends in the right place where another number follows at once.
+_FIXED = {
+    "phone": (
+        r"(?:\+[0-9]{1,3} ?)?(?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}\b"
+        r"|(?:\+[0-9]{2} |\b0)(?:[0-9](?: [0-9]{2}){4}|[0-9]{2}(?: [0-9]{4}){2})\b"
+        r"|\b0[0-9]{3} [0-9]{7}\b|\+?\b[0-9]{10,13}\b|\b[0-9]{3}-[0-9]{4}\b"
+    )
+}
 _GENERATORS = [
     (kind, regex.compile(pattern), patterns is _STRICT)
-    for patterns in (_LOOSE, _STRICT)
+    for patterns in (_LOOSE, _FIXED, _STRICT)
     for kind, pattern in patterns.items()
 ]
 
@@ -107,15 +115,19 @@ HARMLESS_CUES = (
 
 
 def _any_word(words: tuple[str, ...]) -> regex.Pattern:
-    return regex.compile(r"(?i)(?<!\p{L})\L<words>(?!\p{L})", words=words)
+    """Find one of the words, unless a number after it shows that it announced something else."""
+    return regex.compile(r"(?i)(?<!\p{L})\L<words>(?!\p{L})[^0-9]*\Z", words=words)
 
 
 _KIND_CUES = {kind: _any_word(words) for kind, words in CUES.items()}
 _BEFORE = [
     _any_word(HARMLESS_CUES),
-    *map(regex.compile, (r"[$€£#] ?\Z", r"[=:] ?[\"']?\Z", r"[0-9)][ .,/:-]?\Z", r"[\pL_/-]\Z")),
+    *map(regex.compile, (r"[$€£#] ?\Z", r"[=:] ?[\"']?\Z", r"[\pL_/-]\Z")),
+    *map(regex.compile, (r"[0-9)][.,/:-]?\Z", r"(?<![0-9.-])[0-9]{1,4}\)? \Z")),
+]
+_AFTER = [
+    *map(regex.compile, (r"[.,/:-]?[0-9(]", r" [0-9]{1,4}(?![0-9])", r"[\pL_]|[./-]\pL"))
 ]
-_AFTER = [*map(regex.compile, (r"[ .,/:-]?[0-9(]", r"[\pL_]|[./-]\pL"))]
 _SHAPES = [
     *map(regex.compile, (r"^\+", r"^\(", r"^0", r"^[0-9a-fA-F]+$", r"^[A-Za-z]{2,4}_")),
     regex.compile(r"\b(?:19|20)[0-9]{2}\b"),
@@ -131,7 +143,9 @@ def propose(text: str) -> dict[Span, bool]:
         for kind, pattern, is_strict in _GENERATORS:
             for match in pattern.finditer(line):
                 span = Span(kind, start + match.start(), start + match.end())
-                candidates[span] = is_strict and bool(_CHECKS[kind](match[0]))
+                is_certain = is_strict and bool(_CHECKS[kind](match[0]))
+                if is_certain or kind != "card" or 12 <= len(digits_of(match[0])) <= 20:
+                    candidates[span] = is_certain
     return candidates
 
 

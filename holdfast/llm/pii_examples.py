@@ -121,12 +121,17 @@ def _plant(passages: pa.Array, n_each: int, seed: int) -> tuple[np.ndarray, Colu
     for passage in passages.to_pylist():
         chance, words = Random(f"{seed} {passage}"), passage.split(" ")
         for _ in range(n_each):
-            kind, value, cues = _invent(chance)
             cut = chance.randint(0, len(words))
-            lead = chance.choice(cues) + chance.choice(_LINKS) if cues else ""
-            before = " ".join([*words[:cut], chance.choice([lead, lead.capitalize()])])
-            texts.append(" ".join([before + value + chance.choice(["", *'.,"']), *words[cut:]]))
-            spans.append([Span(kind, len(before), len(before) + len(value))])
+            text, planted = " ".join(words[:cut]), []
+            # Some values stand right beside each other, as they do in lists and tables.
+            for _ in range(chance.choice([1, 1, 1, 2])):
+                kind, value, cues = _invent(chance)
+                lead = chance.choice(cues) + chance.choice(_LINKS) if cues else ""
+                text += " " + chance.choice([lead, lead.capitalize()])
+                planted.append(Span(kind, len(text), len(text) + len(value)))
+                text += value + chance.choice(["", "", "", *'.,"'])
+            texts.append(" ".join([text, *words[cut:]]))
+            spans.append(planted)
     return np.repeat(np.arange(len(passages)), n_each), {"text": texts, "spans": spans}
 
 

@@ -77,6 +77,8 @@ def test_format_and_context_decide(spark, model):
         "SSN: 123-45-6789": "SSN: [NATIONAL_ID]",
         "pay DE89 3704 0044 0532 0130 00 soon": "pay [IBAN] soon",
         'token = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432"': 'token = "[SECRET]"',
+        "row 4111111111111111 5500005555555559 ends": "row [CARD] [CARD] ends",
+        "row +1 (415) 555-0134 4111111111111111 ends": "row [PHONE] [CARD] ends",
         "both root@10.0.0.1 at once": "both [EMAIL] at once",
     }
     harmless = [
@@ -92,10 +94,10 @@ def test_format_and_context_decide(spark, model):
 
 def test_held_out_examples_are_found_with_calibrated_scores(passages, model):
     examples = with_pii_spans(planted_examples(passages, 2000, seed=9), model).collect()
-    personal = [row for row in examples if row.spans[0].kind]
-    assert np.mean([row.spans[0] in [s[:3] for s in row.pii_spans] for row in personal]) > 0.93
-    chosen = [(s, row.spans[0]) for row in examples for s in row.pii_spans if not s.certain]
-    precision = np.mean([span[:3] == truth for span, truth in chosen])
+    personal = [(span, row.pii_spans) for row in examples for span in row.spans if span.kind]
+    assert np.mean([span in [s[:3] for s in found] for span, found in personal]) > 0.93
+    chosen = [(s, row.spans) for row in examples for s in row.pii_spans if not s.certain]
+    precision = np.mean([span[:3] in truth for span, truth in chosen])
     assert precision > 0.96
     assert np.mean([span.score for span, _ in chosen]) == pytest.approx(precision, abs=0.03)
 
