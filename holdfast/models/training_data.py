@@ -8,7 +8,7 @@ from holdfast.session import checkpoint
 
 SEED = 42
 
-# Tasks grow in size and in number together, from one of the smallest size up to the largest size.
+# With more rows, tasks get both larger and more numerous, until they reach the largest size.
 MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
 

@@ -4,8 +4,8 @@ Overwriting a folder in place loses the old rows if the job stops halfway, and c
 all while the job reads them. So a job writes into a fresh subfolder and then publishes one small
 file that lists the current folders of every dataset::
 
-    exports/v000002-5d1c9a30/01_executive_overview/part-*.csv
-    exports/_versions/000002.json
+    reports/v000002-5d1c9a30/churn_feature_base/part-*.parquet
+    reports/_versions/000002.json
 
 Readers follow the highest version. Nothing is ever deleted, so a reader in mid-query is safe too;
 expiring old folders is left to the storage's retention policy. One job writes to a store at a time.
