@@ -1,6 +1,6 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -36,17 +36,23 @@ def line_up(rollups: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    shuffled_join: Callable[..., DataFrame] | None = None,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``lookup`` with one row per key, of scalars and number arrays.
 
     The lookup is measured, and broadcast if it is small. Otherwise the rows of heavy keys are
-    salted by the SQL expression ``spread_by``. ``how`` is ``inner`` or ``left``. Measuring computes
-    the lookup a second time, so checkpoint a costly one first.
+    salted by the SQL expression ``spread_by``, in ``salted_join`` or in a ``shuffled_join`` that
+    takes the same arguments. ``how`` is ``inner`` or ``left``. Measuring computes the lookup a
+    second time, so checkpoint a costly one first.
     """
     if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, list(on), spread_by, how)
+    return (shuffled_join or salted_join)(facts, lookup, list(on), spread_by, how)
 
 
 def rows_of_customers(stored: DataFrame, batch: DataFrame, spread_by: str) -> DataFrame:
