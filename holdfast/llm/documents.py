@@ -9,7 +9,8 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import lookup_join, salted_join
+from holdfast.llm.sparse_joins import sparse_join
+from holdfast.operators.joins import salted_join
 
 KEY = ("id_key", "text_key")
 
@@ -29,14 +30,14 @@ def key_columns() -> list[Column]:
     ]
 
 
-def beside(docs: DataFrame, results: DataFrame, may_be_small: bool = True) -> DataFrame:
+def beside(docs: DataFrame, results: DataFrame, is_sparse: bool = True) -> DataFrame:
     """Left-join stored results with at most one row per ``KEY`` to the documents.
 
-    The caller's columns are packed into the struct ``document``, where no name can clash. Results
-    that ``may_be_small`` are measured, and broadcast if they are.
+    The caller's columns are packed into the struct ``document``, where no name can clash. A join
+    that ``is_sparse`` expects results for few documents, and leaves the others where they lie.
     """
     packed = docs.select(F.struct("*").alias("document"), *key_columns())
-    join = lookup_join if may_be_small else salted_join
+    join = sparse_join if is_sparse else salted_join
     return join(packed, results, list(KEY), "text_key", "left")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import lookup_join
+from holdfast.llm.sparse_joins import sparse_join
 from holdfast.schemas import Schema, conform
 from holdfast.session import materialize
 from holdfast.sources.tables import CATALOG_PREFIX, table_path
@@ -38,4 +38,4 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     is_trusted = F.expr("min(quality) = 1 AND ifnull(max(toxic), 0) = 0 AS is_trusted")
     trusted = labels.groupBy("doc_id").agg(is_trusted).where("is_trusted").select("doc_id")
     texts = docs.select("doc_id", "text")
-    return lookup_join(texts, materialize(trusted, "trusted"), ["doc_id"], "doc_id")
+    return sparse_join(texts, materialize(trusted, "trusted"), ["doc_id"], "doc_id")

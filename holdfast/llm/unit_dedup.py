@@ -84,7 +84,7 @@ def remove_repeats(
         .selectExpr(*KEY, "cuts.start AS starts", "cuts.end AS ends")
     )
     # Most documents of a corpus lose some line, so the cuts are as many as the documents.
-    rows = beside(docs, materialize(cuts, "cuts"), may_be_small=False)
+    rows = beside(docs, materialize(cuts, "cuts"), is_sparse=False)
     rows = rows.withColumn("text", F.col("document.text"))
     rows = with_results(rows, _cut, _DEDUPLICATED, text_column(), F.col("starts"), F.col("ends"))
     return unpack(rows, **{name: F.col(name) for name in _DEDUPLICATED})

@@ -1,5 +1,7 @@
 """The documents here, their junk and their personal data are made up for the tests."""
 
+import pytest
+
 import corpus_pipeline
 from holdfast.llm.merge_dropout import decode
 from holdfast.llm.tables import CORPUS_TABLES, read_corpus_table
@@ -9,7 +11,10 @@ from tests.support import by_key
 COLUMNS = list(CORPUS_TABLES["documents"].items())
 
 
-def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
+@pytest.mark.parametrize("has_large_lookups", [False, True])
+def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, request, has_large_lookups):
+    if has_large_lookups:
+        request.getfixturevalue("without_broadcasts")
     clean = {n: corpus.prose(n, 2000 if n == 1 else 120) for n in range(80)}
     question, letter = corpus.prose("question", 25), corpus.prose("letter", 90)
     planted = {
