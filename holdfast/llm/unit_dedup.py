@@ -7,8 +7,8 @@ are cut out. What was cut is reported in offsets of the original text.
 The units are whole lines or paragraphs. These cannot show a passage that was pasted into the middle
 of a line, so stretches of half a passage's length are units too. Their starts are chosen by the
 words themselves (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), and so are the same in every
-copy. A repeat of ``passage_words`` or more is always found, and goes but for a few words, fewer
-than half that number, at either end.
+copy. A repeat of ``passage_words`` or more always holds such a stretch. From there it is followed
+outwards for as long as the words are those around the earliest occurrence, and so goes whole.
 """
 
 import re
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.batches import Columns, expand, with_results
 from holdfast.llm.documents import KEY, beside, key_columns, text_column, unpack
+from holdfast.llm.passage_ends import ends_to_follow, further_spans
 from holdfast.llm.text_blocks import TextBlock, Words, hash_runs, mix, offsets, places
+from holdfast.operators.joins import stack
 from holdfast.session import materialize
 
 LINE_END = r"\n"
@@ -31,7 +33,7 @@ PARAGRAPH_END = r"\n(?:[ \t\r]*\n)+"
 COMMON_FROM = 1_000
 MAX_COMMON_UNITS = 100_000
 
-_UNIT_ROW = {"high": "bigint", "low": "bigint", "start": "int", "end": "int"}
+_UNIT_ROW = {"high": "bigint", "low": "bigint", "start": "int", "end": "int", "is_line": "boolean"}
 _DIGEST = ["high", "low"]
 _DEDUPLICATED = {
     "text": "string",
@@ -56,6 +58,11 @@ class Units:
         if self.min_words < 1 or (self.passage_words is not None and self.passage_words < 2):
             raise ValueError("A unit needs at least one word, and a passage two.")
 
+    @property
+    def reach(self) -> int:
+        """How many words a passage can go on beyond its outermost stretch."""
+        return self.passage_words // 2 - 1 if self.passage_words else 0
+
 
 DEFAULT_UNITS = Units()
 
@@ -77,21 +84,21 @@ def remove_repeats(
     order = F.nanvl((F.lit(0) if rank is None else rank).cast("double"), F.lit(None))
     carried = [F.coalesce(order, F.lit(float("inf"))).alias("rank"), *key_columns()]
     found = expand(docs, partial(_unit_rows, units=units), _UNIT_ROW, *carried)
-    cuts = (
-        _later_occurrences(materialize(found, "units"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
-        .selectExpr(*KEY, "cuts.start AS starts", "cuts.end AS ends")
-    )
+    repeats = materialize(_joined_up(_later_occurrences(materialize(found, "units"))), "repeats")
+    spans = repeats.selectExpr(*KEY, "struct(greatest(start, floor) AS start, end) AS span")
+    ends = ends_to_follow(docs, repeats.where("original IS NOT NULL"), units.reach)
+    lists = F.collect_list("span").alias("spans"), F.collect_list("passage_end").alias("ends")
+    cuts = stack([spans, ends]).groupBy(*KEY).agg(*lists)
     # Most documents of a corpus lose some line, so the cuts are as many as the documents.
     rows = beside(docs, materialize(cuts, "cuts"), is_sparse=False)
     rows = rows.withColumn("text", F.col("document.text"))
-    rows = with_results(rows, _cut, _DEDUPLICATED, text_column(), F.col("starts"), F.col("ends"))
+    cut = partial(_cut, reach=units.reach)
+    rows = with_results(rows, cut, _DEDUPLICATED, text_column(), F.col("spans"), F.col("ends"))
     return unpack(rows, **{name: F.col(name) for name in _DEDUPLICATED})
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """The spans of all occurrences but the earliest of each digest.
+    """All occurrences of each digest but the earliest, which they name as their ``first``.
 
     Units are shuffled once, by digest, but for the most common ones, such as a line that is in
     every document. Their earliest occurrence is a minimum that tasks combine, and is broadcast. Any
@@ -109,8 +116,32 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     return (
         others.withColumn("first", earliest.over(Window.partitionBy(*_DIGEST)))
         .unionByName(common.join(firsts, _DIGEST))
-        .withColumn("start", F.expr(f"if({is_same_text}, greatest(start, first.end), start)"))
-        .where("start < end")
+        .withColumn("floor", F.expr(f"if({is_same_text}, first.end, 0)"))
+        .where("floor < end")
+    )
+
+
+def _joined_up(later: DataFrame) -> DataFrame:
+    """Join neighbouring lines, and stretches that overlap here just as in their ``original``."""
+    original = "if(is_line, NULL, struct(first.id_key, first.text_key)) AS original"
+    shift = "if(is_line, NULL, first.start - start) AS shift"
+    unit = F.struct("start", "end", "floor", F.col("first.end").alias("original_end"))
+    opening = "filter(units, (u, n) -> ifnull(get(units, n - 1).end < u.start, true)) AS opening"
+    closing = "filter(units, (u, n) -> ifnull(u.end < get(units, n + 1).start, true)) AS closing"
+    return (
+        later.groupBy(*KEY, F.expr(original), F.expr(shift))
+        .agg(F.sort_array(F.collect_set(unit)).alias("units"))
+        .selectExpr(*KEY, "original", "shift", opening, closing)
+        .select(*KEY, "original", "shift", F.inline(F.arrays_zip("opening", "closing")))
+        .selectExpr(
+            *KEY,
+            "opening.start",
+            "closing.end",
+            "opening.floor",
+            "original",
+            "opening.start + shift AS original_start",
+            "closing.original_end",
+        )
     )
 
 
@@ -124,7 +155,7 @@ def _unit_rows(texts: pa.Array, units: Units) -> tuple[np.ndarray, Columns]:
     kind = np.repeat(np.arange(len(kinds)), [len(first_words) for first_words, *_ in kinds])
     hashes = words.hashes[np.repeat(firsts, lengths) + places(lengths)]
     high, low = (hash_runs(hashes, lengths, seed).view(np.int64) ^ kind for seed in (1, 2))
-    return words.owners[firsts], {"high": high, "low": low, "start": starts, "end": ends}
+    return words.owners[firsts], dict(zip(_UNIT_ROW, (high, low, starts, ends, kind == 0)))
 
 
 def _lines(block: TextBlock, words: Words, units: Units) -> tuple[np.ndarray, ...]:
@@ -161,12 +192,15 @@ def _stretches(block: TextBlock, words: Words, passage_words: int) -> tuple[np.n
     return firsts, np.full(len(firsts), length), words.starts[firsts], words.ends[lasts]
 
 
-def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Columns:
-    """Remove sorted spans, which may overlap, from each text."""
+def _cut(texts: pa.Array, repeats: pa.Array, passage_ends: pa.Array, reach: int) -> Columns:
+    """Remove each text's repeats, which may overlap, and what goes on beyond its passages' ends."""
+    cuts = [[(span["start"], span["end"]) for span in own or ()] for own in repeats.to_pylist()]
+    for row, *span in np.column_stack(further_spans(texts, passage_ends, reach)).tolist():
+        cuts[row].append(tuple(span))
     remains, removed = [], []
-    for text, *edges in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist()):
+    for text, own in zip(texts.to_pylist(), cuts):
         pieces, spans, position = [], [], 0
-        for start, end in zip(*(values or () for values in edges)):
+        for start, end in sorted(own):
             if start > position or not spans:
                 pieces.append(text[position:start])
                 spans.append({"start": start})

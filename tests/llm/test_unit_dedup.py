@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import count, islice
 from random import Random
 
 from pyspark.sql import functions as F
@@ -44,7 +45,34 @@ def test_a_passage_inside_a_line_is_found_and_its_first_copy_stays(spark):
         removed = texts[n][start:end]
         assert rows[n].text == texts[n][:start] + texts[n][end:]
         assert rows[n].removed_chars == len(removed) and len(removed.split()) >= 26
-        assert " ".join(removed.split()[1:-1]) in passage
+        assert " ".join(removed.split()[1:-1]) in passage and passage in removed
+
+
+def test_passages_equal_a_comparison_of_all_windows(spark, without_broadcasts):
+    chance, unused = Random(7), (f"w{n}" for n in count())
+    pool = [list(islice(unused, chance.randint(50, 200))) for _ in range(12)]
+
+    def excerpt() -> list[str]:
+        passage = chance.choice(pool)
+        start = chance.randint(0, len(passage) - 50)
+        words = passage[start : chance.randint(start + 50, len(passage))]
+        return [*islice(unused, chance.choice([0, 1, 30])), *words]
+
+    hosts = [[*excerpt(), *excerpt(), *islice(unused, n % 3)] for n in range(150)]
+    texts = [
+        "".join(chance.choice([word, word.upper()]) + chance.choice([" ", ", "]) for word in words)
+        for words in [*pool, *hosts]
+    ]
+    seen, expected = set(), []
+    for words in [*pool, *hosts]:
+        repeated = set()
+        for start in range(len(words) - 49):
+            window = tuple(words[start : start + 50])
+            repeated.update(range(start, start + 50) if window in seen else ())
+            seen.add(window)
+        expected.append([word for place, word in enumerate(words) if place not in repeated])
+    remains = corpus.in_order(remove_repeats(corpus.numbered(spark, texts).repartition(3)), "text")
+    assert [re.findall(r"\w+", text.lower()) for text in remains] == expected
 
 
 def test_a_text_that_repeats_itself_keeps_its_beginning(spark):
@@ -52,7 +80,7 @@ def test_a_text_that_repeats_itself_keeps_its_beginning(spark):
     docs = corpus.numbered(spark, ["word " * 5000, f"{passage} {passage}"])
     stutter, doubled = corpus.in_order(remove_repeats(docs), "text")
     assert 26 <= len(stutter.split()) < 100
-    assert doubled.startswith(passage) and len(doubled.split()) < 40_050
+    assert doubled == f"{passage} "
 
 
 def test_the_rank_comes_before_the_id_and_paragraphs_span_lines(spark):
@@ -71,5 +99,12 @@ def test_odd_rows(spark):
     assert Counter(rows.select("doc_id", "text").collect()) == Counter(expected)
 
 
+def test_an_original_may_repeat_and_a_copy_lack_its_id(spark):
+    passage = corpus.prose("passage", 70)
+    original, copy = (1, f"First {passage}."), (None, f"Then {passage} again")
+    rows = remove_repeats(corpus.documents(spark, [original, copy] * 3)).select("doc_id", "text")
+    assert Counter(rows.collect()) == {original: 3, (None, "Then  again"): 3}
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(corpus.documents(spark, [])).collect() == []
