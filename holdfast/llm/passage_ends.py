@@ -8,7 +8,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,7 +77,7 @@ def _hash_lists(texts: pa.Array, ends: pa.ListArray, reach: int) -> Columns:
 def _words_beyond(texts: pa.Array, ends: pa.ListArray, reach: int) -> tuple[np.ndarray, ...]:
     """Each end's text, and the hashes and far sides of the next ``reach`` words, nearest first."""
     n_ends = ends.value_lengths().fill_null(0).to_numpy()
-    block = TextBlock(pc.if_else(n_ends > 0, texts, None))
+    block = TextBlock(texts.take(pa.array(np.arange(len(texts)), mask=n_ends == 0)))
     words, owners = block.folded_words(), np.repeat(np.arange(len(block)), n_ends)
     place, step = (_field(ends, name).to_numpy()[:, None] for name in ("place", "step"))
     positions = block.bounds[words.owners] + words.starts

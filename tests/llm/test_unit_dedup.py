@@ -6,6 +6,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from holdfast.llm import unit_dedup
+from holdfast.llm.batches import BLOCK_SIZE
 from holdfast.llm.unit_dedup import PARAGRAPH_END, Units, remove_repeats
 from tests.llm import corpus
 from tests.support import by_key
@@ -75,6 +76,14 @@ def test_passages_equal_a_comparison_of_all_windows(spark, without_broadcasts):
     assert [re.findall(r"\w+", text.lower()) for text in remains] == expected
 
 
+def test_passages_are_followed_in_every_block_of_a_batch(spark):
+    passages = [corpus.prose(("passage", n), 60) for n in range(30)]
+    heads = [f"{n}{'x' * (BLOCK_SIZE // 3)} " for n in range(60)]
+    texts = [head + passage for head, passage in zip(heads, passages * 2)]
+    remains = corpus.in_order(remove_repeats(corpus.numbered(spark, texts)), "text")
+    assert remains == texts[:30] + heads[30:]
+
+
 def test_a_text_that_repeats_itself_keeps_its_beginning(spark):
     passage = corpus.prose("long", 40_000)
     docs = corpus.numbered(spark, ["word " * 5000, f"{passage} {passage}"])
