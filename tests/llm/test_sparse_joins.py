@@ -1,8 +1,12 @@
+from collections import Counter
+
 import pytest
 
 from holdfast.llm import sparse_joins
+from holdfast.llm.documents import beside, key_columns, unpack
 from holdfast.llm.sparse_joins import filtered_join, sparse_join
 from holdfast.operators.joins import salted_join
+from tests.llm import corpus
 from tests.support import assert_same_rows
 
 
@@ -54,6 +58,15 @@ def test_too_many_keys_for_a_filter_are_all_joined(facts, lookup, shuffled, monk
     assert shuffled[0] is facts
 
 
+def test_odd_documents_keep_their_columns_on_both_ways(spark, without_broadcasts):
+    docs = corpus.documents(spark, [*enumerate(corpus.ODD_TEXTS), (None, "a"), (None, "a")])
+    docs = corpus.with_clashing_columns(docs).selectExpr("*", "1 AS _block", "2 AS _may_match")
+    results = docs.where("text = 'a' OR text IS NULL").select(*key_columns()).distinct()
+    joined = beside(docs, results.selectExpr("*", "true AS found"))
+    assert Counter(unpack(joined).collect()) == Counter(docs.collect())
+    assert joined.where("found").count() == 3
+
+
 def test_an_empty_lookup_matches_nothing(facts, lookup):
     joined = filtered_join(facts, lookup.limit(0), ["key"], "id", "left")
     assert joined.where("found IS NULL").count() == facts.count()
