@@ -86,7 +86,16 @@ def expand(
 def count_buckets(
     rows: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray], n_buckets: int
 ) -> np.ndarray:
-    """Count how often each bucket comes up in all the texts.
+    """Count how often each bucket comes up in all the texts."""
+    return sum_buckets(rows, lambda texts: (buckets_of(texts), 1), n_buckets)
+
+
+def sum_buckets(
+    rows: DataFrame,
+    amounts_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray | int]],
+    n_buckets: int,
+) -> np.ndarray:
+    """Add up, over all the texts, the buckets and whole amounts that ``amounts_of`` returns.
 
     Every task sends its totals once and Spark adds them, so the result has ``n_buckets`` numbers
     whatever the size of the corpus and however common a bucket is.
@@ -96,7 +105,7 @@ def count_buckets(
         seen = np.zeros(n_buckets, np.int64)
         for batch in batches:
             for (texts,) in blocks(*batch.columns):
-                np.add.at(seen, buckets_of(texts), 1)
+                np.add.at(seen, *amounts_of(texts))
         used = np.flatnonzero(seen)
         yield pa.record_batch({"bucket": used, "n": seen[used]})
 

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from holdfast.llm.batches import Columns, count_buckets, with_results
+from holdfast.llm.batches import Columns, with_results
+from holdfast.llm.damped_counts import damped_counts
 from holdfast.llm.documents import spare_name
 from holdfast.llm.text_blocks import GOLDEN_GAMMA, TextBlock, Words
 from holdfast.session import run_together
@@ -23,6 +24,9 @@ from holdfast.session import run_together
 N_BUCKETS = 2**14
 PSEUDO_COUNT = 10
 
+# For a corpus that is not deduplicated yet. So few copies hardly move their own text's ratio.
+MAX_COPY_SHARE = 0.001
+
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -54,19 +58,25 @@ class QualityRules:
 DEFAULT_RULES = QualityRules()
 
 
-def fit_log_ratios(corpus: DataFrame, trusted: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray:
+def fit_log_ratios(
+    corpus: DataFrame, trusted: DataFrame, n_buckets: int = N_BUCKETS, max_copy_share: float = 1.0
+) -> np.ndarray:
     """Per bucket, the log of its probability in ``trusted`` over that in ``corpus``.
 
     Every n-gram of every row of both is counted. Both multinomials give the same share of their
     mass to smoothing, so a bucket that is too rare to be expected among the trusted texts counts
     for nothing. Without words in either table all ratios are zero, and the method rejects nothing.
+
+    In each table, the copies and near copies of one text together weigh no more than about
+    ``max_copy_share`` of the rows. At 1 they count in full, so that a clean text which fills much
+    of the corpus looks like junk, and one which fills the trusted table makes all others look so.
     """
+    grams_of = partial(_gram_buckets, n_buckets=n_buckets)
 
-    def buckets_of(texts: pa.Array) -> np.ndarray:
-        return _gram_buckets(TextBlock(texts), n_buckets)[1]
+    def count(docs: DataFrame) -> np.ndarray:
+        return damped_counts(docs, grams_of, n_buckets, max_copy_share)
 
-    counting = (partial(count_buckets, docs, buckets_of, n_buckets) for docs in (corpus, trusted))
-    raw, target = run_together(corpus.sparkSession, *counting)
+    raw, target = run_together(corpus.sparkSession, partial(count, corpus), partial(count, trusted))
     if not raw.any():
         return np.zeros(n_buckets)
     expected = raw * (target.sum() / raw.sum())
@@ -107,7 +117,7 @@ def _judge(texts: pa.Array, log_ratios: np.ndarray, rules: QualityRules) -> Colu
     n_words = block.totals(words.owners)
     n_repeats = block.totals(words.owners[_in_repeated_window(words)])
     failed = (n_words < rules.min_words) | (100 * n_repeats > rules.max_repeat_percent * n_words)
-    owners, buckets = _gram_buckets(block, len(log_ratios))
+    owners, buckets = _gram_buckets(block.words_and_marks(), len(log_ratios))
     log_ratio = block.totals(owners, log_ratios[buckets]) / np.maximum(block.totals(owners), 1)
     return {
         "n_words": n_words,
@@ -121,9 +131,8 @@ def _judge(texts: pa.Array, log_ratios: np.ndarray, rules: QualityRules) -> Colu
     }
 
 
-def _gram_buckets(block: TextBlock, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _gram_buckets(tokens: Words, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the bucket of every token and of every pair of neighbouring tokens."""
-    tokens = block.words_and_marks()
     firsts, pairs = tokens.grams([0, 1])
     buckets = (np.concatenate([tokens.hashes, pairs]) >> 32) * n_buckets >> 32
     return np.concatenate([tokens.owners, tokens.owners[firsts]]), buckets.view(np.int64)

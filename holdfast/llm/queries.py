@@ -15,7 +15,7 @@ from holdfast.llm.licenses import build_license_index, with_licenses
 from holdfast.llm.pii import fit_pii_model, with_pii_spans
 from holdfast.llm.pii_candidates import CERTAIN_KINDS
 from holdfast.llm.pii_examples import planted_examples
-from holdfast.llm.quality import fit_log_ratios, with_quality
+from holdfast.llm.quality import MAX_COPY_SHARE, fit_log_ratios, with_quality
 from holdfast.llm.simhash import near_duplicate_classes
 from holdfast.llm.tables import read_corpus_table, trusted_documents
 from holdfast.llm.token_counts import with_token_counts
@@ -54,7 +54,8 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Each document's measures and verdict; those labelled as good are the trusted text."""
     docs = _texts(spark, source)
     trusted = trusted_documents(docs, read_corpus_table(spark, source, "labels"))
-    return with_quality(docs, fit_log_ratios(docs, trusted)).drop("text")
+    log_ratios = fit_log_ratios(docs, trusted, max_copy_share=MAX_COPY_SHARE)
+    return with_quality(docs, log_ratios).drop("text")
 
 
 def personal_data(spark: SparkSession, source: str) -> DataFrame:

@@ -4,7 +4,13 @@ from collections import Counter
 
 import pytest
 
-from holdfast.llm.quality import PSEUDO_COUNT, drop_low_quality, fit_log_ratios, with_quality
+from holdfast.llm.quality import (
+    MAX_COPY_SHARE,
+    PSEUDO_COUNT,
+    drop_low_quality,
+    fit_log_ratios,
+    with_quality,
+)
 from holdfast.llm.queries import document_quality
 from holdfast.llm.queries_sql import TEXT_MEASURES
 from holdfast.llm.tables import CORPUS_TABLES, read_corpus_table, trusted_documents
@@ -43,6 +49,36 @@ def test_held_out_labels_are_matched(spark, source):
     assert set(verdicts) == {(1, True), (0, False)} and verdicts[0, False] >= 10
 
 
+@pytest.mark.parametrize("are_copies_labelled", [False, True])
+def test_copies_change_no_verdict_however_many_they_are(spark, tmp_path, are_copies_labelled):
+    clean = [corpus.prose(n, 120) for n in range(500)]
+    # Made-up junk, and a made-up text in near copies that each differ in one word.
+    junk = [corpus.prose(f"junk {n}", 120).replace(" ", " ### ") for n in range(40)]
+    words = corpus.words("copied", 200)
+    copies = [" ".join([*words[: n % 200], f"w{n}", *words[n % 200 + 1 :]]) for n in range(400)]
+    labelled = range(0, len(clean) + len(copies) * are_copies_labelled, 2)
+    source = corpus.write_corpus(
+        tmp_path,
+        documents=enumerate([*clean, *copies, *junk, *junk[:1] * 200]),
+        labels=[(n, 1, 0) for n in labelled],
+    )
+    judged = document_quality(spark, source).where("NOT base_failed")
+    verdicts = Counter(judged.selectExpr("doc_id < 900", "kept").collect())
+    assert verdicts[True, True] == 900 and not verdicts[False, True] and verdicts[False, False] > 20
+
+
+def test_only_large_families_are_damped_and_in_any_layout_alike(spark):
+    texts = [*corpus.ODD_TEXTS, *(corpus.prose(n // 2, 80) for n in range(60))]
+    few, many = (corpus.numbered(spark, texts + [corpus.prose("x", 80)] * n) for n in (2, 300))
+    trusted = few.where("doc_id % 3 = 1 AND doc_id < 70")
+    plain = fit_log_ratios(few, trusted)
+    assert (fit_log_ratios(few, trusted, max_copy_share=MAX_COPY_SHARE) == plain).all()
+    layouts = many.coalesce(1), many.repartition(5)
+    one, five = (fit_log_ratios(docs, trusted, max_copy_share=MAX_COPY_SHARE) for docs in layouts)
+    assert (one == five).all() and one == pytest.approx(plain, abs=0.02)
+    assert fit_log_ratios(many, trusted) != pytest.approx(plain, abs=0.2)
+
+
 def test_values_on_a_limit_pass_and_no_trusted_text_rejects_nothing(spark):
     unique = [f"w{n}" for n in range(50)]
     half_repeated = unique[:45] + unique[:15]
