@@ -16,7 +16,7 @@ from holdfast.llm import merge_dropout
 from holdfast.llm.decontamination import drop_contaminated
 from holdfast.llm.pii import fit_pii_model, redact
 from holdfast.llm.pii_examples import planted_examples
-from holdfast.llm.quality import drop_low_quality, fit_log_ratios
+from holdfast.llm.quality import MAX_COPY_SHARE, drop_low_quality, fit_log_ratios
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.tables import CORPUS_TABLES, read_corpus_table, trusted_documents
 from holdfast.schemas import conform
@@ -27,10 +27,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop what is short, repetitive or unlike the documents that ``labels`` calls good.
 
     Null and empty texts go, a text exactly on a limit stays, and repeated rows share their fate.
+    A clean text stays however often it is copied; the next stage keeps one of its copies.
     """
     docs = _documents(docs)
     trusted = trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, fit_log_ratios(docs, trusted))
+    return drop_low_quality(docs, fit_log_ratios(docs, trusted, max_copy_share=MAX_COPY_SHARE))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
