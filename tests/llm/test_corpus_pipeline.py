@@ -39,6 +39,16 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path, request, has_
     assert all(row.text == row.decoded and row.n_chars == len(row.text) for row in rows.values())
 
 
+def test_one_copy_stays_of_a_clean_text_that_is_a_third_of_the_corpus(spark, tmp_path):
+    texts = [corpus.prose(min(n, 400), 120) for n in range(600)]
+    labels = [(n, 1, 0) for n in range(0, 400, 2)]
+    source = corpus.write_corpus(tmp_path, documents=enumerate(texts), labels=labels)
+    docs = read_corpus_table(spark, source, "documents")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, source)
+    assert sorted(by_key(docs, "doc_id")) == list(range(401))
+
+
 def test_every_stage_takes_odd_rows_by_itself(spark, tmp_path):
     rows = [*enumerate(corpus.ODD_TEXTS), *[(None, corpus.prose(1, 60))] * 2]
     source = corpus.write_corpus(tmp_path, documents=rows)
