@@ -99,6 +99,7 @@ COMMANDS: dict[str, Callable] = {
     "load-segments": feed_loads.load_segments,
     "backfill": history.backfill_features,
     "merge-activity": history.merge_daily_activity,
+    "repair-activity": history.repair_daily_activity,
     "stream-features": activity_features.keep_activity_features,
     "stream-engagement": daily_engagement.keep_daily_engagement,
     "stream-alerts": support_alerts.keep_support_alerts,

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import moment
@@ -14,7 +14,7 @@ from holdfast.operators.feature_base import Tables
 from holdfast.operators.snapshots import SNAPSHOT_TABLES, feature_snapshots
 from holdfast.schemas import TABLES
 from holdfast.session import checkpoint, materialize, run_each, run_together
-from holdfast.sources.dated_log import DatedLog
+from holdfast.sources.dated_log import DatedLog, lies_on
 from holdfast.sources.store import Draft, Store
 from holdfast.sources.tables import read_tables
 
@@ -23,6 +23,7 @@ DATES_PER_PASS = 6
 
 DAILY_ACTIVITY = "daily_activity"
 LOADED_THROUGH = "activity_loaded_through"
+MERGED_ROWS = "activity_rows_by_day"
 COUNTED_LOGINS = DatedLog("daily_activity_logins")
 
 _LOGS = ("login_sessions", "customer_transactions")
@@ -55,7 +56,7 @@ def merge_daily_activity(
     A load takes the rows with a ``loaded_at`` before its entry, or all for None. Each table resumes
     at its own newest ``loaded_at``, so one may lag behind the other. The rows of that very time may
     still have been arriving, so they are read again, and those already merged are subtracted.
-    Within a table, deliveries must come in the order of their ``loaded_at``.
+    A delivery that a later one of its own table has overtaken waits for ``repair_daily_activity``.
 
     All this is published with the rows, so no load is ever applied twice. A load scans its input
     once, and rewrites only the days that it has rows for.
@@ -66,6 +67,46 @@ def merge_daily_activity(
     return store.read(DAILY_ACTIVITY).drop("spend_millionths")
 
 
+def repair_daily_activity(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Merge what is new, and rebuild the days that have gained or lost rows behind the loads.
+
+    That happens when an old delivery comes after a newer one, or when rows are erased. The days are
+    found by counting the logs' rows against those merged, so a row that is edited in place goes
+    unnoticed. This reads three columns of the whole logs: run it nightly rather than every hour.
+    """
+    merge_daily_activity(spark, source, target)
+    store, logs = Store(spark, target), read_tables(spark, source, *_LOGS)
+    due = {name: _rows_through_mark(store, log, name) for name, log in logs.items()}
+
+    def rows_by_day(name: str) -> dict[str, int]:
+        return {str(day): n for day, n in due[name].groupBy("activity_date").count().collect()}
+
+    counts, noted = run_each(spark, rows_by_day, due), store.notes.get(MERGED_ROWS, {})
+    parts = {day for name in due for day, _ in counts[name].items() ^ noted.get(name, {}).items()}
+    if days := sorted(map(date.fromisoformat, parts)):
+        sessions, transactions = run_each(
+            spark, lambda name: materialize(due[name].where(lies_on(days)), "repair"), due
+        ).values()
+        logins = checkpoint(daily_activity.first_sightings(sessions, None))
+        rebuilt = daily_activity.add_load(None, logins, sessions, transactions)
+        by_day = rebuilt.hint("rebalance", "activity_date")
+        with store.update(**{MERGED_ROWS: counts}) as draft:
+            COUNTED_LOGINS.replace_days(draft, logins, days)
+            draft.replace_parts(DAILY_ACTIVITY, by_day, "activity_date", sorted(parts))
+    return store.read(DAILY_ACTIVITY).drop("spend_millionths")
+
+
+def _rows_through_mark(store: Store, log: DataFrame, name: str) -> DataFrame:
+    """The rows of a log that no later load will take."""
+    rows = daily_activity.dated(log.select(*TABLES[name]))
+    mark = store.notes.get(LOADED_THROUGH, {}).get(name)
+    if mark is None:
+        return rows.limit(0)
+    mark = moment(datetime.fromisoformat(mark))
+    newest = rows.where(F.col("loaded_at") == mark).intersectAll(store.read(_at_mark(name)))
+    return rows.where(F.col("loaded_at") < mark).unionByName(newest)
+
+
 def _unmerged_rows(store: Store, logs: Tables, until: datetime | None, name: str) -> DataFrame:
     log, mark = logs[name], store.notes.get(LOADED_THROUGH, {}).get(name)
     if until:
@@ -81,16 +122,20 @@ def _unmerged_rows(store: Store, logs: Tables, until: datetime | None, name: str
 
 
 def _merge_load(store: Store, load: Tables) -> None:
-    def last_loaded_by_day(name: str) -> dict[date, datetime]:
-        return dict(load[name].groupBy("activity_date").agg(F.max("loaded_at")).collect())
+    def summarize(name: str) -> list[Row]:
+        return load[name].groupBy("activity_date").agg(F.max("loaded_at"), F.count("*")).collect()
 
-    last_loaded = run_each(store.spark, last_loaded_by_day, load)
+    summaries = run_each(store.spark, summarize, load)
+    last_loaded = {name: {day: time for day, time, _ in rows} for name, rows in summaries.items()}
     days = sorted(set().union(*last_loaded.values()))
     if not days and DAILY_ACTIVITY in store:
         return
     sessions, transactions = load.values()
     parts = [*map(str, days)]
     with store.update() as draft:
+        for name, rows in summaries.items():
+            counts = draft.notes.setdefault(MERGED_ROWS, {}).setdefault(name, {})
+            counts |= {str(day): counts.get(str(day), 0) + n_rows for day, _, n_rows in rows}
         ledger = COUNTED_LOGINS.read_days(draft, last_loaded["login_sessions"])
         new_logins = checkpoint(daily_activity.first_sightings(sessions, ledger))
         stored = draft.read_if_present(DAILY_ACTIVITY, parts)

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.sources.store import Draft, Store
@@ -40,11 +40,17 @@ class DatedLog:
         in_order = labelled.sortWithinPartitions("part", rows.columns[0])
         draft.append_parts(self.name, in_order, [*map(str, sorted(periods))])
 
+    def replace_days(self, draft: Draft, rows: DataFrame, days: Collection[date]) -> None:
+        """Put rows in the place of all that lie on ``days``; the other days keep theirs."""
+        if self.name in draft:
+            stored = draft.take_out(self.name, self._parts(draft, self._periods(days)))
+            rows = rows.unionByName(stored.where(~lies_on(days)))
+        self.append(draft, rows, days)
+
     def read_days(self, store: Store | Draft, days: Collection[date]) -> DataFrame | None:
         """The rows of the given days; None if nothing has been appended yet."""
         rows = store.read_if_present(self.name, self._parts(store, self._periods(days)))
-        listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-        return None if rows is None else rows.where(f"activity_date IN ({listed})")
+        return None if rows is None else rows.where(lies_on(days))
 
     def _periods(self, days: Collection[date]) -> set[date]:
         return {day - timedelta(days=(day - _EPOCH).days % self.period_days) for day in days}
@@ -53,5 +59,11 @@ class DatedLog:
         return [part for part in store.parts(self.name) if _period_of(part) in periods]
 
 
+def lies_on(days: Collection[date]) -> Column:
+    """Whether a row's ``activity_date`` is one of ``days``."""
+    listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+    return F.expr(f"activity_date IN ({listed})")
+
+
 def _period_of(part: str) -> date:
     return date.fromisoformat(part.partition("@")[0])

@@ -274,6 +274,31 @@ def test_a_lagging_table_and_a_half_delivered_load_lose_nothing(spark, tmp_path)
     assert rewritten.endswith("2024-02-03") and rows_written(store)[history.DAILY_ACTIVITY] == 1
 
 
+def test_a_repair_rebuilds_only_the_days_that_changed_behind_the_loads(spark, tmp_path):
+    source, store = str(tmp_path), Store(spark, f"{tmp_path}/target")
+
+    def run_on(job, sessions, transactions):
+        for table, rows in (("login_sessions", sessions), ("customer_transactions", transactions)):
+            rows = [(n, "a", 2.0, at(day), at(f"2024-02-10 {hour}")) for n, day, hour in rows]
+            pq.write_table(arrow_table(rows, TABLES[table]), f"{source}/{table}.parquet")
+        table = job(spark, source, store.path)
+        assert_same_rows(table, sql_tables(source).sql(history_sql.DAILY_ACTIVITY_MERGE))
+
+    steady = [(1, "2024-02-01", "05:00"), (2, "2024-02-02", "10:00"), (2, "2024-02-02", "10:00")]
+    erased = [(3, "2024-02-03", "06:00"), (4, "2024-02-04", "10:00")]
+    overtaken, payments = (5, "2024-02-01", "07:00"), [(1, "2024-02-05", "09:00")]
+    run_on(history.repair_daily_activity, steady + erased, [])
+    before = set(store.folders(history.DAILY_ACTIVITY))
+    run_on(history.repair_daily_activity, [*steady, overtaken], payments)
+    (untouched,) = before & set(store.folders(history.DAILY_ACTIVITY))
+    assert untouched.endswith("2024-02-02") and store.current().number == 3
+
+    # Of the two sessions that come again, only the erased one is a new login.
+    again = [(5, "2024-02-01", "11:00"), (3, "2024-02-03", "11:00")]
+    run_on(history.repair_daily_activity, [*steady, overtaken, *again], payments)
+    assert store.current().number == 4
+
+
 def test_the_outreach_file_is_in_contact_order(spark, awkward_source, tmp_path):
     target = str(tmp_path)
     listed = warehouse.export_active_campaign(spark, awkward_source, target, date(2024, 2, 15), 0.7)
