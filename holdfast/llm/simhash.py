@@ -106,12 +106,18 @@ def link_fingerprints(
     entries = distinct.repartition(n_tasks, "fingerprint").select(
         "fingerprint", F.explode(F.lit(covering_masks(radius)).cast("array<bigint>")).alias("mask")
     )
-    links = []
+    is_crowded, links = F.zeroifnull("count") > bucket_limit, []
+
+    def mark_only_crowded(entries: DataFrame, shared: DataFrame, on: list[str], *_) -> DataFrame:
+        # To leave out the lone entries by a shuffled join would cost more than to gather them.
+        return lookup_join(entries, shared.where(is_crowded), on, "fingerprint", "left")
+
     while True:
         entries = entries.withColumn("bucket", F.expr("fingerprint & mask"))
         shared = materialize(entries.groupBy("mask", "bucket").count().where("count > 1"), "shared")
-        entries = lookup_join(entries, shared, ["mask", "bucket"], "fingerprint")
-        is_crowded = F.col("count") > bucket_limit
+        entries = lookup_join(
+            entries, shared, ["mask", "bucket"], "fingerprint", shuffled_join=mark_only_crowded
+        )
         links.append(_links_within_buckets(entries.where(~is_crowded), radius))
         if shared.where(is_crowded).isEmpty():
             return stack(links)
@@ -183,7 +189,8 @@ def _links_within_buckets(entries: DataFrame, radius: int) -> DataFrame:
                 yield _spanning_links(buckets, radius)
 
     gathered = entries.groupBy("mask", "bucket").agg(F.collect_list("fingerprint").alias("members"))
-    return in_small_batches(gathered).select("members").mapInArrow(run, "a bigint, b bigint")
+    buckets = gathered.select("members").where("size(members) > 1")
+    return in_small_batches(buckets).mapInArrow(run, "a bigint, b bigint")
 
 
 def _spanning_links(buckets: pa.ListArray, radius: int) -> pa.RecordBatch:
