@@ -100,23 +100,31 @@ def remove_repeats(
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """All occurrences of each digest but the earliest, which they name as their ``first``.
 
-    Units are shuffled once, by digest, but for the most common ones, such as a line that is in
-    every document. Their earliest occurrence is a minimum that tasks combine, and is broadcast. Any
-    other digest has no more than ``COMMON_FROM`` occurrences, or a share of 1 in
-    ``MAX_COMMON_UNITS``.
+    Units are shuffled once, by digest. The most common digests, such as that of a line in every
+    document, are split into pieces of about ``COMMON_FROM`` occurrences, and the earliest of their
+    pieces' firsts is broadcast. Any other digest has no more than ``COMMON_FROM`` occurrences, or a
+    share of 1 in ``MAX_COMMON_UNITS``.
     """
     counts = units.groupBy("high").count().where(F.col("count") > COMMON_FROM)
-    most_common = counts.orderBy(F.desc("count"), "high").limit(MAX_COMMON_UNITS).select("high")
+    most_common = counts.orderBy(F.desc("count"), "high").limit(MAX_COMMON_UNITS)
     most_common = F.broadcast(materialize(most_common, "common-units"))
-    common, others = (units.join(most_common, "high", how) for how in ("left_semi", "left_anti"))
+    spread = F.xxhash64(*KEY, "start", F.spark_partition_id())
     earliest = F.min(F.struct("rank", *KEY, "start", "end"))
-    firsts = F.broadcast(common.groupBy(*_DIGEST).agg(earliest.alias("first")))
     # Where a text repeats itself, a stretch may overlap its earliest occurrence, which stays whole.
-    is_same_text = "id_key = first.id_key AND text_key = first.text_key"
+    floor = F.expr("if(id_key = first.id_key AND text_key = first.text_key, first.end, 0)")
+    by_piece = (
+        units.join(most_common, "high", "left")
+        .withColumn("piece", F.pmod(spread, F.ceil(F.col("count") / COMMON_FROM)))
+        .withColumn("first", earliest.over(Window.partitionBy(*_DIGEST, "piece")))
+        .withColumn("common", F.when(F.col("piece").isNotNull(), F.struct(*_DIGEST)))
+        .where(F.col("common").isNotNull() | (floor < F.col("end")))
+    )
+    later = materialize(by_piece.drop(*_DIGEST, "rank", "count", "piece"), "later-units")
+    firsts = later.where("common IS NOT NULL").groupBy("common").agg(F.min("first").alias("of_all"))
     return (
-        others.withColumn("first", earliest.over(Window.partitionBy(*_DIGEST)))
-        .unionByName(common.join(firsts, _DIGEST))
-        .withColumn("floor", F.expr(f"if({is_same_text}, first.end, 0)"))
+        later.join(F.broadcast(firsts), "common", "left")
+        .withColumn("first", F.coalesce("of_all", "first"))
+        .withColumn("floor", floor)
         .where("floor < end")
     )
 

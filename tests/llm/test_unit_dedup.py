@@ -33,6 +33,36 @@ def test_lines_equal_a_walk_through_the_corpus(spark, without_broadcasts, monkey
     assert corpus.in_order(remove_repeats(docs, Units(passage_words=None)), "text") == expected
 
 
+def test_one_large_group_of_copies_is_joined_like_many_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(unit_dedup, "COMMON_FROM", 20)
+    frame_type, joined = type(spark.range(0)), []
+    join = frame_type.join
+
+    def watched(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    def rows_by_join(n_groups: int) -> list[int]:
+        joined.clear()
+        texts = [corpus.prose(n % n_groups, 8) for n in range(300)]
+        remains = corpus.in_order(remove_repeats(corpus.numbered(spark, texts)), "text")
+        assert remains == texts[:n_groups] + [""] * (300 - n_groups)
+        return [rows.count() for rows in joined]
+
+    monkeypatch.setattr(frame_type, "join", watched)
+    for large, small in zip(rows_by_join(1), rows_by_join(30), strict=True):
+        assert large <= 1.2 * small
+
+
+def test_a_common_passage_stays_only_where_it_ranks_first(spark, monkeypatch):
+    monkeypatch.setattr(unit_dedup, "COMMON_FROM", 3)
+    passage = corpus.prose("passage", 70)
+    texts = [f"head{n} {passage} tail{n}" for n in range(40)]
+    docs = corpus.numbered(spark, texts).repartition(3)
+    remains = corpus.in_order(remove_repeats(docs, rank=F.expr("abs(doc_id - 17)")), "text")
+    assert remains == [texts[n] if n == 17 else f"head{n}  tail{n}" for n in range(40)]
+
+
 def test_a_passage_inside_a_line_is_found_and_its_first_copy_stays(spark):
     passages = [corpus.prose(("passage", n), 50 + 5 * (n // 20)) for n in range(60)]
     texts = [
