@@ -4,6 +4,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from holdfast.functions.risk import TACTICS
 from holdfast.models import churn, clustering, saved
@@ -18,6 +20,7 @@ from holdfast.plans import modelling
 from holdfast.queries import LOAD_TIME, features, features_sql
 from holdfast.queries import modelling as queries
 from holdfast.schemas import MissingInputError
+from holdfast.session import checkpoint
 from holdfast.sources.store import Store
 from holdfast.sources.tables import table_path
 from tests.planted_tables import planted_records
@@ -43,6 +46,13 @@ def points(sql):
     return matrix[list(clustering.BEHAVIOUR)].to_numpy()
 
 
+@pytest.fixture(scope="module")
+def cloud(spark):
+    """Points without clusters, on which k-means takes all its steps; two blocks a partition."""
+    axes = [F.randn(seed).alias(axis) for seed, axis in enumerate(clustering.AXES, start=1)]
+    return checkpoint(spark.range(20_000, numPartitions=2).select(*axes))
+
+
 def squared_distances(points, centres):
     return ((points[:, None, :] - np.array(centres)[None]) ** 2).sum(axis=2)
 
@@ -113,6 +123,34 @@ def test_an_empty_cluster_restarts_at_the_farthest_point(spark):
     assert [clusters[i].n_customers for i in range(2)] == [2, 1]
 
 
+def test_all_starts_share_their_passes_over_the_points(spark, cloud):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "shared-passes")
+    try:
+        clustering.fit_clusters(cloud, 5)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    n_jobs = len(context.statusTracker().getJobIdsForGroup("shared-passes"))
+    assert clustering.MAX_ITERATIONS < n_jobs < 3 * clustering.MAX_ITERATIONS
+
+
+def test_shared_passes_end_where_the_best_separate_run_does(cloud):
+    vectors = cloud.select(F.array(*clustering.AXES).alias("features"))
+    estimator = KMeans(k=4, maxIter=clustering.MAX_ITERATIONS, tol=clustering.TOLERANCE)
+    seeds = range(clustering.SEED, clustering.SEED + clustering.N_STARTS)
+    runs = [estimator.setSeed(seed).fit(vectors).clusterCenters() for seed in seeds]
+    points = cloud.toPandas().to_numpy()
+    best = min(runs, key=lambda centres: squared_distances(points, centres).min(axis=1).sum())
+    expected = np.array(sorted(centre.tolist() for centre in best))
+    assert np.array(clustering.fit_clusters(cloud, 4).centres) == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_tie_goes_to_the_lowest_centre_and_an_unused_one_stays(spark):
+    rows = frame(spark, [[x] * 6 for x in (0, 1, 2)], dict.fromkeys(clustering.AXES, "double"))
+    moved = clustering.move_centres(rows, [[x] * 6 for x in (2.0, 0.0, 0.0, 50.0)], 1)
+    assert moved == [[x] * 6 for x in (1.5, 0.0, 0.0, 50.0)]
+
+
 def test_refreshing_is_ten_plain_kmeans_steps(spark, any_source, points):
     rows = queries.segment_refresh(spark, any_source).orderBy("customer_id").toPandas()
     centres = [points[rows.previous_label == name].mean(axis=0) for name in SEGMENT_NAMES]
