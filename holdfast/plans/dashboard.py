@@ -1,16 +1,18 @@
 """The CSV exports that feed the dashboards and the outreach team, at fixed paths."""
 
 import logging
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models import saved
-from holdfast.models.segments import N_SEGMENTS, fit_segments
+from holdfast.models.segments import N_SEGMENTS, SegmentModel, fit_segments
 from holdfast.operators import dashboards
 from holdfast.operators.joins import attach, stack
-from holdfast.operators.ordering import CONTACT_BUDGET
+from holdfast.operators.ordering import CONTACT_BUDGET, Ranking
 from holdfast.plans import modelling
 from holdfast.plans.modelling import PREDICTIONS, SEGMENTS
 from holdfast.session import materialize, run_each, run_together
@@ -45,6 +47,29 @@ _REPORTED_COLUMNS = (
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Scoring:
+    """An extract's customers, their segments and their scores; no contact budget changes these."""
+
+    customers: DataFrame
+    segments: SegmentModel
+    scored: DataFrame
+
+    @cached_property
+    def held_out(self) -> Ranking:
+        return modelling.rank_held_out(self.scored)
+
+
+def score_and_segment(data_path: str, models: Store, n_segments: int = N_SEGMENTS) -> Scoring:
+    """Cluster all customers, and score them with the saved model."""
+    customers = modelling.read_for_scoring(data_path, models)
+    model, segments = run_together(
+        models.spark, lambda: saved.load_model(models), lambda: fit_segments(customers, n_segments)
+    )
+    segmented = segments.assign(model.score(customers))
+    return Scoring(customers, segments, materialize(segmented.select(*_REPORTED_COLUMNS), "scored"))
+
+
 def export_dashboards(
     spark: SparkSession,
     data_path: str,
@@ -52,19 +77,18 @@ def export_dashboards(
     export_path: str,
     budget: float = CONTACT_BUDGET,
     n_segments: int = N_SEGMENTS,
+    *,
+    scoring: Scoring | None = None,
 ) -> FixedFiles:
     """Score and segment all customers once, and replace the seven CSV reports in the export folder.
 
     The two reports that repeat saved model results are left out while those are missing. The
     segment model and its assignments go into the model folder, where ``segment`` keeps them too.
+    From Python, pass the ``scoring`` if ``score_and_segment`` has run on this data and model.
     """
     models, exports = Store(spark, model_path), FixedFiles(spark, export_path)
-    customers = modelling.read_for_scoring(data_path, models)
-    model, segments = run_together(
-        spark, lambda: saved.load_model(models), lambda: fit_segments(customers, n_segments)
-    )
-    segmented = segments.assign(model.score(customers))
-    scored = materialize(segmented.select(*_REPORTED_COLUMNS), "scored")
+    scoring = scoring or score_and_segment(data_path, models, n_segments)
+    customers, segments, scored = scoring.customers, scoring.segments, scoring.scored
     reports = {
         OVERVIEW: lambda: dashboards.executive_overview(scored),
         SEGMENT_CHURN: lambda: dashboards.segment_churn_analysis(scored),
@@ -92,10 +116,18 @@ def publish_dashboards(
     model_path: str,
     export_path: str,
     budget: float = CONTACT_BUDGET,
+    *,
+    scoring: Scoring | None = None,
 ) -> FixedFiles:
-    """Refresh all that a dashboard reads for one budget: the model's lift and the seven reports."""
-    modelling.measure_lift(spark, data_path, model_path, budget)
-    return export_dashboards(spark, data_path, model_path, export_path, budget)
+    """Refresh all that a dashboard reads for one budget: the model's lift and the seven reports.
+
+    Both rest on one ``scoring``. To publish several budgets for the same data and model from
+    Python, make it once with ``score_and_segment`` and pass it each time.
+    """
+    models = modelling.train_if_missing(spark, data_path, model_path)
+    scoring = scoring or score_and_segment(data_path, models)
+    modelling.measure_lift(spark, data_path, model_path, budget, ranking=scoring.held_out)
+    return export_dashboards(spark, data_path, model_path, export_path, budget, scoring=scoring)
 
 
 def inspect_published(spark: SparkSession, model_path: str, export_path: str) -> DataFrame:

@@ -21,7 +21,7 @@ from holdfast.operators.audit import require_key
 from holdfast.operators.customer_files import LINE_KEY
 from holdfast.operators.drift import feature_drift
 from holdfast.operators.features import derive_features, high_spender_limit, with_spender_flag
-from holdfast.operators.ordering import CONTACT_BUDGET, rank_by_risk
+from holdfast.operators.ordering import CONTACT_BUDGET, Ranking, rank_by_risk
 from holdfast.plans.ingestion import ACCEPTED, CURRENT_CUSTOMERS, ingest_into
 from holdfast.schemas import TABLES
 from holdfast.session import checkpoint, run_together
@@ -109,23 +109,38 @@ def train_and_compare(
     return scored.selectExpr("*", *(f"{double_sql(areas[name])} AS {name}_auc" for name in areas))
 
 
+def train_if_missing(spark: SparkSession, data_path: str, model_path: str) -> Store:
+    """Open the model folder, after training the boosted model if none has been saved."""
+    models = Store(spark, model_path)
+    if churn.BOOSTED not in models:
+        train_models(spark, data_path, model_path)
+    return models
+
+
+def rank_held_out(scored: DataFrame) -> Ranking:
+    """Rank those of the scored customers who are held out from training."""
+    held_out = holdout_split(scored).where("split = 'test'")
+    return rank_by_risk(checkpoint(held_out.select("customer_id", "churned", "churn_probability")))
+
+
 def measure_lift(
     spark: SparkSession,
     data_path: str,
     model_path: str,
     budget: float = CONTACT_BUDGET,
     value_per_customer: float = evaluation.VALUE_PER_CUSTOMER,
+    *,
+    ranking: Ranking | None = None,
 ) -> Store:
     """Save the boosted model's decile table and lift summary, both from held-out customers only.
 
-    A model is trained first if none has been saved.
+    A model is trained first if none has been saved. From Python, customers that it has scored
+    already can be passed as the ``ranking`` that ``rank_held_out`` makes of them.
     """
-    models = Store(spark, model_path)
-    if churn.BOOSTED not in models:
-        train_models(spark, data_path, model_path)
-    held_out = holdout_split(read_for_scoring(data_path, models)).where("split = 'test'")
-    scored = saved.load_model(models).score(held_out)
-    ranking = rank_by_risk(checkpoint(scored.select("customer_id", "churned", "churn_probability")))
+    models = train_if_missing(spark, data_path, model_path)
+    if ranking is None:
+        customers = read_for_scoring(data_path, models)
+        ranking = rank_held_out(saved.load_model(models).score(customers))
     summary = evaluation.retention_lift(ranking, budget, value_per_customer)
     with saved.updating(models) as draft:
         run_together(

@@ -64,8 +64,10 @@ def dashboard_publish(spark: SparkSession, source: str) -> DataFrame:
     """Publish for one contact budget after another, and tell what the fixed paths then hold."""
     folder, seen = scratch_folder(spark, "published"), []
     paths = f"{folder}/models", f"{folder}/exports"
+    models = modelling.train_if_missing(spark, _extract(source), paths[0])
+    scoring = dashboard.score_and_segment(_extract(source), models)
     for run_no, budget in enumerate(PUBLISHED_BUDGETS, start=1):
-        dashboard.publish_dashboards(spark, _extract(source), *paths, budget)
+        dashboard.publish_dashboards(spark, _extract(source), *paths, budget, scoring=scoring)
         found = dashboard.inspect_published(spark, *paths)
         seen.append(checkpoint(found.selectExpr(f"{run_no} AS run_no", "*")))
     return stack(seen)
