daily_activity_merge: read each log once for all loads

Symptom: Every load scanned both whole logs, each reader of a load subtracted the rows already merged again, and a further full pass looked for the newest few hundred rows.
Evidence: For 6,001,750 input rows it read 48,149,611, in 56 file scans and 65 stages; 18.0 million were scans of the logs and 5.9 million the search for the newest rows.
Fix: One scan stages all loads in a folder each, without sorting; merged rows are subtracted once, on resuming, and the newest rows are sought on their own days. Loads are still published one by one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1687 -> 1679 s, shuffle 4.31 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 2.71 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7510 -> 7320 s, shuffle 26.32 -> 26.30 GB, spill 1.16 -> 1.16 GB, read 32.96 -> 16.52 GB, longest task 43 -> 41 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1619 -> 1516 s, shuffle 3.79 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 2.52 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -13,7 +13,7 @@ from holdfast.operators.activity import skip_days_before
 from holdfast.operators.feature_base import Tables
 from holdfast.operators.snapshots import SNAPSHOT_TABLES, feature_snapshots
 from holdfast.schemas import TABLES
-from holdfast.session import checkpoint, materialize, run_each, run_together
+from holdfast.session import checkpoint, materialize, run_each, run_together, unsorted_writes
 from holdfast.sources.dated_log import DatedLog, lies_on
 from holdfast.sources.store import Draft, Store
 from holdfast.sources.tables import read_tables
@@ -58,12 +58,14 @@ def merge_daily_activity(
     still have been arriving, so they are read again, and those already merged are subtracted.
     A delivery that a later one of its own table has overtaken waits for ``repair_daily_activity``.
 
-    All this is published with the rows, so no load is ever applied twice. A load scans its input
-    once, and rewrites only the days that it has rows for.
+    All this is published with the rows, so no load is ever applied twice. One scan of the input
+    serves all the loads, and each rewrites only the days that it has rows for.
     """
     store, logs = Store(spark, target), read_tables(spark, source, *_LOGS)
-    for until in loads:
-        _merge_load(store, run_each(spark, partial(_unmerged_rows, store, logs, until), _LOGS))
+    with unsorted_writes(spark):
+        unmerged = run_each(spark, partial(_unmerged_rows, store, logs, loads), _LOGS)
+    for number in range(len(loads)):
+        _merge_load(store, {name: _rows_of_load(store, unmerged, number, name) for name in _LOGS})
     return store.read(DAILY_ACTIVITY).drop("spend_millionths")
 
 
@@ -107,20 +109,38 @@ def _rows_through_mark(store: Store, log: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("loaded_at") < mark).unionByName(newest)
 
 
-def _unmerged_rows(store: Store, logs: Tables, until: datetime | None, name: str) -> DataFrame:
+def _unmerged_rows(
+    store: Store, logs: Tables, loads: Sequence[datetime | None], name: str
+) -> DataFrame:
+    """Stage the rows of a log that are due, each with the ``load_no`` of the first load to take it.
+
+    All these loads see the log in the same state, so only an earlier run can have merged a row.
+    """
+    takes = [F.col("loaded_at") < moment(until) if until else F.lit(True) for until in loads]
+    numbers = [F.when(is_taken, number) for number, is_taken in enumerate(takes)]
+    load_no = F.coalesce(*numbers, F.lit(len(loads))).alias("load_no")
     log, mark = logs[name], store.notes.get(LOADED_THROUGH, {}).get(name)
-    if until:
-        log = log.where(F.col("loaded_at") < moment(until))
+    if None not in loads:
+        log = log.where(F.col("loaded_at") < moment(max(loads, default=datetime.min)))
     if mark:
         mark = moment(datetime.fromisoformat(mark))
         log = skip_days_before(log, "loaded_date", F.to_date(mark)).where(log["loaded_at"] >= mark)
-    staged = materialize(daily_activity.dated(log.select(*TABLES[name])), "load")
+    due = daily_activity.dated(log.select(*TABLES[name]))
+    staged = materialize(due.select("*", load_no), "load", partition_by="load_no")
     if mark is None:
         return staged
-    rest = staged.where(F.col("loaded_at") == mark).exceptAll(store.read(_at_mark(name)))
+    merged = store.read(_at_mark(name)).select("*", load_no)
+    rest = checkpoint(staged.where(F.col("loaded_at") == mark).exceptAll(merged))
     return staged.where(F.col("loaded_at") > mark).unionByName(rest)
 
 
+def _rows_of_load(store: Store, unmerged: Tables, number: int, name: str) -> DataFrame:
+    """One load's rows of a log. Only a table's first load takes rows without a ``loaded_at``."""
+    rows = unmerged[name].where(F.col("load_no") == number).drop("load_no")
+    is_first = name not in store.notes.get(LOADED_THROUGH, {})
+    return rows if is_first else rows.where("loaded_at IS NOT NULL")
+
+
 def _merge_load(store: Store, load: Tables) -> None:
     def summarize(name: str) -> list[Row]:
         return load[name].groupBy("activity_date").agg(F.max("loaded_at"), F.count("*")).collect()
@@ -141,19 +161,25 @@ def _merge_load(store: Store, load: Tables) -> None:
         stored = draft.read_if_present(DAILY_ACTIVITY, parts)
         merged = daily_activity.add_load(stored, new_logins, sessions, transactions)
         by_day = merged.hint("rebalance", "activity_date")
-        marks = {name: max(times.values()) for name, times in last_loaded.items() if times}
+        arrived = [name for name in load if last_loaded[name]]
         run_together(
             store.spark,
             lambda: COUNTED_LOGINS.append(draft, new_logins, last_loaded["login_sessions"]),
             lambda: draft.replace_parts(DAILY_ACTIVITY, by_day, "activity_date", parts),
-            *(partial(_move_mark, draft, name, load[name], mark) for name, mark in marks.items()),
+            *(partial(_move_mark, draft, name, load[name], last_loaded[name]) for name in arrived),
         )
 
 
-def _move_mark(draft: Draft, name: str, merged: DataFrame, newest: datetime) -> None:
-    """Note a table's newest ``loaded_at``, and keep all its merged rows that have that time."""
-    marks = draft.notes.setdefault(LOADED_THROUGH, {})
-    rows = merged.where(F.col("loaded_at") == moment(newest))
+def _move_mark(
+    draft: Draft, name: str, merged: DataFrame, last_loaded: dict[date, datetime]
+) -> None:
+    """Note a table's newest ``loaded_at``, and keep all its merged rows that have that time.
+
+    Their days are named too, since Spark lets Parquet skip by a date but not by a zoneless time.
+    """
+    marks, newest = draft.notes.setdefault(LOADED_THROUGH, {}), max(last_loaded.values())
+    days = [day for day, time in last_loaded.items() if time == newest]
+    rows = merged.where(lies_on(days) & (F.col("loaded_at") == moment(newest)))
     if marks.get(name) == newest.isoformat():
         rows = rows.unionByName(draft.read(_at_mark(name)))
     draft.replace(_at_mark(name), rows)

@@ -33,6 +33,7 @@ SESSION_SETTINGS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 9
+MAX_OPEN_FILES_PER_TASK = 8
 
 
 def build_session(
@@ -73,14 +74,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, for wide rows whose readers need a few columns each."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """In the block, a task that writes a few partitions keeps a file open for each, unsorted."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, MAX_OPEN_FILES_PER_TASK)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of the block. Lost partitions are computed again."""

@@ -255,6 +255,38 @@ def test_daily_loads_resume_and_never_apply_twice(spark, awkward_source, tmp_pat
     assert store.folders(history.DAILY_ACTIVITY)[0] == july
 
 
+def test_all_daily_loads_share_one_scan_of_the_logs(spark, awkward_source, tmp_path, monkeypatch):
+    source = shutil.copytree(awkward_source, tmp_path / "source")
+    store, merge_load = Store(spark, f"{tmp_path}/target"), history._merge_load
+
+    def merge_without_the_source(*arguments):
+        # The tables are emptied on purpose, so that a second scan would miss their rows.
+        write_tables(source)
+        merge_load(*arguments)
+
+    monkeypatch.setattr(history, "_merge_load", merge_without_the_source)
+    ends = [at("2023-12-01"), at("2024-02-01"), at("2024-01-01"), None]
+    merged = history.merge_daily_activity(spark, str(source), store.path, ends)
+    assert_same_rows(merged, sql_tables(awkward_source).sql(history_sql.DAILY_ACTIVITY_MERGE))
+    assert store.current().number == 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize(
+    "ends, logins_and_minutes", [([None], (3, 11.0)), ([at("2024-02-02"), None], (2, 7.0))]
+)
+def test_only_a_first_load_takes_rows_without_a_load_time(
+    spark, tmp_path, ends, logins_and_minutes
+):
+    first, later = at("2024-02-01"), at("2024-02-03")
+    sessions = [(1, "a", 1.0, first, time) for time in (first, first, later)]
+    sessions += [(2, "a", 4.0, first, None), (3, "a", 4.0, first, later)]
+    sessions += [(4, None, 8.0, first, later), (5, "a", 8.0, None, later)]
+    source = write_tables(tmp_path, login_sessions=sessions)
+    merged = history.merge_daily_activity(spark, source, f"{tmp_path}/target", ends)
+    assert merged.collect() == [("a", first.date(), *logins_and_minutes, 0, None, later)]
+
+
 def test_a_lagging_table_and_a_half_delivered_load_lose_nothing(spark, tmp_path):
     source, store = str(tmp_path), Store(spark, f"{tmp_path}/target")
 
