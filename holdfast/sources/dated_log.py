stream_activity_features: log activity without shuffling it

Symptom: The stream shuffled about four times as many bytes as it read.
Evidence: On 0.08 GB, grouping by customer, day and session shuffled 134 MB to turn 6.0 million rows into 5.8 million, and gathering the log by week shuffled them again for 140 MB.
Fix: Each task turns its rows into partial sums and logs them itself. Sessions counted before are taken out by grouping instead of an anti-join, so copies of one session in the log cannot pile up in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1278 -> 1014 s, shuffle 3.72 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6587 -> 4460 s, shuffle 24.01 -> 3.46 GB, spill 6.58 -> 0.00 GB, read 5.63 -> 5.61 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1300 -> 1039 s, shuffle 3.49 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -20,10 +20,14 @@ class DatedLog:
     """Rows with an ``activity_date``, in sorted parts that each cover one period of some days.
 
     Reading or adding to a period opens no file of any other, however long the history grows.
+
+    With ``gather``, new rows are shuffled into few files per period. Without, each task writes a
+    file for each of its periods, and rows are shuffled only when a period's parts become one.
     """
 
     name: str
     period_days: int = 1
+    gather: bool = True
 
     def days(self, store: Store | Draft) -> set[date]:
         """All days of the periods that have rows."""
@@ -36,7 +40,9 @@ class DatedLog:
         if crowded := {period for period in periods if n_parts[period] >= MAX_PARTS_PER_PERIOD}:
             rows = rows.unionByName(draft.take_out(self.name, self._parts(draft, crowded)))
         start = f"date_sub(activity_date, pmod(unix_date(activity_date), {self.period_days}))"
-        labelled = rows.withColumn("part", F.expr(start)).hint("rebalance", "part")
+        labelled = rows.withColumn("part", F.expr(start))
+        if self.gather or crowded:
+            labelled = labelled.hint("rebalance", "part")
         in_order = labelled.sortWithinPartitions("part", rows.columns[0])
         draft.append_parts(self.name, in_order, [*map(str, sorted(periods))])
 

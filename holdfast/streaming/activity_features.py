@@ -1,10 +1,10 @@
 """Each customer's login and spend features, kept current as sessions and transactions arrive.
 
-A batch is first reduced to one row per customer, day and session; tasks combine their rows before
-that shuffle. These partial sums go into a dated log, whatever their date, and are added to the
-features of their customers. When the date changes, the windows are summed anew from their days of
-the log, so no session or transaction is ever read twice. Spark holds no state and has no watermark,
-because a row counts however late it comes.
+Each row of a batch becomes partial sums, in the task that reads it. These go into a dated log,
+whatever their date, and are added to the features of their customers; only each task's totals by
+customer and the recent session ids are shuffled. When the date changes, the windows are summed anew
+from their days of the log, so no session or transaction is ever read twice. Spark holds no state
+and has no watermark, because a row counts however late it comes.
 """
 
 from collections.abc import Collection
@@ -27,24 +27,24 @@ from holdfast.streaming.runner import Pace, read_stream, run_stream
 
 FEATURES = KeyedTable("activity_features", ("customer_id",))
 TOTALS = KeyedTable("activity_totals", ("customer_id",))
-PARTIALS = DatedLog("activity_partials", period_days=7)
+PARTIALS = DatedLog("activity_partials", period_days=7, gather=False)
 
 _SUMMED_ON = "activity_summed_on"
 _SUMS = ("mins", "n_timed", "n_transactions", "spend_millionths")
 
 
 def daily_partials(events: DataFrame) -> DataFrame:
-    """Sum stacked sessions and transactions by customer, day and session; a payment has none."""
-    return (
-        dated(events)
-        .groupBy(*LOGIN_KEY)
-        .agg(
-            F.sum("session_duration_mins").alias("mins"),
-            F.count("session_duration_mins").alias("n_timed"),
-            F.expr("count_if(is_session IS NULL) AS n_transactions"),
-            F.sum(millionths("amount")).alias("spend_millionths"),
-            F.expr("max(if(is_session, created_at, NULL)) AS last_activity_at"),
-        )
+    """What each of the stacked sessions and transactions adds to its customer's day.
+
+    Few rows share a customer, day and session, so grouping them would not be worth its shuffle.
+    """
+    return dated(events).select(
+        *LOGIN_KEY,
+        F.col("session_duration_mins").alias("mins"),
+        F.expr("bigint(session_duration_mins IS NOT NULL) AS n_timed"),
+        F.expr("bigint(is_session IS NULL) AS n_transactions"),
+        millionths("amount").alias("spend_millionths"),
+        F.expr("if(is_session, created_at, NULL) AS last_activity_at"),
     )
 
 
@@ -59,12 +59,9 @@ def window_totals(
     windows = zip(_SUMS, [LOGIN_WINDOW_DAYS] * 2 + [SPEND_WINDOW_DAYS] * 2)
     within = [f"if(age <= {days}, {name}, NULL) AS {name}" for name, days in windows]
     recent = known.where(f"age <= {LOGIN_WINDOW_DAYS} AND session_id IS NOT NULL")
-    logins = recent.select("customer_id", "session_id").distinct()
-    if counted is not None:
-        logins = logins.join(counted, logins.columns, "left_anti")
     parts = [
         known.selectExpr("customer_id", "last_activity_at", *within),
-        logins.selectExpr("customer_id", "1L AS n_logins"),
+        _new_logins(recent, counted).selectExpr("customer_id", "1L AS n_logins"),
     ]
     sums = [F.sum(name).alias(name) for name in (*_SUMS, "n_logins")]
     by_customer = stack(parts if carried is None else [*parts, carried]).groupBy("customer_id")
@@ -123,6 +120,19 @@ def keep_activity_features(
     return FEATURES.read(store)
 
 
+def _new_logins(sessions: DataFrame, counted: DataFrame | None) -> DataFrame:
+    """The distinct sessions that are not among the ``counted`` ones.
+
+    Unlike an anti-join, grouping lets each task drop the copies of a session before the shuffle.
+    """
+    login = ("customer_id", "session_id")
+    if counted is None:
+        return sessions.select(*login).distinct()
+    seen = [sessions.selectExpr(*login, "0 AS counted"), counted.selectExpr(*login, "1 AS counted")]
+    by_login = stack(seen).groupBy(*login).agg(F.max("counted").alias("counted"))
+    return by_login.where("counted = 0").select(*login)
+
+
 def _move_windows(draft: Draft, as_of: date, just_logged: Collection[date] = ()) -> None:
     """Sum all customers' windows for another date.
 

@@ -13,14 +13,15 @@ import pytest
 from holdfast.models import clustering, saved
 from holdfast.models.segments import fit_segments
 from holdfast.operators import activity
-from holdfast.operators.joins import line_up
+from holdfast.operators.joins import line_up, stack
 from holdfast.queries import LOAD_TIME, REPORT_DATE, loading_sql, streams, streams_sql
 from holdfast.queries.features import engineer_features
 from holdfast.schemas import TABLES, MissingInputError
-from holdfast.sources.store import Store
+from holdfast.sources import dated_log
+from holdfast.sources.store import Draft, Store
 from holdfast.sources.tables import read_tables, table_path
 from holdfast.streaming import daily_engagement, file_scoring
-from holdfast.streaming.activity_features import keep_activity_features
+from holdfast.streaming.activity_features import PARTIALS, daily_partials, keep_activity_features
 from holdfast.streaming.churn_trend import keep_churn_trend
 from holdfast.streaming.inactivity_spells import keep_inactivity_spells
 from holdfast.streaming.runner import Pace
@@ -127,6 +128,51 @@ def test_spells_follow_the_date_without_a_new_session(spark, awkward_source, tmp
     )
 
 
+def test_activity_is_logged_without_a_shuffle_until_a_week_is_folded(
+    spark, tmp_path, monkeypatch, capsys
+):
+    rows = [(number, "a", 1.0, LOAD_TIME, LOAD_TIME) for number in range(5)]
+    sessions = frame(spark, rows, "login_sessions").selectExpr("*", "true AS is_session")
+    partials = daily_partials(stack([sessions, frame(spark, rows, "customer_transactions")]))
+    store, append_parts, shuffled = Store(spark, str(tmp_path)), Draft.append_parts, []
+
+    def explain_and_append(draft, name, written, labels):
+        written.explain()
+        shuffled.append("Exchange" in capsys.readouterr().out)
+        append_parts(draft, name, written, labels)
+
+    monkeypatch.setattr(Draft, "append_parts", explain_and_append)
+    monkeypatch.setattr(dated_log, "MAX_PARTS_PER_PERIOD", 2)
+    for _ in range(3):
+        with store.update() as draft:
+            PARTIALS.append(draft, partials, [REPORT_DATE])
+    assert shuffled == [False, False, True]
+    assert len(store.parts(PARTIALS.name)) == 1 and store.read(PARTIALS.name).count() == 30
+
+
+def test_features_count_repeated_and_incomplete_rows_across_batches(spark, tmp_path):
+    tables = STREAMS[keep_activity_features][0]
+    paths = [*(str(tmp_path / table) for table in tables), f"{tmp_path}/target"]
+    early, late = at("2024-02-01"), at("2024-02-14")
+
+    def features_after(*rows):
+        for table, path in zip(tables, paths):
+            pq.write_to_dataset(arrow_table(rows, TABLES[table]), path)
+        return sorted(keep_activity_features(spark, *paths, REPORT_DATE).collect())
+
+    copies = [(1, "a", 2.0, early)] * 3
+    gaps = [(None, "a", 6.0, early), (2, "b", float("nan"), early), (3, "b", None, early)]
+    unplaced = [(4, None, 9.0, early), (5, "c", 9.0, None)]
+    assert features_after(*copies, *gaps, *unplaced) == [
+        ("a", 1, 3.0, early, 4, 12.0),
+        ("b", 2, None, early, 2, None),
+    ]
+    assert features_after((1, "a", 8.0, late), *[(1, "b", 1.0, late)] * 2) == [
+        ("a", 1, 4.0, late, 5, 20.0),
+        ("b", 3, 1.0, late, 4, 2.0),
+    ]
+
+
 def test_features_follow_the_date_without_reading_a_row_again(spark, awkward_source, tmp_path):
     tables = STREAMS[keep_activity_features][0]
     sessions, payments = read_tables(spark, awkward_source, *tables).values()
